@@ -1,0 +1,17 @@
+"""The plain SQL definitions that the test suite compares jobs with.
+
+A definition is DuckDB SQL over the input tables. It lies in the ``sql`` folder of the package
+that holds the job, under the job's name.
+"""
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from pathlib import Path
+
+
+def sql_definition(job: Callable[..., object]) -> str | None:
+    """The SQL that states what ``job`` returns, or None if SQL can't state it."""
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    return path.read_text(encoding="utf-8") if path.exists() else None
