@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.sources.tables import read_table
 
@@ -26,6 +27,7 @@ def tag_set(tags: str) -> Column:
     return F.sort_array(F.array_except(F.coalesce(tags, no_tag), no_tag))
 
 
+@job
 def account_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's name with tidy spacing, and display and search forms of name and handle."""
     tidy = F.nullif(F.trim(F.regexp_replace("full_name", r"[ \t]+", " ")), F.lit(""))
@@ -50,6 +52,7 @@ def account_name_forms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def shared_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each follow link, the tags that both ends share and those the follower lacks."""
     tags = read_table(spark, data_dir, "accounts").select("account_id", tag_set("interests"))
@@ -70,6 +73,7 @@ def shared_interests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def account_activity_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account, the ids that it follows, the movies it rated and the lines it wrote.
 

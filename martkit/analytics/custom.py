@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
 from martkit.functions.user_defined import Aggregate, RowFunction, attach_aggregate, map_groups
+from martkit.jobs import job
 from martkit.sources.fleets import YELLOW
 from martkit.sources.tables import stored_row_id
 
@@ -44,6 +45,7 @@ AVERAGE = Aggregate(
 )
 
 
+@job
 def custom_row_function(
     spark: SparkSession, data_dir: str, function: RowFunction = PASSENGER_MILES
 ) -> DataFrame:
@@ -64,6 +66,7 @@ def _centre_fares(group: pd.DataFrame) -> pd.DataFrame:
     return group
 
 
+@job
 def custom_group_centering(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yellow fare less the mean fare of its pickup zone and month file."""
     keys = ["pulocationid", "file_date"]
@@ -74,6 +77,7 @@ def custom_group_centering(spark: SparkSession, data_dir: str) -> DataFrame:
     return map_groups(with_mean, keys, _centre_fares, result_columns, "row_id")
 
 
+@job
 def custom_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean yellow tip per pickup zone by a user's aggregate, called from code and from SQL."""
     AVERAGE.register(spark, "custom_average")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import draws
 from martkit.functions.numeric import is_finite
+from martkit.jobs import job
 from martkit.operators import sampling
 from martkit.operators.bags import stack_labelled
 from martkit.sources.fleets import YELLOW, ZONE_COLUMNS
@@ -18,6 +19,7 @@ PAYMENT_FRACTIONS = {1: 0.1, 2: 0.6, 3: 0.3}
 ARM_WEIGHTS = {"a": 0.7, "b": 0.3}
 
 
+@job
 def approx_fare_quantiles(
     spark: SparkSession,
     data_dir: str,
@@ -38,6 +40,7 @@ def approx_fare_quantiles(
     )
 
 
+@job
 def approx_distinct_visitors(spark: SparkSession, data_dir: str, precision: int = 12) -> DataFrame:
     """Deliveries and estimated visitors per URL, from a sketch of ``2 ** precision`` buckets.
 
@@ -53,6 +56,7 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str, precision: int
     )
 
 
+@job
 def frequent_zones(spark: SparkSession, data_dir: str, percent: float = 1) -> DataFrame:
     """The pickup and drop-off zones with more than ``percent`` of the yellow trips, exactly."""
     counts = (
@@ -67,6 +71,7 @@ def frequent_zones(spark: SparkSession, data_dir: str, percent: float = 1) -> Da
     return counts.join(totals, "column_name").where(frequent).select("column_name", "zone_id")
 
 
+@job
 def trip_samples(
     spark: SparkSession,
     data_dir: str,
@@ -87,6 +92,7 @@ def trip_samples(
     return stack_labelled(samples, "sample_kind").drop("row_id")
 
 
+@job
 def accounts_random_split(
     spark: SparkSession, data_dir: str, seed: int = 7, weights: Mapping[str, float] = ARM_WEIGHTS
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import finite, is_finite
+from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.operators.joins import join_with_nulls
 from martkit.operators.ranking import exact_quantile, ranked_values, running_totals
@@ -24,6 +25,7 @@ FARE_EDGES = (0.0, 5.0, 10.0, 20.0, 50.0, 100.0)
 _KERNEL_REACH = 10
 
 
+@job
 def zone_fare_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone, the yellow fares' spread, shape, distinct values, first and last.
 
@@ -101,6 +103,7 @@ def describe_columns(rows: DataFrame) -> DataFrame:
     )
 
 
+@job
 def trip_column_summary(
     spark: SparkSession, data_dir: str, pattern: str = ".*_(amount|distance)"
 ) -> DataFrame:
@@ -133,6 +136,7 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.selectExpr(f"array({pairs}) AS pairs").select(F.inline("pairs"))
 
 
+@job
 def trip_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How distance, fare, tip and total of the yellow trips move together."""
     return correlations(YELLOW.read(spark, data_dir), CORRELATED)
@@ -171,6 +175,7 @@ def histograms(rows: DataFrame, column: str, edges: Sequence[float], buckets: in
     return all_buckets.join(counts, ["scheme", "bucket"], "left").fillna(0, "count")
 
 
+@job
 def fare_histogram(
     spark: SparkSession, data_dir: str, edges: Sequence[float] = FARE_EDGES, buckets: int = 20
 ) -> DataFrame:
@@ -179,6 +184,7 @@ def fare_histogram(
     return counted.withColumnRenamed("count", "trips")
 
 
+@job
 def fare_density(
     spark: SparkSession, data_dir: str, bandwidth: float = 3.0, highest_fare: int = 100
 ) -> DataFrame:

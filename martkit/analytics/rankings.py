@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite, ratio_or_zero, seconds_between
+from martkit.jobs import job
 from martkit.operators.intervals import count_following
 from martkit.operators.ranking import ranked_rows
 from martkit.sources.fleets import YELLOW
 from martkit.storage import store
 
 
+@job
 def extreme_trips(spark: SparkSession, data_dir: str, places: int = 100) -> DataFrame:
     """The costliest and the cheapest yellow trips side by side; ties go to the earlier pickup."""
     trips = YELLOW.trips(spark, data_dir).where(is_finite("total_amount"))
@@ -36,6 +38,7 @@ def extreme_trips_table(spark: SparkSession, data_dir: str, places: int = 100) -
     return extreme_trips(spark, data_dir, places).toPandas().sort_values("place", ignore_index=True)
 
 
+@job
 def zone_top_trips(spark: SparkSession, data_dir: str, levels: int = 3) -> DataFrame:
     """All yellow trips with one of their zone's greatest distances, ranked in three ways."""
     keys = ["pulocationid", "trip_distance"]
@@ -62,6 +65,7 @@ def zone_top_trips(spark: SparkSession, data_dir: str, levels: int = 3) -> DataF
     )
 
 
+@job
 def zone_fare_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each yellow fare's relative rank, cumulative share and quartile within its pickup zone."""
     trips = YELLOW.trips(spark, data_dir).where(
@@ -81,6 +85,7 @@ def zone_fare_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seconds from each yellow pickup to the one before and after it in the same zone."""
     trips = YELLOW.trips(spark, data_dir).where(
@@ -97,6 +102,7 @@ def pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def pickups_after_dropoff(spark: SparkSession, data_dir: str, seconds: int = 300) -> DataFrame:
     """For each yellow drop-off, the pickups soon after in the same zone, and the first wait."""
     trips = YELLOW.trips(spark, data_dir)

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import finite
+from martkit.jobs import job
 from martkit.sources.fleets import CARD, CASH, reported_trips
 
 
+@job
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue by month (level 0), quarter (1), year (2) and in all (3)."""
     calendar = {
@@ -34,6 +36,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def trip_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and mean tip for every combination of fleet, vendor and payment type.
 
@@ -55,6 +58,7 @@ def trip_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pickup zone, one column of trips per way of paying, and the mean card and cash totals."""
     kind = F.col("payment_type")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite, round_up, seconds_between
+from martkit.jobs import job
 from martkit.sources.fleets import CARD, YELLOW
 
 DISPLAY_PATTERN = "dd/MM/yyyy HH:mm:ss"
@@ -22,6 +23,7 @@ def checked_text(time: str, pattern: str) -> Column:
     return F.when(lossless, text).otherwise(F.raise_error(complaint))
 
 
+@job
 def trip_calendar_fields(
     spark: SparkSession, data_dir: str, pattern: str = DISPLAY_PATTERN, zone: str = METER_ZONE
 ) -> DataFrame:
@@ -50,6 +52,7 @@ def trip_calendar_fields(
     )
 
 
+@job
 def trip_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speed, rounded fares, transformed distances and packed flags of each timed yellow trip."""
     distance = F.col("trip_distance")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import finite
+from martkit.jobs import job
 from martkit.operators.bags import bag_counts
 from martkit.sources.fleets import (
     FIRST_YEAR,
@@ -34,6 +35,7 @@ _SET_OPERATIONS = {
 }
 
 
+@job
 def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and their mean total between each two boroughs; unlisted zones are 'unknown'."""
     total = finite("total_amount")
@@ -54,6 +56,7 @@ def borough_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def zones_without_green_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones where the yellow fleet has picked up and the green fleet never has."""
     yellow, green = (
@@ -68,6 +71,7 @@ def zones_without_green_service(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+@job
 def zone_day_grid(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
@@ -85,6 +89,7 @@ def zone_day_grid(
     return grid.join(daily, ["location_id", "pickup_date"], "left").fillna(0, list(counts))
 
 
+@job
 def zone_running_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's daily trips with running totals, a 7-day sum and a 7-row mean."""
     daily = (
@@ -105,6 +110,7 @@ def zone_running_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def route_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven set and bag operations between the fleets' routes, as copies per route."""
     yellow, green = (fleet.read(spark, data_dir).select(*ZONE_COLUMNS) for fleet in (YELLOW, GREEN))

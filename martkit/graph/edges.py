@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from martkit.operators.blocks import cached
 from martkit.operators.joins import Salt
-from martkit.session import tasks_for
+from martkit.session import tasks_for, temporary_settings
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, store
 
 # Steps between two cuts of the lineage: fewer cost more writes, more cost longer plans.
-_STEPS_PER_STORE = 6
+_STEPS_PER_STORE = 10
 
 
 def follower_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,12 @@ def propagate(
     """
     spark = state.sparkSession
     salt = Salt.measure(edges, "src")
-    keys = salt.join_keys
-    by_source = salt.scatter(edges.frame).repartition(tasks_for(spark, edges.rows), *keys)
+    keys, width = salt.join_keys, tasks_for(spark, edges.rows)
+    by_source = salt.scatter(edges.frame).repartition(width, *keys).sortWithinPartitions(*keys)
+    # The layout is fixed, so planning anew after every stage would only cost time.
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
     previous, taken = None, 0
-    with cached(by_source.sortWithinPartitions(*keys)) as outgoing:
+    with temporary_settings(spark, fixed), cached(by_source) as outgoing:
         while steps is None or taken < steps:
             stretch = _STEPS_PER_STORE if steps is None else min(_STEPS_PER_STORE, steps - taken)
             for _ in range(stretch):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.graph.edges import follower_edges, with_handles
+from martkit.jobs import job
 from martkit.sources.tables import read_table
 from martkit.storage import store
 
@@ -37,11 +38,13 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     return everyone.groupBy("id").agg(F.sum("found").alias("triangles"))
 
 
+@job
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of triangles through each linked account in the follower graph."""
     return with_handles(spark, data_dir, count_triangles(follower_edges(spark, data_dir)))
 
 
+@job
 def older_followers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each linked account's degrees, and the number and mean age of its older followers."""
     ages = read_table(spark, data_dir, "accounts").select("account_id", "age")

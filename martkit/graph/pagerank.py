@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.graph.edges import follower_edges, propagate, vertices, with_handles, with_own_loops
+from martkit.jobs import job
 from martkit.sources.tables import read_table
 from martkit.storage import store
 
@@ -46,17 +47,20 @@ def rank_until_settled(links: DataFrame, ids: DataFrame, tolerance: float) -> Da
     return settled.select("id", "score")
 
 
+@job
 def pagerank_fixed_rounds(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Rank accounts by a fixed number of PageRank rounds over the distinct follow links."""
     return rank_for_rounds(follower_edges(spark, data_dir), rounds).toDF("account_id", "score")
 
 
+@job
 def pagerank_converged(spark: SparkSession, data_dir: str, tolerance: float = 0.0001) -> DataFrame:
     """The settled PageRank of every listed account in the follower graph, with its handle."""
     links = follower_edges(spark, data_dir)
     return with_handles(spark, data_dir, rank_until_settled(links, vertices(links), tolerance))
 
 
+@job
 def subgraph_top_accounts(
     spark: SparkSession, data_dir: str, places: int = 5, tolerance: float = 0.001
 ) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
 from martkit.graph.edges import follower_edges, propagate, vertices, with_handles, with_own_loops
+from martkit.jobs import job
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, store
 
@@ -49,6 +50,7 @@ def _contract(edges: DataFrame, labels: DataFrame) -> Stored:
     return store(between.distinct())
 
 
+@job
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each linked account with the smallest id in its part of the follower graph."""
     return with_handles(spark, data_dir, label_components(follower_edges(spark, data_dir)))
@@ -79,6 +81,7 @@ def distances_from(edges: DataFrame, source: int) -> DataFrame:
     return ids.join(reached.drop("improved"), "id", "left")
 
 
+@job
 def shortest_paths(spark: SparkSession, data_dir: str, source: int = 42) -> DataFrame:
     """The shortest weighted distance along follow links from one account to all others."""
     return distances_from(follower_edges(spark, data_dir), source).toDF("account_id", "distance")
@@ -104,6 +107,7 @@ def reachable_pairs(edges: DataFrame) -> DataFrame:
     return chains.frame.drop("links")
 
 
+@job
 def transitive_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of accounts that a chain of invitations links, cycles included."""
     invited = read_table(spark, data_dir, "accounts").where("invited_by IS NOT NULL")

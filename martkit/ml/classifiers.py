@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.vectors import dot
+from martkit.jobs import job
 from martkit.ml.datasets import class_list, last_digit_from
 from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all
 from martkit.ml.kernels import logistic_derivatives
@@ -68,6 +69,7 @@ def _held_out_accuracy(predictions: Mapping[str, DataFrame], label: str) -> tupl
     return stored.frame, stored.measure(**shares)
 
 
+@job
 def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Each point's margin and class by a logistic regression and a support vector machine."""
     points = _split_points(spark, data_dir)
@@ -88,6 +90,7 @@ def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) ->
     )
 
 
+@job
 def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
     """Each point's class by a decision tree, a random forest and boosted trees."""
     points = _split_points(spark, data_dir)
@@ -104,6 +107,7 @@ def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> Dat
     return classified
 
 
+@job
 def multiclass_classifiers(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Each point's class by multinomial regression, one model per class, and a small network."""
     points = _split_points(spark, data_dir)
@@ -138,6 +142,7 @@ def multiclass_classifiers(spark: SparkSession, data_dir: str, rounds: int = 100
     return classified
 
 
+@job
 def logistic_gradient_descent(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """The weights after ``rounds`` full steps down the summed logistic loss, starting from 0."""
     labelled = usable_points(spark, data_dir).where("binary_label IN (0, 1)")

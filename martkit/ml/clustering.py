@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
 from martkit.graph.edges import follower_edges, vertices
+from martkit.jobs import job
 from martkit.ml.fitting import SEED, fit_all
 from martkit.ml.kernels import cluster_sums
 from martkit.ml.metrics import silhouettes
@@ -49,6 +50,7 @@ def move_centres(points: DataFrame, centres: np.ndarray, stop_distance: float) -
             centres = moved
 
 
+@job
 def kmeans_until_stable(
     spark: SparkSession, data_dir: str, clusters: int = 8, stop_distance: float = 0.001
 ) -> DataFrame:
@@ -62,6 +64,7 @@ def kmeans_until_stable(
     return small_table(spark, rows, "cluster int, points bigint, centre array<double>, rounds int")
 
 
+@job
 def point_clusterings(spark: SparkSession, data_dir: str, clusters: int = 2) -> DataFrame:
     """Each point's cluster by k-means, bisecting k-means and a Gaussian mixture."""
     points = usable_points(spark, data_dir).withColumn("features", array_to_vector("features"))
@@ -86,6 +89,7 @@ def point_clusterings(spark: SparkSession, data_dir: str, clusters: int = 2) ->
     return stack_labelled({k: rows.selectExpr(*columns) for k, rows in assigned.items()}, "model")
 
 
+@job
 def graph_clusters(
     spark: SparkSession, data_dir: str, clusters: int = 2, iterations: int = 20
 ) -> DataFrame:
@@ -108,6 +112,7 @@ def graph_clusters(
     return vertices(links).join(assigned, "id", "left").toDF("account_id", "cluster")
 
 
+@job
 def silhouette_scores(spark: SparkSession, data_dir: str, column: str = "class_label") -> DataFrame:
     """How well the clusters in ``column`` separate the points, per cluster and over all."""
     points = usable_points(spark, data_dir).where(F.isnotnull(column))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.vectors import dot
+from martkit.jobs import job
 from martkit.ml.kernels import gram_matrix
 from martkit.reporting import small_table
 from martkit.sources.points import DIMENSIONS, usable_points
@@ -24,6 +25,7 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     return values[::-1][:count], vectors * np.sign(largest)
 
 
+@job
 def principal_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """Each point, not centred, projected onto the directions in which the points vary most."""
     points = usable_points(spark, data_dir)
@@ -37,6 +39,7 @@ def principal_components(spark: SparkSession, data_dir: str, components: int = 3
     return points.select("point_id", *projections)
 
 
+@job
 def truncated_svd(
     spark: SparkSession, data_dir: str, components: int = 5, output_dir: str | None = None
 ) -> DataFrame:

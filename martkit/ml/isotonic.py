@@ -10,6 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.ml.datasets import priced_trips
 from martkit.operators.ranking import running_totals, with_row_index
 from martkit.session import rows_per_task
@@ -57,6 +58,7 @@ def isotonic_fit(rows: DataFrame, x: str, y: str) -> DataFrame:
     return fitted.selectExpr("x", "weight", "total / weight AS mean", "fitted")
 
 
+@job
 def fare_isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The never-falling curve of fare over distance with the least squared error."""
     curve = isotonic_fit(priced_trips(spark, data_dir), "trip_distance", "fare_amount")

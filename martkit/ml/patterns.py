@@ -14,6 +14,7 @@ from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.reporting import small_table
 from martkit.session import task_count
 from martkit.sources.tables import read_table
@@ -94,11 +95,13 @@ class Baskets:
         return baskets.join(store(matched).frame, "items").drop("items")
 
 
+@job
 def frequent_movie_sets(spark: SparkSession, data_dir: str, share: float = 0.2) -> DataFrame:
     """All sets of movies that at least ``share`` of the rating accounts have rated together."""
     return Baskets(read_table(spark, data_dir, "movie_ratings"), share).frequent_sets()
 
 
+@job
 def movie_association_rules(
     spark: SparkSession,
     data_dir: str,
@@ -113,6 +116,7 @@ def movie_association_rules(
     return rules
 
 
+@job
 def frequent_movie_sequences(
     spark: SparkSession, data_dir: str, share: float = 0.1, longest: int = 5
 ) -> DataFrame:

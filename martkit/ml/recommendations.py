@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
+from martkit.jobs import job
 from martkit.ml.factorization import factorize
 from martkit.operators.bags import stack_labelled
 from martkit.reporting import report
@@ -20,6 +21,7 @@ def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(ratings.groupBy("account_id", "movie_id").agg(F.avg("rating").alias("rating"))).frame
 
 
+@job
 def rating_predictions(
     spark: SparkSession, data_dir: str, rank: int = 10, rounds: int = 5, penalty: float = 0.01
 ) -> DataFrame:
@@ -42,6 +44,7 @@ def rating_predictions(
     return predicted.frame
 
 
+@job
 def movie_recommendations(
     spark: SparkSession,
     data_dir: str,

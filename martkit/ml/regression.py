@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import draws
+from martkit.jobs import job
 from martkit.ml.datasets import timed_trips
 from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all
 from martkit.operators.blocks import cached
@@ -99,6 +100,7 @@ def tune_linear_model(
     return coefficients
 
 
+@job
 def fare_regression_tuned(
     spark: SparkSession,
     data_dir: str,
@@ -153,6 +155,7 @@ def fit_glms(rows: DataFrame, formula: str, links: Mapping[str, str]) -> DataFra
     return small_table(rows.sparkSession, chain.from_iterable(fits), columns)
 
 
+@job
 def fare_glm(
     spark: SparkSession,
     data_dir: str,
@@ -165,6 +168,7 @@ def fare_glm(
     return fit_glms(timed_trips(spark, data_dir).withColumn("payment", payment), formula, links)
 
 
+@job
 def duration_tree_regressors(
     spark: SparkSession, data_dir: str, forest_trees: int = 20, boosting_rounds: int = 10
 ) -> DataFrame:

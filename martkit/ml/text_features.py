@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import tokens
+from martkit.jobs import job
 from martkit.sources.tables import read_table, spread
 from martkit.storage import store
 
@@ -36,6 +37,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return counted.select(*documents.drop("text").columns, terms)
 
 
+@job
 def text_tokens(
     spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
@@ -57,6 +59,7 @@ def text_tokens(
     )
 
 
+@job
 def tf_idf(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFrame:
     """Weigh each document's terms by their count and by how few documents hold them.
 
@@ -84,6 +87,7 @@ def tf_idf(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFr
     )
 
 
+@job
 def hashed_features(spark: SparkSession, data_dir: str, width: int = 2**18) -> DataFrame:
     """Each chat line's tokens and writer, hashed into a sparse vector of ``width`` slots."""
     token_hashes = F.transform(tokens("line"), lambda token: F.hash(token))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import tokens
+from martkit.jobs import job
 from martkit.ml.datasets import class_list, last_digit_from
 from martkit.ml.fitting import SEED, fit_all
 from martkit.ml.text_features import STOP_WORDS
@@ -61,6 +62,7 @@ def naive_bayes(
     )
 
 
+@job
 def naive_bayes_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language; those whose id ends in 6 to 9 are held out."""
     documents = spread(read_table(spark, data_dir, "documents")).select(
@@ -99,6 +101,7 @@ def tune_text_classifier(
     return PipelineModel([tokenizer, *tuned.bestModel.stages])
 
 
+@job
 def text_classifier_cross_validated(
     spark: SparkSession,
     data_dir: str,
@@ -137,6 +140,7 @@ def _chat_words(spark: SparkSession, data_dir: str) -> Stored:
     return store(lines.select("line_id", words.alias("words")))
 
 
+@job
 def chat_topics(
     spark: SparkSession, data_dir: str, topics: int = 10, top_words: int = 10, updates: int = 20
 ) -> DataFrame:
@@ -188,6 +192,7 @@ def similar_words(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
+@job
 def word_embeddings(
     spark: SparkSession,
     data_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.distributions import chi_square_tail
 from martkit.functions.numeric import finite, is_finite
+from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.operators.ranking import exact_quantile, ranked_values, running_totals, with_row_index
 from martkit.reporting import small_table
@@ -26,6 +27,7 @@ def _splits_reached(value: str, splits: Iterable[float]) -> Column:
     return sum(((F.col(value) >= split).cast("int") for split in set(splits)), F.lit(0))
 
 
+@job
 def distance_bins(
     spark: SparkSession,
     data_dir: str,
@@ -101,6 +103,7 @@ class CategoryCodes:
             raise ValueError(f"{wrong} rows don't map back to their categories")
 
 
+@job
 def category_encoding(
     spark: SparkSession,
     data_dir: str,
@@ -121,6 +124,7 @@ def category_encoding(
     )
 
 
+@job
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing yellow distances with their mean, and passenger counts with their median."""
     trips = YELLOW.trips(spark, data_dir).select(
@@ -174,6 +178,7 @@ def chi_square_tests(rows: DataFrame, features: Sequence[str], label: str) -> Da
     return tests.withColumn("p_value", p_value)
 
 
+@job
 def chi_square_selection(
     spark: SparkSession, data_dir: str, features: Sequence[str] = TIPPING_FEATURES, keep: int = 1
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.distributions import kolmogorov_two_sided, normal_cdf
+from martkit.jobs import job
 from martkit.operators.ranking import ranked_values
 from martkit.sources.points import DIMENSIONS, usable_points
 from martkit.storage import store
@@ -26,6 +27,7 @@ from martkit.storage import store
 PAIR_SUM = "SELECT *, features[0] + features[1] AS pair_sum FROM __THIS__"
 
 
+@job
 def vector_transforms(spark: SparkSession, data_dir: str, statement: str = PAIR_SUM) -> DataFrame:
     """Assemble, slice, rescale, expand and cosine-transform each point's vector.
 
@@ -66,6 +68,7 @@ def _by_position(points: DataFrame) -> DataFrame:
     return cells.selectExpr("position + 1 AS feature", "value")
 
 
+@job
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point scaled to unit L1 norm, to unit deviation, into [0, 1] and into [-1, 1].
 
@@ -91,6 +94,7 @@ def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
 def vector_summary(spark: SparkSession, data_dir: str, max_categories: int = 10) -> DataFrame:
     """Describe each position of the vectors, and list its values if they are few."""
     cells = _by_position(usable_points(spark, data_dir))
@@ -119,6 +123,7 @@ def vector_summary(spark: SparkSession, data_dir: str, max_categories: int = 10)
     return summary.drop("about_distinct").join(categories, "feature", "left")
 
 
+@job
 def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov test of each position against the standard normal distribution."""
     ranked = ranked_values(_by_position(usable_points(spark, data_dir)), "value", ["feature"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.parsing.lines import read_lines
 from martkit.sources.tables import read_table
 from martkit.storage import SharedPath, output_folder, write_and_read
@@ -59,6 +60,7 @@ def delays_per_day(flights: DataFrame) -> DataFrame:
     return flights.groupBy("flight_date").agg(F.count("*").alias("flights"), *means)
 
 
+@job
 def daily_flight_delays(
     spark: SparkSession,
     data_dir: str,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import space_separated
+from martkit.jobs import job
 from martkit.operators.ranking import ranked_rows
 from martkit.sources.tables import read_table
 from martkit.storage import output_folder
@@ -29,11 +30,13 @@ def count_words(lines: DataFrame) -> DataFrame:
     return words(lines).groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
+@job
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the chat lines, exactly as it was written."""
     return count_words(read_table(spark, data_dir, "chat_lines"))
 
 
+@job
 def sort_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every integer in the chat lines, with its place in ascending order."""
     found = F.explode(F.regexp_extract_all("line", F.lit(_NUMBER), 0)).alias("digits")
@@ -46,6 +49,7 @@ def _total_words() -> Column:
     return F.coalesce(F.sum(F.regexp_count("line", F.lit(_WORD))), F.lit(0))
 
 
+@job
 def text_roundtrip_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.sources.tables import read_table
 from martkit.storage import SharedPath, output_folder, write_and_read
 
@@ -80,6 +81,7 @@ def ingest_profiles(rows: DataFrame, folder: SharedPath) -> DataFrame:
     return write_and_read(parse_profiles(rows), folder, "status")
 
 
+@job
 def json_profiles_ingest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -112,6 +114,7 @@ def discover_fields(rows: DataFrame, text: str) -> DataFrame:
     )
 
 
+@job
 def json_schema_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and types that occur in the accounts' JSON profiles."""
     return discover_fields(read_table(spark, data_dir, "accounts"), "profile_json")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.sources.tables import read_table
 from martkit.storage import output_folder, write_and_read
 
@@ -35,11 +36,13 @@ def log_usage(lines: DataFrame) -> DataFrame:
     )
 
 
+@job
 def web_log_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hits and bytes in the access log, per address, user and request."""
     return log_usage(read_table(spark, data_dir, "access_log"))
 
 
+@job
 def log_line_digests(
     spark: SparkSession, data_dir: str, shards: int = 64, output_dir: str | None = None
 ) -> DataFrame:
@@ -85,6 +88,7 @@ def query_parameters(rows: DataFrame, url: str) -> DataFrame:
     )
 
 
+@job
 def url_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query parameters of every distinct page view, keeping views that have none."""
     views = read_table(spark, data_dir, "page_views").select("view_id", "url").distinct()

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.plans.gold import GOLD_SCHEMA, LONGEST_TRIP, TRIPS_PER_MONTH, GoldSchema
 from martkit.plans.refresh import LATEST_MONTH, Mart
@@ -83,6 +84,7 @@ class _StopOnce:
             raise InterruptedError(f"rehearsed stop after {table}")
 
 
+@job
 def gold_catchup_runs(
     spark: SparkSession,
     data_dir: str,

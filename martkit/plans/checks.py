@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.sources.fleets import FIRST_YEAR, FLEETS, LAST_YEAR, Fleet, all_records
 from martkit.sources.landing import LandingFolder
 from martkit.storage import output_folder
 
 
+@job
 def month_file_readiness(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def schema_misfits(fleet: Fleet, records: DataFrame) -> DataFrame:
     return records.selectExpr(f"array({per_column}) AS findings").select(F.inline("findings"))
 
 
+@job
 def trip_files_schema_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

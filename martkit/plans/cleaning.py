@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
+from martkit.jobs import job
 from martkit.sources.fleets import YELLOW
 from martkit.storage import output_folder, write_and_read
 
@@ -39,6 +40,7 @@ def repair_codes(trips: DataFrame) -> DataFrame:
     )
 
 
+@job
 def trips_clean(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate and repair the yellow trips, and return every row with its status.
 
@@ -59,6 +61,7 @@ def trips_clean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
+@job
 def trips_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce repeated, reversed and corrected yellow records to one current record per trip.
 

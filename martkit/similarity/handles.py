@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.operators.joins import bucket_pairs
 from martkit.sources.tables import read_table
 from martkit.storage import store
@@ -26,6 +27,7 @@ def one_edit_apart(names: DataFrame) -> DataFrame:
     return pairs.where(F.levenshtein("name_a", "name_b", 1) == 1).distinct()
 
 
+@job
 def similar_handles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of lower-cased handles that are one edit apart, and whether they sound alike."""
     handles = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions import draws
 from martkit.functions.numeric import is_finite
+from martkit.jobs import job
 from martkit.operators.joins import bucket_pairs, tiled_join
 from martkit.reporting import report
 from martkit.sources.tables import read_table
@@ -24,6 +25,7 @@ def multiply(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+@job
 def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per account and movie, the ratings of the account's followers, weighted by their links."""
 
@@ -72,6 +74,7 @@ def column_cosines(cells: DataFrame, threshold: float, seed: int = 7) -> DataFra
     return _column_products(_scaled_cells(cells, threshold, seed), ["cosine", "estimate"])
 
 
+@job
 def movie_similarities(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """The exact and the estimated cosine between each two movies that share a rater."""
     ratings = (

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.vectors import squared_distance, squared_distance_to
+from martkit.jobs import job
 from martkit.operators.blocks import to_lists, to_numpy
 from martkit.operators.joins import bucket_pairs
 from martkit.similarity.copies import pairs_with_copies
@@ -62,12 +63,14 @@ def close_vectors(
     return pairs_with_copies(items, search)
 
 
+@job
 def near_point_pairs(spark: SparkSession, data_dir: str, radius: float = 0.2) -> DataFrame:
     """Nearly all pairs of points that are closer than ``radius``, and no others."""
     points = usable_points(spark, data_dir).selectExpr("point_id AS id", "features AS content")
     return close_vectors(points, DIMENSIONS, radius).toDF("point_a", "point_b", "distance")
 
 
+@job
 def nearest_points(
     spark: SparkSession, data_dir: str, key: Sequence[float] = DEFAULT_KEY, neighbours: int = 10
 ) -> DataFrame:

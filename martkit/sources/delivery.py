@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from martkit.functions.numeric import finite
+from martkit.jobs import job
 from martkit.reporting import report
 from martkit.sources.fleets import YELLOW
 from martkit.sources.landing import LandingFolder
@@ -129,6 +130,7 @@ def _hand_over(chunk: pa.RecordBatch, writer: Writer) -> None:
             writer.process(Row(**record))
 
 
+@job
 def custom_sink_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.jobs import job
 from martkit.operators.ranking import with_row_index
 from martkit.sources.fleets import YELLOW, reported_trips
 from martkit.sources.tables import stored_row_id
 from martkit.storage import output_folder, write_and_read
 
 
+@job
 def trips_sorted_export(
     spark: SparkSession, data_dir: str, files: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -36,6 +38,7 @@ def trips_sorted_export(
     return write_and_read(exported, output_folder(spark, output_dir, "sorted"))
 
 
+@job
 def zone_json_documents(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martkit.functions.numeric import finite
+from martkit.jobs import job
 from martkit.operators.bags import bag_checksum, changed_rows, stack_labelled
 from martkit.session import concurrently
 from martkit.sources.fleets import YELLOW
@@ -94,6 +95,7 @@ def audit_copies(trips: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame
     return summary.join(stack_labelled(changes, "file_format"), keys)
 
 
+@job
 def trips_format_roundtrip(
     spark: SparkSession,
     data_dir: str,

@@ -1,0 +1,43 @@
+"""Ending a stream so that everything its watermark still holds back is emitted."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import NumericType
+
+from martkit.storage import SharedPath
+from martkit.streaming.feeds import with_lateness
+
+_END_OF_TIME = "+99999-01-01 00:00:00Z"
+
+
+class EndSignal:
+    """A control folder in which one file tells a query that its feeds have ended.
+
+    A watermark only moves with event times, so the signal carries a time later than any event.
+    It is taken out of the stream again right behind the watermark.
+    """
+
+    def __init__(self, folder: SharedPath) -> None:
+        folder.make_folder()
+        self._folder = folder
+
+    def with_lateness(self, stream: DataFrame, time: str, seconds: int) -> DataFrame:
+        """Give ``stream`` a watermark that the signal moves past all events."""
+        # Null checks that later joins imply are pushed down to the sources, and must let it pass.
+        keys = [
+            F.lit(0).cast(field.dataType).alias(field.name)
+            for field in stream.schema
+            if isinstance(field.dataType, NumericType)
+        ]
+        signal = stream.sparkSession.readStream.text(self._folder.uri)
+        signal = signal.select(F.col("value").cast("timestamp").alias(time), *keys)
+        marked = with_lateness(stream.unionByName(signal, allowMissingColumns=True), time, seconds)
+        return marked.where(F.col(time) < F.lit(_END_OF_TIME).cast("timestamp"))
+
+    def send(self, query: StreamingQuery) -> None:
+        """End the feeds of ``query``, which must run idle batches, and wait for its last rows."""
+        (self._folder / "end").write_text(_END_OF_TIME)
+        query.processAllAvailable()
