@@ -34,8 +34,12 @@ class FileFormat:
         return reader.options(**{**self.read_options, **(options or {})}).load(folder.uri)
 
 
-# By default, text formats cut times to milliseconds. Readers need no pattern for this one.
-_TEXT_WRITING = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# By default, text formats cut times to milliseconds. Readers need no patterns for these.
+_TEXT_WRITING = {
+    "compression": "gzip",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -81,7 +85,7 @@ def audit_copies(trips: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame
         F.count("*").alias("trips"),
         F.count_if(flag.isNull()).alias("null_flags"),
         F.count_if(flag == "").alias("empty_flags"),
-        F.max(YELLOW.pickup).alias("last_pickup"),
+        F.max(YELLOW.pickup).cast("timestamp").alias("last_pickup"),
         F.sum(finite("total_amount")).alias("revenue"),
         checksum.alias("found"),
     )
@@ -106,6 +110,8 @@ def trips_format_roundtrip(
 
     ``options`` holds further writer and reader options by format name.
     """
-    trips = YELLOW.read(spark, data_dir)
+    # Times stay zoneless, as in the table. ORC's type for instants garbles the last second of 1969.
+    zoneless = {time: F.col(time).cast("timestamp_ntz") for time in (YELLOW.pickup, YELLOW.dropoff)}
+    trips = YELLOW.read(spark, data_dir).withColumns(zoneless)
     copies = export(spread(trips), output_folder(spark, output_dir, "formats"), options)
     return audit_copies(trips, copies)

@@ -15,7 +15,8 @@ from martkit.session import concurrently
 from martkit.sources.formats import FORMATS
 from martkit.sources.tables import read_table
 from martkit.storage import SharedPath, scratch_folder, store
-from martkit.streaming.feeds import BATCHES, Replay, play_with_restart, watch, with_lateness
+from martkit.streaming.event_time import true_time, watermarked, window, window_start
+from martkit.streaming.feeds import BATCHES, Replay, play_with_restart, watch
 from martkit.streaming.sinks import BatchLog, maintain
 
 WORD_TOTALS = "word string, occurrences bigint"
@@ -96,12 +97,11 @@ def windowed_word_counts(
     lines: DataFrame, length: int, step: int, lateness: int | None = None
 ) -> DataFrame:
     """Occurrences of each word in windows on ``sent_ts``; all durations are in seconds."""
-    if not 0 < step <= length:
-        raise ValueError("the step must be positive and at most the window's length")
-    window = F.window("sent_ts", f"{length} seconds", f"{step} seconds")
-    counts = words(with_lateness(lines, "sent_ts", lateness)).groupBy(window, "word").count()
-    return counts.selectExpr(
-        "window.start AS window_start", "word", "window.end AS window_end", "count AS occurrences"
+    return (
+        words(watermarked(lines, "sent_ts", lateness))
+        .groupBy(window("sent_ts", length, step), "word")
+        .agg(F.count("*").alias("occurrences"))
+        .select(window_start(), "word", true_time("window.end", "window_end"), "occurrences")
     )
 
 
@@ -120,11 +120,11 @@ def word_happiness(
 ) -> DataFrame:
     """Per window and scored word, its score times its occurrences."""
     return (
-        words(with_lateness(lines, "sent_ts", lateness))
+        words(watermarked(lines, "sent_ts", lateness))
         .join(scores, "word")
-        .groupBy(F.window("sent_ts", f"{seconds} seconds"), "word")
+        .groupBy(window("sent_ts", seconds), "word")
         .agg(F.sum("score").alias("happiness"))
-        .selectExpr("window.start AS window_start", "word", "happiness")
+        .select(window_start(), "word", "happiness")
     )
 
 
@@ -137,13 +137,13 @@ def stream_happiest_words(
     scores = read_table(spark, data_dir, "word_scores")
     happiness = word_happiness(chat.stream, scores, seconds, chat.lateness)
     # A window holds at most one row per entry of the sentiment list.
-    window = Window.partitionBy("window_start")
+    same_window = Window.partitionBy("window_start")
     ranked = maintain(happiness, ["window_start", "word"], chat).select(
         "window_start",
-        F.row_number().over(window.orderBy(F.desc("happiness"), "word")).alias("place"),
+        F.row_number().over(same_window.orderBy(F.desc("happiness"), "word")).alias("place"),
         "word",
         "happiness",
-        F.count("*").over(window).alias("scored_words"),
+        F.count("*").over(same_window).alias("scored_words"),
     )
     return ranked.where(F.col("place") <= places)
 
@@ -156,13 +156,13 @@ def matching_lines(
     Each feed has a watermark of its own, so a fast one can't make a slow one late.
     """
     return (
-        stack(with_lateness(lines, "sent_ts", lateness) for lines in feeds)
-        .groupBy(F.window("sent_ts", f"{seconds} seconds"))
+        stack(watermarked(lines, "sent_ts", lateness) for lines in feeds)
+        .groupBy(window("sent_ts", seconds))
         .agg(
             F.count("*").alias("line_count"),
             F.count_if(F.col("line").contains(text)).alias("matches"),
         )
-        .selectExpr("window.start AS window_start", "line_count", "matches")
+        .select(window_start(), "line_count", "matches")
     )
 
 

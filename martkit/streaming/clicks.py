@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs import job
@@ -13,16 +13,8 @@ from martkit.reporting import report
 from martkit.sources.delivery import ParquetWriter
 from martkit.sources.tables import read_table, stored_row_id
 from martkit.storage import scratch_folder
-from martkit.streaming.closing import EndSignal
-from martkit.streaming.feeds import (
-    BATCHES,
-    Replay,
-    feed,
-    play,
-    play_with_restart,
-    running,
-    with_lateness,
-)
+from martkit.streaming.event_time import EndSignal, true_time, watermarked, window, window_start
+from martkit.streaming.feeds import BATCHES, Replay, feed, play, play_with_restart, running
 from martkit.streaming.sinks import BatchLog, latest_versions, maintain
 
 SUCCESS = 200
@@ -35,19 +27,20 @@ def replay_views(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     return Replay.in_arrival_order(views, "received_ts", "view_ts", batches)
 
 
-def _window(length: int, step: int) -> Column:
-    return F.window("view_ts", f"{length} seconds", f"{step} seconds")
-
-
 def page_counts(
     views: DataFrame, windows: Mapping[int, int], lateness: int | None = None
 ) -> DataFrame:
     """Views per URL in each kind of window."""
-    timed = with_lateness(views, "view_ts", lateness)
-    placed = {length: timed.select(_window(length, step), "url") for length, step in windows.items()}
-    counts = stack_labelled(placed, "window_seconds").groupBy("window_seconds", "window", "url")
-    return counts.count().selectExpr(
-        "window_seconds", "window.start AS window_start", "url", "count AS views"
+    timed = watermarked(views, "view_ts", lateness)
+    placed = {
+        length: timed.select(window("view_ts", length, step), "url")
+        for length, step in windows.items()
+    }
+    return (
+        stack_labelled(placed, "window_seconds")
+        .groupBy("window_seconds", "window", "url")
+        .agg(F.count("*").alias("views"))
+        .select("window_seconds", window_start(), "url", "views")
     )
 
 
@@ -72,8 +65,8 @@ def error_rates(
     failed = ~status.eqNullSafe(SUCCESS)
     rate = F.count_if(failed) / F.count("*")
     rates = (
-        with_lateness(views, "view_ts", lateness)
-        .groupBy(_window(length, step), "zip_code")
+        watermarked(views, "view_ts", lateness)
+        .groupBy(window("view_ts", length, step), "zip_code")
         .agg(
             F.count("*").alias("views"),
             F.count_if(failed).alias("errors"),
@@ -82,7 +75,7 @@ def error_rates(
             F.sort_array(F.collect_set(F.when(failed, status))).alias("error_codes"),
         )
     )
-    return rates.selectExpr("window.start AS window_start", "* EXCEPT (window)")
+    return rates.select(window_start(), "*").drop("window")
 
 
 @job
@@ -109,13 +102,13 @@ def active_users(
     accounts per window.
     """
     return (
-        with_lateness(views, "view_ts", lateness)
+        watermarked(views, "view_ts", lateness)
         .where("account_id IS NOT NULL")
-        .select(_window(length, step), "account_id")
+        .select(window("view_ts", length, step), "account_id")
         .dropDuplicates()
         .groupBy("window")
-        .count()
-        .selectExpr("window.start AS window_start", "count AS active_users")
+        .agg(F.count("*").alias("active_users"))
+        .select(window_start(), "active_users")
     )
 
 
@@ -132,11 +125,11 @@ def stream_active_users(
 def sightings(views: DataFrame, accounts: DataFrame, lateness: int | None = None) -> DataFrame:
     """Views per second and listed account. Counting first keeps a busy account out of the join."""
     return (
-        with_lateness(views, "view_ts", lateness)
-        .groupBy(_window(1, 1), "account_id")
-        .count()
+        watermarked(views, "view_ts", lateness)
+        .groupBy(window("view_ts", 1), "account_id")
+        .agg(F.count("*").alias("views"))
         .join(accounts, "account_id")
-        .selectExpr("window.start AS seen_at", "account_id", "handle", "count AS views")
+        .select(true_time("window.start", "seen_at"), "account_id", "handle", "views")
     )
 
 
@@ -176,9 +169,9 @@ def stream_late_view_counts(
     work = scratch_folder(spark, "stream")
     views = replay_views(spark, data_dir, batches)
     end = EndSignal(work / "control")
-    timed = end.with_lateness(views.stream.select("view_ts"), "view_ts", lateness)
-    counts = timed.groupBy(_window(60, 60)).count()
-    minutes = counts.selectExpr("window.start AS minute_start", "count AS views")
+    timed = end.watermarked(views.stream.select("view_ts"), "view_ts", lateness)
+    counts = timed.groupBy(window("view_ts", 60)).agg(F.count("*").alias("views"))
+    minutes = counts.select(true_time("window.start", "minute_start"), "views")
     output = BatchLog(work / "minutes", minutes.schema)
     writer = minutes.writeStream.outputMode("append").foreachBatch(output.append)
     with running(writer, work / "progress", idle_batches=True) as query:

@@ -12,12 +12,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from martkit.session import task_count, temporary_settings
+from martkit.session import is_single_process, task_count, temporary_settings
 from martkit.sources.formats import PARQUET, FileFormat
 from martkit.storage import SharedPath, scratch_folder
 
 BATCHES = 3
 
+_STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
+# State lives on the executors' disks and not on their heaps, and a batch saves only its changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        f"{_STREAMING_PACKAGE}.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk, the default manager starts several processes for every file that it renames.
+_SINGLE_PROCESS_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def watch(folder: SharedPath, schema: StructType | str, form: FileFormat = PARQUET) -> DataFrame:
     """The stream of files that appear in ``folder`` or its subfolders."""
@@ -93,12 +109,6 @@ def _greatest_setback(spans: Iterable[tuple[int, int]]) -> int:
     return setback + 2
 
 
-def with_lateness(stream: DataFrame, time: str, seconds: int | None) -> DataFrame:
-    """Skip rows without a time, and set the watermark; with None, state is kept for ever."""
-    timed = stream.where(F.isnotnull(time))
-    return timed if seconds is None else timed.withWatermark(time, f"{seconds} seconds")
-
-
 @contextmanager
 def running(
     writer: DataStreamWriter, progress: SharedPath, idle_batches: bool = False
@@ -117,7 +127,10 @@ def running(
 
 
 def _stream_settings(spark: SparkSession, idle_batches: bool) -> dict[str, str]:
+    defaults = _SINGLE_PROCESS_DEFAULTS if is_single_process(spark) else {}
+    defaults = {**_STATE_DEFAULTS, **defaults}
     return {
+        **{key: spark.conf.get(key, None) or value for key, value in defaults.items()},
         "spark.sql.shuffle.partitions": str(task_count(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }

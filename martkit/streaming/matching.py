@@ -11,7 +11,7 @@ from martkit.session import concurrently
 from martkit.storage import scratch_folder
 from martkit.streaming.chat import replay_chat
 from martkit.streaming.clicks import replay_views
-from martkit.streaming.closing import EndSignal
+from martkit.streaming.event_time import EndSignal, true_time
 from martkit.streaming.feeds import feed, running
 from martkit.streaming.sinks import BatchLog
 
@@ -38,8 +38,12 @@ def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int) -> DataFrame
         f"""account_id = writer_id AND view_slot = line_slot
             AND sent_ts >= view_ts AND sent_ts <= view_ts + interval {seconds} seconds"""
     )
-    return left.join(right, matches, "full").selectExpr(
-        "coalesce(account_id, writer_id) AS account_id", "view_id", "view_ts", "line_id", "sent_ts"
+    return left.join(right, matches, "full").select(
+        F.coalesce("account_id", "writer_id").alias("account_id"),
+        "view_id",
+        true_time("view_ts"),
+        "line_id",
+        true_time("sent_ts"),
     )
 
 
@@ -61,8 +65,8 @@ def stream_views_with_chat(
     end = EndSignal(work / "control")
     known = "account_id IS NOT NULL"
     joined = join_in_slots(
-        end.with_lateness(views.stream.where(known), "view_ts", views.lateness),
-        end.with_lateness(chat.stream.where(known), "sent_ts", chat.lateness),
+        end.watermarked(views.stream.where(known), "view_ts", views.lateness),
+        end.watermarked(chat.stream.where(known), "sent_ts", chat.lateness),
         seconds,
     )
     output = BatchLog(work / "joined", joined.schema)
