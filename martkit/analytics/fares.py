@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from fractions import Fraction
 from itertools import combinations, pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.numeric import finite, is_finite
+from martkit.functions.numeric import finite, is_finite, ratio_or_zero
 from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.operators.joins import join_with_nulls
@@ -189,21 +189,21 @@ def fare_density(
     spark: SparkSession, data_dir: str, bandwidth: float = 3.0, highest_fare: int = 100
 ) -> DataFrame:
     """A normal kernel estimate of each fleet's fare density, at every whole fare from 0."""
+    reach = _KERNEL_REACH * bandwidth
+    # Fares beyond the kernel's reach only add to the count, so they share one tally row.
+    near = F.when(F.col("fare_amount").between(-reach, highest_fare + reach), F.col("fare_amount"))
     tally = (
         all_records(spark, data_dir)
         .where(is_finite("fare_amount"))
-        .groupBy("taxi_type", "fare_amount")
+        .groupBy("taxi_type", near.alias("value"))
         .count()
     )
-    reach = _KERNEL_REACH * bandwidth
-    # Distant fares add nothing to the curve; they appear once, at fare 0, to be counted.
-    last = F.when(F.col("fare_amount").between(-reach, highest_fare + reach), highest_fare)
-    kernel = F.exp(-0.5 * F.pow((F.col("fare") - F.col("fare_amount")) / bandwidth, 2))
-    curve = (
-        tally.withColumn("fare", F.explode(F.sequence(F.lit(0), last.otherwise(0))))
+    kernel = F.exp(-0.5 * F.pow((F.col("fare") - F.col("value")) / bandwidth, 2))
+    density = ratio_or_zero(
+        F.sum(F.col("count") * kernel), F.sum("count") * (bandwidth * math.sqrt(math.tau))
+    )
+    return (
+        tally.withColumn("fare", F.explode(F.sequence(F.lit(0), F.lit(highest_fare))))
         .groupBy("taxi_type", "fare")
-        .agg(F.sum(F.col("count") * kernel).alias("mass"), F.sum("count").alias("seen"))
+        .agg(density.alias("density"))
     )
-    values = F.max("seen").over(Window.partitionBy("taxi_type"))
-    density = F.col("mass") / (values * bandwidth * math.sqrt(math.tau))
-    return curve.select("taxi_type", "fare", density.alias("density"))

@@ -54,7 +54,8 @@ def zone_top_trips(spark: SparkSession, data_dir: str, levels: int = 3) -> DataF
         .where(F.col("distance_level") <= levels)
         .withColumn("longer", F.sum("ties").over(longest_first) - F.col("ties"))
     )
-    ties = ranked_rows(trips.join(top.frame, keys), "pickup_ts", [*keys, "distance_level", "longer"])
+    longest = trips.join(top.frame, keys)
+    ties = ranked_rows(longest, "pickup_ts", [*keys, "distance_level", "longer"])
     return ties.selectExpr(
         "pulocationid",
         "longer + place AS place",

@@ -101,10 +101,13 @@ def zone_running_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     # A zone has at most one row per day here, so its window is small.
     days = Window.partitionBy("pulocationid").orderBy("day")
     trips = F.sum("trips")
+    so_far = trips.over(days.rowsBetween(Window.unboundedPreceding, 0))
+    # A frame that runs from the current row to the end would be summed anew for every row.
+    total = trips.over(days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     return daily.withColumn("day", F.unix_date("pickup_date")).select(
         *daily.columns,
-        trips.over(days.rowsBetween(Window.unboundedPreceding, 0)).alias("trips_so_far"),
-        trips.over(days.rowsBetween(0, Window.unboundedFollowing)).alias("trips_from_here"),
+        so_far.alias("trips_so_far"),
+        (total - so_far + F.col("trips")).alias("trips_from_here"),
         trips.over(days.rangeBetween(-6, 0)).alias("trips_7_days"),
         F.avg("trips").over(days.rowsBetween(-6, 0)).alias("avg_7_rows"),
     )

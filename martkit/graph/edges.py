@@ -15,6 +15,8 @@ from martkit.storage import Stored, store
 
 # Steps between two cuts of the lineage: fewer cost more writes, more cost longer plans.
 _STEPS_PER_STORE = 10
+# In a step, an edge is joined, summed, shuffled and summed again.
+_EDGE_COST = 4
 
 
 def follower_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def propagate(
     """
     spark = state.sparkSession
     salt = Salt.measure(edges, "src")
-    keys, width = salt.join_keys, tasks_for(spark, edges.rows)
+    keys, width = salt.join_keys, tasks_for(spark, edges.rows, _EDGE_COST)
     by_source = salt.scatter(edges.frame).repartition(width, *keys).sortWithinPartitions(*keys)
     # The layout is fixed, so planning anew after every stage would only cost time.
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}

@@ -1,4 +1,4 @@
-"""Clustering vectors and graphs, and judging a clustering."""
+"""Clustering vectors, and judging a clustering."""
 
 from __future__ import annotations
 
@@ -6,18 +6,11 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.ml.clustering import (
-    BisectingKMeans,
-    GaussianMixture,
-    KMeans,
-    PowerIterationClustering,
-)
+from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.functions.numeric import is_finite
-from martkit.graph.edges import follower_edges, vertices
 from martkit.jobs import job
 from martkit.ml.fitting import SEED, fit_all
 from martkit.ml.kernels import cluster_sums
@@ -26,7 +19,6 @@ from martkit.operators.bags import stack_labelled
 from martkit.operators.blocks import cached
 from martkit.reporting import report, small_table
 from martkit.sources.points import DIMENSIONS, usable_points
-from martkit.storage import store
 
 
 @dataclass(frozen=True)
@@ -89,29 +81,6 @@ def point_clusterings(spark: SparkSession, data_dir: str, clusters: int = 2) ->
     return stack_labelled({k: rows.selectExpr(*columns) for k, rows in assigned.items()}, "model")
 
 
-@job
-def graph_clusters(
-    spark: SparkSession, data_dir: str, clusters: int = 2, iterations: int = 20
-) -> DataFrame:
-    """Divide the follower graph by power iteration clustering: ``account_id`` and ``cluster``.
-
-    The affinity of two accounts is the summed weight of their links in both directions, a null
-    weight being 1. An account that has affinity with no other one has no cluster.
-    """
-    links = follower_edges(spark, data_dir)
-    weighted = links.withColumn("weight", F.coalesce("weight", F.lit(1.0)))
-    affinities = (
-        weighted.where(is_finite("weight") & F.expr("weight > 0 AND src != dst"))
-        .groupBy(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst"))
-        .agg(F.sum("weight").alias("weight"))
-    )
-    clustering = PowerIterationClustering(
-        k=clusters, maxIter=iterations, initMode="degree", weightCol="weight"
-    )
-    assigned = store(clustering.assignClusters(store(affinities).frame)).frame
-    return vertices(links).join(assigned, "id", "left").toDF("account_id", "cluster")
-
-
 @job
 def silhouette_scores(spark: SparkSession, data_dir: str, column: str = "class_label") -> DataFrame:
     """How well the clusters in ``column`` separate the points, per cluster and over all."""

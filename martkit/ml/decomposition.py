@@ -53,4 +53,5 @@ def truncated_svd(
     left = points.select("point_id", factors.cast("array<double>").alias("left_factors"))
     left.write.parquet(output_folder(spark, output_dir, "left-factors").uri)
     rows = [(i, value, vector) for i, (value, vector) in enumerate(singular, 1)]
-    return small_table(spark, rows, "component int, singular_value double, right_vector array<double>")
+    columns = "component int, singular_value double, right_vector array<double>"
+    return small_table(spark, rows, columns)

@@ -3,26 +3,42 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from martkit.operators.blocks import cached
-from martkit.session import concurrently, task_count
+from martkit.session import concurrently, rows_per_task, task_count, tasks_for
 
 SEED = 7
 TREE_DEPTH = 5
+# The work that an estimator's pass spends on a row, as a multiple of that in an aggregate.
+_TRAINING_COST = 25
 
 
 def fit_all(estimators: Mapping[str, Estimator], training: DataFrame) -> dict[str, Model]:
     """Fit estimators side by side on one cached copy of ``training``."""
     spark = training.sparkSession
-    with cached(_in_new_session(training)) as rows:
+    with training_copy(training) as rows:
         fitted = concurrently(spark, lambda estimator: estimator.fit(rows), estimators.values())
     return dict(zip(estimators, fitted))
 
 
+@contextmanager
+def training_copy(training: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``training`` for many passes. A small set gets as many tasks as its rows are worth."""
+    spark = training.sparkSession
+    with cached(_in_new_session(training)) as rows:
+        count = rows.count()
+        if count > rows_per_task(spark):
+            yield rows
+        else:
+            with cached(rows.repartition(tasks_for(spark, count, _TRAINING_COST))) as dealt:
+                yield dealt
+
+
 def _in_new_session(rows: DataFrame) -> DataFrame:
     """A classifier keeps the session that it was fitted in, and takes it along to the tasks.
 

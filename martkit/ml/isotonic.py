@@ -45,7 +45,7 @@ def _pool_all(blocks: Stored) -> DataFrame:
 
 
 def isotonic_fit(rows: DataFrame, x: str, y: str) -> DataFrame:
-    """Per distinct ``x``: its ``weight``, the ``mean`` of ``y`` and the never-falling ``fitted``."""
+    """Per distinct ``x``: its ``weight``, the ``mean`` of ``y`` and the ``fitted`` value."""
     tally = store(
         rows.groupBy(F.col(x).alias("x")).agg(F.count("*").alias("weight"), F.sum(y).alias("total"))
     )

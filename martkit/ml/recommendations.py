@@ -18,7 +18,8 @@ from martkit.storage import store
 def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean finite ``rating`` of each account and movie."""
     ratings = read_table(spark, data_dir, "movie_ratings").where(is_finite("rating"))
-    return store(ratings.groupBy("account_id", "movie_id").agg(F.avg("rating").alias("rating"))).frame
+    means = ratings.groupBy("account_id", "movie_id").agg(F.avg("rating").alias("rating"))
+    return store(means).frame
 
 
 @job

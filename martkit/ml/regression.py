@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from martkit.functions import draws
 from martkit.jobs import job
 from martkit.ml.datasets import timed_trips
-from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all
-from martkit.operators.blocks import cached
+from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all, training_copy
 from martkit.reporting import report, small_table
 from martkit.session import concurrently
 from martkit.sources.fleets import CARD, CASH
@@ -138,7 +137,7 @@ def fit_glms(rows: DataFrame, formula: str, links: Mapping[str, str]) -> DataFra
         if kind == "string":
             terms = [term.removeprefix(f"{column}_") for term in terms]
 
-    def fit(family: str) -> list[tuple]:
+    def fit(family: str, training: DataFrame) -> list[tuple]:
         model = GeneralizedLinearRegression(
             family=family, link=links[family], maxIter=100, tol=1e-8
         ).fit(training)
@@ -149,8 +148,8 @@ def fit_glms(rows: DataFrame, formula: str, links: Mapping[str, str]) -> DataFra
         estimates = zip([*terms, "intercept"], [*model.coefficients, model.intercept], errors)
         return [(family, *estimate) for estimate in estimates]
 
-    with cached(training):
-        fits = concurrently(rows.sparkSession, fit, links)
+    with training_copy(training) as copy:
+        fits = concurrently(rows.sparkSession, lambda family: fit(family, copy), links)
     columns = "family string, term string, coefficient double, std_error double"
     return small_table(rows.sparkSession, chain.from_iterable(fits), columns)
 
@@ -172,7 +171,11 @@ def fare_glm(
 def duration_tree_regressors(
     spark: SparkSession, data_dir: str, forest_trees: int = 20, boosting_rounds: int = 10
 ) -> DataFrame:
-    """Predict trip minutes by a tree, a forest and boosting; days from the 22nd are held out."""
+    """Predict trip minutes by a tree, a forest and boosting; days from the 22nd are held out.
+
+    Squared error only depends on the count and the mean of trips with equal inputs. The models
+    train on those weighted means, of which there are far fewer than trips in a large table.
+    """
     trips = timed_trips(spark, data_dir).selectExpr(
         "pickup_ts",
         "trip_distance",
@@ -181,9 +184,14 @@ def duration_tree_regressors(
         "hour(pickup_ts) AS hour",
         "dayofweek(pickup_ts) AS weekday",
     )
-    assembler = VectorAssembler(inputCols=["trip_distance", "hour", "weekday"], outputCol="features")
-    trips = assembler.transform(trips).drop("hour", "weekday")
-    shared = {"labelCol": "minutes", "maxDepth": TREE_DEPTH, "seed": SEED}
+    inputs = ["trip_distance", "hour", "weekday"]
+    assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+    means = (
+        trips.where("NOT held_out")
+        .groupBy(inputs)
+        .agg(F.avg("minutes").alias("label"), F.count("*").alias("trips"))
+    )
+    shared = {"weightCol": "trips", "maxDepth": TREE_DEPTH, "seed": SEED}
     estimators = {
         "by_tree": DecisionTreeRegressor(**shared),
         # By default a split may use a third of the features, and would mostly miss the distance.
@@ -192,7 +200,8 @@ def duration_tree_regressors(
         ),
         "by_boosting": GBTRegressor(maxIter=boosting_rounds, **shared),
     }
-    models = fit_all(estimators, trips.where("NOT held_out").select("features", "minutes"))
+    models = fit_all(estimators, assembler.transform(means).drop(*inputs))
+    trips = assembler.transform(trips).drop("hour", "weekday")
     for name, model in models.items():
         trips = model.setPredictionCol(name).transform(trips)
     errors = {

@@ -26,7 +26,8 @@ class WeibullModel:
 
     def quantile(self, features: Sequence[float], share: float) -> float:
         """The duration within which ``share`` of the cases with these features end."""
-        return math.exp(self.intercept + self.slopes @ features) * (-math.log1p(-share)) ** self.scale
+        typical = math.exp(self.intercept + self.slopes @ features)
+        return typical * (-math.log1p(-share)) ** self.scale
 
 
 def fit_weibull(rows: DataFrame, size: int) -> WeibullModel:

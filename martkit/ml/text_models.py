@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import tokens
@@ -21,6 +21,7 @@ from martkit.ml.datasets import class_list, last_digit_from
 from martkit.ml.fitting import SEED, fit_all
 from martkit.ml.text_features import STOP_WORDS
 from martkit.operators.bags import stack_labelled
+from martkit.operators.ranking import ranked_values
 from martkit.reporting import report, small_table
 from martkit.session import CONCURRENT_JOBS, tasks_for
 from martkit.similarity.matches import best_matches
@@ -28,6 +29,10 @@ from martkit.sources.tables import read_table, spread
 from martkit.storage import Stored, output_folder, store
 
 _LINES_PER_TOPIC_UPDATE = 4000
+# The part of a naive Bayes model that is sent to every task: this many weights, of short terms.
+_COMMON_WEIGHTS, _COMMON_TERM_LENGTH = 2**18, 32
+# Topic and word-vector models hold their vocabulary in memory, so it is limited to the commonest.
+VOCABULARY_SIZE = 2**18
 
 
 def naive_bayes(
@@ -40,25 +45,50 @@ def naive_bayes(
     classes = class_list(training, label)
     in_class = [F.count_if(F.col(label) == value) for value in classes]
     terms = training.select(label, F.explode(tokens("text")).alias("term"))
-    counts = terms.groupBy("term").agg(F.array(*in_class).alias("counts"))
+    counts = store(terms.groupBy("term").agg(F.array(*in_class).alias("counts")))
     class_counts = [F.col("counts")[i] for i in range(len(classes))]
-    model = store(counts)
-    lengths = model.frame.agg(*map(F.sum, class_counts)).first()
-
-    scores = []
-    sizes = training.agg(*in_class).first()
-    for count, size, length in zip(class_counts, sizes, lengths):
-        smoothed_length = max((length or 0) + smoothing * model.rows, smoothing)
-        evidence = F.sum(F.log((count + smoothing) / smoothed_length))
-        scores.append(math.log(size) + F.coalesce(evidence, F.lit(0.0)))
+    lengths = counts.frame.agg(*map(F.sum, class_counts)).first()
+    weights = [
+        F.log((count + smoothing) / max((length or 0) + smoothing * counts.rows, smoothing))
+        for count, length in zip(class_counts, lengths)
+    ]
+    model = counts.frame.select(
+        "term", F.array(*weights).alias("weights"), sum(class_counts).alias("occurrences")
+    )
+    priors = map(math.log, training.agg(*in_class).first())
+    scores = F.array(*[F.col("evidence")[i] + prior for i, prior in enumerate(priors)])
+    best = F.array_position(scores, F.array_max(scores)).cast("int")
+    weighed = _add_up_weights(documents, model, len(classes))
+    return weighed.withColumn("prediction", F.element_at(F.lit(classes), best)).drop("evidence")
+
+
+def _add_up_weights(documents: DataFrame, model: DataFrame, size: int) -> DataFrame:
+    """Replace ``text`` by ``evidence``, the sum of its tokens' ``weights`` in ``model``.
+
+    A few common terms make up most of any text, and would be the hot keys of a join. They are
+    looked up and summed where the text is; only a text's rare terms are shuffled to the model.
+    """
     kept = documents.drop("text").columns
-    best = F.array_position("scores", F.array_max("scores")).cast("int")
+    common = (
+        model.where(F.length("term") <= _COMMON_TERM_LENGTH)
+        .orderBy(F.desc("occurrences"), "term")
+        .limit(_COMMON_WEIGHTS // size)
+    )
+
+    def sums(part: str) -> Column:
+        return F.array(*[F.expr(f"coalesce(sum({part.format(i=i)}), 0D)") for i in range(size)])
+
+    # No term holds a space, so this key matches none; a null key would pile up in one task.
+    no_term = F.concat(F.lit(" "), F.hash(*kept).cast("string"))
+    rare = F.coalesce(F.when(F.isnull("weights"), F.col("term")), no_term)
     return (
         documents.select(*kept, F.explode_outer(tokens("text")).alias("term"))
-        .join(model.frame, "term", "left")
+        .join(F.broadcast(common), "term", "left")
+        .groupBy(*kept, rare.alias("term"))
+        .agg(F.count("*").alias("n"), sums("weights[{i}]").alias("known"))
+        .join(model, "term", "left")
         .groupBy(kept)
-        .agg(F.array(*scores).alias("scores"))
-        .select(*kept, F.element_at(F.lit(classes), best).alias("prediction"))
+        .agg(sums("coalesce(n * weights[{i}], known[{i}])").alias("evidence"))
     )
 
 
@@ -76,16 +106,19 @@ def tune_text_classifier(
 ) -> PipelineModel:
     """The chain from ``text`` to a 0/1 ``label`` with the best cross-validated ROC area.
 
-    Texts are tokenized once for all settings. Equal texts share a fold, so that copies can't
-    flatter a setting.
+    Texts are tokenized once, and hashed once per number of slots, for all folds and penalties.
+    Equal texts share a fold, so that copies can't flatter a setting.
     """
     tokenizer = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"\s+")
-    hasher = HashingTF(inputCol="tokens", outputCol="features")
+    hashers = {
+        f"hashed_{width}": HashingTF(numFeatures=width, inputCol="tokens") for width in slots
+    }
+    hashing = [hasher.setOutputCol(column) for column, hasher in hashers.items()]
     classifier = LogisticRegression(maxIter=rounds)
-    grid = ParamGridBuilder().addGrid(hasher.numFeatures, slots)
+    grid = ParamGridBuilder().addGrid(classifier.featuresCol, list(hashers))
     grid = grid.addGrid(classifier.regParam, penalties).build()
     validator = CrossValidator(
-        estimator=Pipeline(stages=[hasher, classifier]),
+        estimator=classifier,
         estimatorParamMaps=grid,
         evaluator=BinaryClassificationEvaluator(),
         numFolds=folds,
@@ -93,12 +126,14 @@ def tune_text_classifier(
         parallelism=CONCURRENT_JOBS,
     )
     fold = F.pmod(F.hash("text"), F.lit(folds)).alias("fold")
-    tokenized = tokenizer.transform(training).select("tokens", "label", fold)
-    tuned = fit_all({"tuned": validator}, tokenized)["tuned"]
+    hashed = PipelineModel([tokenizer, *hashing]).transform(training)
+    tuned = fit_all({"tuned": validator}, hashed.select(*hashers, "label", fold))["tuned"]
     for setting, area in zip(grid, tuned.avgMetrics):
-        width, penalty = setting[hasher.numFeatures], setting[classifier.regParam]
+        width = hashers[setting[classifier.featuresCol]].getNumFeatures()
+        penalty = setting[classifier.regParam]
         report("text classifier setting", slots=width, penalty=penalty, auc_roc=area)
-    return PipelineModel([tokenizer, *tuned.bestModel.stages])
+    best = tuned.bestModel
+    return PipelineModel([tokenizer, hashers[best.getFeaturesCol()], best])
 
 
 @job
@@ -151,7 +186,9 @@ def chat_topics(
     shares and no main topic.
     """
     lines = _chat_words(spark, data_dir)
-    counter = CountVectorizer(inputCol="words", outputCol="features", minDF=2).fit(lines.frame)
+    counter = CountVectorizer(
+        inputCol="words", outputCol="features", minDF=2, vocabSize=VOCABULARY_SIZE
+    ).fit(lines.frame)
     # Every update learns from a random share of the lines; together they make at least one pass.
     share = min(1.0, max(1 / updates, _LINES_PER_TOPIC_UPDATE / max(lines.rows, 1)))
     estimator = LDA(k=topics, maxIter=updates, subsamplingRate=share, learningOffset=1, seed=SEED)
@@ -175,7 +212,8 @@ def chat_topics(
             F.when(known, shares).otherwise(F.lit([1 / topics] * topics)).alias("topic_shares"),
         )
     )
-    return stack_labelled({"topic": small_table(spark, described, columns), "line": per_line}, "kind")
+    per_topic = small_table(spark, described, columns)
+    return stack_labelled({"topic": per_topic, "line": per_line}, "kind")
 
 
 def similar_words(vectors: DataFrame, count: int) -> DataFrame:
@@ -192,6 +230,13 @@ def similar_words(vectors: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _count_to_qualify(lines: DataFrame, vocabulary_size: int) -> int:
+    """The least number of occurrences that at most ``vocabulary_size`` words reach."""
+    words = lines.select(F.explode("words").alias("word")).groupBy("word").count()
+    too_many = F.col("copies_total") - F.col("copies_before") > vocabulary_size
+    return (ranked_values(words, "count").where(too_many).agg(F.max("count")).first()[0] or 0) + 1
+
+
 @job
 def word_embeddings(
     spark: SparkSession,
@@ -200,6 +245,7 @@ def word_embeddings(
     min_count: int = 2,
     passes: int = 2,
     neighbours: int = 5,
+    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Skip-gram vectors learned from the chat lines.
 
@@ -212,7 +258,7 @@ def word_embeddings(
         inputCol="words",
         outputCol="vector",
         vectorSize=size,
-        minCount=min_count,
+        minCount=max(min_count, _count_to_qualify(lines.frame, vocabulary_size)),
         maxIter=passes,
         numPartitions=tasks_for(spark, word_total or 0),
         seed=SEED,

@@ -80,7 +80,8 @@ class CategoryCodes:
         """Add ``…_index`` and a sparse ``…_one_hot`` (size and set slots); null stays null."""
         index = F.col("category_index")
         slots = F.when(index < F.col("width"), F.array(index)).otherwise(F.array())
-        one_hot = F.when(index.isNotNull(), F.struct(F.col("width").alias("size"), slots.alias("ones")))
+        sparse = F.struct(F.col("width").alias("size"), slots.alias("ones"))
+        one_hot = F.when(index.isNotNull(), sparse)
         for column in self.columns:
             same = F.col(column).cast("string") == F.col("category")
             rows = rows.join(self._of(column), same, "left").select(
@@ -128,7 +129,9 @@ def category_encoding(
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing yellow distances with their mean, and passenger counts with their median."""
     trips = YELLOW.trips(spark, data_dir).select(
-        "pickup_ts", finite("trip_distance").alias("miles"), finite("passenger_count").alias("people")
+        "pickup_ts",
+        finite("trip_distance").alias("miles"),
+        finite("passenger_count").alias("people"),
     )
     # One pass gives both: the distances are summed alongside the tally of passenger counts.
     tally = trips.groupBy("people").agg(
@@ -184,7 +187,8 @@ def chi_square_selection(
 ) -> DataFrame:
     """Test which category columns bear on tipping, and select the ``keep`` strongest."""
     trips = YELLOW.read(spark, data_dir).where(is_finite("tip_amount"))
-    tests = chi_square_tests(trips.withColumn("tipped", F.col("tip_amount") > 0), features, "tipped")
+    labelled = trips.withColumn("tipped", F.col("tip_amount") > 0)
+    tests = chi_square_tests(labelled, features, "tipped")
     p_value = F.when(F.col("p_value") < _SMALLEST_P, 0.0).otherwise(F.col("p_value"))
     # The window holds one row per feature.
     strongest_first = Window.orderBy(p_value, F.desc("statistic"), "feature")

@@ -22,6 +22,8 @@ from martkit.storage import Stored, enable_checkpoints, store
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 200
 _COPIES_PER_CHUNK = 10_000
+# Values with no more copies than this are expanded where they are, without another shuffle.
+_COPIES_IN_PLACE = 100
 # monotonically_increasing_id keeps the position within the partition in its low 33 bits.
 _POSITION_MASK = 2**33 - 1
 
@@ -35,8 +37,13 @@ def running_totals(
     gives the columns ``w_before`` (over smaller values) and ``w_total`` (over the group).
     ``previous_value`` and ``next_value`` are the neighbouring values in the group.
     """
-    stored = store(tally)
-    if stored.rows > rows_per_task(tally.sparkSession):
+    return _running_totals(store(tally), value, weights, by)
+
+
+def _running_totals(
+    stored: Stored, value: str, weights: Sequence[str], by: Sequence[str]
+) -> DataFrame:
+    if stored.rows > rows_per_task(stored.frame.sparkSession):
         return _totals_by_slice(_with_slice(stored, value), value, weights, by)
     ordered = _ascending(by, value)
     return stored.frame.withColumns(
@@ -104,15 +111,23 @@ def _totals_by_slice(
     ).drop("_cell", "_slice")
 
 
+def _tally(rows: DataFrame, value: str, by: Sequence[str]) -> Stored:
+    return store(rows.groupBy(*by, value).agg(F.count("*").alias("copies")))
+
+
 def ranked_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and distinct value, with running totals of its count ``copies``."""
-    tally = rows.groupBy(*by, value).agg(F.count("*").alias("copies"))
-    return running_totals(tally, value, ["copies"], by)
+    return _running_totals(_tally(rows, value, by), value, ["copies"], by)
 
 
 def ranked_rows(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Like `ranked_values`, but one row per input row: ``place`` numbers the group from 1."""
-    repeated = repeat_rows(ranked_values(rows, value, by), "copies")
+    tally = _tally(rows, value, by)
+    ranked = _running_totals(tally, value, ["copies"], by)
+    if tally.frame.where(F.col("copies") > _COPIES_IN_PLACE).count():
+        repeated = repeat_rows(ranked, "copies")
+    else:
+        repeated = ranked.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
     return repeated.withColumn("place", F.col("copies_before") + F.col("copy") + 1)
 
 

@@ -18,13 +18,18 @@ ROWS_PER_TASK = "spark.martkit.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 CONCURRENT_JOBS = 6
 
+# What jobs count on for speed: hot join keys are always split, written times can be filtered
+# in the scan, and equal stages of a loop share their generated code.
+_JOB_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -37,9 +42,15 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Stored times carry no zone and mean UTC, so calendar functions must work in UTC too."""
+def prepare(spark: SparkSession) -> None:
+    """Ready any session for the jobs, keeping the tuning that its owner has chosen.
+
+    Stored times carry no zone and mean UTC, so calendar functions must work in UTC too.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in _JOB_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def is_single_process(spark: SparkSession) -> bool:
@@ -59,9 +70,12 @@ def task_count(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
-def tasks_for(spark: SparkSession, rows: int) -> int:
-    """`task_count`, or fewer if there are too few rows to be worth that many tasks."""
-    return max(1, min(task_count(spark), math.ceil(rows / rows_per_task(spark))))
+def tasks_for(spark: SparkSession, rows: int, cost: int = 1) -> int:
+    """`task_count`, or fewer if there is too little work to be worth that many tasks.
+
+    ``cost`` is the work for one row, as a multiple of that in a plain aggregate.
+    """
+    return max(1, min(task_count(spark), math.ceil(rows * cost / rows_per_task(spark))))
 
 
 @contextmanager

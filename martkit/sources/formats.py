@@ -37,6 +37,7 @@ class FileFormat:
 # By default, text formats cut times to milliseconds. Readers need no patterns for these.
 _TEXT_WRITING = {
     "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }

@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.session import use_utc
+from martkit.session import prepare
 from martkit.storage import SharedPath
 
 # Columns and stored types of each table. Declaring them spares every job a pass over footers.
@@ -46,12 +46,13 @@ STORED_COLUMNS = {
     "labels": "doc_id bigint, quality int, toxic int",
 }
 
-_SPLIT_BYTES = 128 * 2**20
+# The usual least and greatest size of the pieces into which Spark cuts files for a scan.
+_LEAST_SPLIT, _GREATEST_SPLIT = 4 * 2**20, 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its times read as UTC."""
-    use_utc(spark)
+    prepare(spark)
     return spark.read.schema(STORED_COLUMNS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -63,13 +64,19 @@ def stored_row_id() -> Column:
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a scan of a few small files out to all cores before heavy work on each row.
 
-    A table that is large enough to occupy the cores by itself is not shuffled.
+    A scan that occupies at least half of the cores by itself is not shuffled.
     """
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = scan.inputFiles()
-    if not files or len(files) >= cores:
+    if not files or 2 * len(files) >= cores:
         return scan
-    if sum(SharedPath(spark, unquote(file)).size() for file in files) >= cores * _SPLIT_BYTES:
+    share = sum(SharedPath(spark, unquote(file)).size() for file in files) / cores
+    if share >= _GREATEST_SPLIT or (share >= _LEAST_SPLIT and 2 * _tasks_with_rows(scan) >= cores):
         return scan
     return scan.repartition(cores)
+
+
+def _tasks_with_rows(scan: DataFrame) -> int:
+    """A row group is never split, so a file of few large ones leaves tasks without rows."""
+    return scan.select(F.spark_partition_id()).distinct().count()

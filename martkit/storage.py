@@ -63,6 +63,12 @@ class SharedPath:
         uris = sorted(status.getPath().toString() for status in found)
         return [SharedPath(self.spark, uri) for uri in uris]
 
+    def modification_times(self, pattern: str) -> dict[str, int]:
+        """When each entry that matches ``pattern`` last changed, by name; empty files aside."""
+        found = self._files.globStatus((self / pattern)._path) or []
+        filled = (status for status in found if status.getLen() or status.isDirectory())
+        return {status.getPath().getName(): status.getModificationTime() for status in filled}
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

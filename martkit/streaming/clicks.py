@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,15 @@ from martkit.reporting import report
 from martkit.sources.delivery import ParquetWriter
 from martkit.sources.tables import read_table, stored_row_id
 from martkit.storage import scratch_folder
-from martkit.streaming.event_time import EndSignal, true_time, watermarked, window, window_start
+from martkit.streaming.event_time import (
+    EndSignal,
+    in_windows,
+    pane,
+    true_time,
+    watermarked,
+    window,
+    window_start,
+)
 from martkit.streaming.feeds import BATCHES, Replay, feed, play, play_with_restart, running
 from martkit.streaming.sinks import BatchLog, latest_versions, maintain
 
@@ -27,20 +35,30 @@ def replay_views(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     return Replay.in_arrival_order(views, "received_ts", "view_ts", batches)
 
 
-def page_counts(
-    views: DataFrame, windows: Mapping[int, int], lateness: int | None = None
+def pane_counts(
+    views: DataFrame, by: Sequence[str], durations: Sequence[int], lateness: int | None = None
 ) -> DataFrame:
-    """Views per URL in each kind of window."""
-    timed = watermarked(views, "view_ts", lateness)
-    placed = {
-        length: timed.select(window("view_ts", length, step), "url")
-        for length, step in windows.items()
-    }
+    """The ``views`` per ``pane_start`` and group: the state behind windows of ``durations``."""
     return (
-        stack_labelled(placed, "window_seconds")
-        .groupBy("window_seconds", "window", "url")
+        watermarked(views, "view_ts", lateness)
+        .groupBy(pane("view_ts", *durations), *by)
         .agg(F.count("*").alias("views"))
-        .select("window_seconds", window_start(), "url", "views")
+        .select(true_time("window.start", "pane_start"), *by, "views")
+    )
+
+
+def _replay_panes(views: Replay, by: Sequence[str], durations: Sequence[int]) -> DataFrame:
+    counts = pane_counts(views.stream, by, durations, views.lateness)
+    return maintain(counts, ["pane_start", *by], views)
+
+
+def page_counts(panes: DataFrame, windows: Mapping[int, int]) -> DataFrame:
+    """Views per URL in each kind of window, from `pane_counts` by URL."""
+    placed = {length: in_windows(panes, length, step) for length, step in windows.items()}
+    return (
+        stack_labelled(placed, "window_seconds")
+        .groupBy("window_seconds", "window_start", "url")
+        .agg(F.sum("views").alias("views"))
     )
 
 
@@ -53,29 +71,30 @@ def stream_page_counts(
 ) -> DataFrame:
     """Views per URL in each second, and in windows of ten seconds every two."""
     views = replay_views(spark, data_dir, batches)
-    counts = page_counts(views.stream, windows, views.lateness)
-    return maintain(counts, ["window_seconds", "window_start", "url"], views)
+    return page_counts(_replay_panes(views, ["url"], [*windows, *windows.values()]), windows)
 
 
-def error_rates(
-    views: DataFrame, length: int, step: int, alarm: float, lateness: int | None = None
-) -> DataFrame:
-    """Per window and zip code, the share of views that failed; a missing status is a failure."""
+def error_rates(panes: DataFrame, length: int, step: int, alarm: float) -> DataFrame:
+    """Per window and zip code, the share of views that failed; a missing status is a failure.
+
+    ``panes`` are `pane_counts` by zip code and status code.
+    """
     status = F.col("status_code")
     failed = ~status.eqNullSafe(SUCCESS)
-    rate = F.count_if(failed) / F.count("*")
-    rates = (
-        watermarked(views, "view_ts", lateness)
-        .groupBy(window("view_ts", length, step), "zip_code")
+    views, errors = F.sum("n"), F.sum(F.when(failed, F.col("n")).otherwise(0))
+    return (
+        in_windows(panes, length, step)
+        .groupBy("window_start", "zip_code", status)
+        .agg(F.sum("views").alias("n"))
+        .groupBy("window_start", "zip_code")
         .agg(
-            F.count("*").alias("views"),
-            F.count_if(failed).alias("errors"),
-            rate.alias("error_rate"),
-            (rate > alarm).alias("flagged"),
-            F.sort_array(F.collect_set(F.when(failed, status))).alias("error_codes"),
+            views.alias("views"),
+            errors.alias("errors"),
+            (errors / views).alias("error_rate"),
+            (errors / views > alarm).alias("flagged"),
+            F.sort_array(F.collect_list(F.when(failed, status))).alias("error_codes"),
         )
     )
-    return rates.select(window_start(), "*").drop("window")
 
 
 @job
@@ -89,8 +108,8 @@ def stream_error_rate_by_zip(
 ) -> DataFrame:
     """The share of failed views per zip code in sliding windows, flagged above ``alarm``."""
     views = replay_views(spark, data_dir, batches)
-    rates = error_rates(views.stream, length, step, alarm, views.lateness)
-    return maintain(rates, ["window_start", "zip_code"], views)
+    panes = _replay_panes(views, ["zip_code", "status_code"], [length, step])
+    return error_rates(panes, length, step, alarm)
 
 
 def active_users(

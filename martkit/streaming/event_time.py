@@ -7,6 +7,8 @@ the lead off again.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,9 +30,13 @@ def watermarked(stream: DataFrame, time: str, lateness: int | None) -> DataFrame
 def window(time: str, length: int, step: int | None = None) -> Column:
     """Windows on a `watermarked` time that truly start at multiples of ``step`` since 1970."""
     step = length if step is None else step
+    _check_step(length, step)
+    return F.window(time, f"{length} seconds", f"{step} seconds", f"{_LEAD % step} seconds")
+
+
+def _check_step(length: int, step: int) -> None:
     if not 0 < step <= length:
         raise ValueError("the step must be positive and at most the window's length")
-    return F.window(time, f"{length} seconds", f"{step} seconds", f"{_LEAD % step} seconds")
 
 
 def true_time(time: str, name: str | None = None) -> Column:
@@ -42,6 +48,22 @@ def window_start() -> Column:
     return true_time("window.start", "window_start")
 
 
+def pane(time: str, *durations: int) -> Column:
+    """The longest tumbling `window` that divides all the given window lengths and steps.
+
+    A stream that counts by pane touches one state row per event, and not one for each of the
+    overlapping windows (Li, Maier, Tufte, Papadimos and Tucker, 2005).
+    """
+    return window(time, math.gcd(*durations))
+
+
+def in_windows(panes: DataFrame, length: int, step: int) -> DataFrame:
+    """Each row of a table of panes once per sliding window that holds it, as ``window_start``."""
+    _check_step(length, step)
+    holding = F.window("pane_start", f"{length} seconds", f"{step} seconds")
+    return panes.withColumn("window_start", holding["start"]).drop("pane_start")
+
+
 class EndSignal:
     """A control folder in which one file tells a query that its feeds have ended.
 

@@ -64,9 +64,9 @@ class StreamingCentres:
 
     def history(self) -> DataFrame:
         rows = [
-            (state["batch_no"], cluster, *after)
+            (state["batch_no"], i, state["points"][i], state["weights"][i], centre)
             for state in (commit.state for commit in self.log.commits)
-            for cluster, after in enumerate(zip(state["points"], state["weights"], state["centres"]))
+            for i, centre in enumerate(state["centres"])
         ]
         columns = "batch_no int, cluster int, points bigint, weight double, centre array<double>"
         return small_table(self.log.folder.spark, rows, columns)

@@ -18,7 +18,8 @@ from tests.tables import read_rows, roughened, write_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",

@@ -7,10 +7,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from pathlib import Path
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -49,6 +52,25 @@ def read_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
 
 
+def is_number(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
+def read_points(data_dir: str) -> tuple[pd.DataFrame, np.ndarray]:
+    """The points with ten finite features in id order, and those features as a matrix."""
+    rows = [
+        row
+        for row in read_rows(data_dir, "labeled_points")
+        if len(row["features"] or ()) == 10 and all(map(is_number, row["features"]))
+    ]
+    points = pd.DataFrame(rows).sort_values("point_id", ignore_index=True)
+    return points, np.array(points.features.tolist())
+
+
+def split_tokens(text: str | None) -> list[str]:
+    return re.findall(r"\S+", (text or "").lower(), re.ASCII)
+
+
 _AMOUNTS = [None, NAN, INF, -INF, 0.0, -0.0, -2.5, 0.5, 2.5, 20.0, 100.0, 54321.75]
 _CODES = [None, 0, -1, 99, 2**31, -(2**31), 2**40]
 _IDS = [0, -7, 2**31, 2**62, -(2**62)]
@@ -134,7 +156,8 @@ _ODD_VALUES = {
     },
     "chat_lines": {"sent_ts": _EVENT_TIMES, "account_id": [None, *_IDS], "line": [None, *_LINES]},
     "accounts": {
-        "handle": [None, "", " ", "a", "b", "ab", "aab", "Ab1", "a😀", "a1\n", "ashcraft", "ashcroft"],
+        "handle": [None, "", " ", "a", "b", "ab", "aab", "Ab1", "a😀", "a1\n"]
+        + ["ashcraft", "ashcroft"],
         "full_name": [None, "", " \t ", "éva  ÖST-o'neil\t3rd", "ñu ǆ", "😀 x"],
         "age": [None, 0, -1, 2**31 - 1],
         "invited_by": [None, 1, 2, 3, *_IDS],
