@@ -6,9 +6,13 @@ and group, however busy a zone is.
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.distributions import chi_square_tail
 from martkit.functions.numeric import finite
 from martkit.jobs import job
 from martkit.operators.bags import bag_counts
@@ -113,6 +117,30 @@ def zone_running_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@job
+def zone_weekday_test(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Test for each zone whether its demand depends on the day of the week.
+
+    This is Pearson's goodness of fit against equal demand on all days of the reported years.
+    """
+    days = range(date(first_year, 1, 1).toordinal(), date(last_year, 12, 31).toordinal() + 1)
+    weekdays = Counter(date.fromordinal(day).weekday() for day in days)
+    trips, statistic = F.count("*"), F.lit(0.0)
+    for weekday, occurrences in weekdays.items():
+        expected = trips * (occurrences / len(days))
+        statistic += F.pow(F.count_if(F.col("weekday") == weekday) - expected, 2) / expected
+    return (
+        reported_trips(spark, data_dir, first_year, last_year)
+        .where("pulocationid IS NOT NULL")
+        .withColumn("weekday", F.weekday("pickup_ts"))
+        .groupBy("pulocationid")
+        .agg(trips.alias("trips"), statistic.alias("statistic"))
+        .withColumn("p_value", chi_square_tail(F.col("statistic"), F.lit(len(weekdays) - 1)))
+    )
+
+
 @job
 def route_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven set and bag operations between the fleets' routes, as copies per route."""

@@ -12,12 +12,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.graph.edges import read_edge_list, vertices
+from martkit.graph.neighbours import count_triangles
+from martkit.graph.pagerank import rank_until_settled
+from martkit.graph.paths import label_components, reachable_pairs
 from martkit.jobs import all_jobs
 from martkit.parsing.flights import delays_per_day, ingest_flights
 from martkit.parsing.lines import count_words, read_lines
 from martkit.parsing.profiles import ingest_profiles, read_profile_files
 from martkit.parsing.web import log_usage
 from martkit.plans.catchup import RunLedger, catch_up
+from martkit.plans.dashboard import sql_report
 from martkit.plans.gold import GOLD_SCHEMA
 from martkit.plans.refresh import Mart
 from martkit.reporting import LOG, report
@@ -30,6 +35,7 @@ from martkit.sources.tables import STORED_COLUMNS
 from martkit.storage import SharedPath, release_scratch
 from martkit.streaming.chat import BatchWordCounts
 from martkit.streaming.feeds import drain, watch
+from martkit.streaming.monitors import MONITORS
 from martkit.streaming.trips import ingest_bronze
 
 PASSWORD_VARIABLE = "MARTKIT_DB_PASSWORD"
@@ -38,6 +44,13 @@ NOT_READY = os.EX_TEMPFAIL
 
 Command = Callable[[SparkSession, argparse.Namespace], "DataFrame | int | None"]
 
+_GRAPH_ANALYSES = {
+    "pagerank": lambda edges: rank_until_settled(edges, vertices(edges), tolerance=0.0001),
+    "components": label_components,
+    "triangles": count_triangles,
+    "closure": reachable_pairs,
+}
+
 
 def _month(text: str) -> date:
     """The first day of a month that is given as yyyy-mm or by any of its dates."""
@@ -86,9 +99,7 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ingest_bronze(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the files that are new in each fleet's folder to a stored bronze table."""
     streams = {
-        fleet: watch(
-            SharedPath(spark, getattr(options, fleet.name)), STORED_COLUMNS[f"{fleet.name}_trips"]
-        )
+        fleet: watch(SharedPath(spark, getattr(options, fleet.name)), STORED_COLUMNS[fleet.table])
         for fleet in FLEETS
     }
     ingest_bronze(streams, SharedPath(spark, options.table), SharedPath(spark, options.progress))
@@ -124,6 +135,22 @@ def _count_new_words(spark: SparkSession, options: argparse.Namespace) -> DataFr
     return counts.totals()
 
 
+def _monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Update a streaming measure with the Parquet files that are new in a folder."""
+    folders = (SharedPath(spark, path) for path in (options.files, options.work))
+    return MONITORS[options.measure](*folders, options.lateness, **dict(options.set))
+
+
+def _graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Analyse a graph that is given as text files with two ids per line."""
+    return _GRAPH_ANALYSES[options.analysis](read_edge_list(spark, options.files))
+
+
+def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Run a SQL statement over the input tables and the view taxis_bronze."""
+    return sql_report(spark, options.data, options.statement)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a job of the catalogue on the input tables."""
     return all_jobs()[options.job](spark, options.data, **dict(options.set))
@@ -155,9 +182,17 @@ def build_parser() -> argparse.ArgumentParser:
     add(_flight_delays, "files", "records", returns_rows=True)
     add(_profiles, "files", "records", returns_rows=True)
     add(_count_new_words, "files", "progress", "counts", returns_rows=True)
+    add(_graph, "files", returns_rows=True).add_argument("analysis", choices=_GRAPH_ANALYSES)
+    add(_sql, "data", returns_rows=True).add_argument("statement")
+    monitor = add(_monitor, "files", "work", returns_rows=True)
+    monitor.add_argument("measure", choices=MONITORS)
+    monitor.add_argument("--lateness", required=True, type=int, metavar="SECONDS")
     run = add(_run, "data", returns_rows=True)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
-    run.add_argument("--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE")
+    for sub in (monitor, run):
+        sub.add_argument(
+            "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE"
+        )
     commands.add_parser("jobs", help="List the catalogue.").set_defaults(command=None)
     return parser
 

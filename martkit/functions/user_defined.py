@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType, StructType
 
 from martkit.operators.joins import join_with_nulls
@@ -118,6 +119,29 @@ class Aggregate:
         sizes = F.arrow_udf(_total, "bigint")("rows")
         return states.groupBy(*keys).agg(self.of_states().alias(name), sizes.alias("group_rows"))
 
+    def running(self, stream: DataFrame, keys: Sequence[str], column: str, name: str) -> DataFrame:
+        """A stream that updates each key's aggregate so far, as ``name``, with every batch.
+
+        A key's task merges one partial state per input task, however many rows the key has.
+        """
+        start, merge, finish = self.start, self.merge, self.finish
+
+        def update(
+            key: tuple, parts: Iterator[pd.DataFrame], saved: GroupState
+        ) -> Iterator[pd.DataFrame]:
+            state = pickle.loads(saved.get[0]) if saved.exists else start()
+            for part in parts:
+                state = reduce(merge, map(pickle.loads, part["state"]), state)
+            saved.update((pickle.dumps(state),))
+            yield pd.DataFrame([(*key, finish(state))], columns=[*keys, name])
+
+        results = StructType([stream.schema[key] for key in keys])
+        results.add(name, DataType.fromDDL(self.result_type))
+        by_key = self.partial_states(stream, keys, column).groupBy(*keys)
+        return by_key.applyInPandasWithState(
+            update, results, "state binary", "update", GroupStateTimeout.NoTimeout
+        )
+
     def register(self, spark: SparkSession, name: str) -> None:
         """Make the aggregate callable by ``name`` in SQL, also over a window.
 

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.text import tokens
 from martkit.operators.blocks import cached
 from martkit.operators.joins import Salt
 from martkit.session import tasks_for, temporary_settings
@@ -23,6 +24,13 @@ def follower_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "followers").toDF("src", "dst", "weight")
 
 
+def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
+    """Text files with two ids per line. Blank and ``#`` lines are skipped; bad ones fail."""
+    lines = spark.read.text(path).where(~F.col("value").rlike(r"^\s*(#|$)"))
+    ids = lines.select(tokens("value").alias("ids"))
+    return ids.selectExpr("bigint(ids[0]) AS src", "bigint(ids[1]) AS dst")
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """The distinct ids at either end of an edge, as ``id``."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

@@ -7,7 +7,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import ratio_or_zero
@@ -51,6 +51,34 @@ def binary_metrics(rows: DataFrame) -> DataFrame:
     )
 
 
+def class_metrics(rows: DataFrame) -> DataFrame:
+    """Per ``label`` that occurs as ``truth`` or ``prediction``, how well it is recognised.
+
+    A share that has nothing to be taken of is 0.
+    """
+    confusion = rows.groupBy("truth", "prediction").agg(F.count("*").alias("n"))
+    sides = confusion.selectExpr(
+        """stack(2, truth, n, 0L, if(truth = prediction, n, 0L), prediction, 0L, n, 0L)
+           AS (label, actual, predicted, correct)"""
+    )
+    counts = ("actual", "predicted", "correct")
+    actual, predicted, correct = map(F.col, counts)
+    # The window holds one row per class.
+    others = F.sum(actual).over(Window.partitionBy()) - actual
+    return (
+        sides.groupBy("label")
+        .agg(*[F.sum(count).alias(count) for count in counts])
+        .withColumns(
+            {
+                "precision": ratio_or_zero(correct, predicted),
+                "recall": ratio_or_zero(correct, actual),
+                "f1": ratio_or_zero(2 * correct, actual + predicted),
+                "false_positive_rate": ratio_or_zero(predicted - correct, others),
+            }
+        )
+    )
+
+
 def regression_errors(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The errors of ``prediction`` against ``truth`` in each group."""
     error = F.col("prediction") - F.col("truth")

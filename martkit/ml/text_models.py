@@ -19,6 +19,7 @@ from martkit.functions.text import tokens
 from martkit.jobs import job
 from martkit.ml.datasets import class_list, last_digit_from
 from martkit.ml.fitting import SEED, fit_all
+from martkit.ml.metrics import class_metrics
 from martkit.ml.text_features import STOP_WORDS
 from martkit.operators.bags import stack_labelled
 from martkit.operators.ranking import ranked_values
@@ -101,6 +102,13 @@ def naive_bayes_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive_bayes(documents.where("NOT held_out AND lang IS NOT NULL"), documents, "lang")
 
 
+@job
+def language_class_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall and F1 of the naive Bayes model per language, on held-out documents."""
+    judged = naive_bayes_documents(spark, data_dir).where("held_out AND lang IS NOT NULL")
+    return class_metrics(judged.withColumnRenamed("lang", "truth"))
+
+
 def tune_text_classifier(
     training: DataFrame, slots: Sequence[int], penalties: Sequence[float], folds: int, rounds: int
 ) -> PipelineModel:

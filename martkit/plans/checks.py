@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martkit.jobs import job
 from martkit.operators.bags import stack
-from martkit.sources.fleets import FIRST_YEAR, FLEETS, LAST_YEAR, Fleet, all_records
+from martkit.sources.fleets import FIRST_YEAR, FLEETS, LAST_YEAR, Fleet, all_records, picked_up_in
 from martkit.sources.landing import LandingFolder
 from martkit.storage import output_folder
 
@@ -49,6 +49,31 @@ def month_file_readiness(
     )
 
 
+@job
+def trip_reconciliation(
+    spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
+) -> DataFrame:
+    """Account for every record of each month file: is it reported, and if not, why?
+
+    ``delivered`` is the sum of ``reported``, ``untimed`` and ``other_years``. Of the reported
+    records, ``late`` ones change the gold figures of months back to ``restates_from``.
+    """
+    reported = picked_up_in(first_year, last_year)
+    late = reported & (F.col("pickup_ts") < F.col("file_date"))
+    return (
+        all_records(spark, data_dir)
+        .groupBy("taxi_type", "file_date")
+        .agg(
+            F.count("*").alias("delivered"),
+            F.count_if(reported).alias("reported"),
+            F.count_if(F.isnull("pickup_ts")).alias("untimed"),
+            F.count_if(~reported).alias("other_years"),
+            F.count_if(late).alias("late"),
+            F.trunc(F.min(F.when(late, F.col("pickup_ts"))), "month").alias("restates_from"),
+        )
+    )
+
+
 def schema_misfits(fleet: Fleet, records: DataFrame) -> DataFrame:
     """Per declared column, the nulls and the values that its type can't hold, in one pass."""
 

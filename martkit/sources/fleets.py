@@ -26,9 +26,13 @@ class Fleet:
     dropoff: str
     declared: dict[str, str]
 
+    @property
+    def table(self) -> str:
+        return f"{self.name}_trips"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The fleet's input table as it is stored."""
-        return read_table(spark, data_dir, f"{self.name}_trips")
+        return read_table(spark, data_dir, self.table)
 
     def trips(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The fleet's input table under the names that both fleets share."""

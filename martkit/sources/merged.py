@@ -10,6 +10,8 @@ from martkit.storage import SharedPath
 
 PARTITION_COLUMNS = ("taxi_type", "file_date")
 
+_NO_MONTH = "file_date=__HIVE_DEFAULT_PARTITION__"
+
 
 class MergedTrips:
     """Trips stored under one root by fleet and month, each delivery with its own columns."""
@@ -19,7 +21,11 @@ class MergedTrips:
 
     def append(self, taxi_type: str, records: DataFrame) -> None:
         folder = self.root / f"taxi_type={taxi_type}"
-        records.write.mode("append").partitionBy("file_date").parquet(folder.uri)
+        if records.isEmpty():
+            # A partitioned write would leave no file, and so no trace of the delivery's columns.
+            records.drop("file_date").write.parquet((folder / _NO_MONTH).uri, mode="append")
+        else:
+            records.write.parquet(folder.uri, mode="append", partitionBy="file_date")
 
     def sql(self, statement: str) -> DataFrame:
         """Run SQL in which ``{trips}`` stands for the root, queried by its path.

@@ -1,11 +1,16 @@
-"""The observations that models learn from."""
+"""The observations that models learn from, and their exchange as LIBSVM text."""
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.functions.vectors import is_vector
+from martkit.jobs import job
+from martkit.operators.bags import bag_checksum
 from martkit.sources.tables import read_table
+from martkit.storage import SharedPath, output_folder
 
 DIMENSIONS = 10
 
@@ -13,3 +18,37 @@ DIMENSIONS = 10
 def usable_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled points whose ``features`` are exactly ten finite numbers."""
     return read_table(spark, data_dir, "labeled_points").where(is_vector("features", DIMENSIONS))
+
+
+def write_libsvm(examples: DataFrame, folder: SharedPath) -> None:
+    """Write rows of a non-null ``label`` and a list of ``features`` into a new folder."""
+    vector = array_to_vector("features").alias("features")
+    examples.select(F.col("label").cast("double"), vector).write.format("libsvm").save(folder.uri)
+
+
+def read_libsvm(folder: SharedPath, size: int) -> DataFrame:
+    """Rows of ``label`` and ``features``; giving the ``size`` spares a pass to find it."""
+    examples = folder.spark.read.format("libsvm").load(folder.uri, numFeatures=size)
+    return examples.select("label", vector_to_array("features").alias("features"))
+
+
+@job
+def points_libsvm_export(
+    spark: SparkSession, data_dir: str, label: str = "class_label", output_dir: str | None = None
+) -> DataFrame:
+    """Export the labelled points for other learning tools, and check per class what reads back."""
+    points = usable_points(spark, data_dir).where(F.isnotnull(label))
+    examples = points.select(F.col(label).alias("label"), "features")
+    folder = output_folder(spark, output_dir, "libsvm")
+    write_libsvm(examples, folder)
+
+    def summary(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.col("label").cast("int").alias("label")).agg(
+            F.count("*").alias(name), bag_checksum(["features"]).alias(f"{name}_checksum")
+        )
+
+    read_back = summary(read_libsvm(folder, DIMENSIONS), "read_back")
+    both = summary(examples, "written").join(read_back, "label", "full")
+    return both.selectExpr(
+        "label", "written", "read_back", "written_checksum <=> read_back_checksum AS unchanged"
+    )

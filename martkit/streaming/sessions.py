@@ -57,6 +57,10 @@ class SessionTracker:
     def expired_sessions(self) -> DataFrame:
         return self.log.read().where("expired").drop("changed", "expired")
 
+    def all_sessions(self) -> DataFrame:
+        """The expired sessions and the open ones, told apart by ``expired``."""
+        return self.log.read().where("expired").union(self.open_sessions()).drop("changed")
+
     def _bursts(self, views: DataFrame) -> DataFrame:
         """Views within one stretch of the idle time share a session, and fold into one row."""
         stretch = floor_to(F.unix_micros("view_ts"), self._gap).alias("stretch")

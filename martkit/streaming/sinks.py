@@ -96,6 +96,10 @@ class UpsertTable:
             rows = latest_versions(rows.unionByName(self.log.read(live)), self.keys, "batch_id")
         self.log.append(rows, batch_id, snapshot=snapshot)
 
+    def writer(self, aggregate: DataFrame) -> DataStreamWriter:
+        """A query that sends the table each batch's changes to a streaming ``aggregate``."""
+        return aggregate.writeStream.outputMode("update").foreachBatch(self.upsert)
+
     def read(self) -> DataFrame:
         versions = self.log.read(self._live_commits())
         return latest_versions(versions, self.keys, "batch_id").drop("batch_id")
@@ -116,6 +120,5 @@ def maintain(aggregate: DataFrame, keys: Sequence[str], *replays: Replay) -> Dat
     """Keep a stored table current with a streaming aggregate, and return it after the replays."""
     work = scratch_folder(aggregate.sparkSession, "stream")
     table = UpsertTable(work / "table", aggregate.schema, keys)
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(table.upsert)
-    play(writer, work / "progress", *replays)
+    play(table.writer(aggregate), work / "progress", *replays)
     return table.read()

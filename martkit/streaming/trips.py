@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from martkit.analytics.custom import AVERAGE
 from martkit.functions.numeric import finite
+from martkit.functions.user_defined import Aggregate
 from martkit.jobs import job
 from martkit.plans.bronze import BRONZE_VIEW, unify
 from martkit.plans.gold import AVERAGE_COST, MONTH
 from martkit.session import concurrently
-from martkit.sources.fleets import FLEETS, Fleet
+from martkit.sources.fleets import FLEETS, YELLOW, Fleet
 from martkit.storage import SharedPath, scratch_folder
 from martkit.streaming.feeds import BATCHES, Replay, drain, play_with_restart
-from martkit.streaming.sinks import UpsertTable
+from martkit.streaming.sinks import UpsertTable, maintain
 
 _COST_PARTS = """pickup_location_id bigint, pickup_year int, pickup_month int, trips_count bigint,
     amount double, priced_trips bigint"""
@@ -95,3 +97,14 @@ def stream_gold_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHE
     writer = bronze.writeStream.foreachBatch(table.add)
     play_with_restart(writer, work / "progress", *replays.values())
     return table.read()
+
+
+@job
+def stream_custom_aggregate(
+    spark: SparkSession, data_dir: str, aggregate: Aggregate = AVERAGE, batches: int = BATCHES
+) -> DataFrame:
+    """Keep a user's own aggregate of each zone's yellow tips current as month files arrive."""
+    tips = YELLOW.read(spark, data_dir).select("file_date", "pulocationid", "tip_amount")
+    files = Replay.of_month_files(tips, batches)
+    keys = ["pulocationid"]
+    return maintain(aggregate.running(files.stream, keys, "tip_amount", "tips"), keys, files)

@@ -66,6 +66,18 @@ def test_binary_metrics_with_tied_scores(spark):
     assert_rows(metrics.binary_metrics(scored.where("label")), [(2, None, None, 1.0, 1.0, 1.0)])
 
 
+def test_class_metrics_with_a_class_that_is_only_predicted(spark):
+    rows = [("a", "a"), ("a", "a"), ("a", "b"), ("b", "b"), ("b", "c")]
+    assert_rows(
+        metrics.class_metrics(spark.createDataFrame(rows, "truth string, prediction string")),
+        [
+            ("a", 3, 2, 2, 1.0, 2 / 3, 0.8, 0.0),
+            ("b", 2, 2, 1, 0.5, 0.5, 0.5, 1 / 3),
+            ("c", 0, 1, 0, 0.0, 0.0, 0.0, 0.2),
+        ],
+    )
+
+
 def test_regression_errors(spark):
     rows = [("a", 1.0, 2.0), ("a", 5.0, 2.0), ("b", 0.1, 0.1), ("b", 0.1, 0.1)]
     predicted = spark.createDataFrame(rows, "key string, truth double, prediction double")

@@ -59,6 +59,14 @@ def test_naive_bayes_equals_a_count_by_hand(spark, odd_dir, monkeypatch, common_
     assert_rows(found, [(row["doc_id"], predict(row["text"])) for row in documents])
 
 
+def test_languages_of_held_out_documents_are_recognised(spark, larger_dir):
+    documents = read_rows(larger_dir, "documents")
+    held_out = Counter(row["lang"] for row in documents if row["doc_id"] % 10 >= 6 and row["lang"])
+    found = records_of(text_models.language_class_metrics(spark, larger_dir))
+    assert dict(zip(found.label, found.actual)) == held_out
+    assert found.correct.sum() >= 0.85 * held_out.total()
+
+
 def test_tuned_text_classifier(spark, larger_dir, folder, reported):
     scored = text_models.text_classifier_cross_validated(spark, larger_dir, output_dir=folder.uri)
     found = records_of(scored)
