@@ -41,13 +41,12 @@ def approx_fare_quantiles(
 
 
 @job
-def approx_distinct_visitors(spark: SparkSession, data_dir: str, precision: int = 12) -> DataFrame:
-    """Deliveries and estimated visitors per URL, from a sketch of ``2 ** precision`` buckets.
+def approx_distinct_visitors(spark: SparkSession, data_dir: str, error: float = 0.05) -> DataFrame:
+    """Deliveries and estimated visitors per URL, with a relative standard ``error`` at most.
 
-    The standard error is 1.6% at precision 12. A sketch stays a short exact list while a URL has
-    few visitors, which keeps the shuffle small when most URLs are rare.
+    The estimate depends only on the set of visitors, not on repeats or the order of rows.
     """
-    visitors = F.hll_sketch_estimate(F.hll_sketch_agg("account_id", precision))
+    visitors = F.approx_count_distinct("account_id", error)
     return (
         read_table(spark, data_dir, "page_views")
         .where("url IS NOT NULL")

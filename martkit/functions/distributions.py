@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SERIES_TERMS = 100
+# From here on Student's distribution is the normal one, and the beta function loses precision.
+_ENDLESS_FREEDOM = 1e7
 
 
 def _special(owner: str, function: str, *arguments: Column) -> Column:
@@ -32,7 +34,8 @@ def chi_square_tail(statistic: Column, freedom: Column) -> Column:
 def student_two_sided(statistic: Column, freedom: Column) -> Column:
     """The chance of a Student t value at least as far from 0 as ``statistic``."""
     share = freedom / (freedom + statistic * statistic)
-    return _special("Beta", "regularizedBeta", share, freedom / 2, F.lit(0.5))
+    exact = _special("Beta", "regularizedBeta", share, freedom / 2, F.lit(0.5))
+    return F.when(freedom < _ENDLESS_FREEDOM, exact).otherwise(2 * normal_cdf(-F.abs(statistic)))
 
 
 def kolmogorov_two_sided(distance: Column, n: Column) -> Column:

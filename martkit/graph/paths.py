@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
 from martkit.graph.edges import follower_edges, propagate, vertices, with_handles, with_own_loops
 from martkit.jobs import job
+from martkit.session import rows_per_task
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, store
 
@@ -18,14 +21,18 @@ def label_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex joins the member of
     its neighbourhood with the smallest hash, and the graph of those groups is contracted again.
     It shrinks geometrically, so even a long chain needs only logarithmically many passes.
+    Once the contracted graph fits one task, that task finishes it.
     """
     levels = [_group_neighbours(edges, seed=0)]
     remaining = _contract(edges, levels[-1].frame)
-    while remaining.rows:
+    while remaining.rows > rows_per_task(edges.sparkSession):
         larger = remaining
         levels.append(_group_neighbours(larger.frame, seed=len(levels)))
         remaining = _contract(larger.frame, levels[-1].frame)
         larger.release()
+    rest = remaining.frame.groupBy(F.lit(True)).applyInArrow(_join_up, "id bigint, label bigint")
+    levels.append(store(rest))
+    remaining.release()
 
     final = levels[-1].frame
     for level in reversed(levels[:-1]):
@@ -50,6 +57,17 @@ def _contract(edges: DataFrame, labels: DataFrame) -> Stored:
     return store(between.distinct())
 
 
+def _join_up(edges: pa.Table) -> pa.Table:
+    """Label a graph that fits one task, by hooking roots together and shortening the paths."""
+    ids, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+    parents = np.arange(len(ids))
+    while np.ptp(roots := parents[ends.reshape(2, -1)], axis=0).any():
+        np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+        while (parents != parents[parents]).any():
+            parents = parents[parents]
+    return pa.table({"id": ids, "label": ids[parents]})
+
+
 @job
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label each linked account with the smallest id in its part of the follower graph."""

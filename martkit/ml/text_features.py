@@ -47,12 +47,12 @@ def text_tokens(
                            (token, i) -> concat(kept_tokens[i], ' ', token))"""
     return (
         spread(read_table(spark, data_dir, "documents"))
-        .select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"))
-        .withColumn("tokens", F.regexp_extract_all("text", F.lit(r"\S+"), 0))
+        .fillna("", "text")
+        .withColumn("tokens", tokens("text"))
         .select(
             "doc_id",
             F.size("tokens").alias("token_count"),
-            F.regexp_count("text", F.lit(r"\w+")).alias("word_count"),
+            F.regexp_count(F.lower("text"), F.lit(r"\w+")).alias("word_count"),
             kept.alias("kept_tokens"),
         )
         .withColumn("bigrams", F.expr(bigrams))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +20,21 @@ def stack_labelled(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
     return stack(frame.select(F.lit(key).alias(label), "*") for key, frame in frames.items())
 
 
+def thin_repeats(rows: DataFrame) -> DataFrame:
+    """Drop the repeats of a row that lie close to it, without a shuffle or state.
+
+    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. Thinning first
+    leaves that task one copy per Arrow batch.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def bag_counts(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each distinct row of either table, with its copies ``in_left`` and ``in_right``.
 

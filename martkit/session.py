@@ -25,6 +25,8 @@ _JOB_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.useIdInClassName": "false",
 }
+# Opening a file on the local disk is cheap, so even a small table is worth several tasks.
+_SINGLE_PROCESS_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -48,7 +50,8 @@ def prepare(spark: SparkSession) -> None:
     Stored times carry no zone and mean UTC, so calendar functions must work in UTC too.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    for key, value in _JOB_DEFAULTS.items():
+    local_defaults = _SINGLE_PROCESS_DEFAULTS if is_single_process(spark) else {}
+    for key, value in {**_JOB_DEFAULTS, **local_defaults}.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 

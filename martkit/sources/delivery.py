@@ -7,9 +7,11 @@ partition and epoch; a writer stays exactly-once by making that pair the name of
 
 from __future__ import annotations
 
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime
+from functools import partial
 from itertools import chain
 from typing import Any, Protocol
 from urllib.parse import unquote
@@ -54,7 +56,7 @@ class ParquetWriter:
         self._schema = schema
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self._files, folder = pyarrow.fs.FileSystem.from_uri(self._url)
+        self._files, folder = pyarrow.fs.FileSystem.from_uri(_arrow_url(self._url))
         self._target = f"{folder}/epoch-{epoch_id}-part-{partition_id}.parquet"
         self._draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         self._buffer: list[Row] = []
@@ -93,6 +95,11 @@ class ParquetWriter:
         return stored.withColumn("epoch", epoch)
 
 
+def _arrow_url(url: str) -> str:
+    """Arrow and Hadoop have different schemes for S3."""
+    return re.sub("^s3a:", "s3:", url)
+
+
 def _with_zone(value: Any) -> Any:
     """Rows hold times in the machine's zone without saying so, and Arrow would assume UTC."""
     return value.astimezone() if isinstance(value, datetime) else value
@@ -130,6 +137,17 @@ def _hand_over(chunk: pa.RecordBatch, writer: Writer) -> None:
             writer.process(Row(**record))
 
 
+def deliver_trips(trips: DataFrame, make_writer: Callable[[StructType], Writer]) -> Writer:
+    """Tag scanned ``trips`` with a unique ``trip_id``, and hand them to a writer for that schema.
+
+    Ids are given straight after the scan, so a task that runs again gives the same ones.
+    """
+    tagged = trips.withColumn("trip_id", F.monotonically_increasing_id())
+    writer = make_writer(tagged.schema)
+    report("delivery", rows=deliver(tagged, writer))
+    return writer
+
+
 @job
 def custom_sink_delivery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -140,10 +158,7 @@ def custom_sink_delivery(
     landing = LandingFolder(work / "landing")
     landing.land({YELLOW: table})
     trips = landing.read(YELLOW) if landing.month_files(YELLOW) else table
-    # Ids are given straight after the scan, so a task that runs again gives the same ones.
-    tagged = trips.withColumn("trip_id", F.monotonically_increasing_id())
-    writer = ParquetWriter(OwnFolder(work, "delivered"), tagged.schema)
-    report("delivery", rows=deliver(tagged, writer))
+    writer = deliver_trips(trips, partial(ParquetWriter, OwnFolder(work, "delivered")))
     return writer.read(spark).groupBy("file_date").agg(
         F.count("*").alias("delivered"),
         F.count_distinct("trip_id").alias("distinct_ids"),

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs import job
-from martkit.operators.bags import stack_labelled
+from martkit.operators.bags import stack_labelled, thin_repeats
 from martkit.reporting import report
 from martkit.sources.delivery import ParquetWriter
 from martkit.sources.tables import read_table, stored_row_id
@@ -120,9 +120,9 @@ def active_users(
     State is one small entry per window and account, spread over all tasks, and not one set of
     accounts per window.
     """
+    seconds = views.selectExpr("date_trunc('second', view_ts) AS view_ts", "account_id").dropna()
     return (
-        watermarked(views, "view_ts", lateness)
-        .where("account_id IS NOT NULL")
+        watermarked(thin_repeats(seconds), "view_ts", lateness)
         .select(window("view_ts", length, step), "account_id")
         .dropDuplicates()
         .groupBy("window")
@@ -175,8 +175,8 @@ def stream_unique_views(spark: SparkSession, data_dir: str, batches: int = BATCH
     table = read_table(spark, data_dir, "page_views")
     views = Replay(table, F.pmod(stored_row_id(), F.lit(batches)))
     output = BatchLog(work / "views", table.schema)
-    writer = views.stream.dropDuplicates(["view_id"]).writeStream.foreachBatch(output.append)
-    play_with_restart(writer, work / "progress", views)
+    unique = thin_repeats(views.stream).dropDuplicates(["view_id"])
+    play_with_restart(unique.writeStream.foreachBatch(output.append), work / "progress", views)
     return output.read()
 
 

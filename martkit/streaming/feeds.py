@@ -27,8 +27,10 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-# On a local disk, the default manager starts several processes for every file that it renames.
+# On a local disk, the default manager starts several processes for every file that it renames,
+# and the file system keeps checksums of its own.
 _SINGLE_PROCESS_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING_PACKAGE}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -42,6 +42,15 @@ def test_visitors_are_close_to_the_exact_count(spark, tmp_path):
         assert abs(estimate - visitors[url]) <= 0.05 * visitors[url]
 
 
+def test_visitors_do_not_depend_on_order_or_repeats(spark, tmp_path):
+    views = [{"url": "/", "account_id": account} for account in range(9000)]
+    results = [
+        estimates.approx_distinct_visitors(spark, write_tables(tmp_path / name, page_views=rows))
+        for name, rows in (("once", views), ("backwards", views[::-1] * 2))
+    ]
+    assert len({result.first().visitors for result in results}) == 1
+
+
 def test_samples_have_their_sizes_and_repeat_with_the_seed(spark, tmp_path):
     # Trips of one payment type are all equal, and must still be drawn independently.
     trips = [{"payment_type": kind} for kind in (1, 2, 3, 4, None) for _ in range(3000)]

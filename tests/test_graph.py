@@ -48,6 +48,11 @@ def test_long_chains_are_followed_to_their_end(spark):
     assert_rows(distances, [(0, None), *((i, i - 1.0) for i in range(1, 25))])
 
 
+def test_components_contract_until_they_fit_a_task(spark, as_if_large):
+    chains = spark.range(900).selectExpr("id AS src", "id + 3 AS dst")
+    assert_rows(label_components(chains), [(i, i % 3) for i in range(903)])
+
+
 def test_clusters_are_the_two_loosely_joined_groups(spark, tmp_path):
     groups = [set(range(12)), set(range(20, 40))]
     inside = [(a, b, None) for group in groups for a, b in combinations(group, 2)]

@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martkit.functions.user_defined import Aggregate, RowFunction, attach_aggregate, map_groups
+from martkit.operators.bags import thin_repeats
 from martkit.operators.intervals import count_following
 from martkit.operators.joins import Salt, bucket_pairs, tiled_join
 from martkit.operators.ranking import ranked_rows, running_totals
@@ -65,6 +66,11 @@ def test_salt_touches_only_hot_values(spark, skewed, as_if_large):
     assert_rows(joined.select("key", "id", "name"), rows_of(rows.frame.join(names, "key")))
 
 
+def test_thinning_keeps_every_row_and_few_of_its_copies(spark):
+    rows = spark.range(9000, numPartitions=2).selectExpr("if(id < 3, id, NULL) AS key")
+    assert_rows(thin_repeats(rows), [(0,), (1,), (2,), (None,), (None,)])
+
+
 def test_following_events_at_the_edges_of_the_horizon(spark):
     seconds = [-11, -10, -1, 0, 0, 9, 10, 20, 31]
     moments = spark.createDataFrame([(s,) for s in seconds], "s long").selectExpr(

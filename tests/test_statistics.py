@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from martkit.functions.distributions import chi_square_tail, kolmogorov_two_sided
+from martkit.functions.distributions import chi_square_tail, kolmogorov_two_sided, student_two_sided
 from martkit.ml import metrics
 from martkit.ml.trip_features import TIPPING_FEATURES, chi_square_selection
 from martkit.ml.vector_features import normality_test
@@ -34,6 +34,12 @@ def test_chi_square_tail_in_closed_form(spark):
     assert_rows(tails, enumerate([1.0, math.erfc(math.sqrt(1.5)), math.exp(-1.5)]))
 
 
+def test_student_tail_from_one_to_endless_degrees_of_freedom(spark):
+    cases = [(1.0, 1 - 2 * math.atan(0.01) / math.pi), (1e13, 2 * NormalDist().cdf(-0.01))]
+    rows = spark.createDataFrame(cases, "freedom double, p double")
+    assert_rows(rows.select("freedom", student_two_sided(F.lit(0.01), rows.freedom)), cases)
+
+
 def greatest_gap(shares):
     """The Kolmogorov-Smirnov distance of each row from the uniform distribution."""
     n = shares.shape[-1]
