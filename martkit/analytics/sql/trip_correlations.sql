@@ -7,10 +7,14 @@ WITH used AS (
     SELECT *, rank() OVER (PARTITION BY name ORDER BY x)
               + (count(*) OVER (PARTITION BY name, x) - 1) / 2 AS mean_rank
     FROM used UNPIVOT (x FOR name IN (COLUMNS(* EXCLUDE trip)))
+), names AS (
+    SELECT unnest(['fare_amount', 'tip_amount', 'total_amount', 'trip_distance'])
 )
-SELECT a.name AS column_a, b.name AS column_b, count(*) AS n,
+SELECT column_a, column_b, count(b.x) AS n,
        nullif(corr(a.x, b.x), 'NaN') AS pearson,
        nullif(corr(a.mean_rank, b.mean_rank), 'NaN') AS spearman,
        covar_samp(a.x, b.x) AS covariance_sample, covar_pop(a.x, b.x) AS covariance_population
-FROM ranked AS a JOIN ranked AS b ON a.trip = b.trip AND a.name < b.name
-GROUP BY a.name, b.name
+FROM names AS firsts(column_a) JOIN names AS seconds(column_b) ON column_a < column_b
+LEFT JOIN ranked AS a ON a.name = column_a
+LEFT JOIN ranked AS b ON b.name = column_b AND b.trip = a.trip
+GROUP BY column_a, column_b

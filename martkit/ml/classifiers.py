@@ -25,13 +25,15 @@ from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all
 from martkit.ml.kernels import logistic_derivatives
 from martkit.operators.bags import stack_labelled
 from martkit.operators.blocks import cached
-from martkit.reporting import report, small_table
+from martkit.reporting import no_rows, report, small_table
 from martkit.sources.points import DIMENSIONS, usable_points
 from martkit.storage import store
 
 ELASTIC_NET = {"regParam": 0.3, "elasticNetParam": 0.8}
 HIDDEN_LAYERS = (5, 4)
 
+_POINT = "model string, point_id bigint, held_out boolean"
+
 
 def _split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points with ``held_out``, their list as ``values`` and an ML vector as ``features``."""
@@ -73,6 +75,8 @@ def _held_out_accuracy(predictions: Mapping[str, DataFrame], label: str) -> tupl
 def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
     """Each point's margin and class by a logistic regression and a support vector machine."""
     points = _split_points(spark, data_dir)
+    if points.isEmpty():
+        return no_rows(spark, f"{_POINT}, binary_label int, margin double, prediction int")
     estimators = {
         "logistic": LogisticRegression(maxIter=rounds, **ELASTIC_NET),
         "svm": LinearSVC(maxIter=rounds, regParam=0.1),
@@ -94,6 +98,8 @@ def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
     """Each point's class by a decision tree, a random forest and boosted trees."""
     points = _split_points(spark, data_dir)
+    if points.isEmpty():
+        return no_rows(spark, f"{_POINT}, binary_label int, prediction int")
     estimators = {
         "tree": DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=SEED),
         "forest": RandomForestClassifier(numTrees=trees, maxDepth=TREE_DEPTH, seed=SEED),
@@ -111,6 +117,8 @@ def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> Dat
 def multiclass_classifiers(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
     """Each point's class by multinomial regression, one model per class, and a small network."""
     points = _split_points(spark, data_dir)
+    if points.isEmpty():
+        return no_rows(spark, f"{_POINT}, class_label int, prediction int")
     labelled = points.where("NOT held_out AND class_label IS NOT NULL")
     classes = class_list(labelled, "class_label")
     label = F.col("class_label")

@@ -17,7 +17,7 @@ from martkit.ml.kernels import cluster_sums
 from martkit.ml.metrics import silhouettes
 from martkit.operators.bags import stack_labelled
 from martkit.operators.blocks import cached
-from martkit.reporting import report, small_table
+from martkit.reporting import no_rows, report, small_table
 from martkit.sources.points import DIMENSIONS, usable_points
 
 
@@ -60,6 +60,8 @@ def kmeans_until_stable(
 def point_clusterings(spark: SparkSession, data_dir: str, clusters: int = 2) -> DataFrame:
     """Each point's cluster by k-means, bisecting k-means and a Gaussian mixture."""
     points = usable_points(spark, data_dir).withColumn("features", array_to_vector("features"))
+    if points.isEmpty():
+        return no_rows(spark, "model string, point_id bigint, cluster int, confidence double")
     kinds = {"kmeans": KMeans, "bisecting": BisectingKMeans, "mixture": GaussianMixture}
     estimators = {name: kind(k=clusters, seed=SEED) for name, kind in kinds.items()}
     models = fit_all(estimators, points.select("features"))

@@ -32,6 +32,8 @@ def training_copy(training: DataFrame) -> Iterator[DataFrame]:
     spark = training.sparkSession
     with cached(_in_new_session(training)) as rows:
         count = rows.count()
+        if not count:
+            raise ValueError("there are no rows to learn from")
         if count > rows_per_task(spark):
             yield rows
         else:

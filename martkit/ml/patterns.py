@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs import job
-from martkit.reporting import small_table
+from martkit.reporting import no_rows
 from martkit.session import task_count
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, output_folder, store
@@ -55,7 +55,7 @@ class Baskets:
         """Each frequent set as ascending ``movies``, with the number of its ``baskets``."""
         spark = self._baskets.frame.sparkSession
         if not self._baskets.rows:
-            return small_table(spark, [], "movies array<bigint>, baskets bigint")
+            return no_rows(spark, "movies array<bigint>, baskets bigint")
         share = self._support.share_of(self._baskets)
         model = FPGrowth(minSupport=share, numPartitions=task_count(spark)).fit(self._baskets.frame)
         found = model.freqItemsets.selectExpr("sort_array(items) AS movies", "freq AS baskets")
@@ -135,7 +135,7 @@ def frequent_movie_sequences(
     in_order = F.sort_array(F.collect_list(F.struct("day", "movies")))["movies"]
     sequences = store(days.groupBy("account_id").agg(in_order.alias("sequence")))
     if not sequences.rows:
-        return small_table(spark, [], "pattern array<array<bigint>>, sequences bigint")
+        return no_rows(spark, "pattern array<array<bigint>>, sequences bigint")
     miner = PrefixSpan(minSupport=support.share_of(sequences), maxPatternLength=longest)
     return miner.findFrequentSequentialPatterns(sequences.frame).selectExpr(
         "transform(sequence, movies -> sort_array(movies)) AS pattern", "freq AS sequences"

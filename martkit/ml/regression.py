@@ -24,7 +24,7 @@ from martkit.functions import draws
 from martkit.jobs import job
 from martkit.ml.datasets import timed_trips
 from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all, training_copy
-from martkit.reporting import report, small_table
+from martkit.reporting import no_rows, report, small_table
 from martkit.session import concurrently
 from martkit.sources.fleets import CARD, CASH
 from martkit.sources.tables import stored_row_id
@@ -34,6 +34,7 @@ FARE_FORMULA = "fare_amount ~ trip_distance + minutes + payment"
 FARE_LINKS = {"gaussian": "identity", "gamma": "log"}
 
 _MOST_SWEEPS = 10_000
+_COEFFICIENTS = "family string, term string, coefficient double, std_error double"
 
 
 @dataclass(frozen=True)
@@ -128,13 +129,16 @@ def fit_glms(rows: DataFrame, formula: str, links: Mapping[str, str]) -> DataFra
     """Coefficients and standard errors of an R ``formula``, for each family and its link.
 
     A text column gives one term per value, named by the value, but for the alphabetically last.
+    A vector column gives one term per slot.
     """
+    if rows.isEmpty():
+        return no_rows(rows.sparkSession, _COEFFICIENTS)
     design = RFormula(formula=formula, stringIndexerOrderType="alphabetAsc").fit(rows)
     training = design.transform(rows).select("features", "label")
     slots = training.schema["features"].metadata["ml_attr"]["attrs"].values()
     terms = [name for _, name in sorted((s["idx"], s["name"]) for kind in slots for s in kind)]
     for column, kind in rows.dtypes:
-        if kind == "string":
+        if kind in ("string", "vector"):
             terms = [term.removeprefix(f"{column}_") for term in terms]
 
     def fit(family: str, training: DataFrame) -> list[tuple]:
@@ -150,8 +154,7 @@ def fit_glms(rows: DataFrame, formula: str, links: Mapping[str, str]) -> DataFra
 
     with training_copy(training) as copy:
         fits = concurrently(rows.sparkSession, lambda family: fit(family, copy), links)
-    columns = "family string, term string, coefficient double, std_error double"
-    return small_table(rows.sparkSession, chain.from_iterable(fits), columns)
+    return small_table(rows.sparkSession, chain.from_iterable(fits), _COEFFICIENTS)
 
 
 @job
@@ -161,10 +164,12 @@ def fare_glm(
     formula: str = FARE_FORMULA,
     links: Mapping[str, str] = FARE_LINKS,
 ) -> DataFrame:
-    """Generalized linear fare models; ``payment`` is 'card', 'cash' or the baseline 'other'."""
+    """Generalized linear fare models; ``payment`` stands for the two terms card and cash."""
     kind = F.col("payment_type")
-    payment = F.when(kind == CARD, "card").when(kind == CASH, "cash").otherwise("other")
-    return fit_glms(timed_trips(spark, data_dir).withColumn("payment", payment), formula, links)
+    flags = {"card": kind.eqNullSafe(CARD), "cash": kind.eqNullSafe(CASH)}
+    trips = timed_trips(spark, data_dir).withColumns(flags)
+    trips = VectorAssembler(inputCols=list(flags), outputCol="payment").transform(trips)
+    return fit_glms(trips, formula, links)
 
 
 @job
@@ -200,6 +205,8 @@ def duration_tree_regressors(
         ),
         "by_boosting": GBTRegressor(maxIter=boosting_rounds, **shared),
     }
+    if trips.isEmpty():
+        return trips.drop("hour", "weekday").withColumns(dict.fromkeys(estimators, F.lit(0.0)))
     models = fit_all(estimators, assembler.transform(means).drop(*inputs))
     trips = assembler.transform(trips).drop("hour", "weekday")
     for name, model in models.items():

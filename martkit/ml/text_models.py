@@ -1,4 +1,4 @@
-"""Models of text: classes, topics and word vectors."""
+"""Classifiers of documents."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import LDA
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, RegexTokenizer, Word2Vec
+from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,22 +17,17 @@ from pyspark.sql import functions as F
 from martkit.functions.text import tokens
 from martkit.jobs import job
 from martkit.ml.datasets import class_list, last_digit_from
-from martkit.ml.fitting import SEED, fit_all
+from martkit.ml.fitting import fit_all
 from martkit.ml.metrics import class_metrics
-from martkit.ml.text_features import STOP_WORDS
-from martkit.operators.bags import stack_labelled
-from martkit.operators.ranking import ranked_values
-from martkit.reporting import report, small_table
-from martkit.session import CONCURRENT_JOBS, tasks_for
-from martkit.similarity.matches import best_matches
+from martkit.reporting import no_rows, report
+from martkit.session import CONCURRENT_JOBS
 from martkit.sources.tables import read_table, spread
-from martkit.storage import Stored, output_folder, store
+from martkit.storage import output_folder, store
 
-_LINES_PER_TOPIC_UPDATE = 4000
 # The part of a naive Bayes model that is sent to every task: this many weights, of short terms.
 _COMMON_WEIGHTS, _COMMON_TERM_LENGTH = 2**18, 32
-# Topic and word-vector models hold their vocabulary in memory, so it is limited to the commonest.
-VOCABULARY_SIZE = 2**18
+_SCORED_DOCUMENTS = """doc_id bigint, quality int, probability double, prediction int, slots int,
+    penalty double"""
 
 
 def naive_bayes(
@@ -43,6 +37,8 @@ def naive_bayes(
 
     The model is a table of counts per term, so the vocabulary is neither limited nor hashed.
     """
+    if documents.isEmpty():
+        return documents.drop("text").withColumn("prediction", F.col(label))
     classes = class_list(training, label)
     in_class = [F.count_if(F.col(label) == value) for value in classes]
     terms = training.select(label, F.explode(tokens("text")).alias("term"))
@@ -157,6 +153,8 @@ def text_classifier_cross_validated(
     """Tune a classifier of document quality, save it, and score with the loaded copy."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
     documents = spread(read_table(spark, data_dir, "documents")).fillna("", "text")
+    if documents.isEmpty():
+        return no_rows(spark, _SCORED_DOCUMENTS)
     labelled = documents.join(labels.where("quality IN (0, 1)"), "doc_id")
     training = labelled.selectExpr("text", "double(quality) AS label")
     folder = output_folder(spark, output_dir, "text-classifier")
@@ -173,105 +171,3 @@ def text_classifier_cross_validated(
         F.lit(hasher.getNumFeatures()).alias("slots"),
         F.lit(classifier.getRegParam()).alias("penalty"),
     )
-
-
-def _chat_words(spark: SparkSession, data_dir: str) -> Stored:
-    """Each chat line's lower-cased runs of letters, without stop words."""
-    runs = F.regexp_extract_all(F.lower(F.coalesce("line", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    words = F.filter(runs, lambda word: ~word.isin(*STOP_WORDS))
-    lines = spread(read_table(spark, data_dir, "chat_lines"))
-    return store(lines.select("line_id", words.alias("words")))
-
-
-@job
-def chat_topics(
-    spark: SparkSession, data_dir: str, topics: int = 10, top_words: int = 10, updates: int = 20
-) -> DataFrame:
-    """Topics of the chat lines by latent Dirichlet allocation.
-
-    Rows of ``kind`` 'topic' hold a topic's ``top_words`` and their ``word_weights``. Rows of kind
-    'line' hold a line's ``topic_shares`` and main ``topic``; a line without known words has even
-    shares and no main topic.
-    """
-    lines = _chat_words(spark, data_dir)
-    counter = CountVectorizer(
-        inputCol="words", outputCol="features", minDF=2, vocabSize=VOCABULARY_SIZE
-    ).fit(lines.frame)
-    # Every update learns from a random share of the lines; together they make at least one pass.
-    share = min(1.0, max(1 / updates, _LINES_PER_TOPIC_UPDATE / max(lines.rows, 1)))
-    estimator = LDA(k=topics, maxIter=updates, subsamplingRate=share, learningOffset=1, seed=SEED)
-    counted = counter.transform(lines.frame).drop("words")
-    model = fit_all({"topics": estimator}, counted)["topics"]
-    vocabulary = counter.vocabulary
-    described = [
-        (topic, [vocabulary[term] for term in terms], weights)
-        for topic, terms, weights in model.describeTopics(top_words).collect()
-    ]
-    columns = "topic int, top_words array<string>, word_weights array<double>"
-    shares = F.col("shares")
-    known = F.array_max(shares) > 0
-    main_topic = F.array_position(shares, F.array_max(shares)).cast("int") - 1
-    per_line = (
-        model.transform(counted)
-        .withColumn("shares", vector_to_array("topicDistribution"))
-        .select(
-            "line_id",
-            F.when(known, main_topic).alias("topic"),
-            F.when(known, shares).otherwise(F.lit([1 / topics] * topics)).alias("topic_shares"),
-        )
-    )
-    per_topic = small_table(spark, described, columns)
-    return stack_labelled({"topic": per_topic, "line": per_line}, "kind")
-
-
-def similar_words(vectors: DataFrame, count: int) -> DataFrame:
-    """Add to each ``word`` the ``similar_words`` by cosine of ``vector``, best first."""
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    words = store(vectors.withColumns({"id": F.monotonically_increasing_id(), "length": length}))
-    units = store(words.frame.selectExpr("id", "transform(vector, x -> x / length) AS vector"))
-    # A word is its own best match, so one more is asked for.
-    matches = best_matches(units, units, count + 1).where("of_left AND id != match_id")
-    named = matches.join(words.frame.selectExpr("id AS match_id", "word"), "match_id")
-    best = F.slice(F.sort_array(F.collect_list(F.struct("place", "word", "score"))), 1, count)
-    return words.frame.join(named.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
-        "word", "vector", "best.word AS similar_words", "best.score AS similarities"
-    )
-
-
-def _count_to_qualify(lines: DataFrame, vocabulary_size: int) -> int:
-    """The least number of occurrences that at most ``vocabulary_size`` words reach."""
-    words = lines.select(F.explode("words").alias("word")).groupBy("word").count()
-    too_many = F.col("copies_total") - F.col("copies_before") > vocabulary_size
-    return (ranked_values(words, "count").where(too_many).agg(F.max("count")).first()[0] or 0) + 1
-
-
-@job
-def word_embeddings(
-    spark: SparkSession,
-    data_dir: str,
-    size: int = 32,
-    min_count: int = 2,
-    passes: int = 2,
-    neighbours: int = 5,
-    vocabulary_size: int = VOCABULARY_SIZE,
-) -> DataFrame:
-    """Skip-gram vectors learned from the chat lines.
-
-    Rows of ``kind`` 'word' hold a word's ``vector``, its ``similar_words`` and their cosine
-    ``similarities``. Rows of kind 'line' hold the mean vector of a line's words.
-    """
-    lines = _chat_words(spark, data_dir)
-    word_total = lines.measure(words=F.sum(F.size("words")))["words"]
-    model = Word2Vec(
-        inputCol="words",
-        outputCol="vector",
-        vectorSize=size,
-        minCount=max(min_count, _count_to_qualify(lines.frame, vocabulary_size)),
-        maxIter=passes,
-        numPartitions=tasks_for(spark, word_total or 0),
-        seed=SEED,
-    ).fit(lines.frame)
-    as_list = vector_to_array("vector").alias("vector")
-    per_word = similar_words(model.getVectors().select("word", as_list), neighbours)
-    per_line = model.transform(lines.frame).select("line_id", as_list)
-    return stack_labelled({"word": per_word, "line": per_line}, "kind")

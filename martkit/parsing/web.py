@@ -14,26 +14,32 @@ LOG_LINE = (
     r'^([\d.]+) (\S+) (\S+) \[([\w:/]+\s[+\-]\d{4})\] "(.+?)" (\d{3}) ([\d\-]+)'
     r' "([^"]+)" "([^"]+)"'
 )
+LOG_TIME = "dd/MMM/yyyy:HH:mm:ss Z"
 ANONYMOUS_USER = '"-"'
 
 
+def parse_log(lines: DataFrame) -> DataFrame:
+    """The typed fields of each ``line``. One that doesn't parse has only nulls, and 0 bytes."""
+    # One match rewrites a line to its fields, set apart by line feeds, which only the time can
+    # hold. A line that doesn't parse falls to the second branch and leaves them empty.
+    rewritten = F.regexp_replace("line", rf"(?d)(?:{LOG_LINE}|^)(?s:.*)", "$1\n$3\n$5\n$6\n$7\n$4")
+    ip, user, request, status, size, time = (F.expr(f"nullif(fields[{i}], '')") for i in range(6))
+    return lines.select(F.split(rewritten, "\n").alias("fields")).select(
+        ip.alias("ip"),
+        user.alias("user_name"),
+        F.try_to_timestamp(time, F.lit(LOG_TIME)).alias("time"),
+        request.alias("request"),
+        status.cast("int").alias("status"),
+        F.when(size.rlike(r"^\d{1,18}$"), size.cast("bigint")).otherwise(0).alias("bytes"),
+    )
+
+
 def log_usage(lines: DataFrame) -> DataFrame:
     """Hits and bytes per address, user and request; anonymous and unparsed lines share one row."""
-    # One match rewrites a line to its four fields, set apart by line feeds, which none of them
-    # can hold. A line that doesn't parse falls to the second branch and leaves them empty.
-    rewritten = F.regexp_replace("line", rf"(?d)(?:{LOG_LINE}|^)(?s:.*)", "$1\n$3\n$5\n$7")
-    ip, user, request, size = (F.col("fields")[i] for i in range(4))
-    identified = (ip != "") & (user != ANONYMOUS_USER)
-    sent = F.when(size.rlike(r"^\d{1,18}$"), size.cast("bigint")).otherwise(0)
-    return (
-        lines.select(F.split(rewritten, "\n").alias("fields"))
-        .groupBy(
-            F.when(identified, ip).alias("ip"),
-            F.when(identified, user).alias("user_name"),
-            F.when(identified, request).alias("request"),
-        )
-        .agg(F.count("*").alias("hits"), F.sum(sent).alias("total_bytes"))
-    )
+    identified = F.col("user_name") != ANONYMOUS_USER
+    keys = [F.when(identified, F.col(key)).alias(key) for key in ("ip", "user_name", "request")]
+    totals = F.count("*").alias("hits"), F.sum("bytes").alias("total_bytes")
+    return parse_log(lines).groupBy(keys).agg(*totals)
 
 
 @job
@@ -42,6 +48,24 @@ def web_log_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_usage(read_table(spark, data_dir, "access_log"))
 
 
+@job
+def subnet_traffic(spark: SparkSession, data_dir: str, octets: int = 2) -> DataFrame:
+    """Hits, failures and bytes in the access log per UTC day and network of leading ``octets``.
+
+    Lines without a readable time or address are counted under null.
+    """
+    network = F.substring_index("ip", ".", octets).alias("network")
+    return (
+        parse_log(read_table(spark, data_dir, "access_log"))
+        .groupBy(F.to_date("time").alias("day"), network)
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_if(F.col("status") >= 400).alias("failures"),
+            F.sum("bytes").alias("total_bytes"),
+        )
+    )
+
+
 @job
 def log_line_digests(
     spark: SparkSession, data_dir: str, shards: int = 64, output_dir: str | None = None

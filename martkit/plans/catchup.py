@@ -13,7 +13,7 @@ from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.plans.gold import GOLD_SCHEMA, LONGEST_TRIP, TRIPS_PER_MONTH, GoldSchema
 from martkit.plans.refresh import LATEST_MONTH, Mart
-from martkit.reporting import small_table
+from martkit.reporting import no_rows
 from martkit.sources.catalog import CatalogSchema
 from martkit.sources.fleets import FLEETS, LAST_YEAR
 from martkit.sources.landing import LandingFolder
@@ -106,7 +106,7 @@ def gold_catchup_runs(
         schema or CatalogSchema(spark, GOLD_SCHEMA),
         on_published=_StopOnce() if rehearse_stop else None,
     )
-    snapshots = [small_table(spark, [], _SNAPSHOT_COLUMNS)]
+    snapshots = [no_rows(spark, _SNAPSHOT_COLUMNS)]
     not_landed = F.lit(True)
     for run_date in ledger.unfinished(first_run, last_run):
         due = not_landed & (F.col("file_date") <= run_date)

@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.numeric import finite, is_finite
 from martkit.jobs import job
 from martkit.operators.bags import stack
-from martkit.sources.fleets import FIRST_YEAR, FLEETS, LAST_YEAR, Fleet, all_records, picked_up_in
+from martkit.sources.fleets import (
+    FIRST_YEAR,
+    FLEETS,
+    LAST_YEAR,
+    Fleet,
+    all_records,
+    picked_up_in,
+)
 from martkit.sources.landing import LandingFolder
 from martkit.storage import output_folder
 
+# The charges that make up a trip's total; each fleet lacks one of the last two.
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+    "airport_fee",
+    "ehail_fee",
+)
+_HALF_A_CENT = 0.005
+
 
 @job
 def month_file_readiness(
@@ -74,6 +96,33 @@ def trip_reconciliation(
     )
 
 
+@job
+def charge_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each month file's takings by charge, with the trips on which each was levied.
+
+    What a total holds beyond the listed charges is the charge 'unexplained'. Records without a
+    finite total, and amounts below half a cent, are left out.
+    """
+    amounts = {name: F.coalesce(finite(name), F.lit(0.0)) for name in CHARGES}
+    rest = F.col("total_amount") - sum(map(F.col, CHARGES))
+
+    def levied(charge: str) -> Column:
+        amount = F.when(F.abs(charge) >= _HALF_A_CENT, F.col(charge))
+        totals = F.count(amount).alias("trips"), F.sum(amount).alias("amount")
+        return F.struct(F.lit(charge).alias("charge"), *totals)
+
+    return (
+        all_records(spark, data_dir)
+        .where(is_finite("total_amount"))
+        .withColumns(amounts)
+        .withColumn("unexplained", rest)
+        .groupBy("taxi_type", "file_date")
+        .agg(F.array(*map(levied, (*CHARGES, "unexplained"))).alias("charges"))
+        .select("taxi_type", "file_date", F.inline("charges"))
+        .where("trips > 0")
+    )
+
+
 def schema_misfits(fleet: Fleet, records: DataFrame) -> DataFrame:
     """Per declared column, the nulls and the values that its type can't hold, in one pass."""
 

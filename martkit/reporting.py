@@ -30,3 +30,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[Any]], columns: str
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def no_rows(spark: SparkSession, columns: str) -> DataFrame:
+    return small_table(spark, [], columns)

@@ -19,8 +19,8 @@ _MATCH_COLUMNS = "of_left boolean, id bigint, match_id bigint, score double"
 _SCORES_PER_ROW = 64
 
 
-def best_matches(left: Stored, right: Stored, count: int) -> DataFrame:
-    """For each row (``id``, ``vector``) of either table, its ``count`` best rows of the other.
+def best_matches(left: Stored, right: Stored, count: int, both_ways: bool = True) -> DataFrame:
+    """For each left row (``id``, ``vector``) its ``count`` best right rows, and the reverse.
 
     Returns ``of_left``, ``id``, ``match_id``, ``score`` and ``place``. Both tables are cut into
     blocks, a task multiplies two blocks, and only each row's winners leave the task.
@@ -41,6 +41,8 @@ def best_matches(left: Stored, right: Stored, count: int) -> DataFrame:
         if scores.size:
             np.matmul(to_numpy(one["vector"]), to_numpy(other["vector"]).T, out=scores)
         forward = _winners(True, ids, other_ids, scores, count)
+        if not both_ways:
+            return forward
         return pa.concat_tables([forward, _winners(False, other_ids, ids, scores.T, count)])
 
     left_tiles = tiled(left, "left_block", left_blocks, "right_block", right_blocks)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,11 @@ def sql_text(value: str) -> str:
 
 
 class CatalogSchema:
-    """Named Parquet tables. A new schema lies at ``location``, or else in scratch space."""
+    """Named Parquet tables in a schema that, if it is new, is created at ``location``.
+
+    Without one, the files live as long as the catalog does: in the warehouse folder of a
+    metastore, or in scratch space if the catalog ends with the application.
+    """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None) -> None:
         self.spark = spark
@@ -34,8 +39,11 @@ class CatalogSchema:
 
     def create(self) -> None:
         """Create the schema if it is absent."""
-        folder = output_folder(self.spark, self._location, self.name)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name} LOCATION {sql_text(folder.uri)}")
+        statement = f"CREATE SCHEMA IF NOT EXISTS {self.name}"
+        if self._location or self.spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            folder = output_folder(self.spark, self._location, self.name)
+            statement += f" LOCATION {sql_text(folder.uri)}"
+        self.spark.sql(statement)
 
     @property
     def folder(self) -> SharedPath:
@@ -46,13 +54,13 @@ class CatalogSchema:
         return f"{self.name}.{plain_identifier(table)}"
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Write ``rows`` to a new folder, then point the table at it.
+        """Write ``rows`` to a new folder named by the time, then point the table at it.
 
         Readers see the old or the new rows, and a failed write leaves the old ones in place.
         Earlier folders stay for readers that are still running.
         """
         name = self.qualified(table)
-        version = OwnFolder(self.folder, table)
+        version = OwnFolder(self.folder / table, f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
         rows.write.parquet(version.uri)
         if self.spark.catalog.tableExists(name) and self.read(table).dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(version.uri)}")

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
 import uuid
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from martkit.session import is_single_process
@@ -125,8 +128,9 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     application = spark.sparkContext.applicationId
     with _scratch_lock:
         if application not in _scratch_roots:
-            shared = SharedPath(spark, _shared_folder(spark))
-            _scratch_roots[application] = OwnFolder(shared, "martkit")
+            root = OwnFolder(SharedPath(spark, _shared_folder(spark)), "martkit")
+            root.make_folder()
+            _scratch_roots[application] = root
         return OwnFolder(SharedPath(spark, _scratch_roots[application].uri), label)
 
 
@@ -138,6 +142,13 @@ def release_scratch(spark: SparkSession) -> None:
         root.remove()
 
 
+@atexit.register
+def _release_all_scratch() -> None:
+    with suppress(Py4JError, ConnectionError):
+        for root in _scratch_roots.values():
+            root.remove()
+
+
 def output_folder(spark: SparkSession, chosen: str | None, label: str) -> SharedPath:
     """The folder that the caller chose for a job's files, or else a scratch folder."""
     return SharedPath(spark, chosen) if chosen else scratch_folder(spark, label)

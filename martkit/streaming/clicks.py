@@ -193,7 +193,7 @@ def stream_late_view_counts(
     minutes = counts.select(true_time("window.start", "minute_start"), "views")
     output = BatchLog(work / "minutes", minutes.schema)
     writer = minutes.writeStream.outputMode("append").foreachBatch(output.append)
-    with running(writer, work / "progress", idle_batches=True) as query:
+    with running(writer, work / "progress", views, idle_batches=True) as query:
         feed(query, views)
         end.send(query)
     arrived = read_table(spark, data_dir, "page_views").where("view_ts IS NOT NULL").count()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +18,7 @@ from martkit.storage import SharedPath, scratch_folder
 
 BATCHES = 3
 
+_REPLAYED_BYTES_PER_TASK = 16 * 2**20
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # State lives on the executors' disks and not on their heaps, and a batch saves only its changes.
 _STATE_DEFAULTS = {
@@ -61,6 +62,7 @@ class Replay:
         self._deliveries = deque(parts[i : i + bundle] for i in range(0, len(parts), bundle))
         self._watched.make_folder()
         self.stream = watch(self._watched, rows.schema, form)
+        self.size = staged.size()
         self.lateness: int | None = None
 
     @classmethod
@@ -113,14 +115,21 @@ def _greatest_setback(spans: Iterable[tuple[int, int]]) -> int:
 
 @contextmanager
 def running(
-    writer: DataStreamWriter, progress: SharedPath, idle_batches: bool = False
+    writer: DataStreamWriter, progress: SharedPath, *replays: Replay, idle_batches: bool = False
 ) -> Iterator[StreamingQuery]:
     """Run a query for the length of a ``with`` block, resuming from the folder ``progress``.
 
+    If the query reads only ``replays``, its state is cut into no more parts than they are worth.
     ``idle_batches`` are run without new data when the watermark has moved. Only queries that
     emit rows once the watermark passes them need those.
     """
-    with temporary_settings(progress.spark, _stream_settings(progress.spark, idle_batches)):
+    spark = progress.spark
+    settings = {
+        **_default_settings(spark),
+        "spark.sql.shuffle.partitions": str(_state_partitions(spark, replays)),
+        "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
+    }
+    with temporary_settings(spark, settings):
         query = writer.option("checkpointLocation", progress.uri).start()
     try:
         yield query
@@ -128,14 +137,17 @@ def running(
         query.stop()
 
 
-def _stream_settings(spark: SparkSession, idle_batches: bool) -> dict[str, str]:
-    defaults = _SINGLE_PROCESS_DEFAULTS if is_single_process(spark) else {}
-    defaults = {**_STATE_DEFAULTS, **defaults}
-    return {
-        **{key: spark.conf.get(key, None) or value for key, value in defaults.items()},
-        "spark.sql.shuffle.partitions": str(task_count(spark)),
-        "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
-    }
+def _default_settings(spark: SparkSession) -> dict[str, str]:
+    local_defaults = _SINGLE_PROCESS_DEFAULTS if is_single_process(spark) else {}
+    defaults = {**_STATE_DEFAULTS, **local_defaults}
+    return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
+
+
+def _state_partitions(spark: SparkSession, replays: Sequence[Replay]) -> int:
+    if not replays:
+        return task_count(spark)
+    worth = math.ceil(sum(replay.size for replay in replays) / _REPLAYED_BYTES_PER_TASK)
+    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, worth))
 
 
 def drain(writer: DataStreamWriter, progress: SharedPath) -> None:
@@ -145,8 +157,11 @@ def drain(writer: DataStreamWriter, progress: SharedPath) -> None:
 
 
 def feed(query: StreamingQuery, *replays: Replay, deliveries: int | None = None) -> None:
-    """Make ``deliveries`` (by default all that are left), waiting for the query after each."""
-    for _ in range(deliveries or max(replay.remaining for replay in replays)):
+    """Make ``deliveries`` (by default all that are left), waiting for the query after each.
+
+    The query runs at least once, since it may have other sources than the replays.
+    """
+    for _ in range(deliveries or max(1, *(replay.remaining for replay in replays))):
         for replay in replays:
             replay.deliver()
         query.processAllAvailable()
@@ -154,12 +169,12 @@ def feed(query: StreamingQuery, *replays: Replay, deliveries: int | None = None)
 
 def play(writer: DataStreamWriter, progress: SharedPath, *replays: Replay) -> None:
     """Run a query until the replays are used up."""
-    with running(writer, progress) as query:
+    with running(writer, progress, *replays) as query:
         feed(query, *replays)
 
 
 def play_with_restart(writer: DataStreamWriter, progress: SharedPath, *replays: Replay) -> None:
     """Like `play`, but stop after the first delivery and resume from the saved progress."""
-    with running(writer, progress) as query:
+    with running(writer, progress, *replays) as query:
         feed(query, *replays, deliveries=1)
     play(writer, progress, *replays)

@@ -71,7 +71,7 @@ def stream_views_with_chat(
     )
     output = BatchLog(work / "joined", joined.schema)
     writer = joined.writeStream.foreachBatch(output.append)
-    with running(writer, work / "progress", idle_batches=True) as query:
+    with running(writer, work / "progress", views, chat, idle_batches=True) as query:
         feed(query, views, chat)
         end.send(query)
     return settle_lines(output.read())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martkit.functions.distributions import student_two_sided
 from martkit.functions.numeric import is_finite
 from martkit.jobs import job
-from martkit.reporting import small_table
+from martkit.reporting import no_rows, small_table
 from martkit.sources.fleets import YELLOW
 from martkit.storage import SharedPath, scratch_folder
 from martkit.streaming.feeds import BATCHES, Replay, play
@@ -67,7 +67,7 @@ class TipComparison:
     """A sink that appends one test per month file. Files must arrive whole and in date order."""
 
     def __init__(self, folder: SharedPath, vendors: tuple[int, int]) -> None:
-        self.log = BatchLog(folder, welch_tests(small_table(folder.spark, [], _SAMPLES)).schema)
+        self.log = BatchLog(folder, welch_tests(no_rows(folder.spark, _SAMPLES)).schema)
         self._vendors = vendors
 
     def add(self, trips: DataFrame, batch_id: int) -> None:

@@ -8,10 +8,10 @@ from pathlib import Path
 import pytest
 
 from martkit.reporting import LOG
-from martkit.session import ROWS_PER_TASK, build_session, temporary_settings
+from martkit.session import build_session, temporary_settings
 from martkit.sources.tables import STORED_COLUMNS
 from martkit.storage import CHECKPOINT_SETTING, SharedPath, release_scratch
-from tests.tables import read_rows, roughened, write_tables
+from tests.tables import AS_IF_LARGE, read_rows, roughened, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -57,9 +57,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: split groups, and no broadcast joins."""
-    settings = {ROWS_PER_TASK: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with temporary_settings(spark, settings):
+    with temporary_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -17,9 +17,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from martkit.session import ROWS_PER_TASK
 from martkit.sources.tables import STORED_COLUMNS
 
 NAN, INF = math.nan, math.inf
+# Settings under which small tables take the paths of large ones: split groups, no broadcast joins.
+AS_IF_LARGE = {ROWS_PER_TASK: "40", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -1,24 +1,51 @@
 """Every job that SQL can state returns what DuckDB computes from that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from martkit.jobs import all_jobs, sql_definition
+from martkit.session import temporary_settings
 from tests.compare import assert_matches_sql
+from tests.tables import AS_IF_LARGE
+
+JOBS = all_jobs()
+DEFINED = [name for name, job in JOBS.items() if sql_definition(job)]
+SETTINGS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
+# These jobs describe a fixed list of features, also without any data.
+ROWS_WITHOUT_DATA = {"chi_square_selection": 4, "logistic_gradient_descent": 10}
+
+
+def compare(session, job, data_dir, settings):
+    with temporary_settings(session, settings):
+        assert_matches_sql(job(session, data_dir), data_dir, sql_definition(job))
 
-DEFINED_JOBS = {name: job for name, job in all_jobs().items() if sql_definition(job)}
-each_job = pytest.mark.parametrize("job", DEFINED_JOBS.values(), ids=DEFINED_JOBS)
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected comparisons, started side by side, each in a session of its own.
 
-@each_job
-def test_on_sample(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), sample_dir, sql_definition(job))
+    Jobs that publish under fixed table names take turns.
+    """
+    started = {}
+    with ThreadPoolExecutor(4) as together, ThreadPoolExecutor(1) as in_turn:
+        for item in request.session.items:
+            if "comparisons" in item.fixturenames:
+                name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+                pool = in_turn if name.startswith(("gold_", "database_")) else together
+                case = JOBS[name], request.getfixturevalue(tables), SETTINGS[tables]
+                started[name, tables] = pool.submit(compare, spark.newSession(), *case)
+        yield started
+        for comparison in started.values():
+            comparison.cancel()
 
 
-@each_job
-def test_on_odd_rows_with_hot_keys(spark, odd_dir, as_if_large, job):
-    assert_matches_sql(job(spark, odd_dir), odd_dir, sql_definition(job))
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", DEFINED)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
-@each_job
-def test_on_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, sql_definition(job))
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
+def test_other_job_on_empty_tables(spark, empty_dir, name):
+    assert JOBS[name](spark, empty_dir).count() == ROWS_WITHOUT_DATA.get(name, 0)

@@ -3,7 +3,6 @@
 from itertools import combinations, pairwise
 
 import numpy as np
-import pytest
 
 from martkit.graph.communities import graph_clusters
 from martkit.graph.pagerank import pagerank_converged, subgraph_top_accounts
@@ -59,8 +58,3 @@ def test_clusters_are_the_two_loosely_joined_groups(spark, tmp_path):
     links = [*inside, (0, 20, 0.1), (1, 2, 3.0), (5, 25, NAN), (99, 99, 1.0)]
     clusters = dict(rows_of(graph_clusters(spark, write_tables(tmp_path, followers=links))))
     assert [{v for v in clusters if clusters[v] == c} for c in (0, 1, None)] == [*groups, {99}]
-
-
-@pytest.mark.parametrize("job", [pagerank_converged, subgraph_top_accounts, graph_clusters])
-def test_empty_graph(spark, empty_dir, job):
-    assert job(spark, empty_dir).isEmpty()

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from martkit.ml import text_models
+from martkit.ml import chat_models, text_models
 from martkit.ml.text_features import hashed_features
 from tests.compare import assert_rows, records_of, rows_of
 from tests.tables import read_rows, split_tokens, write_tables
@@ -81,7 +81,7 @@ def test_tuned_text_classifier(spark, larger_dir, folder, reported):
 
 
 def test_topics_are_the_subjects(spark, two_subjects):
-    found = records_of(text_models.chat_topics(spark, two_subjects, topics=2, top_words=5))
+    found = records_of(chat_models.chat_topics(spark, two_subjects, topics=2, top_words=5))
     topics = [set(words) for words in found[found.kind == "topic"].top_words]
     assert topics in (SUBJECTS, SUBJECTS[::-1])
     lines = found[found.kind == "line"].set_index("line_id").sort_index()
@@ -91,7 +91,7 @@ def test_topics_are_the_subjects(spark, two_subjects):
 
 
 def test_similar_words_share_a_subject(spark, two_subjects):
-    found = records_of(text_models.word_embeddings(spark, two_subjects, neighbours=4))
+    found = records_of(chat_models.word_embeddings(spark, two_subjects, neighbours=4))
     words = found[found.kind == "word"].set_index("word")
     assert len(words) == 10
     assert all({word, *similar} in SUBJECTS for word, similar in words.similar_words.items())
@@ -99,3 +99,8 @@ def test_similar_words_share_a_subject(spark, two_subjects):
     last = read_rows(two_subjects, "chat_lines")[-1]
     mean = np.mean([words.vector[word] for word in last["line"].split()], axis=0)
     assert np.allclose(lines[last["line_id"]], mean) and not lines[0].any()
+
+
+def test_lines_stay_when_the_vocabulary_is_cut(spark, two_subjects):
+    found = chat_models.word_embeddings(spark, two_subjects, vocabulary_size=4)
+    assert_rows(found.groupBy("kind").count(), [("word", 4), ("line", 1003)])
