@@ -11,7 +11,6 @@ from martkit.functions import draws
 from martkit.functions.numeric import is_finite
 from martkit.jobs import job
 from martkit.operators import sampling
-from martkit.operators.bags import stack_labelled
 from martkit.sources.fleets import YELLOW, ZONE_COLUMNS
 from martkit.sources.tables import read_table, stored_row_id
 
@@ -82,13 +81,13 @@ def trip_samples(
     """Four repeatable samples of yellow trips: plain, with replacement, fixed and stratified."""
     columns = ["pickup_ts", "pulocationid", "payment_type", "total_amount"]
     trips = YELLOW.trips(spark, data_dir).select(*columns, stored_row_id().alias("row_id"))
-    samples = {
-        "plain": sampling.bernoulli(trips, "row_id", fraction, seed),
-        "replacement": sampling.with_replacement(trips, "row_id", fraction, seed),
-        "fixed_size": sampling.fixed_size(trips, "row_id", size, seed),
-        "stratified": sampling.stratified(trips, "row_id", "payment_type", by_payment, seed),
+    designs = {
+        "plain": sampling.bernoulli("row_id", fraction, seed),
+        "replacement": sampling.with_replacement("row_id", fraction, seed),
+        "stratified": sampling.stratified("row_id", "payment_type", by_payment, seed),
     }
-    return stack_labelled(samples, "sample_kind").drop("row_id")
+    fixed = sampling.fixed_size(trips, "row_id", size, seed).select(F.lit("fixed_size"), "*")
+    return sampling.draw_samples(trips, designs, "sample_kind").union(fixed).drop("row_id")
 
 
 @job

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from martkit.functions.vectors import dot
 from martkit.jobs import job
-from martkit.ml.datasets import class_list, last_digit_from
+from martkit.ml.datasets import class_sizes, last_digit_from
 from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all
 from martkit.ml.kernels import logistic_derivatives
 from martkit.operators.bags import stack_labelled
-from martkit.operators.blocks import cached
+from martkit.operators.blocks import cached_batches
 from martkit.reporting import no_rows, report, small_table
 from martkit.sources.points import DIMENSIONS, usable_points
 from martkit.storage import store
@@ -120,7 +120,7 @@ def multiclass_classifiers(spark: SparkSession, data_dir: str, rounds: int = 100
     if points.isEmpty():
         return no_rows(spark, f"{_POINT}, class_label int, prediction int")
     labelled = points.where("NOT held_out AND class_label IS NOT NULL")
-    classes = class_list(labelled, "class_label")
+    classes = list(class_sizes(labelled, "class_label"))
     label = F.col("class_label")
     versus = {f"is_class_{i}": label == value for i, value in enumerate(classes)}
     training = labelled.select(
@@ -155,7 +155,7 @@ def logistic_gradient_descent(spark: SparkSession, data_dir: str, rounds: int =
     """The weights after ``rounds`` full steps down the summed logistic loss, starting from 0."""
     labelled = usable_points(spark, data_dir).where("binary_label IN (0, 1)")
     weights = np.zeros(DIMENSIONS)
-    with cached(labelled.select("features", "binary_label")) as training:
+    with cached_batches(labelled.select("features", "binary_label")) as training:
         for _ in range(rounds):
             gradient, _ = logistic_derivatives(training, weights)
             weights = weights - gradient

@@ -16,7 +16,7 @@ from martkit.ml.fitting import SEED, fit_all
 from martkit.ml.kernels import cluster_sums
 from martkit.ml.metrics import silhouettes
 from martkit.operators.bags import stack_labelled
-from martkit.operators.blocks import cached
+from martkit.operators.blocks import cached_batches
 from martkit.reporting import no_rows, report, small_table
 from martkit.sources.points import DIMENSIONS, usable_points
 
@@ -33,7 +33,7 @@ def move_centres(points: DataFrame, centres: np.ndarray, stop_distance: float) -
 
     A centre without points stays where it is.
     """
-    with cached(points.select("features")) as features:
+    with cached_batches(points.select("features")) as features:
         for rounds in count(1):
             sizes, sums = cluster_sums(features, centres)
             moved = np.divide(sums, sizes[:, None], out=centres.copy(), where=sizes[:, None] > 0)

@@ -16,12 +16,12 @@ def last_digit_from(key: str, digit: int) -> Column:
     return F.abs(F.col(key) % 10) >= digit
 
 
-def class_list(training: DataFrame, label: str) -> list:
-    """The distinct labels in ascending order. Each is a part of the model, so they must be few."""
-    classes = [row[0] for row in training.select(label).distinct().take(MOST_CLASSES + 1)]
-    if not 0 < len(classes) <= MOST_CLASSES:
+def class_sizes(training: DataFrame, label: str) -> dict:
+    """The rows per label, by ascending label. Each is a part of the model, so they must be few."""
+    sizes = training.groupBy(label).count().take(MOST_CLASSES + 1)
+    if not 0 < len(sizes) <= MOST_CLASSES:
         raise ValueError(f"{label} must have from 1 to {MOST_CLASSES} classes to learn from")
-    return sorted(classes)
+    return dict(sorted(sizes))
 
 
 def priced_trips(spark: SparkSession, data_dir: str) -> DataFrame:

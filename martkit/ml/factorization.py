@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.ml.fitting import SEED
-from martkit.operators.blocks import cached, sum_over_batches, to_lists
+from martkit.operators.blocks import cached_batches, sum_over_batches, to_lists, unpacked
 from martkit.operators.ranking import with_row_index
 from martkit.reporting import small_table
 from martkit.session import rows_per_task, task_count
@@ -96,7 +96,7 @@ class _Catalogue:
         return _equations(movies, len(self.ids), partners, ratings, self.penalty)
 
     def account_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in unpacked(batches):
             vectors = to_lists(self.account_factors(batch))
             yield pa.record_batch([batch["account_id"], vectors], ["id", "vector"])
 
@@ -110,7 +110,7 @@ def _factorize_small_catalogue(
     catalogue = _Catalogue(ids, start, penalty)
     # An account's list is no longer than the catalogue, whose size has been checked.
     rated = F.collect_list(F.struct("movie_id", "rating")).alias("rated")
-    with cached(pairs.groupBy("account_id").agg(rated)) as accounts:
+    with cached_batches(pairs.groupBy("account_id").agg(rated)) as accounts:
         for _ in range(rounds):
             shape = (len(ids), rank, rank + 1)
             system = sum_over_batches(accounts, catalogue.movie_equations, shape)

@@ -18,8 +18,8 @@ def gram_matrix(rows: DataFrame, size: int, origin: np.ndarray | float = 0.0) ->
     return sum_over_blocks(rows, products, (size, size))
 
 
-def cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The number and the sum of the ``features`` nearest to each centre; ties go to the first."""
+def cluster_sums(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number and the sum of the vectors nearest to each centre; ties go to the first."""
     clusters, size = centres.shape
 
     def assign(features: np.ndarray) -> np.ndarray:
@@ -28,7 +28,7 @@ def cluster_sums(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np
         totals = [np.bincount(nearest, values, clusters) for values in (None, *features.T)]
         return np.column_stack(totals)
 
-    totals = sum_over_blocks(points.select("features"), assign, (clusters, 1 + size))
+    totals = sum_over_blocks(vectors, assign, (clusters, 1 + size))
     return totals[:, 0].astype(np.int64), totals[:, 1:]
 
 

@@ -9,8 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 
-from martkit.ml.kernels import gram_matrix
-from martkit.operators.blocks import cached, sum_over_blocks
+from martkit.operators.blocks import cached_batches, sum_over_blocks
 
 _MOST_PASSES = 200
 _TOLERANCE = 1e-9
@@ -37,8 +36,9 @@ def fit_weibull(rows: DataFrame, size: int) -> WeibullModel:
     concave. Newton's method from the least-squares fit then needs only a handful of passes.
     """
     design = "concat(array(1D), features, array(ln(duration))) AS design"
-    with cached(rows.selectExpr(design, "double(ended) AS ended")) as cases:
-        weights = _least_squares_start(gram_matrix(cases.select("design"), size + 2))
+    with cached_batches(rows.selectExpr(design, "double(ended) AS ended")) as cases:
+        gram = sum_over_blocks(cases, lambda block, _: block.T @ block, (size + 2, size + 2))
+        weights = _least_squares_start(gram)
         best, step = -math.inf, np.zeros_like(weights)
         for _ in range(_MOST_PASSES):
             while (weights + step)[-1] <= 0:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.text import tokens
@@ -15,28 +16,22 @@ from martkit.storage import store
 STOP_WORDS = ("a", "an", "and", "in", "is", "it", "of", "the", "to")
 
 
-def with_element_counts(rows: DataFrame, elements: Column) -> DataFrame:
-    """Add ``values``, the distinct ``elements`` in ascending order, and their ``counts``."""
+def term_counts(documents: DataFrame) -> DataFrame:
+    """Replace ``text`` by one row per ``term`` with its ``term_count``; nulls if it has none.
+
+    Among a text's sorted tokens, a term's count is the length of its run.
+    """
     run_ends = """filter(transform(_sorted, (x, i) -> if(x <=> get(_sorted, i + 1), 0, i + 1)),
                          x -> x > 0)"""
+    runs = """transform(_ends, (x, i) -> struct(
+        _sorted[x - 1] AS term, x - coalesce(get(_ends, i - 1), 0) AS term_count))"""
     return (
-        rows.withColumn("_sorted", F.sort_array(elements))
+        documents.withColumn("_sorted", F.sort_array(tokens("text")))
         .withColumn("_ends", F.expr(run_ends))
-        .selectExpr(
-            "* EXCEPT (_sorted, _ends)",
-            "transform(_ends, x -> _sorted[x - 1]) AS values",
-            "transform(_ends, (x, i) -> x - coalesce(get(_ends, i - 1), 0)) AS counts",
-        )
+        .select(*documents.drop("text").columns, F.inline_outer(F.expr(runs)))
     )
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
-    """Replace ``text`` by one row per ``term`` with its ``term_count``; nulls if it has none."""
-    counted = with_element_counts(documents, tokens("text"))
-    terms = F.inline_outer(F.arrays_zip("values", "counts")).alias("term", "term_count")
-    return counted.select(*documents.drop("text").columns, terms)
-
-
 @job
 def text_tokens(
     spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
@@ -90,14 +85,14 @@ def tf_idf(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFr
 @job
 def hashed_features(spark: SparkSession, data_dir: str, width: int = 2**18) -> DataFrame:
     """Each chat line's tokens and writer, hashed into a sparse vector of ``width`` slots."""
-    token_hashes = F.transform(tokens("line"), lambda token: F.hash(token))
-    # The column's name is hashed along, which sets an account apart from a token that spells it.
-    writer_hash = F.when(F.isnotnull("account_id"), F.hash(F.lit("account_id"), "account_id"))
-    hashes = F.array_compact(F.array_append(token_hashes, writer_hash))
-    slots = F.transform(hashes, lambda value: F.pmod(value, F.lit(width)))
-    return with_element_counts(read_table(spark, data_dir, "chat_lines"), slots).selectExpr(
+    # No token holds a space, which sets an account apart from any token.
+    writer = F.concat(F.lit("account "), F.col("account_id").cast("string"))
+    terms = F.concat(tokens("line"), F.array_compact(F.array(writer))).alias("terms")
+    lines = read_table(spark, data_dir, "chat_lines").select("line_id", terms)
+    hashed = HashingTF(numFeatures=width, inputCol="terms", outputCol="vector").transform(lines)
+    return hashed.select("line_id", F.unwrap_udt("vector").alias("sparse")).selectExpr(
         "line_id",
-        "values AS slots",
-        "CAST(counts AS array<double>) AS weights",
-        "aggregate(counts, 0D, (total, count) -> total + count) AS total_weight",
+        "sparse.indices AS slots",
+        "sparse.values AS weights",
+        "aggregate(sparse.values, 0D, (total, weight) -> total + weight) AS total_weight",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.text import tokens
 from martkit.jobs import job
-from martkit.ml.datasets import class_list, last_digit_from
+from martkit.ml.datasets import class_sizes, last_digit_from
 from martkit.ml.fitting import fit_all
 from martkit.ml.metrics import class_metrics
 from martkit.reporting import no_rows, report
@@ -39,7 +39,8 @@ def naive_bayes(
     """
     if documents.isEmpty():
         return documents.drop("text").withColumn("prediction", F.col(label))
-    classes = class_list(training, label)
+    sizes = class_sizes(training, label)
+    classes = list(sizes)
     in_class = [F.count_if(F.col(label) == value) for value in classes]
     terms = training.select(label, F.explode(tokens("text")).alias("term"))
     counts = store(terms.groupBy("term").agg(F.array(*in_class).alias("counts")))
@@ -52,7 +53,7 @@ def naive_bayes(
     model = counts.frame.select(
         "term", F.array(*weights).alias("weights"), sum(class_counts).alias("occurrences")
     )
-    priors = map(math.log, training.agg(*in_class).first())
+    priors = map(math.log, sizes.values())
     scores = F.array(*[F.col("evidence")[i] + prior for i, prior in enumerate(priors)])
     best = F.array_position(scores, F.array_max(scores)).cast("int")
     weighed = _add_up_weights(documents, model, len(classes))

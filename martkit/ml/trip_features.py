@@ -89,19 +89,22 @@ class CategoryCodes:
             )
         return rows
 
-    def decode(self, rows: DataFrame) -> DataFrame:
-        """Add ``…_decoded``, the category text of each ``…_index``."""
-        for column in self.columns:
-            same = F.col(f"{column}_index") == F.col("category_index")
-            rows = rows.join(self._of(column), same, "left").select(
-                *rows.columns, F.col("category").alias(f"{column}_decoded")
-            )
-        return rows
+    def decode(self, rows: DataFrame, column: str) -> DataFrame:
+        """Add ``…_decoded``, the category text of the column's ``…_index``."""
+        same = F.col(f"{column}_index") == F.col("category_index")
+        return rows.join(self._of(column), same, "left").select(
+            *rows.columns, F.col("category").alias(f"{column}_decoded")
+        )
 
     def check_reversible(self, encoded: DataFrame) -> None:
-        changed = " OR ".join(f"NOT (string({c}) <=> {c}_decoded)" for c in self.columns)
-        if wrong := self.decode(encoded).where(changed).count():
-            raise ValueError(f"{wrong} rows don't map back to their categories")
+        """Raise unless each distinct pair of a value and its index decodes to that value."""
+
+        def mismatches(column: str) -> DataFrame:
+            decoded = self.decode(encoded.select(column, f"{column}_index").distinct(), column)
+            return decoded.where(f"NOT (string({column}) <=> {column}_decoded)")
+
+        if wrong := stack(map(mismatches, self.columns)).count():
+            raise ValueError(f"{wrong} indexes don't map back to their categories")
 
 
 @job

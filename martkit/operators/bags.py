@@ -8,6 +8,7 @@ from functools import reduce
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,18 +22,19 @@ def stack_labelled(frames: Mapping[object, DataFrame], label: str) -> DataFrame:
 
 
 def thin_repeats(rows: DataFrame) -> DataFrame:
-    """Drop the repeats of a row that lie close to it, without a shuffle or state.
+    """Fold repeats that lie close together into one row with ``copies``, without a shuffle.
 
-    On a stream, ``dropDuplicates`` shuffles every copy of a row to one task. Thinning first
-    leaves that task one copy per Arrow batch.
+    On a stream, joins and ``dropDuplicates`` shuffle every copy of a row to one task. Thinning
+    first leaves that task one row per Arrow batch, and needs no state.
     """
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
+            counted = groups.aggregate([([], "count_all")])
+            yield from counted.rename_columns({"count_all": "copies"}).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema)
+    return rows.mapInArrow(thin, StructType(list(rows.schema)).add("copies", "long"))
 
 
 def bag_counts(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PACKED = "_packed_batch"
+
 
 def to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of numbers as a vector, or of equally long lists as a matrix."""
@@ -32,14 +34,13 @@ def sum_over_batches(
     """Add up ``statistic``, an array of ``shape``, over batches of ``rows``; zeros without rows.
 
     Each task adds up its own batches and Spark adds up the tasks, so only one such array is ever
-    collected.
+    collected. ``rows`` may be `cached_batches`.
     """
 
     def add_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in batches:
-            if batch.num_rows:
-                total += statistic(batch)
+        for batch in unpacked(batches):
+            total += statistic(batch)
         yield pa.record_batch({"cell": np.arange(total.size), "part": total.ravel()})
 
     parts = rows.mapInArrow(add_batches, "cell bigint, part double")
@@ -64,3 +65,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def cached_batches(rows: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache ``rows`` as whole Arrow batches, so that later passes don't convert row by row."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as stream:
+                stream.write(batch)
+            yield pa.record_batch({_PACKED: [sink.getvalue().to_pybytes()]})
+
+    return cached(rows.mapInArrow(pack, f"{_PACKED} binary"))
+
+
+def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's non-empty batches, whether it reads plain rows or `cached_batches`."""
+    for batch in batches:
+        if batch.schema.names == [_PACKED]:
+            for packed in batch[_PACKED]:
+                yield from unpacked(pa.ipc.open_stream(packed.as_buffer()))
+        elif batch.num_rows:
+            yield batch

@@ -22,7 +22,6 @@ from martkit.storage import Stored, enable_checkpoints, store
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 200
 _COPIES_PER_CHUNK = 10_000
-# Values with no more copies than this are expanded where they are, without another shuffle.
 _COPIES_IN_PLACE = 100
 # monotonically_increasing_id keeps the position within the partition in its low 33 bits.
 _POSITION_MASK = 2**33 - 1
@@ -123,14 +122,20 @@ def ranked_values(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFr
 def ranked_rows(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """Like `ranked_values`, but one row per input row: ``place`` numbers the group from 1."""
     tally = _tally(rows, value, by)
-    ranked = _running_totals(tally, value, ["copies"], by)
-    if tally.frame.where(F.col("copies") > _COPIES_IN_PLACE).count():
-        repeated = repeat_rows(ranked, "copies")
-    else:
-        repeated = ranked.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+    repeated = unfold_copies(_running_totals(tally, value, ["copies"], by), tally.frame)
     return repeated.withColumn("place", F.col("copies_before") + F.col("copy") + 1)
 
 
+def unfold_copies(rows: DataFrame, source: DataFrame) -> DataFrame:
+    """`repeat_rows` by ``copies``, but without its shuffle if all counts are small.
+
+    The counts are looked up in ``source``, a stored table that ``rows`` take them from.
+    """
+    if source.where(F.col("copies") > _COPIES_IN_PLACE).count():
+        return repeat_rows(rows, "copies")
+    return rows.withColumn("copy", F.expr("explode(sequence(0L, copies - 1))"))
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row ``count`` times (at least 1), numbered from 0 in ``copy``.
 

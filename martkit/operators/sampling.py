@@ -11,16 +11,30 @@ from pyspark.sql import functions as F
 from martkit.functions import draws
 
 
-def bernoulli(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
-    """Keep each row with probability ``fraction``."""
-    return rows.where(draws.uniform(seed, "bernoulli", key) < fraction)
+def draw_samples(rows: DataFrame, designs: Mapping[str, Column], label: str) -> DataFrame:
+    """Several samples from one pass over ``rows``, named in a first column ``label``.
 
+    A design is the number of times that a row is drawn, such as `bernoulli`.
+    """
+    draws_by_name = [F.array_repeat(F.lit(name), times) for name, times in designs.items()]
+    return rows.select(F.explode(F.concat(*draws_by_name)).alias(label), "*")
 
-def with_replacement(rows: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
+
+def bernoulli(key: str, fraction: float, seed: int) -> Column:
+    """Draw each row once with probability ``fraction``."""
+    return (draws.uniform(seed, "bernoulli", key) < fraction).cast("int")
+
+
+def with_replacement(key: str, fraction: float, seed: int) -> Column:
     """Draw each row ``fraction`` times on average."""
-    drawn = rows.withColumn("_draw", draws.uniform(seed, "replacement", key))
-    copies = F.array_repeat(F.lit(True), draws.poisson(fraction, F.col("_draw")))
-    return drawn.withColumn("_copy", F.explode(copies)).drop("_draw", "_copy")
+    return draws.poisson(fraction, draws.uniform(seed, "replacement", key))
+
+
+def stratified(key: str, stratum: str, fractions: Mapping[object, float], seed: int) -> Column:
+    """Draw each row once with its stratum's probability; other strata and nulls never."""
+    table = F.map_from_arrays(F.lit(list(fractions)), F.lit(list(fractions.values())))
+    fraction = F.coalesce(F.try_element_at(table, stratum), F.lit(0.0))
+    return (draws.uniform(seed, "stratified", key) < fraction).cast("int")
 
 
 def fixed_size(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
@@ -28,15 +42,6 @@ def fixed_size(rows: DataFrame, key: str, size: int, seed: int) -> DataFrame:
     return rows.orderBy(draws.uniform(seed, "fixed size", key)).limit(size)
 
 
-def stratified(
-    rows: DataFrame, key: str, stratum: str, fractions: Mapping[object, float], seed: int
-) -> DataFrame:
-    """Keep each row with its stratum's probability; other strata and nulls are left out."""
-    table = F.map_from_arrays(F.lit(list(fractions)), F.lit(list(fractions.values())))
-    listed = rows.where(F.col(stratum).isin(*fractions))
-    return listed.where(draws.uniform(seed, "stratified", key) < F.try_element_at(table, stratum))
-
-
 def weighted_choice(key: str, weights: Mapping[str, float], seed: int) -> Column:
     """One of the names in ``weights`` for each row, with probability in proportion to them."""
     point = draws.uniform(seed, "choice", key) * sum(weights.values())

@@ -45,13 +45,10 @@ class Fleet:
 
     def with_all_columns(self, records: DataFrame) -> DataFrame:
         """Lower-case the column names, and add each missing declared column as null."""
-        present = [column.lower() for column in records.columns]
-        missing = [
-            F.lit(None).cast(kind).alias(column)
-            for column, kind in self.declared.items()
-            if column not in present
-        ]
-        return records.toDF(*present).select("*", *missing)
+        present = {column.lower(): f"`{column}`" for column in records.columns}
+        blanks = {column: f"CAST(NULL AS {kind})" for column, kind in self.declared.items()}
+        columns = {**blanks, **present}
+        return records.selectExpr(*(f"{value} AS `{name}`" for name, value in columns.items()))
 
     def bind(self, records: DataFrame) -> DataFrame:
         """Give ``records`` the declared columns and types; a value that doesn't fit becomes null.

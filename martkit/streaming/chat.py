@@ -11,7 +11,7 @@ from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.parsing.lines import words
 from martkit.reporting import small_table
-from martkit.session import concurrently
+from martkit.session import concurrently, rows_per_task
 from martkit.sources.formats import FORMATS
 from martkit.sources.tables import read_table
 from martkit.storage import SharedPath, scratch_folder, store
@@ -118,13 +118,19 @@ def stream_windowed_word_count(
 def word_happiness(
     lines: DataFrame, scores: DataFrame, seconds: int, lateness: int | None = None
 ) -> DataFrame:
-    """Per window and scored word, its score times its occurrences."""
+    """Per window and scored word, its score times its occurrences.
+
+    Counting first keeps common words out of the join. A short list of ``scores`` is also sent to
+    the tasks, so that words without a score take up no state.
+    """
+    found = words(watermarked(lines, "sent_ts", lateness))
+    if scores.count() <= rows_per_task(scores.sparkSession):
+        found = found.join(F.broadcast(scores), "word", "left_semi")
     return (
-        words(watermarked(lines, "sent_ts", lateness))
+        found.groupBy(window("sent_ts", seconds), "word")
+        .count()
         .join(scores, "word")
-        .groupBy(window("sent_ts", seconds), "word")
-        .agg(F.sum("score").alias("happiness"))
-        .select(window_start(), "word", "happiness")
+        .select(window_start(), "word", (F.col("score") * F.col("count")).alias("happiness"))
     )
 
 

@@ -175,7 +175,7 @@ def stream_unique_views(spark: SparkSession, data_dir: str, batches: int = BATCH
     table = read_table(spark, data_dir, "page_views")
     views = Replay(table, F.pmod(stored_row_id(), F.lit(batches)))
     output = BatchLog(work / "views", table.schema)
-    unique = thin_repeats(views.stream).dropDuplicates(["view_id"])
+    unique = thin_repeats(views.stream).drop("copies").dropDuplicates(["view_id"])
     play_with_restart(unique.writeStream.foreachBatch(output.append), work / "progress", views)
     return output.read()
 

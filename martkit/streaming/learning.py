@@ -51,7 +51,7 @@ class StreamingCentres:
             return
         state = self.log.state or self._start
         centres, faded = np.array(state["centres"]), self._decay * np.array(state["weights"])
-        counts, sums = cluster_sums(points, centres)
+        counts, sums = cluster_sums(points.select("features"), centres)
         weights, hit = faded + counts, counts > 0
         centres[hit] = (centres * faded[:, None] + sums)[hit] / weights[hit, None]
         self.log.commit(

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import floor_to
 from martkit.jobs import job
+from martkit.operators.bags import thin_repeats
+from martkit.operators.ranking import unfold_copies
 from martkit.session import concurrently
 from martkit.storage import scratch_folder
 from martkit.streaming.chat import replay_chat
@@ -21,13 +23,13 @@ def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int) -> DataFrame
 
     A stream join compares a new row with all kept rows of its key, which is quadratic for a busy
     account. So the key includes a time slot, and each line is offered to its own slot and to the
-    one before. Pass the result through `settle_lines`.
+    one before. ``views`` come from `thin_repeats`. Pass the stored result through `settle`.
     """
 
     def slot(time: str) -> Column:
         return floor_to(F.unix_seconds(time), seconds)
 
-    left = views.select("account_id", "view_id", "view_ts", slot("view_ts").alias("view_slot"))
+    left = views.withColumn("view_slot", slot("view_ts"))
     right = lines.select(
         F.col("account_id").alias("writer_id"),
         "line_id",
@@ -44,13 +46,18 @@ def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int) -> DataFrame
         true_time("view_ts"),
         "line_id",
         true_time("sent_ts"),
+        "copies",
     )
 
 
-def settle_lines(joined: DataFrame) -> DataFrame:
-    """A line is unmatched only if both of its offers were; they always end in the same batch."""
-    refused = joined.where("view_ts IS NULL").groupBy(joined.columns).count()
-    return joined.where("view_ts IS NOT NULL").union(refused.where("count = 2").drop("count"))
+def settle(joined: DataFrame) -> DataFrame:
+    """Give each delivery of a view its own rows, and keep the lines that are truly unmatched.
+
+    A line is unmatched only if both of its offers were; they always end in the same batch.
+    """
+    viewed = unfold_copies(joined.where("view_ts IS NOT NULL"), joined).drop("copies", "copy")
+    refused = joined.where("view_ts IS NULL").groupBy(viewed.columns).count()
+    return viewed.union(refused.where("count = 2").drop("count"))
 
 
 @job
@@ -64,8 +71,9 @@ def stream_views_with_chat(
     )
     end = EndSignal(work / "control")
     known = "account_id IS NOT NULL"
+    deliveries = views.stream.where(known).select("account_id", "view_id", "view_ts")
     joined = join_in_slots(
-        end.watermarked(views.stream.where(known), "view_ts", views.lateness),
+        end.watermarked(thin_repeats(deliveries), "view_ts", views.lateness),
         end.watermarked(chat.stream.where(known), "sent_ts", chat.lateness),
         seconds,
     )
@@ -74,4 +82,4 @@ def stream_views_with_chat(
     with running(writer, work / "progress", views, chat, idle_batches=True) as query:
         feed(query, views, chat)
         end.send(query)
-    return settle_lines(output.read())
+    return settle(output.read())

@@ -68,7 +68,7 @@ def test_salt_touches_only_hot_values(spark, skewed, as_if_large):
 
 def test_thinning_keeps_every_row_and_few_of_its_copies(spark):
     rows = spark.range(9000, numPartitions=2).selectExpr("if(id < 3, id, NULL) AS key")
-    assert_rows(thin_repeats(rows), [(0,), (1,), (2,), (None,), (None,)])
+    assert_rows(thin_repeats(rows), [(0, 1), (1, 1), (2, 1), (None, 4497), (None, 4500)])
 
 
 def test_following_events_at_the_edges_of_the_horizon(spark):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.distributions import chi_square_tail, kolmogorov_two_sided, student_two_sided
 from martkit.ml import metrics
-from martkit.ml.trip_features import TIPPING_FEATURES, chi_square_selection
+from martkit.ml.trip_features import TIPPING_FEATURES, CategoryCodes, chi_square_selection
 from martkit.ml.vector_features import normality_test
 from tests.compare import assert_rows, rows_of
 from tests.tables import is_number, read_points, read_rows
@@ -29,6 +29,18 @@ def test_chi_square_selection(spark, odd_dir):
     assert_rows(chi_square_selection(spark, odd_dir).drop("p_value"), expected)
 
 
+def test_category_codes_notice_an_index_that_does_not_map_back(spark):
+    rows = spark.createDataFrame([("b",), ("b",), ("",), (None,)], "flag string")
+    codes = CategoryCodes(rows, ["flag"])
+    encoded = codes.encode(rows)
+    assert_rows(
+        encoded.selectExpr("flag", "flag_index", "flag_one_hot.ones"),
+        [("b", 0, [0]), ("b", 0, [0]), ("", 1, []), (None, None, None)],
+    )
+    with pytest.raises(ValueError):
+        codes.check_reversible(encoded.withColumn("flag_index", 1 - F.col("flag_index")))
+
+
 def test_chi_square_tail_in_closed_form(spark):
     tails = spark.range(3).select("id", chi_square_tail(F.lit(3.0), F.col("id")))
     assert_rows(tails, enumerate([1.0, math.erfc(math.sqrt(1.5)), math.exp(-1.5)]))
