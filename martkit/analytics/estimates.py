@@ -54,19 +54,20 @@ def approx_distinct_visitors(spark: SparkSession, data_dir: str, error: float =
     )
 
 
+def frequent_values(rows: DataFrame, columns: Sequence[str], percent: float) -> DataFrame:
+    """Each ``column_name`` and ``value`` that is more than ``percent`` of its non-null values."""
+    cells = rows.unpivot([], list(columns), "column_name", "value")
+    counts = cells.where("value IS NOT NULL").groupBy("column_name", "value").count()
+    totals = counts.groupBy("column_name").agg(F.sum("count").alias("total"))
+    frequent = F.col("count") * 100 > F.col("total") * percent
+    return counts.join(totals, "column_name").where(frequent).select("column_name", "value")
+
+
 @job
 def frequent_zones(spark: SparkSession, data_dir: str, percent: float = 1) -> DataFrame:
     """The pickup and drop-off zones with more than ``percent`` of the yellow trips, exactly."""
-    counts = (
-        YELLOW.read(spark, data_dir)
-        .unpivot([], ZONE_COLUMNS, "column_name", "zone_id")
-        .where("zone_id IS NOT NULL")
-        .groupBy("column_name", "zone_id")
-        .count()
-    )
-    totals = counts.groupBy("column_name").agg(F.sum("count").alias("total"))
-    frequent = F.col("count") * 100 > F.col("total") * percent
-    return counts.join(totals, "column_name").where(frequent).select("column_name", "zone_id")
+    frequent = frequent_values(YELLOW.read(spark, data_dir), ZONE_COLUMNS, percent)
+    return frequent.withColumnRenamed("value", "zone_id")
 
 
 @job

@@ -184,26 +184,27 @@ def fare_histogram(
     return counted.withColumnRenamed("count", "trips")
 
 
+def kernel_density(
+    rows: DataFrame, column: str, by: Sequence[str], points: Sequence[float], bandwidth: float
+) -> DataFrame:
+    """Per group, a normal kernel estimate of the finite values' ``density`` at each ``point``."""
+    reach, value = _KERNEL_REACH * bandwidth, F.col(column)
+    # Values beyond the kernel's reach only add to the count, so they share one tally row.
+    near = F.when(value.between(min(points) - reach, max(points) + reach), value)
+    tally = rows.where(is_finite(value)).groupBy(*by, near.alias(column)).count()
+    kernel = F.exp(-0.5 * F.pow((F.col("point") - value) / bandwidth, 2))
+    density = ratio_or_zero(
+        F.sum(F.col("count") * kernel), F.sum("count") * (bandwidth * math.sqrt(math.tau))
+    )
+    placed = tally.withColumn("point", F.explode(F.lit(list(points))))
+    return placed.groupBy(*by, "point").agg(density.alias("density"))
+
+
 @job
 def fare_density(
     spark: SparkSession, data_dir: str, bandwidth: float = 3.0, highest_fare: int = 100
 ) -> DataFrame:
     """A normal kernel estimate of each fleet's fare density, at every whole fare from 0."""
-    reach = _KERNEL_REACH * bandwidth
-    # Fares beyond the kernel's reach only add to the count, so they share one tally row.
-    near = F.when(F.col("fare_amount").between(-reach, highest_fare + reach), F.col("fare_amount"))
-    tally = (
-        all_records(spark, data_dir)
-        .where(is_finite("fare_amount"))
-        .groupBy("taxi_type", near.alias("value"))
-        .count()
-    )
-    kernel = F.exp(-0.5 * F.pow((F.col("fare") - F.col("value")) / bandwidth, 2))
-    density = ratio_or_zero(
-        F.sum(F.col("count") * kernel), F.sum("count") * (bandwidth * math.sqrt(math.tau))
-    )
-    return (
-        tally.withColumn("fare", F.explode(F.sequence(F.lit(0), F.lit(highest_fare))))
-        .groupBy("taxi_type", "fare")
-        .agg(density.alias("density"))
-    )
+    trips, fares = all_records(spark, data_dir), range(highest_fare + 1)
+    curves = kernel_density(trips, "fare_amount", ["taxi_type"], fares, bandwidth)
+    return curves.withColumnRenamed("point", "fare")

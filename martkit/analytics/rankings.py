@@ -6,12 +6,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martkit.functions.numeric import is_finite, ratio_or_zero, seconds_between
+from martkit.functions.numeric import is_finite, seconds_between
 from martkit.jobs import job
 from martkit.operators.intervals import count_following
-from martkit.operators.ranking import ranked_rows
+from martkit.operators.standings import neighbours, standings, top_levels
 from martkit.sources.fleets import YELLOW
-from martkit.storage import store
 
 
 @job
@@ -41,28 +40,16 @@ def extreme_trips_table(spark: SparkSession, data_dir: str, places: int = 100) -
 @job
 def zone_top_trips(spark: SparkSession, data_dir: str, levels: int = 3) -> DataFrame:
     """All yellow trips with one of their zone's greatest distances, ranked in three ways."""
-    keys = ["pulocationid", "trip_distance"]
     trips = YELLOW.trips(spark, data_dir).where(
         F.isnotnull("pulocationid") & is_finite("trip_distance")
     )
-    longest_first = Window.partitionBy("pulocationid").orderBy(F.desc("trip_distance"))
-    # Spark applies a limit on a rank before the shuffle too, so the window's input is small.
-    top = store(
-        trips.groupBy(keys)
-        .agg(F.count("*").alias("ties"))
-        .withColumn("distance_level", F.dense_rank().over(longest_first))
-        .where(F.col("distance_level") <= levels)
-        .withColumn("longer", F.sum("ties").over(longest_first) - F.col("ties"))
-    )
-    longest = trips.join(top.frame, keys)
-    ties = ranked_rows(longest, "pickup_ts", [*keys, "distance_level", "longer"])
-    return ties.selectExpr(
+    return top_levels(trips, "trip_distance", ["pulocationid"], levels, "pickup_ts").selectExpr(
         "pulocationid",
-        "longer + place AS place",
+        "row_number AS place",
         "trip_distance",
         "pickup_ts",
-        "longer + 1 AS distance_rank",
-        "distance_level",
+        "rank AS distance_rank",
+        "dense_rank AS distance_level",
     )
 
 
@@ -72,17 +59,8 @@ def zone_fare_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = YELLOW.trips(spark, data_dir).where(
         F.isnotnull("pulocationid") & is_finite("fare_amount")
     )
-    lower, n = F.col("copies_before"), F.col("copies_total")
-    # The first k of four runs hold k * (n div 4) rows, and one more each while rows are left.
-    runs_before = " + ".join(
-        f"int(place > {k} * (copies_total div 4) + least({k}, copies_total % 4))" for k in (1, 2, 3)
-    )
-    return ranked_rows(trips, "fare_amount", ["pulocationid"]).select(
-        "pulocationid",
-        "fare_amount",
-        ratio_or_zero(lower, n - 1).alias("relative_rank"),
-        ((lower + F.col("copies")) / n).alias("cumulative_share"),
-        F.expr(f"1 + {runs_before}").alias("quartile"),
+    return standings(trips, "fare_amount", ["pulocationid"], tiles=4).withColumnsRenamed(
+        {"percent_rank": "relative_rank", "cume_dist": "cumulative_share", "ntile": "quartile"}
     )
 
 
@@ -92,14 +70,12 @@ def pickup_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     trips = YELLOW.trips(spark, data_dir).where(
         "pulocationid IS NOT NULL AND pickup_ts IS NOT NULL"
     )
-    previous = F.expr("if(copy = 0, previous_value, pickup_ts)")
-    following = F.expr("if(copy = copies - 1, next_value, pickup_ts)")
-    return ranked_rows(trips, "pickup_ts", ["pulocationid"]).select(
+    return neighbours(trips, "pickup_ts", ["pulocationid"]).select(
         "pulocationid",
         "place",
         "pickup_ts",
-        seconds_between(previous, "pickup_ts").alias("seconds_since_previous"),
-        seconds_between("pickup_ts", following).alias("seconds_to_next"),
+        seconds_between("before", "pickup_ts").alias("seconds_since_previous"),
+        seconds_between("pickup_ts", "after").alias("seconds_to_next"),
     )
 
 

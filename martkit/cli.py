@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import ast
-import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -12,11 +11,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+import martkit
 from martkit.graph.edges import read_edge_list, vertices
 from martkit.graph.neighbours import count_triangles
 from martkit.graph.pagerank import rank_until_settled
 from martkit.graph.paths import label_components, reachable_pairs
-from martkit.jobs import all_jobs
+from martkit.jobs import all_jobs, describe, overview
 from martkit.parsing.flights import delays_per_day, ingest_flights
 from martkit.parsing.lines import count_words, read_lines
 from martkit.parsing.profiles import ingest_profiles, read_profile_files
@@ -157,7 +157,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martkit", description=__doc__)
+    parser = argparse.ArgumentParser(prog="martkit", description=martkit.__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *paths: str, returns_rows: bool = False) -> argparse.ArgumentParser:
@@ -193,7 +193,9 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--set", action="append", default=[], type=_parameter, metavar="NAME=VALUE"
         )
-    commands.add_parser("jobs", help="List the catalogue.").set_defaults(command=None)
+    jobs = commands.add_parser("jobs", help="List the catalogue, or describe one of its jobs.")
+    jobs.add_argument("job", nargs="?", choices=all_jobs(), metavar="JOB")
+    jobs.set_defaults(command=None)
     return parser
 
 
@@ -222,8 +224,7 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> int:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     if options.command is None:
-        for name, function in all_jobs().items():
-            print(f"{name:34}{inspect.getdoc(function).splitlines()[0]}")
+        print(describe(options.job) if options.job else overview())
         return 0
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     LOG.setLevel(logging.INFO)

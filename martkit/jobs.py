@@ -9,6 +9,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
 from typing import TypeVar
@@ -34,6 +35,23 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     return dict(sorted(_jobs.items()))
 
 
+def overview() -> str:
+    """One line per job, under the name of its package."""
+    lines = defaultdict(list)
+    for name, function in all_jobs().items():
+        package = function.__module__.split(".")[1]
+        lines[package].append(f"  {name:33}{inspect.getdoc(function).splitlines()[0]}")
+    return "\n\n".join("\n".join([package, *lines[package]]) for package in sorted(lines))
+
+
+def describe(name: str) -> str:
+    """A job's whole description, and its parameters with their defaults."""
+    function = all_jobs()[name]
+    _, _, *parameters = inspect.signature(function).parameters.values()
+    settings = [f"  {parameter.name} = {parameter.default}" for parameter in parameters]
+    return "\n".join([f"{function.__module__}.{name}", *settings, "", inspect.getdoc(function)])
+
+
 def sql_definition(function: Callable[..., DataFrame]) -> str | None:
     """DuckDB SQL over the input tables that states what a job returns, if SQL can state it.
 

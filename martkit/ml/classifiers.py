@@ -72,7 +72,9 @@ def _held_out_accuracy(predictions: Mapping[str, DataFrame], label: str) -> tupl
 
 
 @job
-def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) -> DataFrame:
+def linear_classifiers(
+    spark: SparkSession, data_dir: str, rounds: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """Each point's margin and class by a logistic regression and a support vector machine."""
     points = _split_points(spark, data_dir)
     if points.isEmpty():
@@ -81,7 +83,7 @@ def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) ->
         "logistic": LogisticRegression(maxIter=rounds, **ELASTIC_NET),
         "svm": LinearSVC(maxIter=rounds, regParam=0.1),
     }
-    models = fit_all(estimators, _binary_training(points))
+    models = fit_all(estimators, _binary_training(points), model_dir)
     for name, model in models.items():
         report(name, coefficients=model.coefficients.toArray(), intercept=model.intercept)
     thresholds = models["logistic"].summary.fMeasureByThreshold
@@ -95,7 +97,9 @@ def linear_classifiers(spark: SparkSession, data_dir: str, rounds: int = 10) ->
 
 
 @job
-def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> DataFrame:
+def tree_classifiers(
+    spark: SparkSession, data_dir: str, trees: int = 10, model_dir: str | None = None
+) -> DataFrame:
     """Each point's class by a decision tree, a random forest and boosted trees."""
     points = _split_points(spark, data_dir)
     if points.isEmpty():
@@ -105,7 +109,7 @@ def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> Dat
         "forest": RandomForestClassifier(numTrees=trees, maxDepth=TREE_DEPTH, seed=SEED),
         "boosted": GBTClassifier(maxIter=trees, maxDepth=TREE_DEPTH, seed=SEED),
     }
-    models = fit_all(estimators, _binary_training(points))
+    models = fit_all(estimators, _binary_training(points), model_dir)
     predictions = {name: model.transform(points) for name, model in models.items()}
     classified, accuracy = _held_out_accuracy(predictions, "binary_label")
     errors = {name: None if share is None else 1 - share for name, share in accuracy.items()}
@@ -114,7 +118,9 @@ def tree_classifiers(spark: SparkSession, data_dir: str, trees: int = 10) -> Dat
 
 
 @job
-def multiclass_classifiers(spark: SparkSession, data_dir: str, rounds: int = 100) -> DataFrame:
+def multiclass_classifiers(
+    spark: SparkSession, data_dir: str, rounds: int = 100, model_dir: str | None = None
+) -> DataFrame:
     """Each point's class by multinomial regression, one model per class, and a small network."""
     points = _split_points(spark, data_dir)
     if points.isEmpty():
@@ -134,7 +140,7 @@ def multiclass_classifiers(spark: SparkSession, data_dir: str, rounds: int = 100
         "multinomial": LogisticRegression(family="multinomial", maxIter=rounds, **ELASTIC_NET),
         **{name: LogisticRegression(labelCol=name, maxIter=rounds) for name in versus},
     }
-    models = fit_all(estimators, training)
+    models = fit_all(estimators, training, model_dir)
     # The winner is picked by an expression, since the packaged reduction scores row by row.
     margins = F.array(*[_margin(models[name]) for name in versus])
     most_confident = F.array_position(margins, F.array_max(margins)) - 1

@@ -57,14 +57,16 @@ def kmeans_until_stable(
 
 
 @job
-def point_clusterings(spark: SparkSession, data_dir: str, clusters: int = 2) -> DataFrame:
+def point_clusterings(
+    spark: SparkSession, data_dir: str, clusters: int = 2, model_dir: str | None = None
+) -> DataFrame:
     """Each point's cluster by k-means, bisecting k-means and a Gaussian mixture."""
     points = usable_points(spark, data_dir).withColumn("features", array_to_vector("features"))
     if points.isEmpty():
         return no_rows(spark, "model string, point_id bigint, cluster int, confidence double")
     kinds = {"kmeans": KMeans, "bisecting": BisectingKMeans, "mixture": GaussianMixture}
     estimators = {name: kind(k=clusters, seed=SEED) for name, kind in kinds.items()}
-    models = fit_all(estimators, points.select("features"))
+    models = fit_all(estimators, points.select("features"), model_dir)
     mixture = models.pop("mixture")
     assigned = {}
     for name, model in models.items():

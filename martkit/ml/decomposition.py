@@ -25,16 +25,28 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     return values[::-1][:count], vectors * np.sign(largest)
 
 
+def principal_axes(points: DataFrame, size: int, count: int) -> np.ndarray:
+    """The ``count`` directions in which the ``features`` vary most, as unit rows."""
+    # Measuring from any one point keeps the sums precise when the cloud is far from zero.
+    first = points.select("features").first()
+    origin = np.append(first.features if first else np.zeros(size), 0.0)
+    sums = gram_matrix(points.selectExpr("features", "1D AS one"), size + 1, origin)
+    scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
+    return leading_eigenpairs(scatter, count)[1]
+
+
+def singular_pairs(points: DataFrame, size: int, count: int) -> list[tuple[float, np.ndarray]]:
+    """The leading singular values and right vectors of the ``features``, up to their rank."""
+    squares, vectors = leading_eigenpairs(gram_matrix(points.select("features"), size), count)
+    real = squares > squares[0] * _RANK_TOLERANCE
+    return list(zip(np.sqrt(squares[real]), vectors[real]))
+
+
 @job
 def principal_components(spark: SparkSession, data_dir: str, components: int = 3) -> DataFrame:
     """Each point, not centred, projected onto the directions in which the points vary most."""
     points = usable_points(spark, data_dir)
-    # Measuring from any one point keeps the sums precise when the cloud is far from zero.
-    first = points.select("features").first()
-    origin = np.append(first.features if first else np.zeros(DIMENSIONS), 0.0)
-    sums = gram_matrix(points.selectExpr("features", "1D AS one"), DIMENSIONS + 1, origin)
-    scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
-    _, axes = leading_eigenpairs(scatter, components)
+    axes = principal_axes(points, DIMENSIONS, components)
     projections = [dot("features", axis).alias(f"pc{i}") for i, axis in enumerate(axes, 1)]
     return points.select("point_id", *projections)
 
@@ -45,10 +57,7 @@ def truncated_svd(
 ) -> DataFrame:
     """The leading singular values and right vectors; each point's left factors are written."""
     points = usable_points(spark, data_dir)
-    gram = gram_matrix(points.select("features"), DIMENSIONS)
-    squares, vectors = leading_eigenpairs(gram, components)
-    real = squares > squares[0] * _RANK_TOLERANCE
-    singular = list(zip(np.sqrt(squares[real]), vectors[real]))
+    singular = singular_pairs(points, DIMENSIONS, components)
     factors = F.array(*[dot("features", vector / value) for value, vector in singular])
     left = points.select("point_id", factors.cast("array<double>").alias("left_factors"))
     left.write.parquet(output_folder(spark, output_dir, "left-factors").uri)

@@ -18,12 +18,21 @@ TREE_DEPTH = 5
 _TRAINING_COST = 25
 
 
-def fit_all(estimators: Mapping[str, Estimator], training: DataFrame) -> dict[str, Model]:
-    """Fit estimators side by side on one cached copy of ``training``."""
+def fit_all(
+    estimators: Mapping[str, Estimator], training: DataFrame, model_dir: str | None = None
+) -> dict[str, Model]:
+    """Fit estimators side by side on one cached copy of ``training``.
+
+    With a ``model_dir``, each model is saved in a new folder of its name there.
+    """
     spark = training.sparkSession
     with training_copy(training) as rows:
         fitted = concurrently(spark, lambda estimator: estimator.fit(rows), estimators.values())
-    return dict(zip(estimators, fitted))
+    models = dict(zip(estimators, fitted))
+    if model_dir:
+        for name, model in models.items():
+            model.save(f"{model_dir}/{name}")
+    return models
 
 
 @contextmanager

@@ -116,17 +116,10 @@ def movie_association_rules(
     return rules
 
 
-@job
-def frequent_movie_sequences(
-    spark: SparkSession, data_dir: str, share: float = 0.1, longest: int = 5
-) -> DataFrame:
-    """The orders, of up to ``longest`` movies, in which ``share`` of the accounts first rate them.
-
-    A pattern is a list of sets: movies first rated on one day have no order among them.
-    """
+def frequent_sequences(ratings: DataFrame, share: float, longest: int) -> DataFrame:
+    """Each frequent ``pattern`` of first ratings, with the number of ``sequences`` that hold it."""
     first_rated = (
-        read_table(spark, data_dir, "movie_ratings")
-        .where("rated_ts IS NOT NULL")
+        ratings.where("rated_ts IS NOT NULL")
         .groupBy("account_id", "movie_id")
         .agg(F.to_date(F.min("rated_ts")).alias("day"))
     )
@@ -135,8 +128,19 @@ def frequent_movie_sequences(
     in_order = F.sort_array(F.collect_list(F.struct("day", "movies")))["movies"]
     sequences = store(days.groupBy("account_id").agg(in_order.alias("sequence")))
     if not sequences.rows:
-        return no_rows(spark, "pattern array<array<bigint>>, sequences bigint")
+        return no_rows(ratings.sparkSession, "pattern array<array<bigint>>, sequences bigint")
     miner = PrefixSpan(minSupport=support.share_of(sequences), maxPatternLength=longest)
     return miner.findFrequentSequentialPatterns(sequences.frame).selectExpr(
         "transform(sequence, movies -> sort_array(movies)) AS pattern", "freq AS sequences"
     )
+
+
+@job
+def frequent_movie_sequences(
+    spark: SparkSession, data_dir: str, share: float = 0.1, longest: int = 5
+) -> DataFrame:
+    """The orders, of up to ``longest`` movies, in which ``share`` of the accounts first rate them.
+
+    A pattern is a list of sets: movies first rated on one day have no order among them.
+    """
+    return frequent_sequences(read_table(spark, data_dir, "movie_ratings"), share, longest)

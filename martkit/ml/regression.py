@@ -174,7 +174,11 @@ def fare_glm(
 
 @job
 def duration_tree_regressors(
-    spark: SparkSession, data_dir: str, forest_trees: int = 20, boosting_rounds: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    forest_trees: int = 20,
+    boosting_rounds: int = 10,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """Predict trip minutes by a tree, a forest and boosting; days from the 22nd are held out.
 
@@ -207,7 +211,7 @@ def duration_tree_regressors(
     }
     if trips.isEmpty():
         return trips.drop("hour", "weekday").withColumns(dict.fromkeys(estimators, F.lit(0.0)))
-    models = fit_all(estimators, assembler.transform(means).drop(*inputs))
+    models = fit_all(estimators, assembler.transform(means).drop(*inputs), model_dir)
     trips = assembler.transform(trips).drop("hour", "weekday")
     for name, model in models.items():
         trips = model.setPredictionCol(name).transform(trips)

@@ -32,21 +32,17 @@ def term_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-@job
-def text_tokens(
-    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
-) -> DataFrame:
-    """Each document's token and word counts, its tokens without stop words, and their pairs."""
-    kept = F.filter("tokens", lambda token: ~token.isin(*stop_words))
+def tokenize(documents: DataFrame, stop_words: Sequence[str]) -> DataFrame:
+    """Replace ``text`` by its counts of tokens and words, its ``kept_tokens`` and ``bigrams``."""
+    kept = F.filter("_tokens", lambda token: ~token.isin(*stop_words))
     bigrams = """transform(slice(kept_tokens, 2, size(kept_tokens)),
                            (token, i) -> concat(kept_tokens[i], ' ', token))"""
     return (
-        spread(read_table(spark, data_dir, "documents"))
-        .fillna("", "text")
-        .withColumn("tokens", tokens("text"))
+        documents.fillna("", "text")
+        .withColumn("_tokens", tokens("text"))
         .select(
-            "doc_id",
-            F.size("tokens").alias("token_count"),
+            *documents.drop("text").columns,
+            F.size("_tokens").alias("token_count"),
             F.regexp_count(F.lower("text"), F.lit(r"\w+")).alias("word_count"),
             kept.alias("kept_tokens"),
         )
@@ -55,25 +51,31 @@ def text_tokens(
 
 
 @job
-def tf_idf(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFrame:
-    """Weigh each document's terms by their count and by how few documents hold them.
+def text_tokens(
+    spark: SparkSession, data_dir: str, stop_words: Sequence[str] = STOP_WORDS
+) -> DataFrame:
+    """Each document's token and word counts, its tokens without stop words, and their pairs."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return tokenize(spread(documents), stop_words)
+
+
+def weigh_terms(documents: DataFrame, min_documents: int) -> DataFrame:
+    """`term_counts` for the terms of ``min_documents`` or more, with their TF-IDF ``weight``.
 
     The vocabulary stays a table, so it needs no limit on its size.
     """
-    table = read_table(spark, data_dir, "documents")
-    documents = spread(table).select("doc_id", "text")
     vocabulary = (
         documents.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("doc_count"))
         .where(F.col("doc_count") >= min_documents)
     )
-    rarity = F.log((table.count() + 1) / (F.col("doc_count") + 1))
+    rarity = F.log((documents.count() + 1) / (F.col("doc_count") + 1))
     return (
         term_counts(documents)
         .join(store(vocabulary).frame, "term")
         .select(
-            "doc_id",
+            *documents.drop("text").columns,
             "term",
             F.col("term_count").cast("bigint"),
             "doc_count",
@@ -82,15 +84,27 @@ def tf_idf(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFr
     )
 
 
+@job
+def tf_idf(spark: SparkSession, data_dir: str, min_documents: int = 2) -> DataFrame:
+    """Weigh each document's terms by their count and by how few documents hold them."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return weigh_terms(spread(documents), min_documents)
+
+
+def hash_features(rows: DataFrame, text: str, categories: Sequence[str], width: int) -> DataFrame:
+    """Add ``features``, a sparse ML vector that counts tokens and non-null category values."""
+    # No token holds a space, which sets a category apart from any token.
+    named = [F.concat(F.lit(f"{name} "), F.col(name).cast("string")) for name in categories]
+    terms = F.concat(tokens(text), F.array_compact(F.array(*named)))
+    hasher = HashingTF(numFeatures=width, inputCol="_terms", outputCol="features")
+    return hasher.transform(rows.withColumn("_terms", terms)).drop("_terms")
+
+
 @job
 def hashed_features(spark: SparkSession, data_dir: str, width: int = 2**18) -> DataFrame:
     """Each chat line's tokens and writer, hashed into a sparse vector of ``width`` slots."""
-    # No token holds a space, which sets an account apart from any token.
-    writer = F.concat(F.lit("account "), F.col("account_id").cast("string"))
-    terms = F.concat(tokens("line"), F.array_compact(F.array(writer))).alias("terms")
-    lines = read_table(spark, data_dir, "chat_lines").select("line_id", terms)
-    hashed = HashingTF(numFeatures=width, inputCol="terms", outputCol="vector").transform(lines)
-    return hashed.select("line_id", F.unwrap_udt("vector").alias("sparse")).selectExpr(
+    hashed = hash_features(read_table(spark, data_dir, "chat_lines"), "line", ["account_id"], width)
+    return hashed.select("line_id", F.unwrap_udt("features").alias("sparse")).selectExpr(
         "line_id",
         "sparse.indices AS slots",
         "sparse.values AS weights",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (
@@ -68,36 +70,48 @@ def _by_position(points: DataFrame) -> DataFrame:
     return cells.selectExpr("position + 1 AS feature", "value")
 
 
+@dataclass(frozen=True)
+class Scaler:
+    """Scalings of ``features``. Once fitted, they apply to any table with such vectors."""
+
+    # The least value, the greatest value and the sample deviation of each position.
+    statistics: tuple[tuple[float | None, float | None, float | None], ...]
+
+    @classmethod
+    def fit(cls, points: DataFrame, size: int) -> Scaler:
+        values = [F.col("features")[i] for i in range(size)]
+        found = points.agg(*[F.array(F.min(v), F.max(v), F.stddev(v)) for v in values]).first()
+        return cls(tuple(map(tuple, found)))
+
+    def columns(self) -> dict[str, Column]:
+        """The vector ``standardized`` without centring, by ``min_max`` and by ``max_abs``."""
+        scaled = {"standardized": [], "min_max": [], "max_abs": []}
+        for position, (least, greatest, deviation) in enumerate(self.statistics):
+            value, varies = F.col("features")[position], least != greatest
+            largest = max(abs(least or 0), abs(greatest or 0))
+            scaled["standardized"].append(value / deviation if varies and deviation else F.lit(0.0))
+            scaled["min_max"].append((value - least) / (greatest - least) if varies else F.lit(0.5))
+            scaled["max_abs"].append(value / largest if largest else F.lit(0.0))
+        return {name: F.array(*values) for name, values in scaled.items()}
+
+
 @job
 def feature_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point scaled to unit L1 norm, to unit deviation, into [0, 1] and into [-1, 1].
-
-    One pass finds the statistics of all three fitted scalings.
-    """
+    """Each point scaled to unit L1 norm, to unit deviation, into [0, 1] and into [-1, 1]."""
     points = usable_points(spark, data_dir)
     values = [F.col("features")[i] for i in range(DIMENSIONS)]
-    statistics = points.agg(*[F.array(F.min(v), F.max(v), F.stddev(v)) for v in values]).first()
-    standardized, min_max, max_abs = [], [], []
-    for value, (least, greatest, deviation) in zip(values, statistics):
-        varies = least != greatest
-        largest = max(abs(least or 0), abs(greatest or 0))
-        standardized.append(value / deviation if varies and deviation else F.lit(0.0))
-        min_max.append((value - least) / (greatest - least) if varies else F.lit(0.5))
-        max_abs.append(value / largest if largest else F.lit(0.0))
     length = sum(map(F.abs, values))
-    return points.withColumn("length", F.when(length > 0, length).otherwise(1.0)).select(
-        "point_id",
-        F.array(*[value / F.col("length") for value in values]).alias("unit_norm"),
-        F.array(*standardized).alias("standardized"),
-        F.array(*min_max).alias("min_max"),
-        F.array(*max_abs).alias("max_abs"),
-    )
+    scalings = {
+        "unit_norm": F.array(*[value / F.col("length") for value in values]),
+        **Scaler.fit(points, DIMENSIONS).columns(),
+    }
+    measured = points.withColumn("length", F.when(length > 0, length).otherwise(1.0))
+    return measured.withColumns(scalings).select("point_id", *scalings)
 
 
-@job
-def vector_summary(spark: SparkSession, data_dir: str, max_categories: int = 10) -> DataFrame:
-    """Describe each position of the vectors, and list its values if they are few."""
-    cells = _by_position(usable_points(spark, data_dir))
+def summarize_vectors(points: DataFrame, max_categories: int) -> DataFrame:
+    """Moments, extremes and norms per ``feature``, and its ``categories`` if they are few."""
+    cells = _by_position(points)
     value = F.col("value")
     summary = store(
         cells.groupBy("feature").agg(
@@ -124,9 +138,14 @@ def vector_summary(spark: SparkSession, data_dir: str, max_categories: int = 10)
 
 
 @job
-def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Kolmogorov-Smirnov test of each position against the standard normal distribution."""
-    ranked = ranked_values(_by_position(usable_points(spark, data_dir)), "value", ["feature"])
+def vector_summary(spark: SparkSession, data_dir: str, max_categories: int = 10) -> DataFrame:
+    """Describe each position of the vectors, and list its values if they are few."""
+    return summarize_vectors(usable_points(spark, data_dir), max_categories)
+
+
+def distance_from_normal(points: DataFrame) -> DataFrame:
+    """Per ``feature``, the greatest gap to the standard normal distribution, and its p-value."""
+    ranked = ranked_values(_by_position(points), "value", ["feature"])
     gap = """greatest(expected - copies_before / copies_total,
                       (copies_before + copies) / copies_total - expected)"""
     return (
@@ -135,3 +154,9 @@ def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("copies").alias("n"), F.max(F.expr(gap)).alias("statistic"))
         .withColumn("p_value", kolmogorov_two_sided(F.col("statistic"), F.col("n")))
     )
+
+
+@job
+def normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Kolmogorov-Smirnov test of each position against the standard normal distribution."""
+    return distance_from_normal(usable_points(spark, data_dir))

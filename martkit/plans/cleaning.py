@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,18 +63,26 @@ def trips_clean(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
 
 
-@job
-def trips_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce repeated, reversed and corrected yellow records to one current record per trip.
+def current_records(records: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:
+    """Per ``key``, the greatest values of ``precedence``, and how many records there are.
 
-    The latest file wins, then the greatest total and tip. Both steps are aggregates, so a trip
-    with very many records shrinks before it is shuffled.
+    Both steps are aggregates, so a key with very many records shrinks before it is shuffled.
     """
-    records = YELLOW.trips(spark, data_dir).drop("taxi_type")
     versions = records.groupBy(records.columns).agg(F.count("*").alias("copies"))
-    trips = versions.groupBy(*TRIP_KEY).agg(
-        F.max(F.struct("file_date", "total_amount", "tip_amount")).alias("current"),
+    current = versions.groupBy(*key).agg(
+        F.max(F.struct(*precedence)).alias("current"),
         F.sum("copies").alias("records"),
         F.count("*").alias("distinct_records"),
     )
-    return trips.select(*TRIP_KEY, "current.*", "records", "distinct_records")
+    return current.select(*key, "current.*", "records", "distinct_records")
+
+
+@job
+def trips_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reduce repeated, reversed and corrected yellow records to one current record per trip.
+
+    Records of one vendor, times and zones are one trip. The latest file wins, then the greatest
+    total and tip.
+    """
+    records = YELLOW.trips(spark, data_dir).drop("taxi_type")
+    return current_records(records, TRIP_KEY, ["file_date", "total_amount", "tip_amount"])

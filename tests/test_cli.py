@@ -35,8 +35,10 @@ def files(tmp_path):
 
 def test_catalogue_describes_every_job(capsys):
     assert cli.main(["jobs"]) == 0
-    described = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert described.keys() == all_jobs().keys()
+    listed = [line for line in capsys.readouterr().out.splitlines() if line.startswith(" ")]
+    assert dict(line.split(maxsplit=1) for line in listed).keys() == all_jobs().keys()
+    assert cli.main(["jobs", "zone_top_trips"]) == 0
+    assert "levels = 3" in capsys.readouterr().out
 
 
 def test_land_refresh_and_catch_up(spark, run, sample_dir, tmp_path):

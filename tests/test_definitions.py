@@ -1,6 +1,8 @@
-"""Every job that SQL can state returns what DuckDB computes from that SQL."""
+"""Every job has its documented columns, and the rows that DuckDB computes from its SQL."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -16,9 +18,16 @@ SETTINGS = {"sample_dir": {}, "odd_dir": AS_IF_LARGE, "empty_dir": {}}
 ROWS_WITHOUT_DATA = {"chi_square_selection": 4, "logistic_gradient_descent": 10}
 
 
+def documented_columns(job):
+    text = (Path(__file__).parents[1] / "docs/jobs.md").read_text(encoding="utf-8")
+    return re.search(rf"^\| `{job.__name__}` \|.*\| (.*) \|$", text, re.MULTILINE)[1].split(", ")
+
+
 def compare(session, job, data_dir, settings):
     with temporary_settings(session, settings):
-        assert_matches_sql(job(session, data_dir), data_dir, sql_definition(job))
+        result = job(session, data_dir)
+        assert_matches_sql(result, data_dir, sql_definition(job))
+    assert result.columns == documented_columns(job)
 
 
 @pytest.fixture(scope="module")
@@ -48,4 +57,6 @@ def test_job_matches_its_sql(comparisons, name, tables):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in DEFINED])
 def test_other_job_on_empty_tables(spark, empty_dir, name):
-    assert JOBS[name](spark, empty_dir).count() == ROWS_WITHOUT_DATA.get(name, 0)
+    result = JOBS[name](spark, empty_dir)
+    assert result.columns == documented_columns(JOBS[name])
+    assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)

@@ -11,6 +11,7 @@ from martkit.operators.bags import thin_repeats
 from martkit.operators.intervals import count_following
 from martkit.operators.joins import Salt, bucket_pairs, tiled_join
 from martkit.operators.ranking import ranked_rows, running_totals
+from martkit.operators.standings import standings
 from martkit.storage import store
 from tests.compare import assert_rows, rows_of
 
@@ -43,6 +44,13 @@ def test_ranked_rows_deal_out_a_flood_of_equal_values(spark):
     assert largest_share(ranked) < 0.7
 
 
+def test_standings_equal_the_window_functions(spark, skewed, as_if_large):
+    rows = spark.createDataFrame(skewed, "key int, id int").selectExpr("key", "id div 4 AS value")
+    ordered = Window.partitionBy("key").orderBy("value")
+    functions = (rank.over(ordered) for rank in (F.percent_rank(), F.cume_dist(), F.ntile(7)))
+    assert_rows(standings(rows, "value", ["key"], tiles=7), rows_of(rows.select("*", *functions)))
+
+
 def test_tiled_join_equals_a_join(spark, skewed, as_if_large):
     left = spark.createDataFrame(skewed, "key int, a int")
     joined = tiled_join(left, spark.createDataFrame(skewed[:40], "key int, b int"), "key")

@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansModel
 
 from martkit.ml import classifiers, clustering, decomposition
 from tests.compare import assert_rows, records_of, rows_of
@@ -64,9 +65,12 @@ def test_kmeans_until_stable(spark, odd_dir):
     assert_rows(clustering.kmeans_until_stable(spark, odd_dir), expected)
 
 
-def test_three_clusterings(spark, odd_dir, reported):
+def test_three_clusterings(spark, odd_dir, folder, reported):
     _, features = read_points(odd_dir)
-    found = records_of(clustering.point_clusterings(spark, odd_dir)).sort_values("point_id")
+    assigned = clustering.point_clusterings(spark, odd_dir, model_dir=folder.uri)
+    found = records_of(assigned).sort_values("point_id")
+    saved = KMeansModel.load((folder / "kmeans").uri)
+    assert np.allclose(saved.clusterCenters(), reported()["kmeans"][0]["centres"])
     assert found.confidence.between(0.5, 1).all()
     assert (found.groupby("model").cluster.nunique() == 2).all()
     for model in ("kmeans", "bisecting"):
