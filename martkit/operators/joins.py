@@ -103,22 +103,27 @@ def _into_tiles(side: DataFrame, frequent: DataFrame, key: str, own: str, other:
     )
 
 
-def bucket_pairs(members: DataFrame, bucket: str, member_id: str) -> DataFrame:
+def bucket_pairs(
+    members: DataFrame, bucket: str, member_id: str, details: DataFrame | None = None
+) -> DataFrame:
     """The members that share a bucket, as rows with every other column as ``…_a`` and ``…_b``.
 
     ``member_id`` is unique within a bucket and smaller on side a. Buckets of one member are
     dropped before anything is paired, and a crowded bucket is cut into tiles that go to
-    different tasks. ``members`` is read twice, so store it first if it is costly.
+    different tasks. ``members`` is read twice, so store it first if it is costly. Wide columns
+    belong in ``details``, a table by member that is looked up only for shared buckets.
     """
     spark = members.sparkSession
     blocks = F.ceil(F.col("count") / math.isqrt(rows_per_task(spark)))
     shared = members.groupBy(bucket).count().where("count > 1")
     shared = store(shared.select(bucket, blocks.alias("_blocks")))
-    carried = [*(column for column in members.columns if column != bucket), "_block"]
+    sharing = members.join(shared.frame, bucket)
+    if details is not None:
+        sharing = sharing.join(details, member_id)
+    carried = [*sharing.drop(bucket, "_blocks").columns, "_block"]
     tile = [bucket, "_low", "_high"]
     tiled = (
-        members.join(shared.frame, bucket)
-        .withColumn("_block", F.pmod(F.xxhash64(member_id), "_blocks"))
+        sharing.withColumn("_block", F.pmod(F.xxhash64(member_id), "_blocks"))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
         .withColumns({"_low": F.least("_block", "_other"), "_high": F.greatest("_block", "_other")})
         .select(*tile, *carried)

@@ -18,17 +18,20 @@ ROWS_PER_TASK = "spark.martkit.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 CONCURRENT_JOBS = 6
 
-# What jobs count on for speed: hot join keys are always split, written times can be filtered
-# in the scan, and equal stages of a loop share their generated code.
+# What jobs count on for speed: hot join keys are always split, and equal stages of a loop share
+# their generated code.
 _JOB_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.codegen.useIdInClassName": "false",
 }
 # Opening a file on the local disk is cheap, so even a small table is worth several tasks.
 _SINGLE_PROCESS_DEFAULTS = {"spark.sql.files.openCostInBytes": "512k"}
 
+# Unlike Spark's default type for times, this one lets a later scan skip files by time.
+FILTERABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 RECOMMENDED_SETTINGS = {
+    **FILTERABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.execution.arrow.pyspark.enabled": "true",

@@ -16,7 +16,7 @@ from martkit.operators.blocks import to_lists, to_numpy
 from martkit.operators.joins import bucket_pairs
 from martkit.similarity.copies import pairs_with_copies
 from martkit.sources.points import DIMENSIONS, usable_points
-from martkit.storage import Stored
+from martkit.storage import Stored, store
 
 DEFAULT_KEY = (0.5,) * DIMENSIONS
 
@@ -50,14 +50,14 @@ def close_vectors(
             scaled = np.clip(to_numpy(batch["content"]) @ axes + shifts, -(2.0**62), 2.0**62)
             corners = np.floor(scaled).astype(np.int64).reshape(-1, grids, size)
             cubes = (corners * mixers).sum(axis=2) + np.arange(grids)
-            yield batch.append_column("cubes", to_lists(cubes))
+            yield pa.record_batch([batch["id"], to_lists(cubes)], ["id", "cubes"])
 
     def search(originals: Stored) -> DataFrame:
-        columns = "id bigint, content array<double>, cubes array<bigint>"
-        located = originals.frame.mapInArrow(locate, columns)
-        members = located.select("id", "content", F.explode("cubes").alias("cube"))
+        located = store(originals.frame.mapInArrow(locate, "id bigint, cubes array<bigint>"))
+        members = located.frame.select("id", F.explode("cubes").alias("cube"))
+        pairs = bucket_pairs(members, "cube", "id", details=originals.frame)
         distance = F.sqrt(squared_distance("content_a", "content_b", size)).alias("distance")
-        measured = bucket_pairs(members, "cube", "id").select("id_a", "id_b", distance)
+        measured = pairs.select("id_a", "id_b", distance)
         return measured.where(F.col("distance") < radius).distinct()
 
     return pairs_with_copies(items, search)

@@ -15,12 +15,12 @@ from martkit.sources.tables import read_table, stored_row_id
 from martkit.storage import scratch_folder
 from martkit.streaming.event_time import (
     EndSignal,
+    check_step,
     in_windows,
     pane,
     true_time,
     watermarked,
     window,
-    window_start,
 )
 from martkit.streaming.feeds import BATCHES, Replay, feed, play, play_with_restart, running
 from martkit.streaming.sinks import BatchLog, latest_versions, maintain
@@ -28,6 +28,9 @@ from martkit.streaming.sinks import BatchLog, latest_versions, maintain
 SUCCESS = 200
 # The step of each length of window in which pages are counted.
 PAGE_WINDOWS = {1: 1, 10: 2}
+ACTIVITY_KEYS = ("span_start", "account_id")
+
+_WINDOWS_PER_SPAN = 32
 
 
 def replay_views(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> Replay:
@@ -112,22 +115,38 @@ def stream_error_rate_by_zip(
     return error_rates(panes, length, step, alarm)
 
 
-def active_users(
-    views: DataFrame, length: int, step: int, lateness: int | None = None
-) -> DataFrame:
-    """The exact number of different accounts per window.
+def activity(views: DataFrame, length: int, step: int, lateness: int | None = None) -> DataFrame:
+    """Per account and span of consecutive windows, the bit set of those it was ``active`` in.
 
-    State is one small entry per window and account, spread over all tasks, and not one set of
-    accounts per window.
+    State is one number per account and span, spread over all tasks, and not one set of accounts
+    per window.
     """
-    seconds = views.selectExpr("date_trunc('second', view_ts) AS view_ts", "account_id").dropna()
+    check_step(length, step)
+    span = _WINDOWS_PER_SPAN * step
+    second = "(unix_seconds(view_ts) - unix_seconds(window.start))"
+    first = f"greatest(floor(({second} - {length}) / {step}) + 1, 0)"
+    beyond_last = f"least({second} div {step} + 1, {_WINDOWS_PER_SPAN})"
+    return (
+        watermarked(views, "view_ts", lateness)
+        .where("account_id IS NOT NULL")
+        .select(window("view_ts", span + length, span), "account_id", "view_ts")
+        .withColumn("bits", F.expr(f"shiftleft(1L, {beyond_last}) - shiftleft(1L, {first})"))
+        .groupBy("window", "account_id")
+        .agg(F.bit_or("bits").alias("active"))
+        .select(true_time("window.start", "span_start"), "account_id", "active")
+    )
+
+
+def active_users(spans: DataFrame, step: int) -> DataFrame:
+    """The exact number of different accounts per window, from a table of `activity`."""
+    counts = ", ".join(f"sum(getbit(active, {bit}))" for bit in range(_WINDOWS_PER_SPAN))
+    start = F.expr(f"span_start + bit * interval {step} seconds").alias("window_start")
     return (
-        watermarked(thin_repeats(seconds), "view_ts", lateness)
-        .select(window("view_ts", length, step), "account_id")
-        .dropDuplicates()
-        .groupBy("window")
-        .agg(F.count("*").alias("active_users"))
-        .select(window_start(), "active_users")
+        spans.groupBy("span_start")
+        .agg(F.expr(f"array({counts}) AS counts"))
+        .select("span_start", F.posexplode("counts").alias("bit", "active_users"))
+        .where("active_users > 0")
+        .select(start, "active_users")
     )
 
 
@@ -137,8 +156,8 @@ def stream_active_users(
 ) -> DataFrame:
     """How many different accounts viewed a page in each sliding window."""
     views = replay_views(spark, data_dir, batches)
-    counts = active_users(views.stream, length, step, views.lateness)
-    return maintain(counts, ["window_start"], views)
+    spans = activity(views.stream, length, step, views.lateness)
+    return active_users(maintain(spans, ACTIVITY_KEYS, views), step)
 
 
 def sightings(views: DataFrame, accounts: DataFrame, lateness: int | None = None) -> DataFrame:

@@ -30,11 +30,11 @@ def watermarked(stream: DataFrame, time: str, lateness: int | None) -> DataFrame
 def window(time: str, length: int, step: int | None = None) -> Column:
     """Windows on a `watermarked` time that truly start at multiples of ``step`` since 1970."""
     step = length if step is None else step
-    _check_step(length, step)
+    check_step(length, step)
     return F.window(time, f"{length} seconds", f"{step} seconds", f"{_LEAD % step} seconds")
 
 
-def _check_step(length: int, step: int) -> None:
+def check_step(length: int, step: int) -> None:
     if not 0 < step <= length:
         raise ValueError("the step must be positive and at most the window's length")
 
@@ -59,7 +59,7 @@ def pane(time: str, *durations: int) -> Column:
 
 def in_windows(panes: DataFrame, length: int, step: int) -> DataFrame:
     """Each row of a table of panes once per sliding window that holds it, as ``window_start``."""
-    _check_step(length, step)
+    check_step(length, step)
     holding = F.window("pane_start", f"{length} seconds", f"{step} seconds")
     return panes.withColumn("window_start", holding["start"]).drop("pane_start")
 

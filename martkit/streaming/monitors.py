@@ -55,8 +55,8 @@ def active_users(
     files: SharedPath, work: SharedPath, lateness: int, length: int = 15, step: int = 2
 ) -> DataFrame:
     """The different accounts per sliding window."""
-    counts = clicks.active_users(_views(files), length, step, lateness)
-    return _update(counts, ["window_start"], work)
+    spans = clicks.activity(_views(files), length, step, lateness)
+    return clicks.active_users(_update(spans, clicks.ACTIVITY_KEYS, work), step)
 
 
 def sessions(

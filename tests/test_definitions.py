@@ -8,7 +8,7 @@ import pytest
 
 from martkit.jobs import all_jobs, sql_definition
 from martkit.session import temporary_settings
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, plan_of
 from tests.tables import AS_IF_LARGE
 
 JOBS = all_jobs()
@@ -28,6 +28,7 @@ def compare(session, job, data_dir, settings):
         result = job(session, data_dir)
         assert_matches_sql(result, data_dir, sql_definition(job))
     assert result.columns == documented_columns(job)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
 
 
 @pytest.fixture(scope="module")

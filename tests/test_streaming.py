@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from martkit.streaming import learning
 from martkit.streaming.chat import BatchWordCounts
-from martkit.streaming.clicks import stream_late_view_counts
+from martkit.streaming.clicks import stream_active_users, stream_late_view_counts
 from martkit.streaming.event_time import window
 from martkit.streaming.feeds import drain
 from martkit.streaming.sessions import SessionTracker
@@ -87,6 +87,23 @@ def test_a_late_view_joins_two_sessions_and_old_ones_expire(spark, folder):
     assert tracker.open_sessions().isEmpty() and tracker.expired_sessions().count() == 2
 
 
+@pytest.mark.parametrize(("length", "step"), [(7, 7), (100, 3)])
+def test_active_users_in_windows_of_any_length(spark, tmp_path, length, step):
+    epoch = at("1970-01-01")
+    seen = [(second * second - 200.5, second % 4) for second in range(25)]
+    views = [
+        {"view_ts": epoch + timedelta(seconds=second), "received_ts": START, "account_id": account}
+        for second, account in seen
+    ]
+    expected = [
+        (epoch + timedelta(seconds=start), len(accounts))
+        for start in range(-200 * step, 200 * step, step)
+        if (accounts := {account for second, account in seen if 0 <= second - start < length})
+    ]
+    data_dir = write_tables(tmp_path, page_views=views)
+    assert_rows(stream_active_users(spark, data_dir, length, step), expected)
+
+
 def test_only_views_of_closed_minutes_are_dropped(spark, tmp_path, reported):
     happened_and_received = [(0, 0), (0, 0), (10, 10), (20, 20), (19, 30), (0, 35), (36, 36)]
     views = [
