@@ -92,7 +92,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the monthly refreshes from the first to the last month, skipping finished ones."""
     ledger = RunLedger(SharedPath(spark, options.ledger))
-    outcomes = catch_up(_mart(spark, options), ledger, options.first, options.last)
+    outcomes = catch_up(_mart(spark, options), ledger, options.first, options.last, options.pause)
     report("catch-up", **{str(month): outcome for month, outcome in outcomes.items()})
 
 
@@ -176,6 +176,7 @@ def build_parser() -> argparse.ArgumentParser:
         for month in months:
             sub.add_argument(f"--{month}", required=True, type=_month, metavar="YYYY-MM")
         _add_mart_options(sub)
+    catch.add_argument("--pause", type=float, default=60, help="the seconds before a retry")
     add(_ingest_bronze, "yellow", "green", "table", "progress")
     add(_word_count, "files", returns_rows=True)
     add(_log_usage, "files", returns_rows=True)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Iterator
 from datetime import date
 
@@ -54,22 +55,31 @@ class RunLedger:
         return (month for month in month_starts(first, last) if month > latest)
 
 
-def run_month(mart: Mart, ledger: RunLedger, run_date: date, retries: int = 1) -> str:
-    """Refresh from the files up to ``run_date``; the last failure is raised with its cause."""
+def run_month(
+    mart: Mart, ledger: RunLedger, run_date: date, retries: int = 1, pause: float = 0
+) -> str:
+    """Refresh from the files up to ``run_date``, and try again ``pause`` seconds after a failure.
+
+    The last failure is raised with its cause.
+    """
     try:
         outcome = PUBLISHED if mart.refresh(run_date, until=run_date) else SKIPPED
     except Exception as error:
         ledger.record(run_date, FAILED, f"{type(error).__name__}: {error}")
         if retries == 0:
             raise
-        return run_month(mart, ledger, run_date, retries - 1)
+        time.sleep(pause)
+        return run_month(mart, ledger, run_date, retries - 1, pause)
     ledger.record(run_date, outcome)
     return outcome
 
 
-def catch_up(mart: Mart, ledger: RunLedger, first: date, last: date) -> dict[date, str]:
+def catch_up(
+    mart: Mart, ledger: RunLedger, first: date, last: date, pause: float = 0
+) -> dict[date, str]:
     """Run every unfinished month in order. A skipped month doesn't hold up the next."""
-    return {month: run_month(mart, ledger, month) for month in ledger.unfinished(first, last)}
+    months = ledger.unfinished(first, last)
+    return {month: run_month(mart, ledger, month, pause=pause) for month in months}
 
 
 class _StopOnce:

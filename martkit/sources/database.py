@@ -89,7 +89,8 @@ class DatabaseSchema:
     def replace(self, table: str, rows: DataFrame) -> None:
         """Load ``rows`` into a staging table, then swap it in within one transaction.
 
-        Readers see the old or the new rows, and a failed load leaves the old ones in place.
+        Readers see the old or the new rows, and a failed load leaves the old ones in place. That
+        needs a database with transactional DDL, such as PostgreSQL.
         """
         staging = f"{plain_identifier(table)}_{uuid.uuid4().hex[:8]}"
         try:

@@ -24,8 +24,9 @@ INITIAL_TOTALS = {"hello": 1, "world": 1}
 DROPPED_WORDS = ("a", "b", "c")
 
 
-def replay_chat(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> Replay:
-    lines = read_table(spark, data_dir, "chat_lines")
+def replay_chat(spark: SparkSession, data_dir: str, batches: int, column: str = "line") -> Replay:
+    """The chat lines in the order of their ids, with their id, time and one more ``column``."""
+    lines = read_table(spark, data_dir, "chat_lines").select("line_id", "sent_ts", column)
     return Replay.in_arrival_order(lines, "line_id", "sent_ts", batches)
 
 

@@ -33,8 +33,9 @@ ACTIVITY_KEYS = ("span_start", "account_id")
 _WINDOWS_PER_SPAN = 32
 
 
-def replay_views(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> Replay:
-    views = read_table(spark, data_dir, "page_views")
+def replay_views(spark: SparkSession, data_dir: str, batches: int, *columns: str) -> Replay:
+    """The page views in the order they were received, with their times and ``columns``."""
+    views = read_table(spark, data_dir, "page_views").select("received_ts", "view_ts", *columns)
     return Replay.in_arrival_order(views, "received_ts", "view_ts", batches)
 
 
@@ -73,7 +74,7 @@ def stream_page_counts(
     batches: int = BATCHES,
 ) -> DataFrame:
     """Views per URL in each second, and in windows of ten seconds every two."""
-    views = replay_views(spark, data_dir, batches)
+    views = replay_views(spark, data_dir, batches, "url")
     return page_counts(_replay_panes(views, ["url"], [*windows, *windows.values()]), windows)
 
 
@@ -110,8 +111,8 @@ def stream_error_rate_by_zip(
     batches: int = BATCHES,
 ) -> DataFrame:
     """The share of failed views per zip code in sliding windows, flagged above ``alarm``."""
-    views = replay_views(spark, data_dir, batches)
-    panes = _replay_panes(views, ["zip_code", "status_code"], [length, step])
+    by = ["zip_code", "status_code"]
+    panes = _replay_panes(replay_views(spark, data_dir, batches, *by), by, [length, step])
     return error_rates(panes, length, step, alarm)
 
 
@@ -155,7 +156,7 @@ def stream_active_users(
     spark: SparkSession, data_dir: str, length: int = 15, step: int = 2, batches: int = BATCHES
 ) -> DataFrame:
     """How many different accounts viewed a page in each sliding window."""
-    views = replay_views(spark, data_dir, batches)
+    views = replay_views(spark, data_dir, batches, "account_id")
     spans = activity(views.stream, length, step, views.lateness)
     return active_users(maintain(spans, ACTIVITY_KEYS, views), step)
 
@@ -177,7 +178,7 @@ def stream_known_users_seen(
 ) -> DataFrame:
     """Which listed accounts were seen in which second, as stored by a row writer."""
     work = scratch_folder(spark, "stream")
-    views = replay_views(spark, data_dir, batches)
+    views = replay_views(spark, data_dir, batches, "account_id")
     seen = sightings(views.stream, read_table(spark, data_dir, "accounts"), views.lateness)
     writer = ParquetWriter(work / "sightings", seen.schema)
     play(seen.writeStream.outputMode("update").foreach(writer), work / "progress", views)

@@ -9,7 +9,6 @@ from martkit.functions.numeric import floor_to
 from martkit.jobs import job
 from martkit.operators.bags import thin_repeats
 from martkit.operators.ranking import unfold_copies
-from martkit.session import concurrently
 from martkit.storage import scratch_folder
 from martkit.streaming.chat import replay_chat
 from martkit.streaming.clicks import replay_views
@@ -66,12 +65,11 @@ def stream_views_with_chat(
 ) -> DataFrame:
     """Page views with what the same account wrote just after, and the unmatched rows of both."""
     work = scratch_folder(spark, "stream")
-    views, chat = concurrently(
-        spark, lambda replay: replay(spark, data_dir, batches), (replay_views, replay_chat)
-    )
+    views = replay_views(spark, data_dir, batches, "account_id", "view_id")
+    chat = replay_chat(spark, data_dir, batches, "account_id")
     end = EndSignal(work / "control")
     known = "account_id IS NOT NULL"
-    deliveries = views.stream.where(known).select("account_id", "view_id", "view_ts")
+    deliveries = views.stream.where(known).drop("received_ts")
     joined = join_in_slots(
         end.watermarked(thin_repeats(deliveries), "view_ts", views.lateness),
         end.watermarked(chat.stream.where(known), "sent_ts", chat.lateness),

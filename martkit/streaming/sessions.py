@@ -103,7 +103,7 @@ def stream_sessions(
 ) -> DataFrame:
     """Each account's sessions in the click stream; a pause above ``idle_seconds`` ends one."""
     work = scratch_folder(spark, "stream")
-    views = replay_views(spark, data_dir, batches)
+    views = replay_views(spark, data_dir, batches, "account_id")
     tracker = SessionTracker(work / "sessions", idle_seconds, views.lateness)
     play(views.stream.writeStream.foreachBatch(tracker.update), work / "progress", views)
     tracker.end()

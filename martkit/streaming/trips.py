@@ -24,9 +24,15 @@ _COST_PARTS = """pickup_location_id bigint, pickup_year int, pickup_month int, t
     amount double, priced_trips bigint"""
 
 
-def _replay_fleets(spark: SparkSession, data_dir: str, batches: int) -> dict[Fleet, Replay]:
+def _replay_fleets(
+    spark: SparkSession, data_dir: str, batches: int, *columns: str
+) -> dict[Fleet, Replay]:
+    """Each fleet's month files: whole, or with only the pickup time and ``columns``."""
+
     def replay(fleet: Fleet) -> Replay:
-        return Replay.of_month_files(fleet.read(spark, data_dir), batches)
+        records = fleet.read(spark, data_dir)
+        records = records.select(fleet.pickup, "file_date", *columns) if columns else records
+        return Replay.of_month_files(records, batches)
 
     return dict(zip(FLEETS, concurrently(spark, replay, FLEETS)))
 
@@ -91,7 +97,7 @@ class AverageCostTable:
 def stream_gold_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep the average cost per zone and month current as files arrive, across a restart."""
     work = scratch_folder(spark, "stream")
-    replays = _replay_fleets(spark, data_dir, batches)
+    replays = _replay_fleets(spark, data_dir, batches, "pulocationid", "total_amount")
     bronze = unify({fleet: replay.stream for fleet, replay in replays.items()})
     table = AverageCostTable(work / "table")
     writer = bronze.writeStream.foreachBatch(table.add)

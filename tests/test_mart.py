@@ -107,6 +107,15 @@ def test_landing_a_month_again_replaces_only_that_month(spark, folder, tmp_path)
     assert_rows(landing.read(YELLOW).select("file_date", "vendorid"), [(JANUARY, 0), (FEBRUARY, 1)])
 
 
+def test_landing_beside_a_failed_download_and_a_file_named_by_month(spark, folder, tmp_path):
+    deliver(folder, YELLOW, JANUARY).rename(f"{folder.uri}/yellow_tripdata_2021-01.parquet")
+    deliver(folder, YELLOW, FEBRUARY).write_bytes(b"")
+    landing = LandingFolder(folder)
+    data_dir = write_tables(tmp_path, yellow_trips=[{"file_date": FEBRUARY}])
+    landing.land({YELLOW: YELLOW.read(spark, data_dir)})
+    assert_rows(landing.read(YELLOW).select("file_date"), [(JANUARY,), (FEBRUARY,)])
+
+
 def test_catch_up_retries_skips_and_resumes(mart, folder):
     stops = [OSError("stopped")]
 
