@@ -68,7 +68,9 @@ def _equations(
 
 
 def _solve(system: np.ndarray) -> np.ndarray:
-    return np.linalg.solve(system[:, :, :-1], system[:, :, -1:])[:, :, 0]
+    # Beside a huge rating the penalty is lost in rounding, which would leave a singular matrix.
+    matrices = system[:, :, :-1] * (1 + 1e-12 * np.eye(system.shape[1]))
+    return np.linalg.solve(matrices, system[:, :, -1:])[:, :, 0]
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,8 @@ DECLARED_FIELDS = """date string, carrier string, flight string, dest string, de
 DELAYS = ("dep_delay", "arr_delay")
 
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "misshapen"}
-# The ASCII record separator keeps files splittable even if a quoted field holds a line break.
-_RECORD_SEPARATOR = "\x1e"
+# A quoted field may hold a line break, so a Unicode noncharacter marks those that end a record.
+_RECORD_SEPARATOR = "\ufdd0\n"
 
 
 def _is_delay(text: Column) -> Column:

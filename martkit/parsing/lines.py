@@ -56,7 +56,8 @@ def text_roundtrip_check(
     """Write the chat lines to shared storage, read them back and compare the word counts."""
     lines = read_table(spark, data_dir, "chat_lines").select("line").where("line IS NOT NULL")
     folder = output_folder(spark, output_dir, "lines")
-    lines.write.text(folder.uri)
+    # A reader drops a byte order mark at the start of a file, so an empty line goes before it.
+    lines.select(F.regexp_replace("line", "^\ufeff", "\n$0")).write.text(folder.uri)
     written, source_words = lines.agg(F.count("*"), _total_words()).first()
     return (
         read_lines(spark, folder.uri)

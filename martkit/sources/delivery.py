@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterator
-from datetime import datetime
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from typing import Any, Protocol
@@ -75,8 +74,8 @@ class ParquetWriter:
 
     def _flush(self) -> None:
         if self._buffer:
-            records = [dict(zip(self._schema.names, map(_with_zone, row))) for row in self._buffer]
-            self.process_chunk(pa.Table.from_pylist(records, self._output.schema))
+            columns = map(_as_array, zip(*self._buffer), self._output.schema.types)
+            self.process_chunk(pa.table(list(columns), self._schema.names))
             self._buffer = []
 
     def close(self, error: BaseException | None) -> None:
@@ -100,9 +99,11 @@ def _arrow_url(url: str) -> str:
     return re.sub("^s3a:", "s3:", url)
 
 
-def _with_zone(value: Any) -> Any:
-    """Rows hold times in the machine's zone without saying so, and Arrow would assume UTC."""
-    return value.astimezone() if isinstance(value, datetime) else value
+def _as_array(values: Sequence[Any], kind: pa.DataType) -> pa.Array:
+    if pa.types.is_timestamp(kind) and kind.tz:
+        # Rows hold instants in the machine's zone without saying so, and Arrow would assume UTC.
+        values = [time and time.astimezone() for time in values]
+    return pa.array(values, kind)
 
 
 def deliver(rows: DataFrame, writer: Writer) -> int:

@@ -44,6 +44,8 @@ _TEXT_WRITING = {
 _CSV_DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left unset, this is the NUL character, which would then get lost next to a quote.
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

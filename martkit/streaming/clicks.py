@@ -180,9 +180,12 @@ def stream_known_users_seen(
     work = scratch_folder(spark, "stream")
     views = replay_views(spark, data_dir, batches, "account_id")
     seen = sightings(views.stream, read_table(spark, data_dir, "accounts"), views.lateness)
+    # Zoneless times reach the writer as they are, whatever the zone of its machine.
+    seen = seen.withColumn("seen_at", F.col("seen_at").cast("timestamp_ntz"))
     writer = ParquetWriter(work / "sightings", seen.schema)
     play(seen.writeStream.outputMode("update").foreach(writer), work / "progress", views)
-    return latest_versions(writer.read(spark), ["seen_at", "account_id"], "epoch").drop("epoch")
+    latest = latest_versions(writer.read(spark), ["seen_at", "account_id"], "epoch").drop("epoch")
+    return latest.withColumn("seen_at", F.col("seen_at").cast("timestamp"))
 
 
 @job

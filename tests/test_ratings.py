@@ -57,6 +57,13 @@ def test_recommendations_are_the_greatest_products(spark, odd_dir, implicit):
             assert np.allclose(rows.score, scores[rows.suggested_id])
 
 
+def test_one_absurd_rating_does_not_stop_the_fit(spark, sample_dir, tmp_path):
+    ratings = [*read_rows(sample_dir, "movie_ratings"), (42, 1, 1e12, None)]
+    data_dir = write_tables(tmp_path, movie_ratings=ratings)
+    found = records_of(recommendations.rating_predictions(spark, data_dir))
+    assert np.isfinite(found.prediction).all()
+
+
 @pytest.fixture
 def ratings():
     """Few movies, so that all patterns can be listed, with repeats and missing times."""
