@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
-from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -53,9 +51,8 @@ def records_of(frame: DataFrame) -> pd.DataFrame:
 
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, as ``explain`` prints it."""
-    with redirect_stdout(StringIO()) as printed:
-        frame.explain("formatted")
-    return printed.getvalue()
+    utilities = frame.sparkSession._jvm.PythonSQLUtils
+    return utilities.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 def _order(value: object) -> tuple:
