@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from martkit.functions.numeric import is_finite
 from martkit.graph.edges import follower_edges, propagate, vertices, with_handles, with_own_loops
 from martkit.jobs import job
+from martkit.operators.joins import salted_join
 from martkit.session import rows_per_task
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, store
@@ -30,19 +31,19 @@ def label_components(edges: DataFrame) -> DataFrame:
         levels.append(_group_neighbours(larger.frame, seed=len(levels)))
         remaining = _contract(larger.frame, levels[-1].frame)
         larger.release()
-    rest = remaining.frame.groupBy(F.lit(True)).applyInArrow(_join_up, "id bigint, label bigint")
+    rest = remaining.frame.groupBy(F.lit(True)).applyInArrow(_label_rest, "id bigint, label bigint")
     levels.append(store(rest))
     remaining.release()
 
-    final = levels[-1].frame
-    for level in reversed(levels[:-1]):
-        merged = level.frame.join(final.toDF("label", "later_label"), "label", "left")
-        final = merged.selectExpr("id", "coalesce(later_label, label) AS label")
-    labelled = store(final).frame
-    for level in levels:
+    labelled = levels.pop()
+    for level in reversed(levels):
+        later = labelled
+        merged = salted_join(level, later.frame.toDF("label", "later_label"), "label", "left")
+        labelled = store(merged.selectExpr("id", "coalesce(later_label, label) AS label"))
+        later.release()
         level.release()
-    smallest = store(labelled.groupBy("label").agg(F.min("id").alias("component_id")))
-    return labelled.join(smallest.frame, "label").drop("label")
+    smallest = store(labelled.frame.groupBy("label").agg(F.min("id").alias("component_id")))
+    return salted_join(labelled, smallest.frame, "label").drop("label")
 
 
 def _group_neighbours(edges: DataFrame, seed: int) -> Stored:
@@ -57,15 +58,20 @@ def _contract(edges: DataFrame, labels: DataFrame) -> Stored:
     return store(between.distinct())
 
 
-def _join_up(edges: pa.Table) -> pa.Table:
-    """Label a graph that fits one task, by hooking roots together and shortening the paths."""
-    ids, ends = np.unique([edges["src"].to_numpy(), edges["dst"].to_numpy()], return_inverse=True)
+def join_up(sources: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The vertices of a graph that fits one task, and the smallest that each is connected to."""
+    ids, ends = np.unique([sources, targets], return_inverse=True)
     parents = np.arange(len(ids))
     while np.ptp(roots := parents[ends.reshape(2, -1)], axis=0).any():
         np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
         while (parents != parents[parents]).any():
             parents = parents[parents]
-    return pa.table({"id": ids, "label": ids[parents]})
+    return ids, ids[parents]
+
+
+def _label_rest(edges: pa.Table) -> pa.Table:
+    ids, labels = join_up(edges["src"].to_numpy(), edges["dst"].to_numpy())
+    return pa.table({"id": ids, "label": labels})
 
 
 @job

@@ -16,10 +16,9 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
-import martkit
-
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
+_PACKAGES = ("analytics", "graph", "ml", "parsing", "plans", "similarity", "sources", "streaming")
 _jobs: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -30,8 +29,10 @@ def job(function: Job) -> Job:
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    for module in pkgutil.walk_packages(martkit.__path__, "martkit."):
-        importlib.import_module(module.name)
+    for name in _PACKAGES:
+        package = importlib.import_module(f"martkit.{name}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            importlib.import_module(module.name)
     return dict(sorted(_jobs.items()))
 
 

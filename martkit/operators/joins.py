@@ -66,6 +66,12 @@ class Salt:
         return F.col(self.key).isin(*self.hot_values)
 
 
+def salted_join(rows: Stored, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or left join that spreads the hot values of ``key`` in ``rows`` over all tasks."""
+    salt = Salt.measure(rows, key)
+    return salt.scatter(rows.frame).join(salt.replicate(lookup), salt.join_keys, how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner many-to-many join in which no task produces much more than its share of rows.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.session import rows_per_task, task_count
-from martkit.storage import Stored, enable_checkpoints, store
+from martkit.storage import Stored, checkpointed, store
 
 _SLICES_PER_TASK = 4
 _SAMPLES_PER_SLICE = 200
@@ -163,11 +163,10 @@ def with_row_index(
     Rows that are equal in ``order`` share a partition, so end it with a unique column if many
     can be.
     """
-    spark = rows.sparkSession
-    partitions = partitions or task_count(spark)
-    enable_checkpoints(spark)
+    partitions = partitions or task_count(rows.sparkSession)
     # The checkpoint pins the sampled ranges, which counting and numbering must agree on.
-    laid_out = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
+    ranges = rows.repartitionByRange(partitions, *order)
+    laid_out = checkpointed(ranges.sortWithinPartitions(*order))
     sizes = dict(laid_out.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(partitions)), initial=0)
     offsets = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")

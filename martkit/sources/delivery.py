@@ -7,7 +7,6 @@ partition and epoch; a writer stays exactly-once by making that pair the name of
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
@@ -16,7 +15,6 @@ from typing import Any, Protocol
 from urllib.parse import unquote
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -29,7 +27,7 @@ from martkit.jobs import job
 from martkit.reporting import report
 from martkit.sources.fleets import YELLOW
 from martkit.sources.landing import LandingFolder
-from martkit.storage import OwnFolder, SharedPath, output_folder
+from martkit.storage import OwnFolder, SharedPath, output_folder, task_file_system
 
 _BUFFERED_ROWS = 10_000
 
@@ -55,7 +53,7 @@ class ParquetWriter:
         self._schema = schema
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        self._files, folder = pyarrow.fs.FileSystem.from_uri(_arrow_url(self._url))
+        self._files, folder = task_file_system(self._url)
         self._target = f"{folder}/epoch-{epoch_id}-part-{partition_id}.parquet"
         self._draft = f"{folder}/.draft-{uuid.uuid4().hex}"
         self._buffer: list[Row] = []
@@ -94,11 +92,6 @@ class ParquetWriter:
         return stored.withColumn("epoch", epoch)
 
 
-def _arrow_url(url: str) -> str:
-    """Arrow and Hadoop have different schemes for S3."""
-    return re.sub("^s3a:", "s3:", url)
-
-
 def _as_array(values: Sequence[Any], kind: pa.DataType) -> pa.Array:
     if pa.types.is_timestamp(kind) and kind.tz:
         # Rows hold instants in the machine's zone without saying so, and Arrow would assume UTC.

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import atexit
-import tempfile
+import re
 import threading
 import uuid
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
+import pyarrow.fs
 from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -100,6 +102,12 @@ class SharedPath:
             stream.close()
 
 
+def task_file_system(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system and path behind a `SharedPath.url`, for code that runs inside a task."""
+    # Arrow and Hadoop have different schemes for S3.
+    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
+
+
 class OwnFolder(SharedPath):
     """A uniquely named new folder below ``parent``: the only kind of path the library removes."""
 
@@ -112,6 +120,7 @@ class OwnFolder(SharedPath):
 
 _scratch_roots: dict[str, OwnFolder] = {}
 _scratch_lock = threading.Lock()
+_checkpoint_lock = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -120,7 +129,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if not is_single_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    return tempfile.gettempdir()
+    return unquote(spark.conf.get("spark.sql.warehouse.dir"))
 
 
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
@@ -154,10 +163,21 @@ def output_folder(spark: SparkSession, chosen: str | None, label: str) -> Shared
     return SharedPath(spark, chosen) if chosen else scratch_folder(spark, label)
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make sure that ``DataFrame.checkpoint`` has a shared folder to write to."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(_shared_folder(spark))
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """``frame.checkpoint()``, which unlike `store` keeps partitions and their order.
+
+    The files go to scratch space, and are removed with it.
+    """
+    spark = frame.sparkSession
+    context = spark.sparkContext
+    with _checkpoint_lock:
+        before = context._jsc.sc().checkpointDir()
+        context.setCheckpointDir(scratch_folder(spark, "checkpoint").uri)
+        try:
+            return frame.checkpoint()
+        finally:
+            # setCheckpointDir would add a subfolder, and can't restore "none".
+            getattr(context._jsc.sc(), "checkpointDir_$eq")(before)
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,6 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martkit.sources.tables import STORED_COLUMNS
-
 _TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
@@ -20,11 +18,10 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
     """The columns, with Spark's names for their types, and the rows of a DuckDB query."""
     with duckdb.connect() as database:
         # Parquet statistics leave NaN out, so they must not be used to skip rows or checks.
-        for name in STORED_COLUMNS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists() and name in sql:
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"CREATE TABLE {name} AS FROM read_parquet('{files}')")
+                database.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{files}')")
         described = database.execute(f"DESCRIBE {sql}").fetchall()
         rows = database.execute(sql).fetchall()
     return [(name, _spark_type(kind)) for name, kind, *_ in described], rows
