@@ -104,11 +104,17 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
-    """The classifier of ``labels.quality``. A fifth of the documents is held out to judge it by."""
+def quality_model(spark: SparkSession, data_dir: str, max_labels: int = 50_000) -> QualityModel:
+    """The classifier of ``labels.quality``. A fifth of the documents is held out to judge it by.
+
+    It learns from a sample of at most ``max_labels`` labels, drawn by a hash of the id. Those are
+    broadcast, so only the texts that they belong to are shuffled.
+    """
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "quality")
+    usable = labels.where(F.col("quality").isin(0, 1) & ~_in_fold(0, 5))
+    sample = usable.orderBy(F.xxhash64("doc_id", "quality")).limit(max_labels)
     texts = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
-    return QualityModel.fit(texts.join(labels, "doc_id").where(~_in_fold(0, 5)))
+    return QualityModel.fit(texts.join(F.broadcast(sample), "doc_id"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
