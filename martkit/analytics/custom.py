@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
-from martkit.functions.user_defined import Aggregate, RowFunction, attach_aggregate, map_groups
+from martkit.functions.user_defined import (
+    Aggregate,
+    GroupFunction,
+    RowFunction,
+    attach_aggregate,
+    map_groups,
+)
 from martkit.jobs import job
 from martkit.sources.fleets import YELLOW
 from martkit.sources.tables import stored_row_id
@@ -66,27 +72,45 @@ def _centre_fares(group: pd.DataFrame) -> pd.DataFrame:
     return group
 
 
+# A fare needs nothing from its group but the attached mean, so any piece of a group will do.
+CENTRE_FARES = GroupFunction(
+    _centre_fares, "fare_amount double, group_mean double, centered_fare double", splittable=True
+)
+
+
 @job
-def custom_group_centering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each yellow fare less the mean fare of its pickup zone and month file."""
+def custom_group_centering(
+    spark: SparkSession,
+    data_dir: str,
+    function: GroupFunction = CENTRE_FARES,
+    aggregate: Aggregate = AVERAGE,
+    aggregate_name: str = "group_mean",
+) -> DataFrame:
+    """Each yellow fare less the mean fare of its pickup zone and month file.
+
+    In general, ``function`` gets each group's ``fare_amount`` values, and beside each of them the
+    group's ``aggregate`` under ``aggregate_name``.
+    """
     keys = ["pulocationid", "file_date"]
     trips = YELLOW.read(spark, data_dir).where(is_finite("fare_amount"))
     fares = trips.select(*keys, "fare_amount", stored_row_id().alias("row_id"))
-    with_mean = attach_aggregate(fares, keys, "fare_amount", AVERAGE, "group_mean")
-    result_columns = "fare_amount double, group_mean double, centered_fare double"
-    return map_groups(with_mean, keys, _centre_fares, result_columns, "row_id")
+    attached = attach_aggregate(fares, keys, "fare_amount", aggregate, aggregate_name)
+    return map_groups(attached, keys, function)
 
 
 @job
-def custom_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean yellow tip per pickup zone by a user's aggregate, called from code and from SQL."""
-    AVERAGE.register(spark, "custom_average")
-    count = replace(AVERAGE, finish=lambda state: state[1], result_type="bigint")
-    total = replace(AVERAGE, finish=lambda state: state[0])
-    states = AVERAGE.partial_states(YELLOW.read(spark, data_dir), ["pulocationid"], "tip_amount")
+def custom_average(spark: SparkSession, data_dir: str, aggregate: Aggregate = AVERAGE) -> DataFrame:
+    """The mean yellow tip per pickup zone by a user's aggregate, called from code and from SQL.
+
+    The aggregate's state must begin with a sum and a count, which are returned too.
+    """
+    aggregate.register(spark, "custom_average")
+    count = replace(aggregate, finish=lambda state: state[1], result_type="bigint")
+    total = replace(aggregate, finish=lambda state: state[0], result_type="double")
+    states = aggregate.partial_states(YELLOW.read(spark, data_dir), ["pulocationid"], "tip_amount")
     return states.groupBy("pulocationid").agg(
         count.of_states().alias("tip_count"),
         total.of_states().alias("tip_sum"),
-        AVERAGE.of_states().alias("avg_tip"),
+        aggregate.of_states().alias("avg_tip"),
         F.expr("custom_average(state) AS avg_tip_sql"),
     )

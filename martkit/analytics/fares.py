@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from martkit.functions.numeric import finite, is_finite, ratio_or_zero
 from martkit.jobs import job
 from martkit.operators.bags import stack
-from martkit.operators.joins import join_with_nulls
+from martkit.operators.joins import counted_lookup, join_with_nulls
 from martkit.operators.ranking import exact_quantile, ranked_values, running_totals
 from martkit.reporting import small_table
 from martkit.sources.fleets import YELLOW, all_records
@@ -117,10 +117,12 @@ def correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for column in columns:
         rows = rows.where(is_finite(column))
     ranks = ranked_values(rows.unpivot([], list(columns), "name", "value"), "value", ["name"])
-    ranks = store(ranks.selectExpr("name", "value", "copies_before + (copies + 1) / 2 AS rank"))
+    middle_rank = "copies_before + (copies + 1) / 2 AS rank"
+    ranks = store(ranks.selectExpr("name", "value", middle_rank, "copies"))
     for column in columns:
         own = ranks.frame.where(F.col("name") == column).drop("name")
-        rows = rows.join(own.toDF(column, f"{column}_rank"), column, "left")
+        own = own.toDF(column, f"{column}_rank", "_copies")
+        rows = counted_lookup(rows, own, [column], "_copies", "left").drop("_copies")
 
     def correlation(a: str, b: str) -> str:
         return f"try_divide(covar_pop({a}, {b}), stddev_pop({a}) * stddev_pop({b}))"

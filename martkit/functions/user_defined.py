@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DataType, StructType
 
-from martkit.operators.joins import join_with_nulls
+from martkit.operators.joins import counted_lookup
 from martkit.session import rows_per_task, task_count
 from martkit.storage import store
 
@@ -169,26 +169,37 @@ def attach_aggregate(
     rows: DataFrame, keys: Sequence[str], column: str, aggregate: Aggregate, name: str
 ) -> DataFrame:
     """Add the aggregate of its whole group to every row, and the group's size ``group_rows``."""
-    return join_with_nulls(rows, store(aggregate.by_group(rows, keys, column, name)).frame, keys)
+    groups = store(aggregate.by_group(rows, keys, column, name)).frame
+    return counted_lookup(rows, groups, keys, "group_rows")
 
 
-def map_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    function: Callable[[pd.DataFrame], pd.DataFrame],
-    result_columns: str,
-    row_id: str,
-) -> DataFrame:
+@dataclass(frozen=True)
+class GroupFunction:
+    """A function from the rows of a group, as a pandas table, to new rows of ``result_columns``.
+
+    It gets every group whole, in one task, however large. Declare it ``splittable`` if it gives the
+    same rows when a group comes in pieces, as one does that needs only an attached aggregate from
+    the other rows. Its large groups are then spread over tasks.
+    """
+
+    function: Callable[[pd.DataFrame], pd.DataFrame]
+    result_columns: str
+    splittable: bool = False
+
+
+def map_groups(rows: DataFrame, keys: Sequence[str], mapping: GroupFunction) -> DataFrame:
     """Turn each group's rows into new rows, which come back with the group's ``keys`` in front.
 
-    ``rows`` come from `attach_aggregate`. A group that fits one task reaches ``function`` whole.
-    A larger one arrives in pieces, cut by a hash of ``row_id``, so whatever the function needs to
-    know about the whole group should be attached as an aggregate.
+    For a splittable function, ``rows`` need the ``group_rows`` of `attach_aggregate`, and a
+    ``row_id`` to cut the pieces by. The function sees neither column.
     """
-    pieces = F.ceil(F.col("group_rows") / rows_per_task(rows.sparkSession))
-    cut = rows.withColumn("_piece", F.pmod(F.xxhash64(row_id), pieces)).drop(row_id, "group_rows")
-    results = StructType.fromDDL(result_columns)
-    result_types = to_arrow_schema(results)
+    piece = F.lit(0)
+    if mapping.splittable:
+        pieces = F.ceil(F.col("group_rows") / rows_per_task(rows.sparkSession))
+        piece = F.pmod(F.xxhash64("row_id"), pieces)
+    cut = rows.withColumn("_piece", piece).drop("row_id", "group_rows")
+    results = StructType.fromDDL(mapping.result_columns)
+    function, result_types = mapping.function, to_arrow_schema(results)
 
     def apply(key: tuple, group: pa.Table) -> pa.Table:
         made = function(group.drop_columns([*keys, "_piece"]).to_pandas())

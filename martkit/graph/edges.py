@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from martkit.functions.text import tokens
 from martkit.operators.blocks import cached
 from martkit.operators.joins import Salt
-from martkit.session import tasks_for, temporary_settings
+from martkit.session import own_session, tasks_for
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, store
 
@@ -61,11 +61,11 @@ def propagate(
     spark = state.sparkSession
     salt = Salt.measure(edges, "src")
     keys, width = salt.join_keys, tasks_for(spark, edges.rows, _EDGE_COST)
-    by_source = salt.scatter(edges.frame).repartition(width, *keys).sortWithinPartitions(*keys)
     # The layout is fixed, so planning anew after every stage would only cost time.
     fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(width)}
+    scattered = salt.scatter(edges.read_in(own_session(spark, fixed)))
     previous, taken = None, 0
-    with temporary_settings(spark, fixed), cached(by_source) as outgoing:
+    with cached(scattered.repartition(width, *keys).sortWithinPartitions(*keys)) as outgoing:
         while steps is None or taken < steps:
             stretch = _STEPS_PER_STORE if steps is None else min(_STEPS_PER_STORE, steps - taken)
             for _ in range(stretch):
@@ -75,7 +75,7 @@ def propagate(
             stored = store(state)
             if previous is not None:
                 previous.release()
-            previous, state = stored, stored.frame
+            previous, state = stored, stored.read_in(spark)
             if unsettled is not None and state.where(unsettled).isEmpty():
                 break
     return state

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
-from martkit.graph.edges import follower_edges, propagate, vertices, with_handles, with_own_loops
+from martkit.graph.edges import follower_edges, vertices, with_handles
 from martkit.jobs import job
-from martkit.operators.joins import salted_join
+from martkit.operators.bags import stack
+from martkit.operators.joins import Salt, salted_join
 from martkit.session import rows_per_task
 from martkit.sources.tables import read_table
 from martkit.storage import Stored, store
 
+_FRONTIERS_PER_MERGE = 8
+
 
 def label_components(edges: DataFrame) -> DataFrame:
     """Each vertex ``id`` with ``component_id``, the smallest id that it is connected to.
@@ -83,7 +86,8 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def distances_from(edges: DataFrame, source: int) -> DataFrame:
     """Each vertex ``id`` with its least ``distance`` from ``source``, or null without a path.
 
-    A null ``weight`` is 1; an edge with a negative or non-finite one can't be used.
+    A null ``weight`` is 1; an edge with a negative or non-finite one can't be used. Each hop
+    follows only the edges of the vertices that the last one improved, and writes only those.
     """
     usable = (
         edges.withColumn("length", F.coalesce("weight", F.lit(1.0)))
@@ -91,18 +95,24 @@ def distances_from(edges: DataFrame, source: int) -> DataFrame:
         .groupBy("src", "dst")
         .agg(F.min("length").alias("length"))
     )
-    stored = store(with_own_loops(usable, vertices(edges), "length"))
-    ids = stored.frame.where("own").selectExpr("src AS id")
-    start = ids.where(F.col("id") == source).selectExpr("id", "0D AS distance", "true AS improved")
-    best = F.min(F.col("distance") + F.col("length"))
-    known = F.min(F.when(F.col("own"), F.col("distance")))
-    received = [best.alias("distance"), (~best.eqNullSafe(known)).alias("improved")]
-
-    def relax(sent: DataFrame) -> DataFrame:
-        return sent.where("own OR improved").groupBy(F.col("dst").alias("id")).agg(*received)
-
-    reached = propagate(stored, start, relax, unsettled=F.col("improved"))
-    return ids.join(reached.drop("improved"), "id", "left")
+    links, ids = store(usable), store(vertices(edges)).frame
+    salt = Salt.measure(links, "src")
+    frontier = store(ids.where(F.col("id") == source).selectExpr("id", "0D AS distance"))
+    found = [frontier.frame]
+    while frontier.rows:
+        senders = salt.replicate(frontier.frame.withColumnRenamed("id", "src"))
+        sent = salt.scatter(links.frame).join(senders, salt.join_keys)
+        offers = _least(sent.selectExpr("dst AS id", "distance + length AS distance"))
+        known = stack(found).toDF("known_id", "known")
+        frontier = store(offers.join(known, F.expr("id = known_id AND known <= distance"), "anti"))
+        found.append(frontier.frame)
+        if len(found) > _FRONTIERS_PER_MERGE:
+            found = [store(_least(stack(found))).frame]
+    return ids.join(_least(stack(found)), "id", "left")
+
+
+def _least(distances: DataFrame) -> DataFrame:
+    return distances.groupBy("id").agg(F.min("distance").alias("distance"))
 
 
 @job

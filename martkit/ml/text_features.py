@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.text import tokens
 from martkit.jobs import job
+from martkit.operators.joins import counted_lookup
 from martkit.sources.tables import read_table, spread
 from martkit.storage import store
 
@@ -64,23 +65,16 @@ def weigh_terms(documents: DataFrame, min_documents: int) -> DataFrame:
 
     The vocabulary stays a table, so it needs no limit on its size.
     """
-    vocabulary = (
-        documents.select(F.explode(F.array_distinct(tokens("text"))).alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("doc_count"))
-        .where(F.col("doc_count") >= min_documents)
-    )
+    postings = store(term_counts(documents)).frame.where("term IS NOT NULL")
+    terms = postings.groupBy("term").agg(F.count("*").alias("doc_count"))
+    vocabulary = store(terms.where(F.col("doc_count") >= min_documents)).frame
     rarity = F.log((documents.count() + 1) / (F.col("doc_count") + 1))
-    return (
-        term_counts(documents)
-        .join(store(vocabulary).frame, "term")
-        .select(
-            *documents.drop("text").columns,
-            "term",
-            F.col("term_count").cast("bigint"),
-            "doc_count",
-            (F.col("term_count") * rarity).alias("weight"),
-        )
+    return counted_lookup(postings, vocabulary, ["term"], "doc_count").select(
+        *documents.drop("text").columns,
+        "term",
+        F.col("term_count").cast("bigint"),
+        "doc_count",
+        (F.col("term_count") * rarity).alias("weight"),
     )
 
 

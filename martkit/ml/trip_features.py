@@ -12,6 +12,7 @@ from martkit.functions.distributions import chi_square_tail
 from martkit.functions.numeric import finite, is_finite
 from martkit.jobs import job
 from martkit.operators.bags import stack
+from martkit.operators.joins import counted_lookup
 from martkit.operators.ranking import exact_quantile, ranked_values, running_totals, with_row_index
 from martkit.reporting import small_table
 from martkit.sources.fleets import YELLOW
@@ -74,7 +75,7 @@ class CategoryCodes:
         self.table = store(numbered).frame
 
     def _of(self, column: str) -> DataFrame:
-        return self.table.where(F.col("column_name") == column).drop("column_name", "count")
+        return self.table.where(F.col("column_name") == column).drop("column_name")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add ``…_index`` and a sparse ``…_one_hot`` (size and set slots); null stays null."""
@@ -83,8 +84,9 @@ class CategoryCodes:
         sparse = F.struct(F.col("width").alias("size"), slots.alias("ones"))
         one_hot = F.when(index.isNotNull(), sparse)
         for column in self.columns:
-            same = F.col(column).cast("string") == F.col("category")
-            rows = rows.join(self._of(column), same, "left").select(
+            keyed = rows.withColumn("_category", F.col(column).cast("string"))
+            codes = self._of(column).withColumnsRenamed({"category": "_category", "count": "_rows"})
+            rows = counted_lookup(keyed, codes, ["_category"], "_rows", "left").select(
                 *rows.columns, index.alias(f"{column}_index"), one_hot.alias(f"{column}_one_hot")
             )
         return rows
@@ -92,7 +94,7 @@ class CategoryCodes:
     def decode(self, rows: DataFrame, column: str) -> DataFrame:
         """Add ``…_decoded``, the category text of the column's ``…_index``."""
         same = F.col(f"{column}_index") == F.col("category_index")
-        return rows.join(self._of(column), same, "left").select(
+        return rows.join(self._of(column).drop("count"), same, "left").select(
             *rows.columns, F.col("category").alias(f"{column}_decoded")
         )
 

@@ -1,8 +1,8 @@
 """Joins for the cases that adaptive execution doesn't cover.
 
-Adaptive execution splits a hot key by the bytes that are shuffled into a join, which is enough
-for a lookup in a stored table. It can't split a side that is already partitioned (see `Salt`),
-and it can't see the work that comes out of a many-to-many join (see the tiled joins).
+Adaptive execution splits a hot key by the bytes that are shuffled into a join. It overlooks rows
+that compress well, and can't split a side that is already partitioned (see `Salt`). Nor can it
+see the work that comes out of a many-to-many join (see the tiled joins).
 """
 
 from __future__ import annotations
@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from martkit.session import rows_per_task, task_count
 from martkit.storage import Stored, store
 
+# Salts are hashed to tasks, so it takes several for each task to reach them all.
+_SALTS_PER_TASK = 4
+
 
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -37,22 +40,30 @@ class Salt:
 
     @classmethod
     def measure(cls, table: Stored, key: str) -> Salt:
-        """Find the hot values. Beyond the top one per task, none can hold a task's share."""
-        spark = table.frame.sparkSession
-        width, limit = task_count(spark), rows_per_task(spark)
-        crowded = table.frame.groupBy(key).count().where(F.col("count") > limit)
-        hottest = crowded.orderBy(F.desc("count")).take(width) if table.rows > limit else []
-        return cls(key, tuple(row[key] for row in hottest), width)
+        """Find the hot values in a table."""
+        if table.rows <= rows_per_task(table.frame.sparkSession):
+            return cls(key, (), 1)
+        return cls.of_counts(table.frame.groupBy(key).count(), key, "count")
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, key: str, count: str) -> Salt:
+        """Pick the hot values. Beyond the top one per task, none can hold a task's share."""
+        width, limit = task_count(counts.sparkSession), rows_per_task(counts.sparkSession)
+        hottest = counts.where(F.col(count) > limit).orderBy(F.desc(count)).take(width)
+        return cls(key, tuple(row[key] for row in hottest), _SALTS_PER_TASK * width)
 
     @property
     def join_keys(self) -> list[str]:
         return [self.key, "_salt"] if self.hot_values else [self.key]
 
     def scatter(self, rows: DataFrame) -> DataFrame:
-        """Prepare the side with the hot values: each row gets one salt."""
+        """Prepare the side with the hot values: each row gets one salt.
+
+        The salt depends on the task that reads the row, so even identical rows are spread.
+        """
         if not self.hot_values:
             return rows
-        salt = F.pmod(F.hash(*rows.columns), F.lit(self.width))
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(self.width))
         return rows.withColumn("_salt", F.when(self._is_hot(), salt).otherwise(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
@@ -72,6 +83,19 @@ def salted_join(rows: Stored, lookup: DataFrame, key: str, how: str = "inner") -
     return salt.scatter(rows.frame).join(salt.replicate(lookup), salt.join_keys, how).drop("_salt")
 
 
+def counted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], count: str, how: str = "inner"
+) -> DataFrame:
+    """`join_with_nulls` with a stored table whose ``count`` says how many rows have each key.
+
+    The rows of hot keys are spread over all tasks, whether or not the table is broadcast.
+    """
+    rows, lookup = (side.withColumn("_tag", F.xxhash64(*keys)) for side in (rows, lookup))
+    salt = Salt.of_counts(lookup.select("_tag", count), "_tag", count)
+    salted = (side.drop("_tag") for side in (salt.scatter(rows), salt.replicate(lookup)))
+    return join_with_nulls(*salted, [*keys, *salt.join_keys[1:]], how).drop("_salt")
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """An inner many-to-many join in which no task produces much more than its share of rows.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import ratio_or_zero
-from martkit.operators.joins import join_with_nulls
+from martkit.operators.joins import counted_lookup
 from martkit.operators.ranking import ranked_rows
 from martkit.storage import store
 
@@ -58,7 +58,7 @@ def top_levels(
         .where(F.col("dense_rank") <= levels)
         .withColumn("_greater", F.sum("_ties").over(greatest_first) - F.col("_ties"))
     )
-    kept = join_with_nulls(rows, top.frame, keys)
+    kept = counted_lookup(rows, top.frame, keys, "_ties")
     return ranked_rows(kept, tie_break, [*keys, "dense_rank", "_greater"]).selectExpr(
         *keys, tie_break, "_greater + place AS row_number", "_greater + 1 AS rank", "dense_rank"
     )

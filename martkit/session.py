@@ -100,6 +100,15 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(key, value)
 
 
+def own_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session on the same cluster, for settings that must not reach concurrent jobs."""
+    session = spark.newSession()
+    prepare(session)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -196,6 +196,10 @@ class Stored:
         """Aggregates over the whole table, by name."""
         return dict(zip(figures, self.frame.agg(*figures.values()).first()))
 
+    def read_in(self, session: SparkSession) -> DataFrame:
+        """The same rows, for queries that run with the settings of another session."""
+        return session.read.schema(self.frame.schema).parquet(self.folder.uri)
+
     def release(self) -> None:
         self.folder.remove()
 

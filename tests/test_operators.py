@@ -6,14 +6,23 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from martkit.functions.user_defined import Aggregate, RowFunction, attach_aggregate, map_groups
+from martkit.analytics.custom import custom_group_centering
+from martkit.functions.user_defined import (
+    Aggregate,
+    GroupFunction,
+    RowFunction,
+    attach_aggregate,
+    map_groups,
+)
 from martkit.operators.bags import thin_repeats
 from martkit.operators.intervals import count_following
-from martkit.operators.joins import Salt, bucket_pairs, tiled_join
+from martkit.operators.joins import Salt, bucket_pairs, counted_lookup, tiled_join
 from martkit.operators.ranking import ranked_rows, running_totals
 from martkit.operators.standings import standings
+from martkit.session import temporary_settings
 from martkit.storage import store
 from tests.compare import assert_rows, rows_of
+from tests.tables import write_tables
 
 
 def largest_share(frame):
@@ -105,13 +114,29 @@ def test_aggregate_in_sql_and_attached_to_a_split_group(spark, as_if_large):
     total.register(spark, "own_total")
     assert_rows(spark.sql("SELECT own_total(id) OVER () FROM range(3)"), [(3,)] * 3)
 
-    rows = spark.range(400).selectExpr("id", "if(id < 5, 1, NULL) AS key")
-    pieces = map_groups(
-        attach_aggregate(rows, ["key"], "id", total, "total"),
-        ["key"],
-        lambda piece: piece.head(1).assign(size=len(piece)),
-        "total bigint, size bigint",
-        "id",
+    rows = spark.range(400).selectExpr("id", "id AS row_id", "if(id < 5, 1, NULL) AS key")
+    sizes = GroupFunction(
+        lambda piece: piece.head(1).assign(size=len(piece)), "total bigint, size bigint", True
     )
+    pieces = map_groups(attach_aggregate(rows, ["key"], "id", total, "total"), ["key"], sizes)
     merged = pieces.groupBy("key", "total").agg(F.sum("size"), F.count("*"))
     assert_rows(merged, [(1, 10, 5, 1), (None, sum(range(5, 400)), 395, 10)])
+
+
+def test_other_functions_get_whole_groups_of_any_size(spark, as_if_large, tmp_path):
+    trips = [{"pulocationid": int(fare < 5), "fare_amount": fare} for fare in range(400)]
+    summary = GroupFunction(
+        lambda group: group.head(1).assign(n=len(group), median=group.fare_amount.median()),
+        "n bigint, median double",
+    )
+    found = custom_group_centering(spark, write_tables(tmp_path, yellow_trips=trips), summary)
+    assert_rows(found, [(1, None, 5, 2.0), (0, None, 395, 202.0)])
+
+
+def test_a_lookup_spreads_identical_rows_without_a_broadcast(spark, as_if_large):
+    rows = spark.range(6000, numPartitions=40).selectExpr("if(id % 3 = 0, NULL, id) AS key")
+    counts = store(rows.groupBy("key").count()).frame
+    wide = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
+    with temporary_settings(spark, wide):
+        joined = counted_lookup(rows, counts, ["key"], "count")
+        assert joined.where("count = 2000").count() == 2000 and largest_share(joined) < 0.15
