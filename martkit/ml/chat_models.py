@@ -1,61 +1,80 @@
-"""What chat lines are about: topics and word vectors."""
+"""What chat lines are about: topics and word vectors.
+
+Both models are tables with a row per word, so the vocabulary has no limit, and every pass learns
+from every line.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.draws import uniform
 from martkit.jobs import job
-from martkit.ml.fitting import SEED, fit_all
+from martkit.ml.fitting import SEED
+from martkit.ml.table_models import TrainingBlocks, block_count
 from martkit.ml.text_features import STOP_WORDS
+from martkit.ml.word_learning import TopicInference, line_sums, skip_gram_pass
 from martkit.operators.bags import stack_labelled
-from martkit.reporting import no_rows, small_table
-from martkit.session import tasks_for
 from martkit.similarity.matches import best_matches
 from martkit.sources.tables import read_table, spread
 from martkit.storage import Stored, store
 
-# Both models hold their vocabulary in memory, so they learn only this many of the commonest words.
-VOCABULARY_SIZE = 2**18
+# The work that a pass spends on a word, as a multiple of that on a row of an aggregate.
+_WORD_COST = 8
+_LEARNING_RATE = 0.05
+
+
+@dataclass(frozen=True)
+class _Chat:
+    """Lines with their ``words``, the same in blocks, and the ``id`` and ``count`` of each word."""
 
-_LINES_PER_TOPIC_UPDATE = 4000
-_TOPICS = "topic int, top_words array<string>, word_weights array<double>"
+    lines: DataFrame
+    blocks: TrainingBlocks
+    vocabulary: Stored
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str, min_count: int) -> _Chat:
+        """Words are lower-cased runs of letters, other than stop words."""
+        lowered = F.lower(F.coalesce("line", F.lit("")))
+        runs = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}]+"), 0)
+        words = F.filter(runs, lambda word: ~word.isin(*STOP_WORDS)).alias("words")
+        lines = store(spread(read_table(spark, data_dir, "chat_lines")).select("line_id", words))
+        count = block_count(spark, lines.measure(n=F.sum(F.size("words")))["n"] or 0, _WORD_COST)
+        blocks = TrainingBlocks(lines.frame, F.xxhash64("line_id"), count, F.col("words"))
+        counts = lines.frame.select(F.explode("words").alias("id")).groupBy("id").count()
+        return cls(lines.frame, blocks, store(counts.where(F.col("count") >= min_count)))
 
-def _chat_words(spark: SparkSession, data_dir: str) -> Stored:
-    """Each chat line's lower-cased runs of letters, without stop words."""
-    runs = F.regexp_extract_all(F.lower(F.coalesce("line", F.lit(""))), F.lit(r"[\p{L}\p{M}]+"), 0)
-    words = F.filter(runs, lambda word: ~word.isin(*STOP_WORDS))
-    lines = spread(read_table(spark, data_dir, "chat_lines"))
-    return store(lines.select("line_id", words.alias("words")))
+    def with_vectors(self, by_line: DataFrame) -> DataFrame:
+        return self.lines.join(by_line.withColumnRenamed("id", "line_id"), "line_id", "left")
 
 
-def _commonest_words(lines: Stored, min_count: int, size: int) -> dict[str, int]:
-    """At most ``size`` words with their counts, by falling count."""
-    counts = lines.frame.select(F.explode("words").alias("word")).groupBy("word").count()
-    common = counts.where(F.col("count") >= min_count)
-    return dict(common.orderBy(F.desc("count"), "word").take(size))
+def _draws(size: int) -> Column:
+    """Uniform numbers that depend only on the word."""
+    return F.transform(F.sequence(F.lit(1), F.lit(size)), lambda i: uniform(SEED, "start", "id", i))
 
 
-def _fit_topics(
-    lines: Stored, vocabulary: list[str], topics: int, top_words: int, updates: int
-) -> tuple[DataFrame, DataFrame]:
-    """The topics, and each line with its ``shares`` of them; all 0 without known words."""
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features")
-    counted = counter.transform(lines.frame).drop("words")
-    # Every update learns from a random share of the lines; together they make at least one pass.
-    share = min(1.0, max(1 / updates, _LINES_PER_TOPIC_UPDATE / lines.rows))
-    estimator = LDA(k=topics, maxIter=updates, subsamplingRate=share, learningOffset=1, seed=SEED)
-    model = fit_all({"topics": estimator}, counted)["topics"]
-    described = [
-        (topic, [vocabulary[term] for term in terms], weights)
-        for topic, terms, weights in model.describeTopics(top_words).collect()
-    ]
-    shares = model.transform(counted).withColumn("shares", vector_to_array("topicDistribution"))
-    return small_table(counted.sparkSession, described, _TOPICS), shares
+def _inference(model: Stored, topics: int) -> TopicInference:
+    sums = F.array(*(F.sum(F.col("vector")[topic]) for topic in range(topics)))
+    measured = model.measure(totals=sums, words=F.count("*"))
+    return TopicInference(np.array(measured["totals"], float), measured["words"])
+
+
+def _top_words(model: DataFrame, totals: np.ndarray, count: int) -> DataFrame:
+    weight = F.col("count") / F.lit(totals.tolist())[F.col("topic")]
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("count"), "id"))
+    return (
+        model.select("id", F.posexplode("vector").alias("topic", "count"))
+        .withColumn("place", place)
+        .where(F.col("place") <= count)
+        .groupBy("topic")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "id", weight.alias("w")))).alias("top"))
+        .selectExpr("topic", "top.id AS top_words", "top.w AS word_weights")
+    )
 
 
 @job
@@ -64,29 +83,32 @@ def chat_topics(
     data_dir: str,
     topics: int = 10,
     top_words: int = 10,
-    updates: int = 20,
+    passes: int = 15,
     min_count: int = 2,
-    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Topics of the chat lines by latent Dirichlet allocation.
 
     Rows of ``kind`` 'topic' hold a topic's ``top_words`` and their ``word_weights``. Rows of kind
-    'line' hold a line's ``topic_shares`` and main ``topic``; a line without known words has even
-    shares and no main topic.
+    'line' hold a line's ``topic_shares`` and main ``topic``; a line with no word that occurs
+    ``min_count`` times has even shares and no main topic.
     """
-    lines = _chat_words(spark, data_dir)
-    if vocabulary := list(_commonest_words(lines, min_count, vocabulary_size)):
-        per_topic, per_line = _fit_topics(lines, vocabulary, topics, top_words, updates)
-    else:
-        per_topic = no_rows(spark, _TOPICS)
-        per_line = lines.frame.withColumn("shares", F.lit([0.0]))
-    shares = F.col("shares")
-    known = F.array_max(shares) > 0
-    per_line = per_line.select(
+    chat = _Chat.read(spark, data_dir, min_count)
+    # Far from even, since topics that start alike take many passes to part.
+    start = F.transform(_draws(topics), lambda draw: F.col("count") * draw**2)
+    model = store(chat.vocabulary.frame.select("id", start.alias("vector")))
+    for _ in range(passes if chat.vocabulary.rows else 0):
+        earlier, counting = model, _inference(model, topics).word_counts
+        model = store(chat.blocks.sum_parts(earlier.frame, counting, topics))
+        earlier.release()
+
+    inference, shares = _inference(model, topics), F.col("vector")
+    inferred = chat.blocks.apply(model.frame, inference.line_shares, "bigint")
+    per_line = chat.with_vectors(inferred).select(
         "line_id",
-        F.when(known, F.array_position(shares, F.array_max(shares)).cast("int") - 1).alias("topic"),
-        F.when(known, shares).otherwise(F.lit([1 / topics] * topics)).alias("topic_shares"),
+        (F.array_position(shares, F.array_max(shares)).cast("int") - 1).alias("topic"),
+        F.coalesce(shares, F.lit([1 / topics] * topics)).alias("topic_shares"),
     )
+    per_topic = _top_words(model.frame, inference.totals, top_words)
     return stack_labelled({"topic": per_topic, "line": per_line}, "kind")
 
 
@@ -96,7 +118,7 @@ def similar_words(vectors: DataFrame, count: int) -> DataFrame:
     words = store(vectors.withColumns({"id": F.monotonically_increasing_id(), "length": length}))
     units = store(words.frame.selectExpr("id", "transform(vector, x -> x / length) AS vector"))
     # A word is its own best match, so one more is asked for.
-    matches = best_matches(units, units, count + 1, both_ways=False).where("id != match_id")
+    matches = best_matches(units.frame, units.frame, count + 1).where("id != match_id")
     named = matches.join(words.frame.selectExpr("id AS match_id", "word"), "match_id")
     best = F.slice(F.sort_array(F.collect_list(F.struct("place", "word", "score"))), 1, count)
     return words.frame.join(named.groupBy("id").agg(best.alias("best")), "id", "left").selectExpr(
@@ -110,34 +132,29 @@ def word_embeddings(
     data_dir: str,
     size: int = 32,
     min_count: int = 2,
-    passes: int = 2,
+    passes: int = 4,
     neighbours: int = 5,
-    vocabulary_size: int = VOCABULARY_SIZE,
 ) -> DataFrame:
     """Skip-gram vectors learned from the chat lines.
 
     Rows of ``kind`` 'word' hold a word's ``vector``, its ``similar_words`` and their cosine
     ``similarities``. Rows of kind 'line' hold the mean vector of a line's words, in which a word
-    that is too rare to be learned counts as zeros.
+    that occurs fewer than ``min_count`` times counts as zeros.
     """
-    lines = _chat_words(spark, data_dir)
-    counts = list(_commonest_words(lines, min_count, vocabulary_size + 1).values())
-    if len(counts) > vocabulary_size:
-        min_count = counts[-1] + 1
-    if occurrences := sum(count for count in counts if count >= min_count):
-        model = Word2Vec(
-            inputCol="words",
-            outputCol="vector",
-            vectorSize=size,
-            minCount=min_count,
-            maxIter=passes,
-            numPartitions=tasks_for(spark, occurrences),
-            seed=SEED,
-        ).fit(lines.frame)
-        as_list = vector_to_array("vector").alias("vector")
-        per_word = model.getVectors().select("word", as_list)
-        per_line = model.transform(lines.frame).select("line_id", as_list)
-    else:
-        per_word = no_rows(spark, "word string, vector array<double>")
-        per_line = lines.frame.select("line_id", F.array_repeat(F.lit(0.0), size).alias("vector"))
-    return stack_labelled({"word": similar_words(per_word, neighbours), "line": per_line}, "kind")
+    chat = _Chat.read(spark, data_dir, min_count)
+    start = F.transform(_draws(2 * size), lambda draw: (draw - 0.5) / size**0.5)
+    model = store(chat.vocabulary.frame.select("id", start.alias("vector")))
+    mean = f"transform(slice(vector, 1, {2 * size}), x -> x / vector[{2 * size}]) AS vector"
+    for done in range(passes if chat.vocabulary.rows else 0):
+        learn = partial(skip_gram_pass, _LEARNING_RATE * (1 - done / passes), SEED + done)
+        earlier, sums = model, chat.blocks.sum_parts(model.frame, learn, 2 * size + 1)
+        model = store(sums.selectExpr("id", mean))
+        earlier.release()
+
+    vectors = model.frame.withColumn("vector", F.slice("vector", 1, size))
+    line_mean = F.transform("vector", lambda total: total / F.size("words"))
+    per_line = chat.with_vectors(chat.blocks.apply(vectors, line_sums, "bigint")).select(
+        "line_id", F.coalesce(line_mean, F.array_repeat(F.lit(0.0), size)).alias("vector")
+    )
+    per_word = similar_words(vectors.withColumnRenamed("id", "word"), neighbours)
+    return stack_labelled({"word": per_word, "line": per_line}, "kind")

@@ -1,40 +1,49 @@
 """Factors of a rating matrix by alternating least squares.
 
-The packaged algorithm solves each movie in one task that receives all of its raters, which
-breaks down when a small catalogue has very many of them. For such a catalogue the movies'
-factors go to the tasks instead: one pass solves the accounts and sums up the movies' equations,
-with no shuffle of ratings. A large catalogue, and implicit feedback, use the packaged algorithm.
+Both sides' factors are tables. To solve one side, each block of ratings is sent the factors of its
+partners and returns its part of the owners' normal equations. Those parts add up, so the raters of
+a very popular movie can be spread over many blocks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martkit.functions.draws import standard_normal
 from martkit.ml.fitting import SEED
-from martkit.operators.blocks import cached_batches, sum_over_batches, to_lists, unpacked
-from martkit.operators.ranking import with_row_index
-from martkit.reporting import small_table
-from martkit.session import rows_per_task, task_count
+from martkit.ml.kernels import gram_matrix
+from martkit.ml.table_models import TrainingBlocks, Vectors, block_count
+from martkit.operators.blocks import to_lists, to_numpy
+from martkit.operators.joins import Salt
 from martkit.storage import Stored, store
 
 _FACTORS = "id bigint, vector array<double>"
-# A task hands back one cell per entry of each movie's equations.
-_CELLS_PER_ROW = 8
+# The work that a pass spends on a rating, as a multiple of that in an aggregate.
+_RATING_COST = 4
 
 
 @dataclass(frozen=True)
 class Factors:
     """Tables of ``id`` and ``vector``."""
 
-    accounts: Stored
-    movies: Stored
+    accounts: DataFrame
+    movies: DataFrame
+
+    def save(self, folder: str) -> None:
+        for side, factors in vars(self).items():
+            factors.write.parquet(f"{folder}/{side}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Factors:
+        reader = spark.read.schema(_FACTORS)
+        return cls(reader.parquet(f"{folder}/accounts"), reader.parquet(f"{folder}/movies"))
 
 
 def factorize(
@@ -42,99 +51,67 @@ def factorize(
 ) -> Factors:
     """Fit distinct ``account_id`` and ``movie_id`` pairs with a ``rating``.
 
-    The ``penalty`` is weighted by each account's and movie's number of ratings.
+    The ``penalty`` is weighted by each account's and movie's number of ratings. With ``implicit``,
+    a rating's size is the confidence that the account likes the movie, if the rating is positive
+    (Hu, Koren and Volinsky, 2008).
     """
-    movies = store(pairs.select("movie_id").distinct())
-    cells = movies.rows * rank * (rank + 1)
-    if implicit or cells > _CELLS_PER_ROW * rows_per_task(pairs.sparkSession):
-        return _factorize_in_blocks(pairs, rank, rounds, penalty, implicit)
-    catalogue = np.sort(movies.frame.toArrow()["movie_id"].to_numpy())
-    return _factorize_small_catalogue(pairs, catalogue, rank, rounds, penalty)
-
-
-def _equations(
-    owners: np.ndarray, count: int, partners: np.ndarray, ratings: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Per owner, the penalised normal equations with the right-hand side as the last column."""
-    rank = partners.shape[1]
-    columns = np.vstack([partners.T, ratings])
-    system = np.empty((count, rank, rank + 1))
-    for i in range(rank):
-        for j in range(i, rank + 1):
-            system[:, i, j] = np.bincount(owners, columns[i] * columns[j], count)
-        system[:, i, :i] = system[:, :i, i]
-    system[:, range(rank), range(rank)] += penalty * np.bincount(owners, minlength=count)[:, None]
-    return system
-
-
-def _solve(system: np.ndarray) -> np.ndarray:
-    # Beside a huge rating the penalty is lost in rounding, which would leave a singular matrix.
-    matrices = system[:, :, :-1] * (1 + 1e-12 * np.eye(system.shape[1]))
-    return np.linalg.solve(matrices, system[:, :, -1:])[:, :, 0]
-
-
-@dataclass(frozen=True)
-class _Catalogue:
-    """The movies' ascending ids and current factors, as they are sent to the tasks."""
-
-    ids: np.ndarray
-    factors: np.ndarray
-    penalty: float
-
-    def _ratings(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        lengths = batch["rated"].value_lengths().to_numpy()
-        movie_ids, ratings = (field.to_numpy() for field in batch["rated"].flatten().flatten())
-        accounts = np.repeat(np.arange(batch.num_rows), lengths)
-        return accounts, np.searchsorted(self.ids, movie_ids), ratings
+    if rounds < 1:
+        raise ValueError("there must be at least one round")
+    ratings = store(pairs.select("account_id", "movie_id", "rating"))
+    by_account = _blocks(ratings, "account_id", "movie_id")
+    by_movie = _blocks(ratings, "movie_id", "account_id")
+
+    def solved(blocks: TrainingBlocks, partners: DataFrame) -> DataFrame:
+        unrated = np.zeros((rank, rank))
+        if implicit:
+            partners = store(partners).frame
+            unrated = gram_matrix(partners.select("vector"), rank)
+        size = rank * (rank + 3) // 2
+        equations = blocks.sum_parts(partners, partial(_equations, penalty, implicit), size)
+        return equations.mapInArrow(partial(_solve, unrated), _FACTORS)
 
-    def account_factors(self, batch: pa.RecordBatch) -> np.ndarray:
-        accounts, movies, ratings = self._ratings(batch)
-        partners = self.factors[movies]
-        return _solve(_equations(accounts, batch.num_rows, partners, ratings, self.penalty))
-
-    def movie_equations(self, batch: pa.RecordBatch) -> np.ndarray:
-        accounts, movies, ratings = self._ratings(batch)
-        partners = self.account_factors(batch)[accounts]
-        return _equations(movies, len(self.ids), partners, ratings, self.penalty)
-
-    def account_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in unpacked(batches):
-            vectors = to_lists(self.account_factors(batch))
-            yield pa.record_batch([batch["account_id"], vectors], ["id", "vector"])
-
-
-def _factorize_small_catalogue(
-    pairs: DataFrame, ids: np.ndarray, rank: int, rounds: int, penalty: float
-) -> Factors:
     # All movies start near one common direction, which picks up each account's mean rating.
-    start = np.random.default_rng(SEED).normal(scale=0.1, size=(len(ids), rank))
-    start[:, 0] = 1
-    catalogue = _Catalogue(ids, start, penalty)
-    # An account's list is no longer than the catalogue, whose size has been checked.
-    rated = F.collect_list(F.struct("movie_id", "rating")).alias("rated")
-    with cached_batches(pairs.groupBy("account_id").agg(rated)) as accounts:
-        for _ in range(rounds):
-            shape = (len(ids), rank, rank + 1)
-            system = sum_over_batches(accounts, catalogue.movie_equations, shape)
-            catalogue = _Catalogue(ids, _solve(system), penalty)
-        account_factors = store(accounts.mapInArrow(catalogue.account_rows, _FACTORS))
-    movie_factors = small_table(pairs.sparkSession, zip(ids, catalogue.factors), _FACTORS)
-    return Factors(account_factors, store(movie_factors))
-
-
-def _factorize_in_blocks(
-    pairs: DataFrame, rank: int, rounds: int, penalty: float, implicit: bool
-) -> Factors:
-    """The packaged algorithm takes 32-bit ids, so both sides are numbered first."""
-    numbers = {}
-    for key, role in (("account_id", "user"), ("movie_id", "item")):
-        numbers[role] = store(with_row_index(pairs.select(key).distinct(), [key], role)).frame
-    numbered = pairs.join(numbers["user"], "account_id").join(numbers["item"], "movie_id")
-    estimator = ALS(rank=rank, maxIter=rounds, regParam=penalty, implicitPrefs=implicit, seed=SEED)
-    model = estimator.setNumBlocks(task_count(pairs.sparkSession)).fit(numbered)
-
-    def with_ids(factors: DataFrame, role: str) -> Stored:
-        joined = factors.toDF(role, "features").join(numbers[role].toDF("id", role), role)
-        return store(joined.selectExpr("id", "CAST(features AS array<double>) AS vector"))
-
-    return Factors(with_ids(model.userFactors, "user"), with_ids(model.itemFactors, "item"))
+    noise = (0.1 * standard_normal(SEED, f"factor {i}", "id") for i in range(1, rank))
+    catalogue = ratings.frame.selectExpr("movie_id AS id").distinct()
+    movies = catalogue.withColumn("vector", F.array(F.lit(1.0), *noise))
+    for _ in range(rounds - 1):
+        movies = store(solved(by_movie, solved(by_account, movies))).frame
+    accounts = store(solved(by_account, movies)).frame
+    return Factors(accounts, store(solved(by_movie, accounts)).frame)
+
+
+def _blocks(ratings: Stored, owner: str, partner: str) -> TrainingBlocks:
+    """An owner's ratings share a block, unless they are too many for one."""
+    salt = Salt.measure(ratings, owner)
+    drawn = salt.scatter(ratings.frame).select(owner, partner, "rating", F.hash(*salt.join_keys))
+    count = block_count(ratings.frame.sparkSession, ratings.rows, _RATING_COST)
+    rows = drawn.toDF("owner", "partner", "rating", "draw")
+    return TrainingBlocks(store(rows).frame, F.col("draw"), count, F.array("partner"))
+
+
+def _equations(penalty: float, implicit: bool, rows: pa.Table, partners: Vectors) -> Vectors:
+    """The upper triangle of each owner's equations, with the right-hand side as the last column."""
+    ids, owners = np.unique(rows["owner"].to_numpy(), return_inverse=True)
+    ratings = rows["rating"].to_numpy()
+    factors = partners.values[partners.rows_of(rows["partner"])].T.copy()
+    if implicit:
+        columns = [*(factors * np.abs(ratings)), np.where(ratings > 0, 1 + ratings, 0)]
+    else:
+        columns = [*factors, ratings]
+    cells = [
+        np.bincount(owners, factors[i] * columns[j] + penalty * (i == j))
+        for i, j in zip(*np.triu_indices(len(factors), m=len(columns)))
+    ]
+    return Vectors(pa.array(ids), np.column_stack(cells))
+
+
+def _solve(unrated: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rank = len(unrated)
+    for batch in batches:
+        system = np.zeros((batch.num_rows, rank, rank + 1))
+        system[:, *np.triu_indices(rank, m=rank + 1)] = to_numpy(batch["vector"])
+        upper = system[:, :, :-1]
+        # Beside a huge rating the penalty is lost in rounding, which would leave a singular matrix.
+        matrices = (upper + np.triu(upper, 1).mT + unrated) * (1 + 1e-12 * np.eye(rank))
+        vectors = np.linalg.solve(matrices, system[:, :, -1:])[:, :, 0]
+        yield pa.record_batch([batch["id"], to_lists(vectors)], ["id", "vector"])

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import is_finite
 from martkit.jobs import job
-from martkit.ml.factorization import factorize
+from martkit.ml.factorization import Factors, factorize
 from martkit.operators.bags import stack_labelled
 from martkit.reporting import report
 from martkit.similarity.matches import best_matches
 from martkit.sources.tables import read_table
-from martkit.storage import store
+from martkit.storage import output_folder, store
 
 
 def rated_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +37,8 @@ def rating_predictions(
     factors = factorize(pairs.where("NOT held_out"), rank, rounds, penalty)
     product = " + ".join(f"tastes[{i}] * traits[{i}]" for i in range(rank))
     predictions = (
-        pairs.join(factors.accounts.frame.toDF("account_id", "tastes"), "account_id")
-        .join(factors.movies.frame.toDF("movie_id", "traits"), "movie_id")
+        pairs.join(factors.accounts.toDF("account_id", "tastes"), "account_id")
+        .join(factors.movies.toDF("movie_id", "traits"), "movie_id")
         .selectExpr("account_id", "movie_id", "held_out", "rating", f"{product} AS prediction")
     )
     error = F.expr("sqrt(avg(if(held_out, pow(prediction - rating, 2), NULL)))")
@@ -60,16 +62,66 @@ def movie_recommendations(
     With ``implicit``, a rating is taken as the confidence that the account likes the movie.
     """
     factors = factorize(rated_pairs(spark, data_dir), rank, rounds, penalty, implicit)
-    own = stack_labelled({True: factors.accounts.frame, False: factors.movies.frame}, "of_left")
-    return (
-        best_matches(factors.accounts, factors.movies, places)
-        .join(own, ["of_left", "id"])
-        .selectExpr(
-            "if(of_left, 'account', 'movie') AS side",
-            "id AS subject_id",
-            "place",
-            "match_id AS suggested_id",
-            "score",
-            "vector AS factors",
+
+    def suggest(subjects: DataFrame, candidates: DataFrame) -> DataFrame:
+        matches = best_matches(subjects, candidates, places).join(subjects, "id")
+        return matches.selectExpr(
+            "id AS subject_id", "place", "match_id AS suggested_id", "score", "vector AS factors"
         )
+
+    sides = {
+        "account": suggest(factors.accounts, factors.movies),
+        "movie": suggest(factors.movies, factors.accounts),
+    }
+    return stack_labelled(sides, "side")
+
+
+def recommend(
+    model_dir: str, account_ids: DataFrame, movie_ids: DataFrame, places: int = 10
+) -> DataFrame:
+    """Lists for the ids in two one-column tables, from the `Factors` saved in ``model_dir``.
+
+    Returns ``side``, ``subject_id``, ``suggested_ids`` and their ``scores``, best first. A repeated
+    request counts once, and a null or unknown id gives nothing.
+    """
+    factors = Factors.load(account_ids.sparkSession, model_dir)
+
+    def lists(subjects: DataFrame, ids: DataFrame, candidates: DataFrame) -> DataFrame:
+        requested = subjects.join(ids.toDF("id").distinct(), "id", "semi")
+        best = F.sort_array(F.collect_list(F.struct("place", "match_id", "score"))).alias("best")
+        found = best_matches(requested, candidates, places).groupBy("id").agg(best)
+        return found.select("id", "best.match_id", "best.score")
+
+    sides = {
+        "account": lists(factors.accounts, account_ids, factors.movies),
+        "movie": lists(factors.movies, movie_ids, factors.accounts),
+    }
+    return stack_labelled(sides, "side").toDF("side", "subject_id", "suggested_ids", "scores")
+
+
+@job
+def recommendations_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    rated_since: date = date(2021, 9, 1),
+    places: int = 10,
+    rank: int = 10,
+    rounds: int = 5,
+    penalty: float = 0.01,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Save a recommender, and serve from it the site's visitors and the movies rated lately.
+
+    Every account and movie of the model is returned with its factors; only those have lists.
+    """
+    folder = output_folder(spark, model_dir, "recommender").uri
+    factorize(rated_pairs(spark, data_dir), rank, rounds, penalty).save(folder)
+    visitors = read_table(spark, data_dir, "page_views").select("account_id")
+    recent = read_table(spark, data_dir, "movie_ratings").where(F.col("rated_ts") >= rated_since)
+    lists = recommend(folder, visitors, recent.select("movie_id"), places)
+    saved = Factors.load(spark, folder)
+    subjects = stack_labelled({"account": saved.accounts, "movie": saved.movies}, "side")
+    keys = ["side", "subject_id"]
+    return subjects.toDF(*keys, "factors").join(lists, keys, "left").selectExpr(
+        *keys, "factors", "scores IS NOT NULL AS requested", "suggested_ids", "scores"
     )

@@ -1,73 +1,143 @@
-"""Each vector's best partners by dot product, exactly, from a blocked matrix product."""
+"""Each vector's best partners by dot product, exactly, without scoring all pairs.
+
+The longest candidates, a fixed number of them, win most places. They are sent to every task, and
+give each query a score to beat. The others are grouped into cells around a sample of them. A cell's
+centre, radius and longest member bound what any member can score, so a query goes only to the cells
+that could still beat its score.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from martkit.operators.blocks import to_numpy
+from martkit.operators.blocks import to_lists, to_numpy
 from martkit.operators.ranking import repeat_rows
+from martkit.reporting import report
 from martkit.session import rows_per_task, task_count
-from martkit.storage import Stored
+from martkit.storage import store
 
-_MATCH_COLUMNS = "of_left boolean, id bigint, match_id bigint, score double"
+_WINNERS = "id bigint, vector array<double>, match_ids array<bigint>, scores array<double>"
 # Scores are plain numbers in one array, so a task can hold many more of them than of rows.
 _SCORES_PER_ROW = 64
+_CELLS_PER_BLOCK = 8
+_QUERIES_AT_ONCE = 1000
 
 
-def best_matches(left: Stored, right: Stored, count: int, both_ways: bool = True) -> DataFrame:
-    """For each left row (``id``, ``vector``) its ``count`` best right rows, and the reverse.
+def best_matches(queries: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
+    """Each query's ``id`` with the ``match_id``, ``score`` and ``place`` of its best candidates.
 
-    Returns ``of_left``, ``id``, ``match_id``, ``score`` and ``place``. Both tables are cut into
-    blocks, a task multiplies two blocks, and only each row's winners leave the task.
+    Both tables have ``id`` and ``vector``. ``candidates`` is read several times, so store it first.
     """
-    spark = left.frame.sparkSession
-    block_rows = math.isqrt(_SCORES_PER_ROW * rows_per_task(spark))
-    left_blocks, right_blocks = (max(1, math.ceil(s.rows / block_rows)) for s in (left, right))
-    tile = ["left_block", "right_block"]
-
-    def tiled(side: Stored, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        blocked = side.frame.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)))
-        repeated = repeat_rows(blocked.withColumn("tiles", F.lit(other_blocks)), "tiles")
-        return repeated.withColumnRenamed("copy", other).repartition(task_count(spark), *tile)
-
-    def multiply(one: pa.Table, other: pa.Table) -> pa.Table:
-        ids, other_ids = one["id"].to_numpy(), other["id"].to_numpy()
-        scores = np.empty((len(ids), len(other_ids)))
-        if scores.size:
-            np.matmul(to_numpy(one["vector"]), to_numpy(other["vector"]).T, out=scores)
-        forward = _winners(True, ids, other_ids, scores, count)
-        if not both_ways:
-            return forward
-        return pa.concat_tables([forward, _winners(False, other_ids, ids, scores.T, count)])
-
-    left_tiles = tiled(left, "left_block", left_blocks, "right_block", right_blocks)
-    right_tiles = tiled(right, "right_block", right_blocks, "left_block", left_blocks)
-    tiles = left_tiles.groupBy(tile).cogroup(right_tiles.groupBy(tile))
-    best_first = Window.partitionBy("of_left", "id").orderBy(F.desc("score"), "match_id")
+    block_rows = math.isqrt(_SCORES_PER_ROW * rows_per_task(queries.sparkSession))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    measured = candidates.select("id", "vector", length.alias("length"))
+    longest = measured.orderBy(F.desc("length"), F.desc("id")).limit(max(block_rows, count))
+    probes = longest.toArrow()
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _in_chunks(batches):
+            yield from _winners(count, chunk, probes).to_batches()
+
+    winners = queries.select("id", "vector").mapInArrow(probe, _WINNERS)
+    if others := candidates.count() - probes.num_rows:
+        last = F.struct(*(F.lit(probes[key][-1].as_py()).alias(key) for key in ("length", "id")))
+        rest = measured.where(F.struct("length", "id") < last)
+        cells = min(math.ceil(_CELLS_PER_BLOCK * others / block_rows), block_rows)
+        winners = store(winners).frame
+        winners = winners.union(_search_cells(winners, rest, cells, block_rows, count))
+    best_first = Window.partitionBy("id").orderBy(F.desc("score"), "match_id")
     return (
-        tiles.applyInArrow(multiply, _MATCH_COLUMNS)
+        winners.select("id", F.inline(F.arrays_zip("match_ids", "scores")))
+        .toDF("id", "match_id", "score")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= count)
     )
 
 
-def _winners(
-    of_left: bool, ids: np.ndarray, match_ids: np.ndarray, scores: np.ndarray, count: int
-) -> pa.Table:
-    count = min(count, len(match_ids))
-    best = np.empty((len(ids), 0), int)
-    if scores.size:
-        best = np.argpartition(scores, -count, axis=1)[:, -count:]
+def _search_cells(
+    probed: DataFrame, candidates: DataFrame, cell_count: int, block_rows: int, count: int
+) -> DataFrame:
+    """The winners in each cell that is worth a visit. A crowded cell is cut into tiles."""
+    sample = candidates.orderBy(F.xxhash64("id")).limit(cell_count)
+    centres = to_numpy(sample.toArrow()["vector"])
+    columns = "id bigint, vector array<double>, length double, cell bigint, distance double"
+    members = store(candidates.mapInArrow(partial(_into_cells, centres), columns)).frame
+    extents = members.groupBy("cell").agg(F.max("distance"), F.max("length")).toArrow()
+    numbers, radii, longest = map(to_numpy, extents.columns)
+    cells = _Cells(numbers, centres[numbers], radii, longest)
+    visits = store(probed.mapInArrow(cells.visits, "id bigint, vector array<double>, cell bigint"))
+    report("best matches", cells=len(numbers), visits=visits.rows)
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias(f"{name}s"))
+
+    # There are at most ``cell_count`` cells, which is at most one block's rows.
+    shapes = blocks(visits.frame, "query_block").join(blocks(members, "member_block"), "cell")
+    shapes, tile = F.broadcast(store(shapes).frame), ["cell", "query_block", "member_block"]
+
+    def tiled(side: DataFrame, own: str, other: str) -> GroupedData:
+        blocked = side.join(shapes, "cell").withColumn(own, F.pmod(F.xxhash64("id"), f"{own}s"))
+        repeated = repeat_rows(blocked, f"{other}s").withColumnRenamed("copy", other)
+        dealt = repeated.repartition(task_count(side.sparkSession), *tile)
+        return dealt.select("id", "vector", *tile).groupBy(tile)
+
+    asking = tiled(visits.frame, "query_block", "member_block")
+    tiles = asking.cogroup(tiled(members, "member_block", "query_block"))
+    return tiles.applyInArrow(lambda queries, others: _winners(count, queries, others), _WINNERS)
+
+
+def _into_cells(centres: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in _in_chunks(batches):
+        vectors = to_numpy(chunk["vector"])
+        cells = (vectors @ centres.T - 0.5 * np.square(centres).sum(axis=1)).argmax(axis=1)
+        distances = np.linalg.norm(vectors - centres[cells], axis=1)
+        yield chunk.append_column("cell", cells).append_column("distance", distances)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    numbers: np.ndarray
+    centres: np.ndarray
+    radii: np.ndarray
+    longest: np.ndarray
+
+    def visits(self, probed: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query once for each cell whose bound is above its worst winner so far."""
+        for chunk in _in_chunks(probed):
+            vectors = to_numpy(chunk["vector"])
+            lengths = np.linalg.norm(vectors, axis=1, keepdims=True)
+            in_ball = vectors @ self.centres.T + lengths * self.radii
+            to_beat = to_numpy(chunk["scores"]).min(axis=1, keepdims=True)
+            rows, cells = np.nonzero(np.minimum(in_ball, lengths * self.longest) > to_beat)
+            visitors = chunk.select(["id", "vector"]).take(rows)
+            yield visitors.append_column("cell", self.numbers[cells])
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, _QUERIES_AT_ONCE):
+            yield batch.slice(first, _QUERIES_AT_ONCE)
+
+
+def _winners(count: int, queries: pa.Table | pa.RecordBatch, candidates: pa.Table) -> pa.Table:
+    if not queries.num_rows or not candidates.num_rows:
+        return pa.table({})
+    count = min(count, candidates.num_rows)
+    scores = to_numpy(queries["vector"]) @ to_numpy(candidates["vector"]).T
+    best = np.argpartition(scores, -count, axis=1)[:, -count:]
     return pa.table(
         {
-            "of_left": np.full(best.size, of_left),
-            "id": np.repeat(ids, count),
-            "match_id": match_ids[best.ravel()],
-            "score": np.take_along_axis(scores, best, axis=1).ravel(),
+            "id": queries["id"],
+            "vector": queries["vector"].cast(pa.list_(pa.float64())),
+            "match_ids": to_lists(to_numpy(candidates["id"])[best]),
+            "scores": to_lists(np.take_along_axis(scores, best, axis=1)),
         }
     )

@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from martkit.ml import patterns, recommendations
-from tests.compare import assert_rows, records_of
+from tests.compare import assert_rows, records_of, rows_of
 from tests.tables import at, read_rows, write_tables
 
 
@@ -24,10 +24,7 @@ def root_mean_square(errors):
     return np.sqrt(np.mean(np.square(errors)))
 
 
-@pytest.mark.parametrize("large_catalogue", [False, True])
-def test_rating_predictions(spark, odd_dir, request, reported, large_catalogue):
-    if large_catalogue:
-        request.getfixturevalue("as_if_large")
+def test_rating_predictions_at_any_task_size(spark, odd_dir, request, reported):
     pairs = mean_ratings(odd_dir)
     pairs.insert(2, "held_out", (pairs.account_id % 5 + pairs.movie_id % 5) % 5 == 0)
     training = pairs[~pairs.held_out]
@@ -40,6 +37,8 @@ def test_rating_predictions(spark, odd_dir, request, reported, large_catalogue):
     assert root_mean_square(errors[~found.held_out]) <= 0.7 * training.rating.std()
     held_out_error = reported()["rating predictions"][0]["held_out_rmse"]
     assert held_out_error == pytest.approx(root_mean_square(errors[found.held_out]))
+    request.getfixturevalue("as_if_large")
+    assert_rows(recommendations.rating_predictions(spark, odd_dir), rows_of(predicted), 1e-6)
 
 
 @pytest.mark.parametrize("implicit", [False, True])
@@ -57,6 +56,23 @@ def test_recommendations_are_the_greatest_products(spark, odd_dir, implicit):
             assert np.allclose(rows.score, scores[rows.suggested_id])
 
 
+def test_requests_are_served_from_the_saved_factors(spark, sample_dir, folder):
+    served = recommendations.recommendations_on_request(
+        spark, sample_dir, places=3, rounds=1, model_dir=folder.uri
+    )
+    found = records_of(served).set_index(["side", "subject_id"]).sort_index()
+    accounts, movies = found.loc["account"], found.loc["movie"]
+    visitors = {row["account_id"] for row in read_rows(sample_dir, "page_views")}
+    assert set(accounts.index[accounts.requested]) == visitors.intersection(accounts.index)
+    assert found[~found.requested].scores.isna().all() and not movies.requested.all()
+
+    subject = int(movies.index[0])
+    ids = spark.createDataFrame([(subject,), (subject,), (None,), (-5,)], "wanted long")
+    scores = accounts.factors.map(movies.factors[subject].dot).nlargest(2)
+    lists = recommendations.recommend(folder.uri, ids.limit(0), ids, places=2)
+    assert_rows(lists, [("movie", subject, scores.index.tolist(), scores.tolist())])
+
+
 def test_one_absurd_rating_does_not_stop_the_fit(spark, sample_dir, tmp_path):
     ratings = [*read_rows(sample_dir, "movie_ratings"), (42, 1, 1e12, None)]
     data_dir = write_tables(tmp_path, movie_ratings=ratings)

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.ml import PipelineModel
 
 from martkit.ml import chat_models, text_models
 from martkit.ml.text_features import hashed_features
+from martkit.session import ROWS_PER_TASK, temporary_settings
 from tests.compare import assert_rows, records_of, rows_of
 from tests.tables import read_rows, split_tokens, write_tables
 
@@ -101,6 +103,15 @@ def test_similar_words_share_a_subject(spark, two_subjects):
     assert np.allclose(lines[last["line_id"]], mean) and not lines[0].any()
 
 
-def test_lines_stay_when_the_vocabulary_is_cut(spark, two_subjects):
-    found = chat_models.word_embeddings(spark, two_subjects, vocabulary_size=4)
-    assert_rows(found.groupBy("kind").count(), [("word", 4), ("line", 1003)])
+def test_every_word_that_is_common_enough_is_learned(spark, as_if_large, tmp_path):
+    words = ["".join(letters) for letters in product("bcdfghjklm", repeat=3)]
+    texts = [" ".join(words[i::100]) for i in range(100)] * 3 + ["twice twice"]
+    data_dir = write_tables(tmp_path, chat_lines=[(i, None, None, t) for i, t in enumerate(texts)])
+    found = chat_models.word_embeddings(spark, data_dir, size=2, min_count=3, passes=1)
+    assert_rows(found.where("kind = 'word'").select("word"), zip(words))
+    topics = chat_models.chat_topics(spark, data_dir, 2, top_words=2000, passes=2, min_count=3)
+    assert_rows(topics.where("kind = 'topic'").selectExpr("sort_array(top_words)"), [[words]] * 2)
+    with temporary_settings(spark, {ROWS_PER_TASK: "250000"}):
+        in_one_block = chat_models.chat_topics(spark, data_dir, 2, passes=2, min_count=3)
+    shares = ["line_id", "topic_shares"]
+    assert_rows(in_one_block.select(shares), rows_of(topics.select(shares)))
