@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions import draws
 from martkit.functions.numeric import is_finite
 from martkit.jobs import job
-from martkit.operators.joins import bucket_pairs, tiled_join
+from martkit.operators.joins import bucket_pairs, counted_lookup, tiled_join
 from martkit.reporting import report
 from martkit.sources.tables import read_table
 from martkit.storage import store
@@ -38,52 +37,59 @@ def sparse_matrix_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return multiply(follows, ratings).toDF("account_id", "movie_id", "product", "terms")
 
 
-def _scaled_cells(cells: DataFrame, threshold: float, seed: int) -> DataFrame:
-    """Cells scaled so that products add up to the ``cosine``, or on average so in ``estimate``.
-
-    The estimate is DIMSUM (Zadeh and Carlsson, 2013): a long column keeps only a random part of
-    its cells, enough to estimate cosines above ``threshold`` well.
-    """
-    lengths = store(cells.groupBy("col").agg(F.expr("sqrt(sum(value * value)) AS length")))
-    enough = math.sqrt(10 * math.log(max(lengths.rows, 2)) / threshold)
-    value, length = F.col("value"), F.col("length")
-    kept = draws.uniform(seed, "cells", "row", "col") * length < enough
-    return cells.join(lengths.frame, "col").select(
-        "row",
-        "col",
-        (value / length).alias("cosine"),
-        F.when(kept, value / F.least(length, F.lit(enough))).otherwise(0.0).alias("estimate"),
-    )
+def _with_lengths(cells: DataFrame) -> tuple[DataFrame, int]:
+    """Each cell with the ``length`` of its column, and the number of columns."""
+    length = F.expr("sqrt(sum(value * value)) AS length")
+    lengths = store(cells.groupBy("col").agg(length, F.count("*").alias("cells")))
+    return counted_lookup(cells, lengths.frame, ["col"], "cells"), lengths.rows
 
 
-def _column_products(scaled: DataFrame, values: Sequence[str]) -> DataFrame:
+def _column_products(cells: DataFrame, scaled: Column, name: str) -> DataFrame:
     """The upper triangle of the Gram matrix. Only cells of one row are ever multiplied."""
-    products = [F.expr(f"sum({value}_a * {value}_b) AS {value}") for value in values]
-    pairs = bucket_pairs(scaled.select("row", "col", *values), "row", "col")
-    return pairs.groupBy("col_a", "col_b").agg(*products)
+    pairs = bucket_pairs(store(cells.select("row", "col", scaled.alias("x"))).frame, "row", "col")
+    return pairs.groupBy("col_a", "col_b").agg(F.expr(f"sum(x_a * x_b) AS {name}"))
+
+
+def column_cosines(cells: DataFrame) -> DataFrame:
+    """The exact ``cosine`` of all columns that share a row."""
+    return _column_products(_with_lengths(cells)[0], F.expr("value / length"), "cosine")
 
 
 def estimated_cosines(cells: DataFrame, threshold: float, seed: int = 7) -> DataFrame:
-    """Estimated cosines between columns, for less work than `column_cosines` takes."""
-    sampled = _scaled_cells(cells, threshold, seed).where("estimate != 0")
-    return _column_products(sampled, ["estimate"])
+    """An ``estimate`` of the cosines, for less work than `column_cosines` takes.
 
+    This is DIMSUM (Zadeh and Carlsson, 2013): a long column keeps only a random part of its cells,
+    enough to estimate cosines above ``threshold`` well, and only those are paired.
+    """
+    measured, columns = _with_lengths(cells)
+    enough = math.sqrt(10 * math.log(max(columns, 2)) / threshold)
+    kept = measured.where(draws.uniform(seed, "cells", "row", "col") * F.col("length") < enough)
+    return _column_products(kept, F.col("value") / F.least("length", F.lit(enough)), "estimate")
 
-def column_cosines(cells: DataFrame, threshold: float, seed: int = 7) -> DataFrame:
-    """The exact cosine of all columns that share a row, beside what `estimated_cosines` gives."""
-    return _column_products(_scaled_cells(cells, threshold, seed), ["cosine", "estimate"])
+
+def _rating_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings = read_table(spark, data_dir, "movie_ratings")
+    positive = ratings.where(is_finite("rating") & (F.col("rating") > 0))
+    means = positive.groupBy("account_id", "movie_id").agg(F.avg("rating"))
+    return store(means.toDF("row", "col", "value")).frame
+
+
+@job
+def movie_similarity_estimates(
+    spark: SparkSession, data_dir: str, threshold: float = 0.1
+) -> DataFrame:
+    """Only the estimated cosines between movies, from a sample of each popular movie's ratings."""
+    estimates = estimated_cosines(_rating_cells(spark, data_dir), threshold)
+    return estimates.toDF("movie_a", "movie_b", "estimate")
 
 
 @job
 def movie_similarities(spark: SparkSession, data_dir: str, threshold: float = 0.1) -> DataFrame:
     """The exact and the estimated cosine between each two movies that share a rater."""
-    ratings = (
-        read_table(spark, data_dir, "movie_ratings")
-        .where(is_finite("rating") & (F.col("rating") > 0))
-        .groupBy(F.col("account_id").alias("row"), F.col("movie_id").alias("col"))
-        .agg(F.avg("rating").alias("value"))
-    )
+    cells = _rating_cells(spark, data_dir)
+    estimates = estimated_cosines(cells, threshold)
+    both = column_cosines(cells).join(estimates, ["col_a", "col_b"], "left")
+    cosines = store(both.fillna(0.0, "estimate"))
     error = F.avg(F.abs(F.col("estimate") - F.col("cosine")))
-    cosines = store(column_cosines(store(ratings).frame, threshold))
     report("cosine estimate", **cosines.measure(mean_absolute_error=error))
     return cosines.frame.toDF("movie_a", "movie_b", "cosine", "estimate")

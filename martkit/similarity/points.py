@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,48 +15,44 @@ from martkit.functions.vectors import squared_distance, squared_distance_to
 from martkit.jobs import job
 from martkit.operators.blocks import to_lists, to_numpy
 from martkit.operators.joins import bucket_pairs
+from martkit.reporting import report
 from martkit.similarity.copies import pairs_with_copies
 from martkit.sources.points import DIMENSIONS, usable_points
 from martkit.storage import Stored, store
 
 DEFAULT_KEY = (0.5,) * DIMENSIONS
+# Widths of cubes, as multiples of the radius. In ten dimensions, each has under a tenth of the
+# volume of the one before.
+_CUBE_WIDTHS = (3.0, 2.0, 1.5, 1.15, 0.9)
 
 
 def close_vectors(
-    items: DataFrame,
-    size: int,
-    radius: float,
-    recall: float = 0.99,
-    cell_radii: float = 3.0,
-    seed: int = 7,
+    items: DataFrame, size: int, radius: float, recall: float = 0.99, seed: int = 7
 ) -> DataFrame:
     """Pairs of ``items`` (``id``, ``content``) closer than ``radius``, with their true distance.
 
-    Space is cut into cubes ``cell_radii`` times as wide as the radius, by several grids that are
-    turned and shifted at random. Only vectors in one cube are compared. There are enough grids
-    that even a pair at the full radius meets with probability ``recall``; narrower cubes need
-    more grids and give fewer false candidates, which pays on dense data.
+    Space is cut into cubes by several grids that are turned and shifted at random, and only vectors
+    in one cube are compared. The denser the vectors lie, the narrower the cubes are made, until a
+    vector meets about one other in its cube. There are enough grids that even a pair at the full
+    radius meets with probability ``recall``, whatever the width.
     """
-    # A pair is parted most easily when its offset is spread evenly over all axes.
-    together = (1 - 1 / (cell_radii * math.sqrt(size))) ** size
-    grids = math.ceil(math.log1p(-recall) / math.log1p(-together))
-    random = np.random.default_rng(seed)
-    turns = [np.linalg.qr(random.normal(size=(size, size))).Q for _ in range(grids)]
-    axes = np.hstack(turns) / (cell_radii * radius)
-    shifts = random.uniform(size=grids * size)
-    mixers = random.integers(2**63, size=(grids, size)) | 1
 
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scaled = np.clip(to_numpy(batch["content"]) @ axes + shifts, -(2.0**62), 2.0**62)
-            corners = np.floor(scaled).astype(np.int64).reshape(-1, grids, size)
-            cubes = (corners * mixers).sum(axis=2) + np.arange(grids)
-            yield pa.record_batch([batch["id"], to_lists(cubes)], ["id", "cubes"])
+    def members(vectors: DataFrame, width: float, grids: int) -> DataFrame:
+        locate = partial(_locate, size, width * radius, grids, seed)
+        located = store(vectors.mapInArrow(locate, "id bigint, cubes array<bigint>"))
+        return located.frame.select("id", F.explode("cubes").alias("cube"))
 
     def search(originals: Stored) -> DataFrame:
-        located = store(originals.frame.mapInArrow(locate, "id bigint, cubes array<bigint>"))
-        members = located.frame.select("id", F.explode("cubes").alias("cube"))
-        pairs = bucket_pairs(members, "cube", "id", details=originals.frame)
+        for width in (width for width in _CUBE_WIDTHS if width * math.sqrt(size) >= 2):
+            cubes = members(originals.frame, width, 1).groupBy("cube").count()
+            meetings = cubes.agg(F.expr("sum(count * (count - 1D) / 2)")).first()[0] or 0
+            if meetings <= originals.rows:
+                break
+        # A pair is parted most easily when its offset is spread evenly over all axes.
+        together = (1 - 1 / (width * math.sqrt(size))) ** size
+        grids = math.ceil(math.log1p(-recall) / math.log1p(-together))
+        report("close vectors", cube_radii=width, grids=grids, candidates_per_grid=meetings)
+        pairs = bucket_pairs(members(originals.frame, width, grids), "cube", "id", originals.frame)
         distance = F.sqrt(squared_distance("content_a", "content_b", size)).alias("distance")
         measured = pairs.select("id_a", "id_b", distance)
         return measured.where(F.col("distance") < radius).distinct()
@@ -63,6 +60,21 @@ def close_vectors(
     return pairs_with_copies(items, search)
 
 
+def _locate(
+    size: int, width: float, grids: int, seed: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A hash of each vector's cube in each grid."""
+    random = np.random.default_rng(seed)
+    axes = np.hstack([np.linalg.qr(random.normal(size=(size, size))).Q for _ in range(grids)])
+    shifts = random.uniform(size=grids * size)
+    mixers = random.integers(2**63, size=(grids, size)) | 1
+    for batch in batches:
+        scaled = np.clip(to_numpy(batch["content"]) @ axes / width + shifts, -(2.0**62), 2.0**62)
+        corners = np.floor(scaled).astype(np.int64).reshape(-1, grids, size)
+        cubes = (corners * mixers).sum(axis=2) + np.arange(grids)
+        yield pa.record_batch([batch["id"], to_lists(cubes)], ["id", "cubes"])
+
+
 @job
 def near_point_pairs(spark: SparkSession, data_dir: str, radius: float = 0.2) -> DataFrame:
     """Nearly all pairs of points that are closer than ``radius``, and no others."""

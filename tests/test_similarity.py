@@ -11,7 +11,11 @@ import pytest
 from martkit.similarity.documents import similar_documents
 from martkit.similarity.handles import similar_handles
 from martkit.similarity.matches import best_matches
-from martkit.similarity.matrices import estimated_cosines, movie_similarities
+from martkit.similarity.matrices import (
+    estimated_cosines,
+    movie_similarities,
+    movie_similarity_estimates,
+)
 from martkit.similarity.points import near_point_pairs
 from martkit.storage import store
 from tests.compare import assert_rows, records_of, rows_of
@@ -86,6 +90,9 @@ def test_movie_cosines(spark, odd_dir, as_if_large, reported):
     pairs = records_of(found)
     error = reported()["cosine estimate"][0]["mean_absolute_error"]
     assert error == pytest.approx((pairs.estimate - pairs.cosine).abs().mean())
+    assert (pairs.estimate - pairs.cosine)[pairs.cosine >= 0.1].abs().mean() <= 0.06
+    estimated = rows_of(found.drop("cosine").where("estimate != 0"))
+    assert_rows(movie_similarity_estimates(spark, odd_dir), estimated)
 
 
 def test_cosine_estimate_of_long_columns(spark):
@@ -96,16 +103,30 @@ def test_cosine_estimate_of_long_columns(spark):
     assert 0.02 < estimates.std() < 0.1
 
 
-def test_best_matches_across_blocks(spark, as_if_large):
-    left, right = (np.random.default_rng(n).normal(size=(n, 3)) for n in (120, 60))
+@pytest.mark.parametrize("unit_length", [False, True])
+def test_best_matches_are_exact_and_skip_most_cells(spark, as_if_large, reported, unit_length):
+    left, right = (np.random.default_rng(n).normal(size=(n, 3)) for n in (120, 700))
+    if unit_length:
+        right /= np.linalg.norm(right, axis=1, keepdims=True)
     tables = (
         store(spark.createDataFrame(enumerate(side.tolist()), "id long, vector array<double>"))
         for side in (left, right)
     )
     expected = [
-        (of_left, own, match, row[match], place)
-        for of_left, scores in ((True, left @ right.T), (False, right @ left.T))
-        for own, row in enumerate(scores)
+        (own, match, row[match], place)
+        for own, row in enumerate(left @ right.T)
         for place, match in enumerate(np.argsort(-row)[:4], 1)
     ]
-    assert_rows(best_matches(*tables, 4), expected)
+    assert_rows(best_matches(*(table.frame for table in tables), 4), expected)
+    (search,) = reported()["best matches"]
+    assert search["visits"] < 0.3 * len(left) * search["cells"]
+
+
+def test_dense_points_get_narrower_cubes_and_keep_their_recall(spark, tmp_path, reported):
+    features = np.random.default_rng(0).normal(scale=0.12, size=(1500, 10))
+    rows = [{"point_id": i, "features": vector} for i, vector in enumerate(features.tolist())]
+    distances = np.linalg.norm(features[:, None] - features, axis=2)
+    true = {(a, b): distances[a, b] for a, b in np.argwhere(distances < 0.2).tolist() if a < b}
+    assert_nearly_all(near_point_pairs(spark, write_tables(tmp_path, labeled_points=rows)), true)
+    (search,) = reported()["close vectors"]
+    assert search["cube_radii"] < 3 and search["candidates_per_grid"] <= len(rows)
