@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from martkit.functions.vectors import dot
 from martkit.jobs import job
-from martkit.ml.datasets import class_sizes, last_digit_from
+from martkit.ml.datasets import as_label, class_sizes, last_digit_from
 from martkit.ml.fitting import SEED, TREE_DEPTH, fit_all
 from martkit.ml.kernels import logistic_derivatives
 from martkit.operators.bags import stack_labelled
 from martkit.operators.blocks import cached_batches
+from martkit.operators.ranking import running_totals
 from martkit.reporting import no_rows, report, small_table
 from martkit.sources.points import DIMENSIONS, usable_points
 from martkit.storage import store
@@ -32,6 +33,7 @@ from martkit.storage import store
 ELASTIC_NET = {"regParam": 0.3, "elasticNetParam": 0.8}
 HIDDEN_LAYERS = (5, 4)
 
+_TRAINS = "NOT held_out AND binary_label IN (0, 1)"
 _POINT = "model string, point_id bigint, held_out boolean"
 
 
@@ -46,21 +48,24 @@ def _split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _as_label(index: Column, classes: int, name: str = "label") -> Column:
-    """Declaring the number of classes spares each estimator a pass to find it."""
-    attribute = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    return index.cast("double").alias(name, metadata=attribute)
-
-
 def _binary_training(points: DataFrame) -> DataFrame:
-    labelled = points.where("NOT held_out AND binary_label IN (0, 1)")
-    return labelled.select("features", _as_label(F.col("binary_label"), 2))
+    labelled = points.where(_TRAINS)
+    return labelled.select("features", as_label(F.col("binary_label"), 2))
 
 
 def _margin(model: Model) -> Column:
     return dot("values", model.coefficients.toArray()) + model.intercept
 
 
+def best_threshold(rows: DataFrame, score: str, label: str) -> tuple[float, float]:
+    """The score from which on to predict label 1 for the best F1, and that F1; all are tried."""
+    tally = rows.groupBy(score).agg(F.count("*").alias("rows"), F.sum(label).alias("positives"))
+    found, predicted = "positives_total - positives_before", "rows_total - rows_before"
+    f1 = F.expr(f"2 * ({found}) / ({predicted} + positives_total) AS f1")
+    scored = running_totals(tally, score, ["rows", "positives"]).select(score, f1)
+    return tuple(scored.orderBy(F.desc("f1"), score).first())
+
+
 def _held_out_accuracy(predictions: Mapping[str, DataFrame], label: str) -> tuple[DataFrame, dict]:
     """Stack the models' predictions, measuring each model while they are stored."""
     columns = ["point_id", "held_out", label, "int(prediction) AS prediction"]
@@ -86,10 +91,9 @@ def linear_classifiers(
     models = fit_all(estimators, _binary_training(points), model_dir)
     for name, model in models.items():
         report(name, coefficients=model.coefficients.toArray(), intercept=model.intercept)
-    thresholds = models["logistic"].summary.fMeasureByThreshold
-    threshold, f1 = thresholds.orderBy(F.desc("F-Measure"), "threshold").first()
-    report("logistic threshold", threshold=threshold, training_f1=f1)
     margins = points.withColumns({name: _margin(model) for name, model in models.items()})
+    margin, f1 = best_threshold(margins.where(_TRAINS), "logistic", "binary_label")
+    report("logistic threshold", threshold=0.5 + 0.5 * np.tanh(margin / 2), training_f1=f1)
     kept = ["point_id", "held_out", "binary_label"]
     return margins.unpivot(kept, list(models), "model", "margin").selectExpr(
         "model", *kept, "margin", "int(margin > 0) AS prediction"
@@ -131,8 +135,8 @@ def multiclass_classifiers(
     versus = {f"is_class_{i}": label == value for i, value in enumerate(classes)}
     training = labelled.select(
         "features",
-        _as_label(F.array_position(F.lit(classes), label) - 1, len(classes)),
-        *[_as_label(is_class, 2, name) for name, is_class in versus.items()],
+        as_label(F.array_position(F.lit(classes), label) - 1, len(classes)),
+        *[as_label(is_class, 2, name) for name, is_class in versus.items()],
     )
     layers = [DIMENSIONS, *HIDDEN_LAYERS, len(classes)]
     estimators = {

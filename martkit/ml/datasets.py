@@ -16,6 +16,12 @@ def last_digit_from(key: str, digit: int) -> Column:
     return F.abs(F.col(key) % 10) >= digit
 
 
+def as_label(index: Column, classes: int, name: str = "label") -> Column:
+    """Declaring the number of classes spares each estimator a pass to find it."""
+    attribute = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    return index.cast("double").alias(name, metadata=attribute)
+
+
 def class_sizes(training: DataFrame, label: str) -> dict:
     """The rows per label, by ascending label. Each is a part of the model, so they must be few."""
     sizes = training.groupBy(label).count().take(MOST_CLASSES + 1)

@@ -1,4 +1,4 @@
-"""Principal components and singular vectors of a tall matrix, from its small Gram matrix."""
+"""Principal components and singular vectors of a tall matrix, from its small QR factor."""
 
 from __future__ import annotations
 
@@ -8,38 +8,34 @@ from pyspark.sql import functions as F
 
 from martkit.functions.vectors import dot
 from martkit.jobs import job
-from martkit.ml.kernels import gram_matrix
+from martkit.ml.kernels import triangular_factor
 from martkit.reporting import small_table
 from martkit.sources.points import DIMENSIONS, usable_points
 from martkit.storage import output_folder
 
-# Eigenvalues below this share of the greatest are rounding noise.
+# Singular values below this share of the greatest are rounding noise.
 _RANK_TOLERANCE = 1e-13
 
 
-def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest eigenvalues, and their vectors as rows with the largest entry positive."""
-    values, columns = np.linalg.eigh(matrix)
-    vectors = columns.T[::-1][:count]
+def _leading_pairs(factor: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest singular values, and right vectors as rows with the largest entry positive."""
+    _, values, vectors = np.linalg.svd(factor)
     largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=1, keepdims=True), axis=1)
-    return values[::-1][:count], vectors * np.sign(largest)
+    return values[:count], (vectors * np.sign(largest))[:count]
 
 
 def principal_axes(points: DataFrame, size: int, count: int) -> np.ndarray:
     """The ``count`` directions in which the ``features`` vary most, as unit rows."""
-    # Measuring from any one point keeps the sums precise when the cloud is far from zero.
-    first = points.select("features").first()
-    origin = np.append(first.features if first else np.zeros(size), 0.0)
-    sums = gram_matrix(points.selectExpr("features", "1D AS one"), size + 1, origin)
-    scatter = sums[:-1, :-1] - np.outer(sums[-1, :-1], sums[-1, :-1]) / max(sums[-1, -1], 1)
-    return leading_eigenpairs(scatter, count)[1]
+    # What is left of the columns beside a first column of ones is the columns less their means.
+    factor = triangular_factor(points.selectExpr("1D AS one", "features"), size + 1)
+    return _leading_pairs(factor[1:, 1:], count)[1]
 
 
 def singular_pairs(points: DataFrame, size: int, count: int) -> list[tuple[float, np.ndarray]]:
     """The leading singular values and right vectors of the ``features``, up to their rank."""
-    squares, vectors = leading_eigenpairs(gram_matrix(points.select("features"), size), count)
-    real = squares > squares[0] * _RANK_TOLERANCE
-    return list(zip(np.sqrt(squares[real]), vectors[real]))
+    values, vectors = _leading_pairs(triangular_factor(points.select("features"), size), count)
+    real = values > values[0] * _RANK_TOLERANCE
+    return list(zip(values[real], vectors[real]))
 
 
 @job

@@ -2,22 +2,46 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from martkit.operators.blocks import sum_over_blocks
+from martkit.operators.blocks import sum_over_blocks, to_lists, to_numpy
+from martkit.session import task_count
 
 
-def gram_matrix(rows: DataFrame, size: int, origin: np.ndarray | float = 0.0) -> np.ndarray:
-    """XᵀX, where a row of X is a row's numbers and vectors side by side, less ``origin``."""
+def gram_matrix(rows: DataFrame, size: int) -> np.ndarray:
+    """XᵀX, where a row of X is a row's numbers and vectors side by side."""
 
     def products(*columns: np.ndarray) -> np.ndarray:
-        block = np.column_stack(columns) - origin
+        block = np.column_stack(columns)
         return block.T @ block
 
     return sum_over_blocks(rows, products, (size, size))
 
 
+def triangular_factor(rows: DataFrame, size: int) -> np.ndarray:
+    """The R of X = QR. Unlike the `gram_matrix`, it keeps small directions beside a huge one.
+
+    Stacked factors have the same R as their rows, so tasks reduce rows, and fewer tasks factors.
+    """
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = np.zeros((size, size))
+        for batch in batches:
+            block = np.column_stack([to_numpy(column) for column in batch.columns])
+            factor = np.linalg.qr(np.vstack([factor, block]), "r")
+        yield pa.record_batch({"row": to_lists(factor)})
+
+    merging_tasks = math.isqrt(task_count(rows.sparkSession))
+    factors = rows.mapInArrow(reduce, "row array<double>").repartition(merging_tasks)
+    merged = factors.mapInArrow(reduce, "row array<double>").toArrow()["row"].to_pylist()
+    return np.linalg.qr(np.vstack([np.zeros((size, size)), *merged]), "r")
+
+
 def cluster_sums(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The number and the sum of the vectors nearest to each centre; ties go to the first."""
     clusters, size = centres.shape

@@ -125,7 +125,7 @@ def tune_text_classifier(
     validator = CrossValidator(
         estimator=classifier,
         estimatorParamMaps=grid,
-        evaluator=BinaryClassificationEvaluator(),
+        evaluator=BinaryClassificationEvaluator(numBins=0),
         numFolds=folds,
         foldCol="fold",
         parallelism=CONCURRENT_JOBS,

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.clustering import KMeansModel
 
 from martkit.ml import classifiers, clustering, decomposition
+from martkit.ml.tree_rules import decision_tree_rules
 from tests.compare import assert_rows, records_of, rows_of
 from tests.tables import read_points, read_rows, write_tables
 
@@ -119,6 +120,42 @@ def test_truncated_svd(spark, odd_dir, folder):
     assert_rows(spark.read.parquet(folder.uri), zip(points.point_id, left))
 
 
+def test_one_huge_point_hides_no_component(spark, tmp_path):
+    features = np.random.default_rng(0).normal(size=(300, 10))
+    features[0, 3] = 1e8
+    rows = [{"point_id": i, "features": vector} for i, vector in enumerate(features.tolist())]
+    found = decomposition.truncated_svd(spark, write_tables(tmp_path, labeled_points=rows))
+    assert_rows(found.select("singular_value"), zip(np.linalg.svdvals(features)[:5]), 1e-7)
+
+
+def test_the_best_threshold_is_chosen_from_all_scores(spark):
+    rows = spark.range(20_000).selectExpr("id / 7 score", "int(hash(id) % 9000 < id - 9000) y")
+    labels = records_of(rows.orderBy("score")).y.to_numpy()
+    f1 = 2 * labels[::-1].cumsum()[::-1] / (np.arange(len(labels), 0, -1) + labels.sum())
+    assert classifiers.best_threshold(rows, "score", "y") == (f1.argmax() / 7, f1.max())
+
+
+def test_tree_rules_route_the_points_as_counted(spark, larger_dir, reported):
+    points, features = read_points(larger_dir)
+    labels = points.binary_label.to_numpy()
+    nodes = records_of(decision_tree_rules(spark, larger_dir)).set_index("node_id").sort_index()
+    inside = {1: np.isin(labels, [0, 1])}
+    for number, node in nodes.iterrows():
+        share = labels[inside[number]].mean()
+        assert (node.points, node.positives) == (inside[number].sum(), labels[inside[number]].sum())
+        assert node.impurity == pytest.approx(2 * share * (1 - share))
+        if node.gain > 0:
+            low = features[:, int(node.feature)] <= node.threshold
+            inside |= {2 * number: inside[number] & low, 2 * number + 1: inside[number] & ~low}
+    assert list(nodes.index) == sorted(inside)
+    assert nodes.groupby("feature").importance.first().sum() == pytest.approx(1)
+    leaves = nodes[nodes.feature.isna()]
+    right = np.where(leaves.prediction, leaves.positives, leaves.points - leaves.positives).sum()
+    guessing = max(nodes.positives[1], nodes.points[1] - nodes.positives[1])
+    assert (right - guessing) / nodes.points[1] >= 0.3
+    assert reported()["decision tree"][0]["rules"][0].startswith("if feature")
+
+
 def test_svd_stops_at_the_rank(spark, tmp_path):
     rows = [{"point_id": i, "features": [0.1 * i] * 5 + [0.3] * 5} for i in range(20)]
     data_dir = write_tables(tmp_path, labeled_points=rows)
