@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs import job
+from martkit.session import temporary_settings
 from martkit.sources.tables import read_table
-from martkit.storage import SharedPath, output_folder, write_and_read
+from martkit.storage import SharedPath, output_folder, store, write_and_read
 
 # The declared top-level fields of a profile, and the kind of value that each holds.
 DECLARED_KINDS = {"visits": "bigint", "verified": "boolean", "address": "struct", "aka": "array"}
@@ -91,27 +92,36 @@ def json_profiles_ingest(
     return ingest_profiles(profiles, folder).drop("corrupt_text")
 
 
+def fitting_types(counts: DataFrame, field: str) -> DataFrame:
+    """From rows of a ``field``, a `json_kind` and its ``count``: the type that fits each field.
+
+    Returns ``inferred_type``, all ``occurrences``, and those that are ``filled``.
+    """
+    by_field = counts.groupBy(field).agg(
+        F.sort_array(F.collect_set("kind")).alias("kinds"),
+        F.sum("count").alias("occurrences"),
+        F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
+    )
+    fitting = """CASE WHEN size(kinds) = 1 THEN kinds[0]
+                      WHEN kinds = array('bigint', 'double') THEN 'double'
+                      ELSE 'string' END AS inferred_type"""
+    return by_field.selectExpr(field, fitting, "occurrences", "filled")
+
+
 def discover_fields(rows: DataFrame, text: str) -> DataFrame:
-    """The top-level fields of all JSON objects in a column, each with the type that fits it."""
-    return (
+    """The top-level fields of all JSON objects in a column, each with the type that fits it.
+
+    Of a name that an object repeats, the last value counts.
+    """
+    counts = (
         with_json_fields(rows, text)
         .select(F.explode_outer("fields").alias("field_name", "value"))
         .where("field_name IS NOT NULL")
         .groupBy("field_name", json_kind(F.col("value")).alias("kind"))
         .count()
-        .groupBy("field_name")
-        .agg(
-            F.sort_array(F.collect_list("kind")).alias("kinds"),
-            F.expr("sum(if(kind IS NULL, 0, count)) AS filled"),
-        )
-        .selectExpr(
-            "field_name",
-            """CASE WHEN size(kinds) = 1 THEN kinds[0]
-                    WHEN kinds = array('bigint', 'double') THEN 'double'
-                    ELSE 'string' END AS inferred_type""",
-            "filled",
-        )
     )
+    with temporary_settings(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return store(fitting_types(counts, "field_name").drop("occurrences")).frame
 
 
 @job
