@@ -4,21 +4,20 @@ from __future__ import annotations
 
 import json
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.jobs import job
-from martkit.operators.bags import stack
 from martkit.plans.gold import GOLD_SCHEMA, LONGEST_TRIP, TRIPS_PER_MONTH, GoldSchema
 from martkit.plans.refresh import LATEST_MONTH, Mart
-from martkit.reporting import no_rows
 from martkit.sources.catalog import CatalogSchema
 from martkit.sources.fleets import FLEETS, LAST_YEAR
 from martkit.sources.landing import LandingFolder
-from martkit.storage import SharedPath, output_folder, store
+from martkit.storage import OwnFolder, SharedPath, output_folder
 
 PUBLISHED, SKIPPED, FAILED = "published", "skipped", "failed"
 
@@ -56,20 +55,27 @@ class RunLedger:
 
 
 def run_month(
-    mart: Mart, ledger: RunLedger, run_date: date, retries: int = 1, pause: float = 0
+    mart: Mart,
+    ledger: RunLedger,
+    run_date: date,
+    retries: int = 1,
+    pause: float = 0,
+    finish: Callable[[], None] | None = None,
 ) -> str:
     """Refresh from the files up to ``run_date``, and try again ``pause`` seconds after a failure.
 
-    The last failure is raised with its cause.
+    A run that publishes is recorded only after ``finish``. The last failure is raised.
     """
     try:
         outcome = PUBLISHED if mart.refresh(run_date, until=run_date) else SKIPPED
+        if outcome == PUBLISHED and finish is not None:
+            finish()
     except Exception as error:
         ledger.record(run_date, FAILED, f"{type(error).__name__}: {error}")
         if retries == 0:
             raise
         time.sleep(pause)
-        return run_month(mart, ledger, run_date, retries - 1, pause)
+        return run_month(mart, ledger, run_date, retries - 1, pause, finish)
     ledger.record(run_date, outcome)
     return outcome
 
@@ -82,18 +88,6 @@ def catch_up(
     return {month: run_month(mart, ledger, month, pause=pause) for month in months}
 
 
-class _StopOnce:
-    """Stops the first run that has published a table, to rehearse recovery."""
-
-    def __init__(self) -> None:
-        self._stopped = False
-
-    def __call__(self, table: str) -> None:
-        if not self._stopped:
-            self._stopped = True
-            raise InterruptedError(f"rehearsed stop after {table}")
-
-
 @job
 def gold_catchup_runs(
     spark: SparkSession,
@@ -101,33 +95,33 @@ def gold_catchup_runs(
     first_run: date = date(LAST_YEAR, 11, 1),
     last_run: date = LATEST_MONTH,
     schema: GoldSchema | None = None,
-    rehearse_stop: bool = True,
+    on_published: Callable[[str], None] | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Replay the monthly runs as their files land, and return what each run published.
 
-    With ``rehearse_stop``, the first run stops after its first table and is retried, which
-    shows that recovery publishes the same rows.
+    ``on_published`` is told each table's name once it is in place. A restart with the same
+    ``output_dir`` skips the finished runs, and still returns their rows.
     """
     work = output_folder(spark, output_dir, "catchup")
-    ledger = RunLedger(work / "runs")
-    mart = Mart(
-        LandingFolder(work / "landing"),
-        schema or CatalogSchema(spark, GOLD_SCHEMA),
-        on_published=_StopOnce() if rehearse_stop else None,
-    )
-    snapshots = [no_rows(spark, _SNAPSHOT_COLUMNS)]
+    ledger, snapshots = RunLedger(work / "runs"), work / "snapshots"
+    schema = schema or CatalogSchema(spark, GOLD_SCHEMA)
+    mart = Mart(LandingFolder(work / "landing"), schema, on_published=on_published)
     not_landed = F.lit(True)
     for run_date in ledger.unfinished(first_run, last_run):
         due = not_landed & (F.col("file_date") <= run_date)
         mart.landing.land({fleet: fleet.read(spark, data_dir).where(due) for fleet in FLEETS})
         not_landed = F.col("file_date") > run_date
-        if run_month(mart, ledger, run_date) == PUBLISHED:
-            snapshots.append(_snapshot(mart.schema, run_date))
-    return stack(snapshots)
-
-
-def _snapshot(schema: GoldSchema, run_date: date) -> DataFrame:
-    counts, longest = schema.read(TRIPS_PER_MONTH.name), schema.read(LONGEST_TRIP.name)
-    both = counts.join(longest, list(TRIPS_PER_MONTH.keys))
-    return store(both.withColumn("run_date", F.lit(run_date))).frame
+        run_month(mart, ledger, run_date, finish=partial(_snapshot, schema, snapshots, run_date))
+    saved = (snapshots / str(month) for month in month_starts(first_run, last_run))
+    return spark.read.schema(_SNAPSHOT_COLUMNS).parquet(*(one.uri for one in saved if one.exists()))
+
+
+def _snapshot(schema: GoldSchema, snapshots: SharedPath, run_date: date) -> None:
+    """Keep what a run has published, unless an earlier attempt got that far."""
+    if not (target := snapshots / str(run_date)).exists():
+        counts, longest = schema.read(TRIPS_PER_MONTH.name), schema.read(LONGEST_TRIP.name)
+        both = counts.join(longest, list(TRIPS_PER_MONTH.keys))
+        draft = OwnFolder(snapshots, "draft")
+        both.withColumn("run_date", F.lit(run_date)).write.parquet(draft.uri)
+        draft.move_to(target)

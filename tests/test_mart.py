@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from martkit.plans.bronze import BRONZE_VIEW, bronze_trips
-from martkit.plans.catchup import RunLedger, catch_up, month_starts
+from martkit.plans.catchup import RunLedger, catch_up, gold_catchup_runs, month_starts
 from martkit.plans.cleaning import trips_clean
 from martkit.plans.gold import TRIPS_PER_MONTH, gold_avg_cost_by_pickup
 from martkit.plans.refresh import Mart
@@ -147,6 +147,17 @@ def test_catch_up_gives_up_after_the_second_failure(mart, folder):
     assert ledger.outcomes(JANUARY) == ["failed", "failed"]
 
 
+def test_a_restart_still_returns_the_rows_of_finished_runs(spark, tmp_path, folder):
+    tables = {
+        fleet.table: [{fleet.pickup: at("2021-01-05"), "file_date": m} for m in (JANUARY, FEBRUARY)]
+        for fleet in (YELLOW, GREEN)
+    }
+    data_dir, schema = write_tables(tmp_path, **tables), CatalogSchema.new(spark, "restarted")
+    for last in (JANUARY, FEBRUARY):
+        runs = gold_catchup_runs(spark, data_dir, JANUARY, last, schema, output_dir=folder.uri)
+    assert_rows(runs.select("run_date", "trips_count"), [(JANUARY, 1), (FEBRUARY, 2)] * 2)
+
+
 def test_month_starts_cross_the_year():
     assert month_starts(date(2020, 12, 31), FEBRUARY) == [date(2020, 12, 1), JANUARY, FEBRUARY]
     assert month_starts(MARCH, JANUARY) == []
