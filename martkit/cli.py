@@ -17,13 +17,15 @@ from martkit.graph.neighbours import count_triangles
 from martkit.graph.pagerank import rank_until_settled
 from martkit.graph.paths import label_components, reachable_pairs
 from martkit.jobs import all_jobs, describe, overview
+from martkit.ml.recommendations import recommend
 from martkit.parsing.flights import delays_per_day, ingest_flights
+from martkit.parsing.json_schema import discover_file_paths
 from martkit.parsing.lines import count_words, read_lines
 from martkit.parsing.profiles import ingest_profiles, read_profile_files
 from martkit.parsing.web import log_usage
 from martkit.plans.catchup import RunLedger, catch_up
 from martkit.plans.dashboard import sql_report
-from martkit.plans.gold import GOLD_SCHEMA
+from martkit.plans.gold import GOLD_SCHEMA, GoldSchema
 from martkit.plans.refresh import Mart
 from martkit.reporting import LOG, report
 from martkit.session import build_session
@@ -35,7 +37,8 @@ from martkit.sources.tables import STORED_COLUMNS
 from martkit.storage import SharedPath, release_scratch
 from martkit.streaming.chat import BatchWordCounts
 from martkit.streaming.feeds import drain, watch
-from martkit.streaming.monitors import MONITORS
+from martkit.streaming.live_gold import LiveGold
+from martkit.streaming.monitors import MONITORS, WAITING_MONITORS
 from martkit.streaming.trips import ingest_bronze
 
 PASSWORD_VARIABLE = "MARTKIT_DB_PASSWORD"
@@ -50,6 +53,7 @@ _GRAPH_ANALYSES = {
     "triangles": count_triangles,
     "closure": reachable_pairs,
 }
+_MEASURES = MONITORS | WAITING_MONITORS
 
 
 def _month(text: str) -> date:
@@ -68,14 +72,16 @@ def _parameter(text: str) -> tuple[str, object]:
     return name, value
 
 
+def _gold(spark: SparkSession, options: argparse.Namespace) -> GoldSchema:
+    if not options.url:
+        return CatalogSchema(spark, GOLD_SCHEMA, options.warehouse)
+    password = options.password or os.environ.get(PASSWORD_VARIABLE)
+    return DatabaseSchema(spark, Connection(options.url, options.user, password), GOLD_SCHEMA)
+
+
 def _mart(spark: SparkSession, options: argparse.Namespace) -> Mart:
-    if options.url:
-        password = options.password or os.environ.get(PASSWORD_VARIABLE)
-        schema = DatabaseSchema(spark, Connection(options.url, options.user, password), GOLD_SCHEMA)
-    else:
-        schema = CatalogSchema(spark, GOLD_SCHEMA, options.warehouse)
     landing = LandingFolder(SharedPath(spark, options.landing))
-    return Mart(landing, schema, options.first_year, options.last_year)
+    return Mart(landing, _gold(spark, options), options.first_year, options.last_year)
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -105,6 +111,24 @@ def _ingest_bronze(spark: SparkSession, options: argparse.Namespace) -> None:
     ingest_bronze(streams, SharedPath(spark, options.table), SharedPath(spark, options.progress))
 
 
+def _live_gold(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the gold tables current from each fleet's folder, through the month that both share."""
+    folders = {fleet: SharedPath(spark, getattr(options, fleet.name)) for fleet in FLEETS}
+    gold = LiveGold(SharedPath(spark, options.work), _gold(spark, options), options.changes_only)
+    gold.follow(folders, options.every, options.first_year, options.last_year)
+
+
+def _recommend(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Serve lists from a saved recommender, for the ids in two one-column Parquet tables."""
+    requests = map(spark.read.parquet, (options.accounts, options.movies))
+    return recommend(options.model, *requests, options.places)
+
+
+def _json_schema(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List the paths and types at every depth of JSON-lines files."""
+    return discover_file_paths(spark, options.files).drop("steps")
+
+
 def _word_count(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the words in text files."""
     return count_words(read_lines(spark, options.files))
@@ -138,7 +162,8 @@ def _count_new_words(spark: SparkSession, options: argparse.Namespace) -> DataFr
 def _monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Update a streaming measure with the Parquet files that are new in a folder."""
     folders = (SharedPath(spark, path) for path in (options.files, options.work))
-    return MONITORS[options.measure](*folders, options.lateness, **dict(options.set))
+    measure = _MEASURES[options.measure]
+    return measure(*folders, options.lateness, options.every, **dict(options.set))
 
 
 def _graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -178,6 +203,14 @@ def build_parser() -> argparse.ArgumentParser:
         _add_mart_options(sub)
     catch.add_argument("--pause", type=float, default=60, help="the seconds before a retry")
     add(_ingest_bronze, "yellow", "green", "table", "progress")
+    live = add(_live_gold, "yellow", "green", "work")
+    _add_mart_options(live)
+    live.add_argument("--changes-only", action="store_true", help="emit only the changed rows")
+    live.add_argument("--every", type=int, default=30, metavar="SECONDS")
+    live.add_argument("--once", dest="every", action="store_const", const=None, help="then stop")
+    serve = add(_recommend, "model", "accounts", "movies", returns_rows=True)
+    serve.add_argument("--places", type=int, default=10)
+    add(_json_schema, "files", returns_rows=True)
     add(_word_count, "files", returns_rows=True)
     add(_log_usage, "files", returns_rows=True)
     add(_flight_delays, "files", "records", returns_rows=True)
@@ -186,8 +219,9 @@ def build_parser() -> argparse.ArgumentParser:
     add(_graph, "files", returns_rows=True).add_argument("analysis", choices=_GRAPH_ANALYSES)
     add(_sql, "data", returns_rows=True).add_argument("statement")
     monitor = add(_monitor, "files", "work", returns_rows=True)
-    monitor.add_argument("measure", choices=MONITORS)
+    monitor.add_argument("measure", choices=_MEASURES)
     monitor.add_argument("--lateness", required=True, type=int, metavar="SECONDS")
+    monitor.add_argument("--every", type=int, metavar="SECONDS", help="keep watching")
     run = add(_run, "data", returns_rows=True)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     for sub in (monitor, run):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from martkit.storage import SharedPath, scratch_folder, store
 from martkit.streaming.event_time import true_time, watermarked, window, window_start
 from martkit.streaming.feeds import BATCHES, Replay, play_with_restart, watch
 from martkit.streaming.sinks import BatchLog, maintain
+from martkit.streaming.windowed import WindowedMeasure
 
 WORD_TOTALS = "word string, occurrences bigint"
 INITIAL_TOTALS = {"hello": 1, "world": 1}
@@ -135,17 +137,11 @@ def word_happiness(
     )
 
 
-@job
-def stream_happiest_words(
-    spark: SparkSession, data_dir: str, seconds: int = 5, places: int = 5, batches: int = BATCHES
-) -> DataFrame:
-    """The happiest words of the chat stream in every window, by the sentiment list."""
-    chat = replay_chat(spark, data_dir, batches)
-    scores = read_table(spark, data_dir, "word_scores")
-    happiness = word_happiness(chat.stream, scores, seconds, chat.lateness)
+def happiest(happiness: DataFrame, places: int) -> DataFrame:
+    """The first ``places`` of each window, from a table of `word_happiness`."""
     # A window holds at most one row per entry of the sentiment list.
     same_window = Window.partitionBy("window_start")
-    ranked = maintain(happiness, ["window_start", "word"], chat).select(
+    ranked = happiness.select(
         "window_start",
         F.row_number().over(same_window.orderBy(F.desc("happiness"), "word")).alias("place"),
         "word",
@@ -155,6 +151,18 @@ def stream_happiest_words(
     return ranked.where(F.col("place") <= places)
 
 
+@job
+def stream_happiest_words(
+    spark: SparkSession, data_dir: str, seconds: int = 5, places: int = 5, batches: int = BATCHES
+) -> DataFrame:
+    """The happiest words of the chat stream in every window, by the sentiment list."""
+    chat = replay_chat(spark, data_dir, batches)
+    scores = read_table(spark, data_dir, "word_scores")
+    happiness = word_happiness(chat.stream, scores, seconds, chat.lateness)
+    keys, finish = ["window_start", "word"], partial(happiest, places=places)
+    return WindowedMeasure(happiness, keys, finish, seconds, chat.lateness).replayed(chat)
+
+
 def matching_lines(
     feeds: Sequence[DataFrame], text: str, seconds: int, lateness: int | None = None
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,12 @@ from martkit.streaming.event_time import (
     window,
 )
 from martkit.streaming.feeds import BATCHES, Replay, feed, play, play_with_restart, running
-from martkit.streaming.sinks import BatchLog, latest_versions, maintain
+from martkit.streaming.sinks import BatchLog, latest_versions
+from martkit.streaming.windowed import WindowedMeasure
 
 SUCCESS = 200
 # The step of each length of window in which pages are counted.
 PAGE_WINDOWS = {1: 1, 10: 2}
-ACTIVITY_KEYS = ("span_start", "account_id")
 
 _WINDOWS_PER_SPAN = 32
 
@@ -51,11 +52,6 @@ def pane_counts(
     )
 
 
-def _replay_panes(views: Replay, by: Sequence[str], durations: Sequence[int]) -> DataFrame:
-    counts = pane_counts(views.stream, by, durations, views.lateness)
-    return maintain(counts, ["pane_start", *by], views)
-
-
 def page_counts(panes: DataFrame, windows: Mapping[int, int]) -> DataFrame:
     """Views per URL in each kind of window, from `pane_counts` by URL."""
     placed = {length: in_windows(panes, length, step) for length, step in windows.items()}
@@ -66,6 +62,14 @@ def page_counts(panes: DataFrame, windows: Mapping[int, int]) -> DataFrame:
     )
 
 
+def measure_page_counts(
+    views: DataFrame, lateness: int, windows: Mapping[int, int]
+) -> WindowedMeasure:
+    panes = pane_counts(views, ["url"], [*windows, *windows.values()], lateness)
+    finish = partial(page_counts, windows=windows)
+    return WindowedMeasure(panes, ["pane_start", "url"], finish, max(windows), lateness)
+
+
 @job
 def stream_page_counts(
     spark: SparkSession,
@@ -75,7 +79,7 @@ def stream_page_counts(
 ) -> DataFrame:
     """Views per URL in each second, and in windows of ten seconds every two."""
     views = replay_views(spark, data_dir, batches, "url")
-    return page_counts(_replay_panes(views, ["url"], [*windows, *windows.values()]), windows)
+    return measure_page_counts(views.stream, views.lateness, windows).replayed(views)
 
 
 def error_rates(panes: DataFrame, length: int, step: int, alarm: float) -> DataFrame:
@@ -101,6 +105,15 @@ def error_rates(panes: DataFrame, length: int, step: int, alarm: float) -> DataF
     )
 
 
+def measure_error_rates(
+    views: DataFrame, lateness: int, length: int, step: int, alarm: float
+) -> WindowedMeasure:
+    by = ["zip_code", "status_code"]
+    panes = pane_counts(views, by, [length, step], lateness)
+    finish = partial(error_rates, length=length, step=step, alarm=alarm)
+    return WindowedMeasure(panes, ["pane_start", *by], finish, length, lateness)
+
+
 @job
 def stream_error_rate_by_zip(
     spark: SparkSession,
@@ -111,9 +124,8 @@ def stream_error_rate_by_zip(
     batches: int = BATCHES,
 ) -> DataFrame:
     """The share of failed views per zip code in sliding windows, flagged above ``alarm``."""
-    by = ["zip_code", "status_code"]
-    panes = _replay_panes(replay_views(spark, data_dir, batches, *by), by, [length, step])
-    return error_rates(panes, length, step, alarm)
+    views = replay_views(spark, data_dir, batches, "zip_code", "status_code")
+    return measure_error_rates(views.stream, views.lateness, length, step, alarm).replayed(views)
 
 
 def activity(views: DataFrame, length: int, step: int, lateness: int | None = None) -> DataFrame:
@@ -151,14 +163,21 @@ def active_users(spans: DataFrame, step: int) -> DataFrame:
     )
 
 
+def measure_active_users(
+    views: DataFrame, lateness: int, length: int, step: int
+) -> WindowedMeasure:
+    spans, finish = activity(views, length, step, lateness), partial(active_users, step=step)
+    reach = _WINDOWS_PER_SPAN * step + length
+    return WindowedMeasure(spans, ["span_start", "account_id"], finish, reach, lateness)
+
+
 @job
 def stream_active_users(
     spark: SparkSession, data_dir: str, length: int = 15, step: int = 2, batches: int = BATCHES
 ) -> DataFrame:
     """How many different accounts viewed a page in each sliding window."""
     views = replay_views(spark, data_dir, batches, "account_id")
-    spans = activity(views.stream, length, step, views.lateness)
-    return active_users(maintain(spans, ACTIVITY_KEYS, views), step)
+    return measure_active_users(views.stream, views.lateness, length, step).replayed(views)
 
 
 def sightings(views: DataFrame, accounts: DataFrame, lateness: int | None = None) -> DataFrame:
@@ -188,21 +207,29 @@ def stream_known_users_seen(
     return latest.withColumn("seen_at", F.col("seen_at").cast("timestamp"))
 
 
+def first_deliveries(views: DataFrame) -> DataFrame:
+    """A repeat may come at any later time, so the state keeps every id and has no watermark."""
+    return thin_repeats(views).drop("copies").dropDuplicates(["view_id"])
+
+
 @job
 def stream_unique_views(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Each view once, though its deliveries fall into different batches and runs.
-
-    A repeat may come at any later time, so the state keeps every id and has no watermark.
-    """
+    """Each view once, though its deliveries fall into different batches and runs."""
     work = scratch_folder(spark, "stream")
     table = read_table(spark, data_dir, "page_views")
     views = Replay(table, F.pmod(stored_row_id(), F.lit(batches)))
     output = BatchLog(work / "views", table.schema)
-    unique = thin_repeats(views.stream).drop("copies").dropDuplicates(["view_id"])
+    unique = first_deliveries(views.stream)
     play_with_restart(unique.writeStream.foreachBatch(output.append), work / "progress", views)
     return output.read()
 
 
+def views_per_minute(timed: DataFrame) -> DataFrame:
+    """The ``views`` from each ``minute_start``, of views that are `watermarked`."""
+    counts = timed.groupBy(window("view_ts", 60)).agg(F.count("*").alias("views"))
+    return counts.select(true_time("window.start", "minute_start"), "views")
+
+
 @job
 def stream_late_view_counts(
     spark: SparkSession, data_dir: str, lateness: int = 120, batches: int = BATCHES
@@ -211,9 +238,7 @@ def stream_late_view_counts(
     work = scratch_folder(spark, "stream")
     views = replay_views(spark, data_dir, batches)
     end = EndSignal(work / "control")
-    timed = end.watermarked(views.stream.select("view_ts"), "view_ts", lateness)
-    counts = timed.groupBy(window("view_ts", 60)).agg(F.count("*").alias("views"))
-    minutes = counts.select(true_time("window.start", "minute_start"), "views")
+    minutes = views_per_minute(end.watermarked(views.stream.select("view_ts"), "view_ts", lateness))
     output = BatchLog(work / "minutes", minutes.schema)
     writer = minutes.writeStream.outputMode("append").foreachBatch(output.append)
     with running(writer, work / "progress", views, idle_batches=True) as query:

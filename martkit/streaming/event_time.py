@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StringType
 
 from martkit.storage import SharedPath
 
@@ -81,14 +81,19 @@ class EndSignal:
         keys = [
             F.lit(0).cast(field.dataType).alias(field.name)
             for field in stream.schema
-            if isinstance(field.dataType, NumericType)
+            if isinstance(field.dataType, NumericType | StringType)
         ]
         signal = stream.sparkSession.readStream.text(self._folder.uri)
         signal = signal.select(F.col("value").cast("timestamp").alias(time), *keys)
         marked = watermarked(stream.unionByName(signal, allowMissingColumns=True), time, lateness)
         return marked.where(F.col(time) < F.lit(_END_OF_TIME).cast("timestamp"))
 
+    def announce(self) -> None:
+        """End the feeds with the next batch, which must also hold whatever is left of them."""
+        if not (signal := self._folder / "end").exists():
+            signal.write_text(_END_OF_TIME)
+
     def send(self, query: StreamingQuery) -> None:
         """End the feeds of ``query``, which must run idle batches, and wait for its last rows."""
-        (self._folder / "end").write_text(_END_OF_TIME)
+        self.announce()
         query.processAllAvailable()

@@ -55,13 +55,13 @@ class Replay:
         self, rows: DataFrame, part: Column, batches: int | None = None, form: FileFormat = PARQUET
     ) -> None:
         folder = scratch_folder(rows.sparkSession, "replay")
-        staged, self._watched = folder / "staged", folder / "watched"
+        staged, self.folder = folder / "staged", folder / "watched"
         form.writer(rows.withColumn("part", part)).partitionBy("part").save(staged.uri)
         parts = sorted(staged.glob("part=*"), key=lambda path: int(path.name.partition("=")[2]))
         bundle = max(1, math.ceil(len(parts) / batches)) if batches else 1
         self._deliveries = deque(parts[i : i + bundle] for i in range(0, len(parts), bundle))
-        self._watched.make_folder()
-        self.stream = watch(self._watched, rows.schema, form)
+        self.folder.make_folder()
+        self.stream = watch(self.folder, rows.schema, form)
         self.size = staged.size()
         self.lateness: int | None = None
 
@@ -101,7 +101,7 @@ class Replay:
     def deliver(self) -> None:
         """Move the next delivery, if there is one, into the watched folder."""
         for part in self._deliveries.popleft() if self._deliveries else ():
-            part.move_to(self._watched / part.name.replace("=", "-"))
+            part.move_to(self.folder / part.name.replace("=", "-"))
 
 
 def _greatest_setback(spans: Iterable[tuple[int, int]]) -> int:
@@ -150,9 +150,18 @@ def _state_partitions(spark: SparkSession, replays: Sequence[Replay]) -> int:
     return min(task_count(spark), max(spark.sparkContext.defaultParallelism, worth))
 
 
-def drain(writer: DataStreamWriter, progress: SharedPath) -> None:
-    """Process whatever has arrived since the saved ``progress``, then stop."""
-    with running(writer.trigger(availableNow=True), progress) as query:
+def drain(
+    writer: DataStreamWriter,
+    progress: SharedPath,
+    every: int | None = None,
+    idle_batches: bool = False,
+) -> None:
+    """Process whatever has arrived since the saved ``progress``, then stop.
+
+    With ``every``, look again after each so many seconds instead, until the query is stopped.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
+    with running(writer.trigger(**trigger), progress, idle_batches=idle_batches) as query:
         query.awaitTermination()
 
 

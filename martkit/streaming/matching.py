@@ -9,7 +9,7 @@ from martkit.functions.numeric import floor_to
 from martkit.jobs import job
 from martkit.operators.bags import thin_repeats
 from martkit.operators.ranking import unfold_copies
-from martkit.storage import scratch_folder
+from martkit.storage import SharedPath, scratch_folder, store
 from martkit.streaming.chat import replay_chat
 from martkit.streaming.clicks import replay_views
 from martkit.streaming.event_time import EndSignal, true_time
@@ -22,7 +22,7 @@ def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int) -> DataFrame
 
     A stream join compares a new row with all kept rows of its key, which is quadratic for a busy
     account. So the key includes a time slot, and each line is offered to its own slot and to the
-    one before. ``views`` come from `thin_repeats`. Pass the stored result through `settle`.
+    one before. ``views`` come from `thin_repeats`. Pass each stored batch through `settle`.
     """
 
     def slot(time: str) -> Column:
@@ -59,6 +59,32 @@ def settle(joined: DataFrame) -> DataFrame:
     return viewed.union(refused.where("count = 2").drop("count"))
 
 
+class ViewsWithChat:
+    """The join of a stream of views with one of chat lines, and the ``output`` in ``work``.
+
+    Each batch is settled before it is committed, so every row in the output is final.
+    """
+
+    def __init__(
+        self, views: DataFrame, lines: DataFrame, work: SharedPath, lateness: int, seconds: int
+    ) -> None:
+        self.end, known = EndSignal(work / "control"), "account_id IS NOT NULL"
+        deliveries = thin_repeats(views.select("view_ts", "account_id", "view_id").where(known))
+        written = lines.select("line_id", "sent_ts", "account_id").where(known)
+        joined = join_in_slots(
+            self.end.watermarked(deliveries, "view_ts", lateness),
+            self.end.watermarked(written, "sent_ts", lateness),
+            seconds,
+        )
+        self.output = BatchLog(work / "joined", joined.drop("copies").schema)
+        self.writer = joined.writeStream.foreachBatch(self._commit)
+
+    def _commit(self, joined: DataFrame, batch_id: int) -> None:
+        offers = store(joined)
+        self.output.append(settle(offers.frame), batch_id)
+        offers.release()
+
+
 @job
 def stream_views_with_chat(
     spark: SparkSession, data_dir: str, seconds: int = 10, batches: int = 2
@@ -67,17 +93,9 @@ def stream_views_with_chat(
     work = scratch_folder(spark, "stream")
     views = replay_views(spark, data_dir, batches, "account_id", "view_id")
     chat = replay_chat(spark, data_dir, batches, "account_id")
-    end = EndSignal(work / "control")
-    known = "account_id IS NOT NULL"
-    deliveries = views.stream.where(known).drop("received_ts")
-    joined = join_in_slots(
-        end.watermarked(thin_repeats(deliveries), "view_ts", views.lateness),
-        end.watermarked(chat.stream.where(known), "sent_ts", chat.lateness),
-        seconds,
-    )
-    output = BatchLog(work / "joined", joined.schema)
-    writer = joined.writeStream.foreachBatch(output.append)
-    with running(writer, work / "progress", views, chat, idle_batches=True) as query:
+    lateness = max(views.lateness, chat.lateness)
+    join = ViewsWithChat(views.stream, chat.stream, work, lateness, seconds)
+    with running(join.writer, work / "progress", views, chat, idle_batches=True) as query:
         feed(query, views, chat)
-        end.send(query)
-    return settle(output.read())
+        join.end.send(query)
+    return join.output.read()

@@ -2,27 +2,38 @@
 
 A call processes the files that are new since the last one and returns the measure as it then
 stands. Progress, state and results are kept in the folder ``work``, so calls can be scheduled
-at any interval. Events may be up to ``lateness`` seconds behind the newest one.
+at any interval; with ``every``, one call keeps looking for files after each so many seconds.
+Events may be up to ``lateness`` seconds behind the newest one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from martkit.sources.tables import STORED_COLUMNS
 from martkit.storage import SharedPath
 from martkit.streaming import chat, clicks
+from martkit.streaming.event_time import watermarked
 from martkit.streaming.feeds import drain, watch
+from martkit.streaming.matching import ViewsWithChat
+from martkit.streaming.retries import follow_retries
 from martkit.streaming.sessions import SessionTracker
-from martkit.streaming.sinks import UpsertTable
+from martkit.streaming.sinks import BatchLog, UpsertTable
+from martkit.streaming.windowed import WindowedMeasure, WindowedResults
 
 
-def _update(aggregate: DataFrame, keys: Sequence[str], work: SharedPath) -> DataFrame:
-    table = UpsertTable(work / "table", aggregate.schema, keys)
-    drain(table.writer(aggregate), work / "progress")
-    return table.read()
+def _update(measure: WindowedMeasure, work: SharedPath, every: int | None) -> DataFrame:
+    results = WindowedResults(measure, work)
+    drain(results.writer(), work / "progress", every)
+    return results.read()
+
+
+def _append(rows: DataFrame, work: SharedPath, every: int | None) -> DataFrame:
+    output = BatchLog(work / "rows", rows.schema)
+    drain(rows.writeStream.foreachBatch(output.append), work / "progress", every, idle_batches=True)
+    return output.read()
 
 
 def _views(files: SharedPath) -> DataFrame:
@@ -30,54 +41,104 @@ def _views(files: SharedPath) -> DataFrame:
 
 
 def page_counts(
-    files: SharedPath, work: SharedPath, lateness: int, length: int = 10, step: int = 2
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    length: int = 10,
+    step: int = 2,
 ) -> DataFrame:
     """Views per URL and sliding window."""
-    panes = clicks.pane_counts(_views(files), ["url"], [length, step], lateness)
-    return clicks.page_counts(_update(panes, ["pane_start", "url"], work), {length: step})
+    return _update(clicks.measure_page_counts(_views(files), lateness, {length: step}), work, every)
 
 
 def error_rates(
     files: SharedPath,
     work: SharedPath,
     lateness: int,
+    every: int | None = None,
     length: int = 30,
     step: int = 2,
     alarm: float = 0.05,
 ) -> DataFrame:
     """The share of failed views per zip code and sliding window."""
-    by = ["zip_code", "status_code"]
-    panes = clicks.pane_counts(_views(files), by, [length, step], lateness)
-    return clicks.error_rates(_update(panes, ["pane_start", *by], work), length, step, alarm)
+    measure = clicks.measure_error_rates(_views(files), lateness, length, step, alarm)
+    return _update(measure, work, every)
 
 
 def active_users(
-    files: SharedPath, work: SharedPath, lateness: int, length: int = 15, step: int = 2
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    length: int = 15,
+    step: int = 2,
 ) -> DataFrame:
     """The different accounts per sliding window."""
-    spans = clicks.activity(_views(files), length, step, lateness)
-    return clicks.active_users(_update(spans, clicks.ACTIVITY_KEYS, work), step)
+    return _update(clicks.measure_active_users(_views(files), lateness, length, step), work, every)
 
 
 def sessions(
-    files: SharedPath, work: SharedPath, lateness: int, idle_seconds: int = 10
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    idle_seconds: int = 10,
 ) -> DataFrame:
     """All browsing sessions so far, and whether each has ``expired``."""
     tracker = SessionTracker(work / "sessions", idle_seconds, lateness)
-    drain(_views(files).writeStream.foreachBatch(tracker.update), work / "progress")
+    drain(_views(files).writeStream.foreachBatch(tracker.update), work / "progress", every)
     return tracker.all_sessions()
 
 
 def words(
-    files: SharedPath, work: SharedPath, lateness: int, length: int = 10, step: int = 5
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    length: int = 10,
+    step: int = 5,
 ) -> DataFrame:
     """The word counts of chat lines per sliding window."""
     lines = watch(files, STORED_COLUMNS["chat_lines"])
     counts = chat.windowed_word_counts(lines, length, step, lateness)
-    return _update(counts, ["window_start", "word"], work)
+    table = UpsertTable(work / "table", counts.schema, ["window_start", "word"])
+    drain(table.writer(counts), work / "progress", every)
+    return table.read()
+
+
+def unique_views(
+    files: SharedPath, work: SharedPath, lateness: int, every: int | None = None
+) -> DataFrame:
+    """Each view once. A repeat is recognised however late it is, so ``lateness`` plays no part."""
+    return _append(clicks.first_deliveries(_views(files)), work, every)
 
 
+def minute_counts(
+    files: SharedPath, work: SharedPath, lateness: int, every: int | None = None
+) -> DataFrame:
+    """The final number of views in each minute that has closed."""
+    timed = watermarked(_views(files), "view_ts", lateness)
+    return _append(clicks.views_per_minute(timed), work, every)
+
+
+def views_with_chat(
+    files: SharedPath, work: SharedPath, lateness: int, every: int | None = None, seconds: int = 10
+) -> DataFrame:
+    """The views in the subfolder ``views``, with the lines in ``chat`` that follow them."""
+    lines = watch(files / "chat", STORED_COLUMNS["chat_lines"])
+    join = ViewsWithChat(_views(files / "views"), lines, work, lateness, seconds)
+    drain(join.writer, work / "progress", every, idle_batches=True)
+    return join.output.read()
+
+
+# Those whose rows stand as soon as an event has arrived, and those that wait for the watermark.
 MONITORS: dict[str, Callable[..., DataFrame]] = {
     monitor.__name__: monitor
-    for monitor in (page_counts, error_rates, active_users, sessions, words)
+    for monitor in (page_counts, error_rates, active_users, sessions, words, unique_views)
+}
+WAITING_MONITORS: dict[str, Callable[..., DataFrame]] = {
+    "minute_counts": minute_counts,
+    "views_with_chat": views_with_chat,
+    "retries": follow_retries,
 }

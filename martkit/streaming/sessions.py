@@ -2,7 +2,8 @@
 
 Spark's session windows can't emit updates of open sessions, and a stateful Python function
 would take all views of a busy account in one task. So the open sessions are kept as a table,
-and each batch is merged into it with an aggregate and a window.
+and each batch is merged into its own accounts' sessions with an aggregate and a window. That
+window has at most one row for each idle time that has passed, however many views there were.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import MICROS_PER_SECOND, floor_to
 from martkit.jobs import job
+from martkit.operators.bags import stack
+from martkit.operators.blocks import cached
 from martkit.storage import SharedPath, scratch_folder
 from martkit.streaming.clicks import replay_views
 from martkit.streaming.feeds import BATCHES, play
@@ -39,10 +42,13 @@ class SessionTracker:
         if self.log.has(batch_id):
             return
         carried = self.open_sessions().withColumn("changed", F.lit(False))
-        sessions = self._merge(self._bursts(views).unionByName(carried, allowMissingColumns=True))
         end, newest = F.unix_micros("session_end"), self.log.state.get("newest")
         expired = F.lit(False) if newest is None else end + self._gap < newest - self._lateness
-        written = self.log.write(sessions.withColumn("expired", expired))
+        with cached(self._bursts(views)) as bursts:
+            touched = bursts.select("account_id").distinct()
+            merged = self._merge(stack([carried.join(touched, "account_id", "semi"), bursts]))
+            sessions = stack([merged, carried.join(touched, "account_id", "anti")])
+            written = self.log.write(sessions.withColumn("expired", expired))
         self.log.commit(batch_id, written, **written.measure(newest=F.max(end)))
 
     def end(self) -> None:

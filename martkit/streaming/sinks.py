@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from martkit.storage import OwnFolder, SharedPath, Stored, scratch_folder, write_and_read
@@ -19,9 +21,21 @@ _BATCHES_PER_SNAPSHOT = 16
 
 @dataclass(frozen=True)
 class Commit:
-    batch_id: int
-    files: str | None
-    state: dict[str, Any]
+    """A file ``<batch id>.<folder of rows>.json``, which is only read if its state is wanted."""
+
+    file: SharedPath
+
+    @property
+    def batch_id(self) -> int:
+        return int(self.file.name.split(".")[0])
+
+    @property
+    def files(self) -> str:
+        return self.file.name.split(".")[1]
+
+    @cached_property
+    def state(self) -> dict[str, Any]:
+        return json.loads(self.file.read_text())
 
 
 class BatchLog:
@@ -34,7 +48,7 @@ class BatchLog:
     def __init__(self, folder: SharedPath, schema: StructType | str | None = None) -> None:
         self.folder = folder
         self.schema = schema
-        saved = (Commit(**json.loads(file.read_text())) for file in folder.glob("commits/*.json"))
+        saved = map(Commit, folder.glob("commits/*.json"))
         self.commits = sorted(saved, key=lambda commit: commit.batch_id)
 
     def has(self, batch_id: int) -> bool:
@@ -51,9 +65,9 @@ class BatchLog:
         return Stored(write_and_read(rows, folder), folder)
 
     def commit(self, batch_id: int, written: Stored | None = None, **state: Any) -> None:
-        commit = Commit(batch_id, written and written.folder.name, state)
-        (self.folder / f"commits/{batch_id}.json").write_text(json.dumps(asdict(commit)))
-        self.commits.append(commit)
+        file = self.folder / f"commits/{batch_id}.{written.folder.name if written else ''}.json"
+        file.write_text(json.dumps(state))
+        self.commits.append(Commit(file))
 
     def append(self, rows: DataFrame, batch_id: int, **state: Any) -> None:
         """Write and commit a batch, unless it is committed already."""
@@ -106,8 +120,8 @@ class UpsertTable:
 
     def _live_commits(self) -> list[Commit]:
         commits = self.log.commits
-        snapshots = [i for i, commit in enumerate(commits) if commit.state["snapshot"]]
-        return commits[max(snapshots, default=0) :]
+        snapshots = (i for i in reversed(range(len(commits))) if commits[i].state["snapshot"])
+        return commits[next(snapshots, 0) :]
 
 
 def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
