@@ -35,8 +35,9 @@ def prefix_sums(rows: DataFrame, weight: str, group: str, order: Sequence[str])
 
 def join_cells(rows: DataFrame, cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add ``cell``, and the other columns of the one row of ``cells`` with the same ``keys``."""
-    # A struct key matches nulls too, and lets a window by cell reuse the join's shuffle.
-    cell = F.struct(*keys)
+    # A struct key matches nulls too. With nullable fields on both sides the join needs no cast,
+    # which lets a window by cell reuse its shuffle.
+    cell = F.struct(*keys).cast(rows.select(*keys).schema.simpleString())
     return rows.withColumn("cell", cell).join(cells.withColumn("cell", cell).drop(*keys), "cell")
 
 
