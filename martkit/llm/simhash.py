@@ -85,7 +85,9 @@ def drop_near_duplicates(
 
     Null ids come last, and rows with equal ids are told apart by a hash of their text.
     """
-    identity = F.expr("struct(doc_id IS NULL AS no_id, doc_id, xxhash64(text) AS text) AS identity")
+    # Nullable like its stored copy, so the window can reuse the join's shuffle of the texts.
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    identity = parts.cast("struct<no_id: boolean, id: bigint, text: bigint>").alias("identity")
     rows = store(documents.select(identity, simhash("text", shingle).alias("fingerprint")))
     groups = _groups(rows, max_distance, "identity").frame
     keepers = groups.groupBy("group").agg(F.min("identity").alias("identity"))
