@@ -30,6 +30,8 @@ BLOCK_BYTES = 8 * 2**20
 LAST_ID = np.iinfo(np.int64).max
 _LEAST_BLOCK_BYTES = 2**19
 _ROW_BYTES = 64
+# Beyond this multiple of the session's shuffle width, a task takes several blocks in turn.
+_MOST_WAVES = 16
 
 
 @dataclass(frozen=True)
@@ -136,7 +138,8 @@ class Blocks:
         return self._cogroup(answers, results, struct)
 
     def _by(self, number: str, rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(self.count, number).groupBy(number)
+        tasks = min(self.count, _MOST_WAVES * task_count(rows.sparkSession))
+        return rows.repartitionById(tasks, number).groupBy(number)
 
     def _cogroup(self, answers: DataFrame, function: Callable, struct: StructType) -> DataFrame:
         both = self._by("block", self.rows).cogroup(self._by("to", answers))

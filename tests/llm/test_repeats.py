@@ -10,6 +10,7 @@ from martkit.jobs import sql_definition
 from martkit.llm.reports import earlier_strings, repeated_windows
 from martkit.llm.substrings import remove_repeated_windows
 from martkit.llm.suffix_arrays import remove_earlier_strings
+from martkit.session import temporary_settings
 from tests.compare import assert_matches_sql, assert_rows, plan_of
 from tests.llm.corpus import (
     collect_keeping_clashes,
@@ -71,6 +72,13 @@ def test_a_window_is_found_at_every_pair_of_offsets_and_a_shorter_run_at_none(sp
     assert_rows(result.select("doc_id", "n_removed"), expected)
 
 
+def test_a_task_can_take_several_blocks(spark):
+    documents = table_of(spark, [(i, f"own{i} shared{i // 2} end") for i in range(101)])
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        cut = remove_repeated_windows(documents, window=2, block_bytes=400)
+        assert_rows(cut.select("doc_id", "n_removed"), [(i, 2 * (i < 100)) for i in range(101)])
+
+
 def test_what_is_kept_keeps_its_layout(spark):
     documents = table_of(spark, [(1, "Top\n\na b c\tend."), (2, "a  b\nc"), (3, " as\tit was ")])
     cut = remove_repeated_windows(documents, window=3).select("doc_id", "text")
