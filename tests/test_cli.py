@@ -7,7 +7,9 @@ import pytest
 
 from martkit import cli
 from martkit.jobs import all_jobs
+from martkit.ml.factorization import Factors
 from martkit.sources.database import Connection, DatabaseSchema
+from martkit.sources.fleets import FLEETS
 from martkit.streaming.monitors import MONITORS
 from tests.tables import at, write_tables
 
@@ -119,3 +121,27 @@ def test_monitors_give_the_same_in_two_calls_as_in_one(output_of, files, tmp_pat
         write_tables(files / str(number), **(lines if measure == "words" else views))
         stepwise = update(tmp_path / "stepwise")
     assert stepwise and stepwise == update(tmp_path / "at once")
+
+
+def test_live_gold_once(spark, run, tmp_path):
+    for fleet in FLEETS:
+        trip = {fleet.pickup: at("2021-01-09"), "file_date": at("2021-01-01").date()}
+        write_tables(tmp_path / fleet.name, **{fleet.table: [trip]})
+    folders = [word for one in ("yellow", "green", "work") for word in (f"--{one}", tmp_path / one)]
+    connection = Connection.from_session(spark)
+    assert run("live-gold", *folders, "--url", connection.url, "--once") == 0
+    assert DatabaseSchema(spark, connection, "gold").read("trips_per_month").count() == 2
+
+
+def test_json_schema(output_of, tmp_path):
+    (tmp_path / "records.json").write_text('{"tags": ["a", null]}')
+    found = output_of("json-schema", "--files", tmp_path)
+    assert found == [("tags", "array", 1, 1), ("tags[]", "string", 2, 1)]
+
+
+def test_recommend(spark, output_of, tmp_path):
+    factors = spark.range(1, 3).selectExpr("id", "array(double(id)) AS vector")
+    Factors(factors, factors).save(f"{tmp_path}/model")
+    spark.range(2).write.parquet(ids := f"{tmp_path}/ids")
+    options = ["--model", tmp_path / "model", "--accounts", ids, "--movies", ids, "--places", 1]
+    assert output_of("recommend", *options) == [("account", 1, [2], [2]), ("movie", 1, [2], [2])]

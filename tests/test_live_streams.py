@@ -4,11 +4,13 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from martkit.sources.catalog import CatalogSchema
 from martkit.sources.fleets import FLEETS, GREEN, YELLOW
 from martkit.streaming import clicks, monitors
+from martkit.streaming.feeds import drain
 from martkit.streaming.live_gold import LiveGold
 from martkit.streaming.retries import follow_retries
 from martkit.streaming.sinks import BatchLog
@@ -76,3 +78,24 @@ def test_a_batch_leaves_closed_windows_alone(folder):
         assert counts.agg(F.count("*"), F.sum("views")).first() == (5 * (delivery + 1),) * 2
     written = BatchLog(folder / "work/results", counts.schema)
     assert written.read(written.commits[-1:]).count() == 10
+
+
+def test_waiting_monitors_emit_what_the_watermark_has_passed(folder):
+    land_views(folder / "in/views", 0, (1, 5, 200), (2, 50, 200), (3, 900, 200))
+    lines = [(i, START + timedelta(seconds=s), 42, "hi") for i, s in ((7, 12), (8, 30), (9, 990))]
+    write_tables(Path(folder.uri, "in/chat"), chat_lines=lines)
+    assert_rows(monitors.minute_counts(folder / "in/views", folder / "minutes", 60), [(START, 2)])
+    joined = monitors.views_with_chat(folder / "in", folder / "joined", 60)
+    assert_rows(joined.select("view_id", "line_id"), [(1, 7), (2, None), (None, 8)])
+
+
+def test_a_timed_trigger_keeps_watching(spark, folder):
+    def deliver_more(rows, batch_id):
+        if batch_id:
+            raise InterruptedError(f"batch {batch_id} holds {rows.first().value}")
+        (folder / "in/second").write_text("more")
+
+    (folder / "in/first").write_text("some")
+    writer = spark.readStream.text((folder / "in").uri).writeStream.foreachBatch(deliver_more)
+    with pytest.raises(StreamingQueryException, match="batch 1 holds more"):
+        drain(writer, folder / "progress", every=1)
