@@ -59,7 +59,7 @@ class Block:
         """Records for the groups that ``hashes`` choose, with 32 more bits of each as ``key``."""
         groups = (hashes >> np.uint64(32)) * np.uint64(self.count) >> np.uint64(32)
         address = {"to": groups.astype(np.int32), "key": hashes.astype(np.int32)}
-        return pd.DataFrame(address | columns)
+        return pd.DataFrame(address | columns, copy=False)
 
     def answered(self, hashes: np.ndarray, answers: pd.DataFrame) -> np.ndarray:
         """For each hash that was `addressed`, its row in ``answers``, or -1 if none came back."""
@@ -167,4 +167,4 @@ def _unbundle(bundles: pa.Table) -> pd.DataFrame:
     lists = bundles.drop_columns(["to", "sender"])
     columns = {name: pc.list_flatten(lists[name]).to_numpy() for name in lists.column_names}
     senders = np.repeat(bundles["sender"].to_numpy(), pc.list_value_length(lists[0]).to_numpy())
-    return pd.DataFrame({"sender": senders, **columns})
+    return pd.DataFrame({"sender": senders, **columns}, copy=False)

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import numpy as np
 
-from martkit.llm.spans import ranges
-
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """All positions, sorted by at least the first ``depth`` bytes there, by prefix doubling."""
@@ -16,15 +14,27 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     # Read as a big-endian number, the eight bytes from a position sort as text does.
     keys = np.ndarray(size, ">u8", np.resize(text, size + 7), strides=(1,)).astype(np.uint64)
     order, sorted_bytes = np.argsort(keys), 8
+    ascending = keys[order]
     while sorted_bytes < depth:
-        ascending = keys[order]
         ranks = np.zeros(size, np.int64)
         ranks[order[1:]] = np.cumsum(ascending[1:] != ascending[:-1])
-        keys = ranks * size + np.roll(ranks, -sorted_bytes)
-        order, sorted_bytes = np.argsort(keys), 2 * sorted_bytes
+        order, ascending = _sort_pairs(ranks, np.roll(ranks, -sorted_bytes))
+        sorted_bytes *= 2
     return order
 
 
+def _sort_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of pairs of ranks, and in that order a number for each that equal pairs share."""
+    bits = len(first).bit_length()
+    pairs = first << bits | second
+    if 3 * bits >= 64:
+        order = np.argsort(pairs)
+        return order, pairs[order]
+    # Sorting numbers that carry their own position is several times as fast as an indirect sort.
+    carrying = np.sort(pairs << bits | np.arange(len(pairs)))
+    return carrying & 2**bits - 1, carrying >> bits
+
+
 def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     """How many bytes each sorted suffix shares with the one before it, at most ``threshold``.
 
@@ -38,10 +48,10 @@ def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     search = _BackwardSearch(transform)
     common = np.full(size + 1, threshold, np.int32)
     common[[0, size]] = 0
-    lows, highs = np.array([0], np.int32), np.array([size], np.int32)
+    lows, highs = np.array([0]), np.array([size])
     for length in range(threshold):
         lows, highs = search.extend(lows, highs)
-        unknown = common[highs] == threshold
+        unknown = np.flatnonzero(common[highs] == threshold)
         lows, highs = lows[unknown], highs[unknown]
         if not len(highs):
             break
@@ -68,7 +78,15 @@ class _BackwardSearch:
         A symbol's first and last place in an interval step back to the ends of the new interval.
         Intervals of equally long strings don't overlap, so sorting pairs those ends up.
         """
-        members, sizes = ranges(lows, highs), highs - lows
-        firsts = members[self._previous_same[members] < np.repeat(lows, sizes)]
-        lasts = members[self._next_same[members] >= np.repeat(highs, sizes)]
-        return np.sort(self._step_back[firsts]), np.sort(self._step_back[lasts]) + 1
+        sizes = highs - lows
+        reached = np.cumsum(sizes)
+        opens = np.zeros(reached[-1], np.intp)
+        opens[reached[:-1]] = 1
+        intervals = np.cumsum(opens)
+        members = (highs - reached)[intervals] + np.arange(len(intervals))
+        firsts = members.compress(self._previous_same[members] < lows[intervals])
+        lasts = members.compress(self._next_same[members] >= highs[intervals])
+        return self._stepped_back(firsts), self._stepped_back(lasts) + 1
+
+    def _stepped_back(self, places: np.ndarray) -> np.ndarray:
+        return np.sort(self._step_back[places]).astype(np.intp)

@@ -13,13 +13,12 @@ import numpy as np
 import pandas as pd
 
 from martkit.llm.hashing import MULTIPLIER, combine
-from martkit.llm.spans import run_starts
+from martkit.llm.spans import offsets_of, ranges
 
 LEAST_LENGTH = 10
 # No run of strings crosses a multiple of 2 ** 12, so even a text of one repeated byte is split.
 _STRETCH_BITS = 12
 _CHUNK = 2**15
-_POSITION_MASK = np.uint64(2**32 - 1)
 
 
 def keyed_runs(texts: Sequence[bytes], length: int) -> pd.DataFrame:
@@ -28,46 +27,54 @@ def keyed_runs(texts: Sequence[bytes], length: int) -> pd.DataFrame:
     A run's strings begin from ``start`` up to ``end`` in the texts laid end to end. They all lie
     in the text ``owner``, and in one numbered ``stretch`` of it.
     """
-    sizes = np.array([len(text) for text in texts], np.int64)
-    inside = np.maximum(sizes - length + 1, 0)
-    numbers = np.column_stack([np.arange(len(texts)), np.full(len(texts), -1)]).astype(np.int32)
-    owners = np.repeat(numbers.ravel(), np.column_stack([inside, sizes - inside]).ravel())
+    firsts = offsets_of([len(text) for text in texts])
+    tails, size = np.maximum(firsts[1:] - length + 1, firsts[:-1]), int(firsts[-1])
+    is_border = np.zeros(size + 1, bool)
+    is_border[firsts] = is_border[tails] = is_border[:: 2**_STRETCH_BITS] = True
     data = b"".join([*texts, bytes(length)])
 
-    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    for low in range(0, len(owners), _CHUNK):
-        own = owners[low : low + _CHUNK]
-        cells = np.arange(len(own), dtype=np.int32) >> _STRETCH_BITS
-        words = np.ndarray(len(own) + length - 8, "<u8", data, offset=low, strides=(1,)).copy()
-        chunk_starts, chunk_hashes = _runs(words, length, own, cells)
-        starts.append(low + chunk_starts)
+    starts, hashes = [], [np.zeros(0, np.uint64)]
+    for low in range(0, size, _CHUNK):
+        count = min(_CHUNK, size - low)
+        words = np.ndarray(count + length - 8, "<u8", data, offset=low, strides=(1,)).copy()
+        chunk_starts, chunk_hashes = _runs(words, length, is_border[low : low + count])
+        starts.append((low + chunk_starts).astype(np.int32))
         hashes.append(chunk_hashes)
-    bounds = np.concatenate([*starts, [len(owners)]])
-    runs = pd.DataFrame({"hash": np.concatenate(hashes), "start": bounds[:-1], "end": bounds[1:]})
-    runs["owner"] = owners[bounds[:-1]]
-    runs["stretch"] = runs.owner + (bounds[:-1] >> _STRETCH_BITS)
-    return runs[runs.owner >= 0]
+    bounds = np.concatenate([*starts, [size]], dtype=np.int32)
+    lows, highs = np.searchsorted(bounds, np.array([firsts[:-1], tails], np.int32))
+    inside = ranges(lows, highs)
+    runs = {"hash": np.concatenate(hashes), "start": bounds[:-1], "end": bounds[1:]}
+    runs = {name: values[inside] for name, values in runs.items()}
+    runs["owner"] = np.repeat(np.arange(len(texts), dtype=np.int32), highs - lows)
+    runs["stretch"] = runs["owner"] + (runs["start"] >> _STRETCH_BITS)
+    return pd.DataFrame(runs, copy=False)
 
 
-def _runs(words: np.ndarray, length: int, *borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the key or one of ``borders`` changes, and the key from there on.
+def _runs(words: np.ndarray, length: int, is_border: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the key changes or a border lies, and the key from there on.
 
-    ``words`` holds the eight bytes from each position. The one with the least hash in a string
-    picks which of the string's first ``choices`` positions its piece begins at.
+    ``words`` holds the eight bytes from each position. The first one with the least hash in a
+    string picks which of the string's first ``choices`` positions its piece begins at.
     """
-    count, choices = len(borders[0]), (length - 7) // 3
-    hashed = words * MULTIPLIER & ~_POSITION_MASK
-    least = _sliding_min(hashed | np.arange(len(words), dtype=np.uint64), 3 * choices)[:count]
-    own = np.arange(count)
-    folded = np.arange(3 * choices) % choices
-    pieces = own + folded[(least & _POSITION_MASK).view(np.int64) - own]
-    starts = run_starts(pieces, *borders)
-    chosen = pieces[starts]
-    hashes = combine(*(words[chosen + step] for step in [*range(0, 2 * choices, 8), 2 * choices]))
-    changes = run_starts(hashes, *(border[starts] for border in borders))
+    count, choices = len(is_border), (length - 7) // 3
+    positions = np.arange(len(words), dtype=np.uint32)
+    position_mask = np.uint32(2 ** len(words).bit_length() - 1)
+    hashed = (words * MULTIPLIER >> 32).astype(np.uint32) & ~position_mask
+    least = _sliding_min(hashed | positions, 3 * choices)[:count] & position_mask
+    pieces = least - (least - positions[:count]) // choices * choices
+    starts = _changes(pieces, is_border)
+    chosen = pieces[starts].astype(np.intp)
+    hashes = combine(*(words[step:][chosen] for step in [*range(0, 2 * choices, 8), 2 * choices]))
+    changes = _changes(hashes, is_border[starts])
     return starts[changes], hashes[changes]
 
 
+def _changes(values: np.ndarray, is_border: np.ndarray) -> np.ndarray:
+    changed = is_border.copy()
+    changed[1:] |= values[1:] != values[:-1]
+    return np.flatnonzero(changed)
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

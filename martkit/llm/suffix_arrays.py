@@ -78,9 +78,12 @@ class _Search:
         runs = keyed_runs(block.texts, self.length)
         order = np.argsort(runs.hash.to_numpy())
         hashes, stretches = runs.hash.to_numpy()[order], runs.stretch.to_numpy()[order]
-        starts = run_starts(hashes)
-        first, last = (end.reduceat(stretches, starts) for end in (np.minimum, np.maximum))
-        copies = np.where(first < last, np.diff(starts, append=len(hashes)), 1)
+        starts, again = run_starts(hashes), np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
+        keys = again - np.arange(1, len(again) + 1)
+        first, copies = stretches[starts], np.ones(len(starts), np.int32)
+        spread = keys[stretches[again] != first[keys]]
+        copies[spread] = np.diff(starts, append=len(hashes))[spread]
+        np.minimum.at(first, keys, stretches[again])
         return block.addressed(hashes[starts], stretch=first.astype(np.int16), copies=copies)
 
     def choose_homes(self, keys: pd.DataFrame) -> pd.DataFrame:
@@ -121,12 +124,20 @@ class _Index:
     groups: int
 
     def search_shards(self, passages: pd.DataFrame) -> pd.DataFrame:
-        passages = passages.sort_values("shard")
-        reached = passages.text.map(len).cumsum().groupby(passages.shard).transform("max")
-        return pd.concat(self._search(run) for _, run in passages.groupby(reached // _INDEX_BYTES))
+        """Equal passages are indexed once, under their earliest document, and repeat elsewhere."""
+        passages = passages.assign(n_bytes=passages.text.map(len))
+        earliest = passages.groupby(["shard", "text"], sort=False).doc_id.transform("min")
+        later = passages[passages.doc_id > earliest]
+        repeats = later[["doc_id", "start"]].assign(
+            to=later.sender, block=later.sender, end=later.start + later.n_bytes, doubtful=None
+        )
+        indexed = passages[passages.doc_id == earliest].sort_values("shard")
+        reached = indexed.n_bytes.cumsum().groupby(indexed.shard).transform("max")
+        runs = indexed.groupby(reached // _INDEX_BYTES)
+        return pd.concat([repeats, *(self._search(run) for _, run in runs)])
 
     def _search(self, passages: pd.DataFrame) -> pd.DataFrame:
-        data, sizes = b"".join(passages.text), passages.text.map(len).to_numpy()
+        data, sizes = b"".join(passages.text), passages.n_bytes.to_numpy()
         firsts = offsets_of(sizes)
         whole = np.arange(len(data)) + self.length <= np.repeat(firsts[1:], sizes)
         doc_ids = np.where(whole, np.repeat(passages.doc_id.to_numpy(), sizes), LAST_ID)

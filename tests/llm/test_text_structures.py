@@ -81,6 +81,13 @@ def test_interval_expansion_gives_the_common_prefixes_up_to_the_threshold(parts,
     assert common_prefixes(text[order - 1], threshold).tolist() == expected
 
 
+def test_suffixes_are_sorted_where_two_ranks_and_a_position_outgrow_one_number():
+    text = np.random.default_rng(0).integers(1, 3, 2**21, np.uint8)
+    suffixes = np.ndarray(len(text), "S16", np.resize(text, len(text) + 15), strides=(1,))
+    ordered = suffixes[suffix_array(text, 16)]
+    assert (ordered[:-1] <= ordered[1:]).all()
+
+
 @pytest.mark.parametrize("length", [10, 23, 50])
 def test_equal_strings_get_equal_keys_and_every_string_gets_one(length):
     body = prose(0, 3000).encode()
