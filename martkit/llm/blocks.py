@@ -30,7 +30,10 @@ BLOCK_BYTES = 8 * 2**20
 LAST_ID = np.iinfo(np.int64).max
 _LEAST_BLOCK_BYTES = 2**19
 _ROW_BYTES = 64
-# Beyond this multiple of the session's shuffle width, a task takes several blocks in turn.
+# Once every core has work, a task takes this many blocks in turn. They share its sort buffers,
+# shuffle files and output file.
+_BLOCKS_PER_TASK = 6
+# Beyond this multiple of the session's shuffle width, a task takes more blocks still.
 _MOST_WAVES = 16
 
 
@@ -138,8 +141,9 @@ class Blocks:
         return self._cogroup(answers, results, struct)
 
     def _by(self, number: str, rows: DataFrame) -> GroupedData:
-        tasks = min(self.count, _MOST_WAVES * task_count(rows.sparkSession))
-        return rows.repartitionById(tasks, number).groupBy(number)
+        width = task_count(rows.sparkSession)
+        waves = min(math.ceil(self.count / (_BLOCKS_PER_TASK * width)), _MOST_WAVES)
+        return rows.repartitionById(min(self.count, waves * width), number).groupBy(number)
 
     def _cogroup(self, answers: DataFrame, function: Callable, struct: StructType) -> DataFrame:
         both = self._by("block", self.rows).cogroup(self._by("to", answers))
