@@ -1,4 +1,4 @@
-"""A full outer join of two streams in time."""
+"""Inner and outer joins of two streams in time."""
 
 from __future__ import annotations
 
@@ -16,14 +16,20 @@ from martkit.streaming.event_time import EndSignal, true_time
 from martkit.streaming.feeds import feed, running
 from martkit.streaming.sinks import BatchLog
 
+JOIN_KINDS = ("inner", "left", "right", "full")
 
-def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int) -> DataFrame:
+
+def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int, how: str = "full") -> DataFrame:
     """Join watermarked views with the same account's lines of the next ``seconds``.
 
     A stream join compares a new row with all kept rows of its key, which is quadratic for a busy
     account. So the key includes a time slot, and each line is offered to its own slot and to the
     one before. ``views`` come from `thin_repeats`. Pass each stored batch through `settle`.
+
+    ``how`` is one of `JOIN_KINDS`: a left join keeps unmatched views, a right one unmatched lines.
     """
+    if how not in JOIN_KINDS:
+        raise ValueError(f"how must be one of {', '.join(JOIN_KINDS)}")
 
     def slot(time: str) -> Column:
         return floor_to(F.unix_seconds(time), seconds)
@@ -39,7 +45,7 @@ def join_in_slots(views: DataFrame, lines: DataFrame, seconds: int) -> DataFrame
         f"""account_id = writer_id AND view_slot = line_slot
             AND sent_ts >= view_ts AND sent_ts <= view_ts + interval {seconds} seconds"""
     )
-    return left.join(right, matches, "full").select(
+    return left.join(right, matches, how).select(
         F.coalesce("account_id", "writer_id").alias("account_id"),
         "view_id",
         true_time("view_ts"),
@@ -66,7 +72,13 @@ class ViewsWithChat:
     """
 
     def __init__(
-        self, views: DataFrame, lines: DataFrame, work: SharedPath, lateness: int, seconds: int
+        self,
+        views: DataFrame,
+        lines: DataFrame,
+        work: SharedPath,
+        lateness: int,
+        seconds: int,
+        how: str = "full",
     ) -> None:
         self.end, known = EndSignal(work / "control"), "account_id IS NOT NULL"
         deliveries = thin_repeats(views.select("view_ts", "account_id", "view_id").where(known))
@@ -75,6 +87,7 @@ class ViewsWithChat:
             self.end.watermarked(deliveries, "view_ts", lateness),
             self.end.watermarked(written, "sent_ts", lateness),
             seconds,
+            how,
         )
         self.output = BatchLog(work / "joined", joined.drop("copies").schema)
         self.writer = joined.writeStream.foreachBatch(self._commit)
@@ -87,14 +100,17 @@ class ViewsWithChat:
 
 @job
 def stream_views_with_chat(
-    spark: SparkSession, data_dir: str, seconds: int = 10, batches: int = 2
+    spark: SparkSession, data_dir: str, seconds: int = 10, batches: int = 2, how: str = "full"
 ) -> DataFrame:
-    """Page views with what the same account wrote just after, and the unmatched rows of both."""
+    """Page views with what the same account wrote just after, and the unmatched rows of both.
+
+    With ``how`` set to left, right or inner, only unmatched views, only lines or neither are kept.
+    """
     work = scratch_folder(spark, "stream")
     views = replay_views(spark, data_dir, batches, "account_id", "view_id")
     chat = replay_chat(spark, data_dir, batches, "account_id")
     lateness = max(views.lateness, chat.lateness)
-    join = ViewsWithChat(views.stream, chat.stream, work, lateness, seconds)
+    join = ViewsWithChat(views.stream, chat.stream, work, lateness, seconds, how)
     with running(join.writer, work / "progress", views, chat, idle_batches=True) as query:
         feed(query, views, chat)
         join.end.send(query)

@@ -123,11 +123,19 @@ def minute_counts(
 
 
 def views_with_chat(
-    files: SharedPath, work: SharedPath, lateness: int, every: int | None = None, seconds: int = 10
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    seconds: int = 10,
+    how: str = "full",
 ) -> DataFrame:
-    """The views in the subfolder ``views``, with the lines in ``chat`` that follow them."""
+    """The views in the subfolder ``views``, with the lines in ``chat`` that follow them.
+
+    ``how`` is the kind of join, with the views on the left. It must stay the same for one ``work``.
+    """
     lines = watch(files / "chat", STORED_COLUMNS["chat_lines"])
-    join = ViewsWithChat(_views(files / "views"), lines, work, lateness, seconds)
+    join = ViewsWithChat(_views(files / "views"), lines, work, lateness, seconds, how)
     drain(join.writer, work / "progress", every, idle_batches=True)
     return join.output.read()
 

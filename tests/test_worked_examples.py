@@ -3,9 +3,13 @@
 import math
 from datetime import date
 
+import pytest
+
 from martkit.analytics.fares import fare_histogram, zone_fare_statistics
+from martkit.analytics.trip_fields import trip_calendar_fields, trip_measures
 from martkit.ml.text_features import tf_idf
 from martkit.plans.cleaning import trips_latest_version
+from martkit.streaming.matching import stream_views_with_chat
 from tests.compare import assert_rows
 from tests.tables import NAN, at, write_tables
 
@@ -55,3 +59,58 @@ def test_term_weights_count_empty_documents_too(spark, tmp_path):
     documents = [(1, "Tea tea\tmilk"), (2, "TEA milk,"), (3, None), (4, ""), (5, " ")]
     weights = tf_idf(spark, write_tables(tmp_path, documents=documents))
     assert_rows(weights, [(1, "tea", 2, 2, 2 * math.log(2)), (2, "tea", 1, 2, math.log(2))])
+
+
+def test_calendar_fields_at_the_ends_of_a_month_and_of_an_iso_year(spark, tmp_path):
+    trips = [
+        {"tpep_pickup_datetime": at(time), "file_date": date(2021, 1, 1)}
+        for time in ("2020-01-31 23:59:59", "2021-01-03 00:00:00", "2021-01-04 12:30:00")
+    ]
+    fields = trip_calendar_fields(spark, write_tables(tmp_path, yellow_trips=trips))
+    numbers = ("weekday", "day_of_year", "iso_week", "days_after_file")
+    assert_rows(
+        fields.select(*numbers, "month_end", "next_monday", "month_later"),
+        [
+            (6, 31, 5, -336, date(2020, 1, 31), date(2020, 2, 3), date(2020, 2, 29)),
+            (1, 3, 53, 2, date(2021, 1, 31), date(2021, 1, 4), date(2021, 2, 3)),
+            (2, 4, 1, 3, date(2021, 1, 31), date(2021, 1, 11), date(2021, 2, 4)),
+        ],
+    )
+
+
+def test_measures_round_halves_both_ways_and_skip_trips_without_a_distance(spark, tmp_path):
+    times = {
+        "tpep_pickup_datetime": at("2021-01-01 05:00:00"),
+        "tpep_dropoff_datetime": at("2021-01-01 05:15:00"),
+    }
+    rows = [(2.25, 2.5, 1.0), (4.0, -3.5, None), (0.0, 9.0, 1.0), (1.0, NAN, 1.0)]
+    trips = [
+        times | {"trip_distance": miles, "fare_amount": fare, "tip_amount": tip, "extra": 0.5}
+        for miles, fare, tip in rows
+    ]
+    measures = trip_measures(spark, write_tables(tmp_path, yellow_trips=trips))
+    rounded = ("miles_up", "fare_half_up", "fare_half_even")
+    assert_rows(
+        measures.select("mph", "root_distance", *rounded, "largest_addon"),
+        [(9, 1.5, 3, 3, 2, 1), (16, 2, 4, -4, -4, 0.5)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("how", "unmatched"), [("inner", []), ("left", [(2, 2, None)]), ("right", [(3, None, 11)])]
+)
+def test_each_kind_of_stream_join_keeps_its_own_unmatched_rows(spark, tmp_path, how, unmatched):
+    def second(number):
+        return at(f"2021-01-01 00:00:{number:02}")
+
+    views = [
+        {"view_id": number, "account_id": number, "view_ts": time, "received_ts": time}
+        for number, time in [(1, second(8)), (2, second(30))]
+    ]
+    lines = [
+        {"line_id": number, "account_id": account, "sent_ts": time}
+        for number, account, time in [(10, 1, second(12)), (11, 3, second(40))]
+    ]
+    data_dir = write_tables(tmp_path, page_views=views, chat_lines=lines)
+    joined = stream_views_with_chat(spark, data_dir, batches=1, how=how)
+    assert_rows(joined.select("account_id", "view_id", "line_id"), [(1, 1, 10), *unmatched])
