@@ -42,7 +42,8 @@ def find_contamination(
     ``item_ids`` as strings, and the ``longest_match`` in words that ends at a hit.
 
     Tasks hold one automaton of about ``part_bytes`` of item text at a time. A larger benchmark
-    costs one more scan of the documents for each further part.
+    costs one more scan of the documents for each further part, and one join by text and, if there
+    is such a column, by ``doc_id``.
     """
     found = _examine(documents, benchmark, window, part_bytes)
     return unwrap(found, "n_words", "n_hit", "hits", "item_ids", "longest_match")
@@ -76,8 +77,10 @@ def _examine(documents: DataFrame, benchmark: DataFrame, window: int, part_bytes
         index = _ItemIndex(*(column.to_pylist() for column in own.toArrow().columns), window)
         return fields_of(text_function(index.examine, _FINDINGS)("row.text", earlier))
 
-    digest, nothing = F.sha2("text", 256).alias("digest"), F.lit(None).cast("boolean")
-    rows = documents.select(whole_row(), digest)
+    # The id is part of the key, so that the copies of one text aren't all joined in one task.
+    ids = [name for name in documents.columns if name.lower() == "doc_id"]
+    digest = F.concat_ws(" ", F.sha2("text", 256), *ids).alias("digest")
+    rows, nothing = documents.select(whole_row(), digest), F.lit(None).cast("boolean")
     if parts == 1:
         return rows.select("row", findings(0, nothing))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from itertools import combinations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.reporting import small_table
+from martkit.session import temporary_settings
 
 # Names that the operators use while they work, and two that need quoting.
 CLASHING_NAMES = (
@@ -109,3 +111,15 @@ def smallest_ids(ids: Sequence[int | None], values: Sequence, are_linked) -> lis
 
 def same_rows(found: Iterable, expected: Iterable) -> bool:
     return sorted(map(repr, found)) == sorted(map(repr, expected))
+
+
+def collect_with_largest_task(build, spark):
+    """The rows of ``build()`` on 16 tasks without broadcasts, and the most that one task gave."""
+    settings = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with temporary_settings(spark, settings):
+        rows = build().selectExpr("*", "spark_partition_id() AS task").collect()
+    return rows, max(Counter(row.task for row in rows).values())

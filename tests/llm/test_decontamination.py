@@ -11,6 +11,7 @@ from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.corpus import (
     ascii_lower,
     collect_keeping_clashes,
+    collect_with_largest_task,
     odd_rows,
     prose,
     runs_of,
@@ -84,3 +85,15 @@ def test_report_matches_its_sql(spark, sample_dir):
     report = benchmark_contamination(spark, sample_dir)
     assert_matches_sql(report, sample_dir, sql_definition(benchmark_contamination))
     assert not report.where("contaminated").isEmpty()
+
+
+def test_copies_of_a_text_stay_spread_when_the_benchmark_has_several_parts(spark):
+    documents = table_of(spark, [(i, ["a b c d", None, f"own{i}"][i % 3]) for i in range(600)])
+    benchmark = benchmark_of(spark, list(enumerate("abcd")))
+    rows, largest = collect_with_largest_task(
+        lambda: find_contamination(documents, benchmark, part_bytes=6), spark
+    )
+    assert largest < 100
+    assert sorted((row.doc_id, row.n_hit) for row in rows) == [
+        (i, 0 if i % 3 else 4) for i in range(600)
+    ]
