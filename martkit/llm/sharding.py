@@ -6,6 +6,8 @@ A shard that is appended takes its fair share of keys from the others, and no ot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,9 +34,9 @@ def jump_hash(keys: np.ndarray, shards: int) -> np.ndarray:
     return found
 
 
-def _stable_hash(key: Column | str) -> Column:
+def _stable_hash(*key: Column | str) -> Column:
     """The XXH64 of a key's text, which stays the same if the column's type is widened."""
-    return F.xxhash64(F.concat_ws("", key))
+    return F.xxhash64(F.concat_ws(" ", *key))
 
 
 def shard_of(key: Column | str, shards: int) -> Column:
@@ -48,14 +50,20 @@ def shard_of(key: Column | str, shards: int) -> Column:
     return F.arrow_udf(over_batch, "int")(_stable_hash(key))
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", identity: Sequence[str] | None = None
+) -> DataFrame:
     """Give every row its ``shard``, and its ``slot`` there, which counts from 0 without gaps.
 
-    Slots follow a hash of the key, so a shard is a repeatable shuffle of its rows. Rows with equal
-    keys, null included, share a shard and get neighbouring slots. No other column is looked at.
+    Rows with equal keys, null included, share a shard. Slots follow a hash of the columns in
+    ``identity``: by default ``doc_id``, or the key if there is no such column. So a shard is a
+    repeatable shuffle of its rows, and many tasks number the rows of a hot key, such as a source.
+    Rows of a shard with the same identity get neighbouring slots.
     """
+    if identity is None:
+        identity = ["doc_id" if "doc_id" in map(str.lower, rows.columns) else key]
     placed = rows.select(
-        whole_row(), shard_of(key, shards).alias("shard"), _stable_hash(key).alias("hash")
+        whole_row(), shard_of(key, shards).alias("shard"), _stable_hash(*identity).alias("hash")
     )
     sliced = placed.withColumns(
         {"slice": hash_slice(rows.sparkSession, "hash"), "one": F.lit(1).cast("bigint")}

@@ -7,7 +7,13 @@ import xxhash
 
 from martkit.llm.reports import shard_assignment
 from martkit.llm.sharding import assign_shards, jump_hash, moved_rows, write_shards
-from tests.llm.corpus import collect_keeping_clashes, odd_rows, table_of, with_clashing_columns
+from tests.llm.corpus import (
+    collect_keeping_clashes,
+    collect_with_largest_task,
+    odd_rows,
+    table_of,
+    with_clashing_columns,
+)
 from tests.tables import read_rows
 
 
@@ -68,3 +74,11 @@ def test_files_hold_the_slots_in_order(spark, tmp_path):
 
 def test_empty_table(spark):
     assert assign_shards(table_of(spark, []), 5).collect() == []
+
+
+def test_many_tasks_number_the_rows_of_a_hot_key(spark):
+    documents = spark.range(900).selectExpr("id AS doc_id", "if(id % 3 = 0, -1, id) AS source")
+    rows, largest = collect_with_largest_task(lambda: assign_shards(documents, 4, "source"), spark)
+    assert largest < 200
+    assert all(row.shard == shard_by_hand(row.source, 4) for row in rows)
+    assert_gapless(rows)
