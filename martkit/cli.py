@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import ast
+import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
@@ -38,7 +39,7 @@ from martkit.storage import SharedPath, release_scratch
 from martkit.streaming.chat import BatchWordCounts
 from martkit.streaming.feeds import drain, watch
 from martkit.streaming.live_gold import LiveGold
-from martkit.streaming.monitors import MONITORS, WAITING_MONITORS
+from martkit.streaming.monitors import LOOKUP_MONITORS, MONITORS, RUNNING_MONITORS, WAITING_MONITORS
 from martkit.streaming.trips import ingest_bronze
 
 PASSWORD_VARIABLE = "MARTKIT_DB_PASSWORD"
@@ -53,7 +54,7 @@ _GRAPH_ANALYSES = {
     "triangles": count_triangles,
     "closure": reachable_pairs,
 }
-_MEASURES = MONITORS | WAITING_MONITORS
+_MEASURES = MONITORS | WAITING_MONITORS | LOOKUP_MONITORS | RUNNING_MONITORS
 
 
 def _month(text: str) -> date:
@@ -163,7 +164,12 @@ def _monitor(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Update a streaming measure with the Parquet files that are new in a folder."""
     folders = (SharedPath(spark, path) for path in (options.files, options.work))
     measure = _MEASURES[options.measure]
-    return measure(*folders, options.lateness, options.every, **dict(options.set))
+    settings = {"every": options.every, **dict(options.set)}
+    if "lateness" in inspect.signature(measure).parameters:
+        if options.lateness is None:
+            raise SystemExit(f"martkit monitor: {options.measure} needs --lateness")
+        settings["lateness"] = options.lateness
+    return measure(*folders, **settings)
 
 
 def _graph(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -220,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(_sql, "data", returns_rows=True).add_argument("statement")
     monitor = add(_monitor, "files", "work", returns_rows=True)
     monitor.add_argument("measure", choices=_MEASURES)
-    monitor.add_argument("--lateness", required=True, type=int, metavar="SECONDS")
+    monitor.add_argument("--lateness", type=int, metavar="SECONDS", help="for measures in windows")
     monitor.add_argument("--every", type=int, metavar="SECONDS", help="keep watching")
     run = add(_run, "data", returns_rows=True)
     run.add_argument("job", choices=all_jobs(), metavar="JOB")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 Job = TypeVar("Job", bound=Callable[..., DataFrame])
 
-_PACKAGES = ("analytics", "graph", "ml", "parsing", "plans", "similarity", "sources", "streaming")
+_PACKAGES = ("analytics", "graph", "ml", "parsing", "plans", "similarity", "sources")
 _jobs: dict[str, Callable[..., DataFrame]] = {}
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs.
 
-Each job is a transformation or sink that works on any stream with the right columns, and a
-backfill that replays a stored table through it in several batches and returns the final result.
+Each is a transformation or sink that works on any stream with the right columns. `monitors` and
+`live_gold` run them on watched folders.
 """

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.jobs import job
 from martkit.operators.bags import stack
 from martkit.parsing.lines import words
 from martkit.reporting import small_table
-from martkit.session import concurrently, rows_per_task
-from martkit.sources.formats import FORMATS
-from martkit.sources.tables import read_table
-from martkit.storage import SharedPath, scratch_folder, store
+from martkit.session import rows_per_task
+from martkit.storage import SharedPath
 from martkit.streaming.event_time import true_time, watermarked, window, window_start
-from martkit.streaming.feeds import BATCHES, Replay, play_with_restart, watch
-from martkit.streaming.sinks import BatchLog, maintain
+from martkit.streaming.feeds import watch
+from martkit.streaming.sinks import BatchLog
 from martkit.streaming.windowed import WindowedMeasure
 
 WORD_TOTALS = "word string, occurrences bigint"
@@ -26,12 +23,6 @@ INITIAL_TOTALS = {"hello": 1, "world": 1}
 DROPPED_WORDS = ("a", "b", "c")
 
 
-def replay_chat(spark: SparkSession, data_dir: str, batches: int, column: str = "line") -> Replay:
-    """The chat lines in the order of their ids, with their id, time and one more ``column``."""
-    lines = read_table(spark, data_dir, "chat_lines").select("line_id", "sent_ts", column)
-    return Replay.in_arrival_order(lines, "line_id", "sent_ts", batches)
-
-
 def running_word_totals(lines: DataFrame, initial: SharedPath) -> DataFrame:
     """Each word's total so far, starting from the Parquet totals in the folder ``initial``."""
     occurrences = words(lines).selectExpr("word", "1L AS occurrences")
@@ -39,20 +30,6 @@ def running_word_totals(lines: DataFrame, initial: SharedPath) -> DataFrame:
     return both.groupBy("word").agg(F.sum("occurrences").alias("occurrences"))
 
 
-@job
-def stream_word_count(
-    spark: SparkSession,
-    data_dir: str,
-    initial: DataFrame | Mapping[str, int] = INITIAL_TOTALS,
-    batches: int = BATCHES,
-) -> DataFrame:
-    """Running word totals over the chat stream, on top of ``initial`` totals."""
-    if not isinstance(initial, DataFrame):
-        initial = small_table(spark, initial.items(), WORD_TOTALS)
-    chat = replay_chat(spark, data_dir, batches)
-    return maintain(running_word_totals(chat.stream, store(initial).folder), ["word"], chat)
-
-
 class BatchWordCounts:
     """A sink that appends each batch's word counts, and keeps a total of the dropped words."""
 
@@ -81,21 +58,6 @@ class BatchWordCounts:
         return dropped.union(kept)
 
 
-@job
-def stream_recoverable_word_count(
-    spark: SparkSession,
-    data_dir: str,
-    dropped: Sequence[str] = DROPPED_WORDS,
-    batches: int = BATCHES,
-) -> DataFrame:
-    """Count chat words batch by batch without the ``dropped`` ones, across a stop and restart."""
-    work = scratch_folder(spark, "stream")
-    chat = replay_chat(spark, data_dir, batches)
-    counts = BatchWordCounts(work / "counts", dropped)
-    play_with_restart(chat.stream.writeStream.foreachBatch(counts.add), work / "progress", chat)
-    return counts.totals()
-
-
 def windowed_word_counts(
     lines: DataFrame, length: int, step: int, lateness: int | None = None
 ) -> DataFrame:
@@ -108,16 +70,6 @@ def windowed_word_counts(
     )
 
 
-@job
-def stream_windowed_word_count(
-    spark: SparkSession, data_dir: str, length: int = 10, step: int = 5, batches: int = BATCHES
-) -> DataFrame:
-    """Word counts of the chat stream in sliding windows of ``length`` seconds."""
-    chat = replay_chat(spark, data_dir, batches)
-    counts = windowed_word_counts(chat.stream, length, step, chat.lateness)
-    return maintain(counts, ["window_start", "word"], chat)
-
-
 def word_happiness(
     lines: DataFrame, scores: DataFrame, seconds: int, lateness: int | None = None
 ) -> DataFrame:
@@ -151,16 +103,12 @@ def happiest(happiness: DataFrame, places: int) -> DataFrame:
     return ranked.where(F.col("place") <= places)
 
 
-@job
-def stream_happiest_words(
-    spark: SparkSession, data_dir: str, seconds: int = 5, places: int = 5, batches: int = BATCHES
-) -> DataFrame:
-    """The happiest words of the chat stream in every window, by the sentiment list."""
-    chat = replay_chat(spark, data_dir, batches)
-    scores = read_table(spark, data_dir, "word_scores")
-    happiness = word_happiness(chat.stream, scores, seconds, chat.lateness)
-    keys, finish = ["window_start", "word"], partial(happiest, places=places)
-    return WindowedMeasure(happiness, keys, finish, seconds, chat.lateness).replayed(chat)
+def measure_happiest_words(
+    lines: DataFrame, lateness: int, scores: DataFrame, seconds: int, places: int
+) -> WindowedMeasure:
+    happiness = word_happiness(lines, scores, seconds, lateness)
+    finish = partial(happiest, places=places)
+    return WindowedMeasure(happiness, ["window_start", "word"], finish, seconds, lateness)
 
 
 def matching_lines(
@@ -179,21 +127,3 @@ def matching_lines(
         )
         .select(window_start(), "line_count", "matches")
     )
-
-
-@job
-def stream_grep_count(
-    spark: SparkSession, data_dir: str, text: str = "the", seconds: int = 10, batches: int = 2
-) -> DataFrame:
-    """Count the chat lines that contain ``text``, over one feed in each file format."""
-    lines = read_table(spark, data_dir, "chat_lines")
-
-    def replay_share(number: int) -> Replay:
-        share = lines.where(F.pmod(F.hash("line_id"), F.lit(len(FORMATS))) == number)
-        return Replay.in_arrival_order(share, "line_id", "sent_ts", batches, FORMATS[number])
-
-    # The shares add up to the whole table: every line goes to exactly one feed.
-    replays = concurrently(spark, replay_share, range(len(FORMATS)))
-    lateness = max(replay.lateness for replay in replays)
-    counts = matching_lines([replay.stream for replay in replays], text, seconds, lateness)
-    return maintain(counts, ["window_start"], *replays)

@@ -5,15 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.jobs import job
 from martkit.operators.bags import stack_labelled, thin_repeats
 from martkit.reporting import report
 from martkit.sources.delivery import ParquetWriter
-from martkit.sources.tables import read_table, stored_row_id
-from martkit.storage import scratch_folder
+from martkit.storage import SharedPath
 from martkit.streaming.event_time import (
     EndSignal,
     check_step,
@@ -23,7 +21,6 @@ from martkit.streaming.event_time import (
     watermarked,
     window,
 )
-from martkit.streaming.feeds import BATCHES, Replay, feed, play, play_with_restart, running
 from martkit.streaming.sinks import BatchLog, latest_versions
 from martkit.streaming.windowed import WindowedMeasure
 
@@ -34,12 +31,6 @@ PAGE_WINDOWS = {1: 1, 10: 2}
 _WINDOWS_PER_SPAN = 32
 
 
-def replay_views(spark: SparkSession, data_dir: str, batches: int, *columns: str) -> Replay:
-    """The page views in the order they were received, with their times and ``columns``."""
-    views = read_table(spark, data_dir, "page_views").select("received_ts", "view_ts", *columns)
-    return Replay.in_arrival_order(views, "received_ts", "view_ts", batches)
-
-
 def pane_counts(
     views: DataFrame, by: Sequence[str], durations: Sequence[int], lateness: int | None = None
 ) -> DataFrame:
@@ -70,18 +61,6 @@ def measure_page_counts(
     return WindowedMeasure(panes, ["pane_start", "url"], finish, max(windows), lateness)
 
 
-@job
-def stream_page_counts(
-    spark: SparkSession,
-    data_dir: str,
-    windows: Mapping[int, int] = PAGE_WINDOWS,
-    batches: int = BATCHES,
-) -> DataFrame:
-    """Views per URL in each second, and in windows of ten seconds every two."""
-    views = replay_views(spark, data_dir, batches, "url")
-    return measure_page_counts(views.stream, views.lateness, windows).replayed(views)
-
-
 def error_rates(panes: DataFrame, length: int, step: int, alarm: float) -> DataFrame:
     """Per window and zip code, the share of views that failed; a missing status is a failure.
 
@@ -114,20 +93,6 @@ def measure_error_rates(
     return WindowedMeasure(panes, ["pane_start", *by], finish, length, lateness)
 
 
-@job
-def stream_error_rate_by_zip(
-    spark: SparkSession,
-    data_dir: str,
-    length: int = 30,
-    step: int = 2,
-    alarm: float = 0.05,
-    batches: int = BATCHES,
-) -> DataFrame:
-    """The share of failed views per zip code in sliding windows, flagged above ``alarm``."""
-    views = replay_views(spark, data_dir, batches, "zip_code", "status_code")
-    return measure_error_rates(views.stream, views.lateness, length, step, alarm).replayed(views)
-
-
 def activity(views: DataFrame, length: int, step: int, lateness: int | None = None) -> DataFrame:
     """Per account and span of consecutive windows, the bit set of those it was ``active`` in.
 
@@ -171,15 +136,6 @@ def measure_active_users(
     return WindowedMeasure(spans, ["span_start", "account_id"], finish, reach, lateness)
 
 
-@job
-def stream_active_users(
-    spark: SparkSession, data_dir: str, length: int = 15, step: int = 2, batches: int = BATCHES
-) -> DataFrame:
-    """How many different accounts viewed a page in each sliding window."""
-    views = replay_views(spark, data_dir, batches, "account_id")
-    return measure_active_users(views.stream, views.lateness, length, step).replayed(views)
-
-
 def sightings(views: DataFrame, accounts: DataFrame, lateness: int | None = None) -> DataFrame:
     """Views per second and listed account. Counting first keeps a busy account out of the join."""
     return (
@@ -191,20 +147,21 @@ def sightings(views: DataFrame, accounts: DataFrame, lateness: int | None = None
     )
 
 
-@job
-def stream_known_users_seen(
-    spark: SparkSession, data_dir: str, batches: int = BATCHES
-) -> DataFrame:
-    """Which listed accounts were seen in which second, as stored by a row writer."""
-    work = scratch_folder(spark, "stream")
-    views = replay_views(spark, data_dir, batches, "account_id")
-    seen = sightings(views.stream, read_table(spark, data_dir, "accounts"), views.lateness)
-    # Zoneless times reach the writer as they are, whatever the zone of its machine.
-    seen = seen.withColumn("seen_at", F.col("seen_at").cast("timestamp_ntz"))
-    writer = ParquetWriter(work / "sightings", seen.schema)
-    play(seen.writeStream.outputMode("update").foreach(writer), work / "progress", views)
-    latest = latest_versions(writer.read(spark), ["seen_at", "account_id"], "epoch").drop("epoch")
-    return latest.withColumn("seen_at", F.col("seen_at").cast("timestamp"))
+class KnownUsers:
+    """The `sightings` of a stream of views, which a row writer stores in ``folder``."""
+
+    def __init__(
+        self, views: DataFrame, accounts: DataFrame, folder: SharedPath, lateness: int
+    ) -> None:
+        seen = sightings(views, accounts, lateness)
+        # Zoneless times reach the writer as they are, whatever the zone of its machine.
+        seen = seen.withColumn("seen_at", F.col("seen_at").cast("timestamp_ntz"))
+        self._spark, self._rows = folder.spark, ParquetWriter(folder, seen.schema)
+        self.writer = seen.writeStream.outputMode("update").foreach(self._rows)
+
+    def read(self) -> DataFrame:
+        latest = latest_versions(self._rows.read(self._spark), ["seen_at", "account_id"], "epoch")
+        return latest.drop("epoch").withColumn("seen_at", F.col("seen_at").cast("timestamp"))
 
 
 def first_deliveries(views: DataFrame) -> DataFrame:
@@ -212,39 +169,24 @@ def first_deliveries(views: DataFrame) -> DataFrame:
     return thin_repeats(views).drop("copies").dropDuplicates(["view_id"])
 
 
-@job
-def stream_unique_views(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Each view once, though its deliveries fall into different batches and runs."""
-    work = scratch_folder(spark, "stream")
-    table = read_table(spark, data_dir, "page_views")
-    views = Replay(table, F.pmod(stored_row_id(), F.lit(batches)))
-    output = BatchLog(work / "views", table.schema)
-    unique = first_deliveries(views.stream)
-    play_with_restart(unique.writeStream.foreachBatch(output.append), work / "progress", views)
-    return output.read()
-
-
 def views_per_minute(timed: DataFrame) -> DataFrame:
     """The ``views`` from each ``minute_start``, of views that are `watermarked`."""
     counts = timed.groupBy(window("view_ts", 60)).agg(F.count("*").alias("views"))
     return counts.select(true_time("window.start", "minute_start"), "views")
 
 
-@job
-def stream_late_view_counts(
-    spark: SparkSession, data_dir: str, lateness: int = 120, batches: int = BATCHES
-) -> DataFrame:
-    """Views per minute, each emitted once when it closes; views later than that are dropped."""
-    work = scratch_folder(spark, "stream")
-    views = replay_views(spark, data_dir, batches)
-    end = EndSignal(work / "control")
-    minutes = views_per_minute(end.watermarked(views.stream.select("view_ts"), "view_ts", lateness))
-    output = BatchLog(work / "minutes", minutes.schema)
-    writer = minutes.writeStream.outputMode("append").foreachBatch(output.append)
-    with running(writer, work / "progress", views, idle_batches=True) as query:
-        feed(query, views)
-        end.send(query)
-    arrived = read_table(spark, data_dir, "page_views").where("view_ts IS NOT NULL").count()
-    counted = output.read().agg(F.sum("views")).first()[0] or 0
-    report("late views", arrived=arrived, dropped=arrived - counted)
-    return output.read()
+class MinuteCounts:
+    """`views_per_minute`, each appended to ``output`` when it closes, or at the ``end``."""
+
+    def __init__(self, views: DataFrame, work: SharedPath, lateness: int) -> None:
+        self.end = EndSignal(work / "control")
+        timed = self.end.watermarked(views.select("view_ts"), "view_ts", lateness)
+        minutes = views_per_minute(timed)
+        self.output = BatchLog(work / "minutes", minutes.schema)
+        self.writer = minutes.writeStream.outputMode("append").foreachBatch(self.output.append)
+
+    def report_dropped(self, views: DataFrame) -> None:
+        """Log how many of all the ``views`` of a feed that has ended came too late to count."""
+        arrived = views.where("view_ts IS NOT NULL").count()
+        counted = self.output.read().agg(F.sum("views")).first()[0] or 0
+        report("late views", arrived=arrived, dropped=arrived - counted)

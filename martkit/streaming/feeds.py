@@ -1,24 +1,18 @@
-"""Watched folders, replays of stored tables into them, and running a query over a replay."""
+"""Watched folders, and running a streaming query from its saved progress."""
 
 from __future__ import annotations
 
-import math
-from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from martkit.session import is_single_process, task_count, temporary_settings
 from martkit.sources.formats import PARQUET, FileFormat
-from martkit.storage import SharedPath, scratch_folder
+from martkit.storage import SharedPath
 
-BATCHES = 3
-
-_REPLAYED_BYTES_PER_TASK = 16 * 2**20
 _STREAMING_PACKAGE = "org.apache.spark.sql.execution.streaming"
 # State lives on the executors' disks and not on their heaps, and a batch saves only its changes.
 _STATE_DEFAULTS = {
@@ -44,89 +38,23 @@ def watch(folder: SharedPath, schema: StructType | str, form: FileFormat = PARQU
     return reader.options(recursiveFileLookup=True, **form.read_options).load(folder.uri)
 
 
-class Replay:
-    """A table's rows, unchanged, as files that reach a watched folder one delivery at a time.
-
-    ``part`` is an integer that puts the rows in delivery order. Consecutive parts are bundled
-    into at most ``batches`` deliveries; without it, each part is a delivery.
-    """
-
-    def __init__(
-        self, rows: DataFrame, part: Column, batches: int | None = None, form: FileFormat = PARQUET
-    ) -> None:
-        folder = scratch_folder(rows.sparkSession, "replay")
-        staged, self.folder = folder / "staged", folder / "watched"
-        form.writer(rows.withColumn("part", part)).partitionBy("part").save(staged.uri)
-        parts = sorted(staged.glob("part=*"), key=lambda path: int(path.name.partition("=")[2]))
-        bundle = max(1, math.ceil(len(parts) / batches)) if batches else 1
-        self._deliveries = deque(parts[i : i + bundle] for i in range(0, len(parts), bundle))
-        self.folder.make_folder()
-        self.stream = watch(self.folder, rows.schema, form)
-        self.size = staged.size()
-        self.lateness: int | None = None
-
-    @classmethod
-    def of_month_files(cls, records: DataFrame, batches: int = BATCHES) -> Replay:
-        """One file per ``file_date``, in date order."""
-        return cls(records, F.unix_date("file_date"), batches)
-
-    @classmethod
-    def in_arrival_order(
-        cls,
-        rows: DataFrame,
-        arrival: str,
-        time: str,
-        batches: int = BATCHES,
-        form: FileFormat = PARQUET,
-    ) -> Replay:
-        """Equal ranges of the column ``arrival``.
-
-        ``lateness`` becomes the seconds by which the event ``time`` runs backwards between
-        deliveries. A watermark with that delay drops old state, but never a row.
-        """
-        position = F.col(arrival).cast("double")
-        first, last = rows.agg(F.min(position), F.max(position)).first()
-        bucket = F.width_bucket(position, F.lit(first), F.lit(last), batches)
-        part = F.least(bucket, F.lit(batches))
-        replay = cls(rows, part, form=form)
-        seconds = F.unix_seconds(time)
-        spans = rows.where(F.isnotnull(time)).groupBy(part).agg(F.min(seconds), F.max(seconds))
-        replay.lateness = _greatest_setback(span[1:] for span in sorted(spans.collect()))
-        return replay
-
-    @property
-    def remaining(self) -> int:
-        return len(self._deliveries)
-
-    def deliver(self) -> None:
-        """Move the next delivery, if there is one, into the watched folder."""
-        for part in self._deliveries.popleft() if self._deliveries else ():
-            part.move_to(self.folder / part.name.replace("=", "-"))
-
-
-def _greatest_setback(spans: Iterable[tuple[int, int]]) -> int:
-    setback, newest = 0, -math.inf
-    for earliest, latest in spans:
-        setback = max(setback, newest - earliest)
-        newest = max(newest, latest)
-    # One second for the fractions that were cut off, and one to stay clear of the watermark.
-    return setback + 2
-
-
 @contextmanager
 def running(
-    writer: DataStreamWriter, progress: SharedPath, *replays: Replay, idle_batches: bool = False
+    writer: DataStreamWriter,
+    progress: SharedPath,
+    idle_batches: bool = False,
+    partitions: int | None = None,
 ) -> Iterator[StreamingQuery]:
     """Run a query for the length of a ``with`` block, resuming from the folder ``progress``.
 
-    If the query reads only ``replays``, its state is cut into no more parts than they are worth.
+    A new query cuts its state into ``partitions``, by default as many as a shuffle has.
     ``idle_batches`` are run without new data when the watermark has moved. Only queries that
     emit rows once the watermark passes them need those.
     """
     spark = progress.spark
     settings = {
         **_default_settings(spark),
-        "spark.sql.shuffle.partitions": str(_state_partitions(spark, replays)),
+        "spark.sql.shuffle.partitions": str(partitions or task_count(spark)),
         "spark.sql.streaming.noDataMicroBatches.enabled": str(idle_batches).lower(),
     }
     with temporary_settings(spark, settings):
@@ -143,13 +71,6 @@ def _default_settings(spark: SparkSession) -> dict[str, str]:
     return {key: spark.conf.get(key, None) or value for key, value in defaults.items()}
 
 
-def _state_partitions(spark: SparkSession, replays: Sequence[Replay]) -> int:
-    if not replays:
-        return task_count(spark)
-    worth = math.ceil(sum(replay.size for replay in replays) / _REPLAYED_BYTES_PER_TASK)
-    return min(task_count(spark), max(spark.sparkContext.defaultParallelism, worth))
-
-
 def drain(
     writer: DataStreamWriter,
     progress: SharedPath,
@@ -163,27 +84,3 @@ def drain(
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     with running(writer.trigger(**trigger), progress, idle_batches=idle_batches) as query:
         query.awaitTermination()
-
-
-def feed(query: StreamingQuery, *replays: Replay, deliveries: int | None = None) -> None:
-    """Make ``deliveries`` (by default all that are left), waiting for the query after each.
-
-    The query runs at least once, since it may have other sources than the replays.
-    """
-    for _ in range(deliveries or max(1, *(replay.remaining for replay in replays))):
-        for replay in replays:
-            replay.deliver()
-        query.processAllAvailable()
-
-
-def play(writer: DataStreamWriter, progress: SharedPath, *replays: Replay) -> None:
-    """Run a query until the replays are used up."""
-    with running(writer, progress, *replays) as query:
-        feed(query, *replays)
-
-
-def play_with_restart(writer: DataStreamWriter, progress: SharedPath, *replays: Replay) -> None:
-    """Like `play`, but stop after the first delivery and resume from the saved progress."""
-    with running(writer, progress, *replays) as query:
-        feed(query, *replays, deliveries=1)
-    play(writer, progress, *replays)

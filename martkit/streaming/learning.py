@@ -7,35 +7,25 @@ them and a replayed batch is not learned twice. Only sums over a batch leave the
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions.numeric import is_finite
 from martkit.functions.vectors import dot
-from martkit.jobs import job
 from martkit.ml.kernels import cluster_sums, gram_matrix, logistic_derivatives
 from martkit.reporting import small_table
-from martkit.sources.points import DIMENSIONS, usable_points
-from martkit.storage import SharedPath, scratch_folder
-from martkit.streaming.feeds import Replay, play
+from martkit.sources.points import DIMENSIONS
+from martkit.storage import SharedPath
 from martkit.streaming.sinks import BatchLog
 
+TWO_CENTRES = ((-0.1,) * DIMENSIONS, (0.1,) * DIMENSIONS)
 _PREDICTIONS = "point_id bigint, batch_no int, binary_label int, probability double, prediction int"
 
 
-def _replay_deliveries(points: DataFrame, learn: Callable[[DataFrame, int], None]) -> None:
-    """Stream ``points`` to ``learn``, one batch per ``batch_no``."""
-    replay = Replay(points, F.col("batch_no"))
-    progress = scratch_folder(points.sparkSession, "progress")
-    play(replay.stream.writeStream.foreachBatch(learn), progress, replay)
-
-
 def _batch_no(points: DataFrame) -> int | None:
-    first = points.select("batch_no").first()
-    return None if first is None else first[0]
+    """The latest delivery in a batch."""
+    return points.agg(F.max("batch_no")).first()[0]
 
 
 class StreamingCentres:
@@ -72,15 +62,6 @@ class StreamingCentres:
         return small_table(self.log.folder.spark, rows, columns)
 
 
-@job
-def stream_kmeans(spark: SparkSession, data_dir: str, decay: float = 1.0) -> DataFrame:
-    """The size, weight and centre of two clusters after each delivery of points."""
-    start = np.outer([-0.1, 0.1], np.ones(DIMENSIONS))
-    model = StreamingCentres(scratch_folder(spark, "model"), start, decay)
-    _replay_deliveries(usable_points(spark, data_dir).select("batch_no", "features"), model.learn)
-    return model.history()
-
-
 class StreamingLinearModel:
     """Least squares by gradient descent, whose step shrinks with the root of the step number.
 
@@ -120,17 +101,6 @@ class StreamingLinearModel:
         return small_table(self.log.folder.spark, rows, columns)
 
 
-@job
-def stream_linear_regression(
-    spark: SparkSession, data_dir: str, steps: int = 50, rate: float = 0.1
-) -> DataFrame:
-    """A linear model's error on each delivery before learning from it, and its weights after."""
-    points = usable_points(spark, data_dir).where(is_finite("response"))
-    model = StreamingLinearModel(scratch_folder(spark, "model"), DIMENSIONS, steps, rate)
-    _replay_deliveries(points.select("batch_no", "features", "response"), model.learn)
-    return model.history()
-
-
 class StreamingClassifier:
     """Logistic regression that predicts each batch and then learns from its labels.
 
@@ -160,12 +130,3 @@ class StreamingClassifier:
         self.log.append(
             scored, batch_id, weights=weights.tolist(), precision=(precision + curvature).tolist()
         )
-
-
-@job
-def stream_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each point's label as predicted by a model that has seen only the earlier deliveries."""
-    points = usable_points(spark, data_dir).drop("class_label", "response")
-    model = StreamingClassifier(scratch_folder(spark, "model"), DIMENSIONS)
-    _replay_deliveries(points, model.learn)
-    return model.log.read()

@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import floor_to
-from martkit.jobs import job
 from martkit.operators.bags import thin_repeats
 from martkit.operators.ranking import unfold_copies
-from martkit.storage import SharedPath, scratch_folder, store
-from martkit.streaming.chat import replay_chat
-from martkit.streaming.clicks import replay_views
+from martkit.storage import SharedPath, store
 from martkit.streaming.event_time import EndSignal, true_time
-from martkit.streaming.feeds import feed, running
 from martkit.streaming.sinks import BatchLog
 
 JOIN_KINDS = ("inner", "left", "right", "full")
@@ -96,22 +92,3 @@ class ViewsWithChat:
         offers = store(joined)
         self.output.append(settle(offers.frame), batch_id)
         offers.release()
-
-
-@job
-def stream_views_with_chat(
-    spark: SparkSession, data_dir: str, seconds: int = 10, batches: int = 2, how: str = "full"
-) -> DataFrame:
-    """Page views with what the same account wrote just after, and the unmatched rows of both.
-
-    With ``how`` set to left, right or inner, only unmatched views, only lines or neither are kept.
-    """
-    work = scratch_folder(spark, "stream")
-    views = replay_views(spark, data_dir, batches, "account_id", "view_id")
-    chat = replay_chat(spark, data_dir, batches, "account_id")
-    lateness = max(views.lateness, chat.lateness)
-    join = ViewsWithChat(views.stream, chat.stream, work, lateness, seconds, how)
-    with running(join.writer, work / "progress", views, chat, idle_batches=True) as query:
-        feed(query, views, chat)
-        join.end.send(query)
-    return join.output.read()

@@ -3,24 +3,36 @@
 A call processes the files that are new since the last one and returns the measure as it then
 stands. Progress, state and results are kept in the folder ``work``, so calls can be scheduled
 at any interval; with ``every``, one call keeps looking for files after each so many seconds.
-Events may be up to ``lateness`` seconds behind the newest one.
+Events may be up to ``lateness`` seconds behind the newest one; a measure without that parameter
+takes rows of any age.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from martkit.sources.tables import STORED_COLUMNS
+from martkit.analytics.custom import AVERAGE
+from martkit.functions.numeric import is_finite
+from martkit.functions.user_defined import Aggregate
+from martkit.functions.vectors import is_vector
+from martkit.plans.bronze import unify
+from martkit.sources.fleets import FLEETS, YELLOW, Fleet
+from martkit.sources.formats import FORMATS, PARQUET, FileFormat
+from martkit.sources.points import DIMENSIONS
+from martkit.sources.tables import STORED_COLUMNS, read_table
 from martkit.storage import SharedPath
-from martkit.streaming import chat, clicks
+from martkit.streaming import chat, clicks, learning
 from martkit.streaming.event_time import watermarked
 from martkit.streaming.feeds import drain, watch
 from martkit.streaming.matching import ViewsWithChat
 from martkit.streaming.retries import follow_retries
 from martkit.streaming.sessions import SessionTracker
+from martkit.streaming.significance import TipComparison
 from martkit.streaming.sinks import BatchLog, UpsertTable
+from martkit.streaming.trips import AverageCostTable
 from martkit.streaming.windowed import WindowedMeasure, WindowedResults
 
 
@@ -36,6 +48,26 @@ def _append(rows: DataFrame, work: SharedPath, every: int | None) -> DataFrame:
     return output.read()
 
 
+def _upsert(
+    aggregate: DataFrame, keys: Sequence[str], work: SharedPath, every: int | None
+) -> DataFrame:
+    table = UpsertTable(work / "table", aggregate.schema, keys)
+    drain(table.writer(aggregate), work / "progress", every)
+    return table.read()
+
+
+def _lines(files: SharedPath, form: FileFormat = PARQUET) -> DataFrame:
+    return watch(files, STORED_COLUMNS["chat_lines"], form)
+
+
+def _trips(files: SharedPath, fleet: Fleet) -> DataFrame:
+    return watch(files, STORED_COLUMNS[fleet.table])
+
+
+def _points(files: SharedPath) -> DataFrame:
+    return watch(files, STORED_COLUMNS["labeled_points"]).where(is_vector("features", DIMENSIONS))
+
+
 def _views(files: SharedPath) -> DataFrame:
     return watch(files, STORED_COLUMNS["page_views"])
 
@@ -100,17 +132,69 @@ def words(
     step: int = 5,
 ) -> DataFrame:
     """The word counts of chat lines per sliding window."""
-    lines = watch(files, STORED_COLUMNS["chat_lines"])
-    counts = chat.windowed_word_counts(lines, length, step, lateness)
-    table = UpsertTable(work / "table", counts.schema, ["window_start", "word"])
-    drain(table.writer(counts), work / "progress", every)
-    return table.read()
+    counts = chat.windowed_word_counts(_lines(files), length, step, lateness)
+    return _upsert(counts, ["window_start", "word"], work, every)
 
 
-def unique_views(
-    files: SharedPath, work: SharedPath, lateness: int, every: int | None = None
+def word_totals(
+    files: SharedPath, work: SharedPath, every: int | None = None, initial: str | None = None
+) -> DataFrame:
+    """Each chat word's total so far, on top of the Parquet totals in the folder ``initial``."""
+    start = SharedPath(work.spark, initial) if initial else work / "initial"
+    if not initial:
+        start.make_folder()
+    return _upsert(chat.running_word_totals(_lines(files), start), ["word"], work, every)
+
+
+def happiest_words(
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    *,
+    data_dir: str,
+    seconds: int = 5,
+    places: int = 5,
+) -> DataFrame:
+    """The happiest chat words of each window, by the table ``word_scores`` in ``data_dir``."""
+    scores = read_table(work.spark, data_dir, "word_scores")
+    measure = chat.measure_happiest_words(_lines(files), lateness, scores, seconds, places)
+    return _update(measure, work, every)
+
+
+def grep(
+    files: SharedPath,
+    work: SharedPath,
+    lateness: int,
+    every: int | None = None,
+    *,
+    text: str,
+    seconds: int = 10,
+) -> DataFrame:
+    """Per window, the chat lines and those that contain ``text``.
+
+    Each subfolder that is named after a file format is a feed. They must stay the same for one
+    ``work``.
+    """
+    feeds = [_lines(files / one.name, one) for one in FORMATS if (files / one.name).exists()]
+    if not feeds:
+        raise FileNotFoundError(f"{files.uri} has no subfolder named after a file format")
+    counts = chat.matching_lines(feeds, text, seconds, lateness)
+    return _upsert(counts, ["window_start"], work, every)
+
+
+def known_users(
+    files: SharedPath, work: SharedPath, lateness: int, every: int | None = None, *, data_dir: str
 ) -> DataFrame:
-    """Each view once. A repeat is recognised however late it is, so ``lateness`` plays no part."""
+    """Which of the ``accounts`` in ``data_dir`` viewed pages in which second."""
+    accounts = read_table(work.spark, data_dir, "accounts")
+    seen = clicks.KnownUsers(_views(files), accounts, work / "sightings", lateness)
+    drain(seen.writer, work / "progress", every)
+    return seen.read()
+
+
+def unique_views(files: SharedPath, work: SharedPath, every: int | None = None) -> DataFrame:
+    """Each view once. A repeat is recognised however late it is."""
     return _append(clicks.first_deliveries(_views(files)), work, every)
 
 
@@ -140,6 +224,67 @@ def views_with_chat(
     return join.output.read()
 
 
+def average_cost(files: SharedPath, work: SharedPath, every: int | None = None) -> DataFrame:
+    """The average cost per zone and month of the trips in subfolders named after the fleets."""
+    bronze = unify({fleet: _trips(files / fleet.name, fleet) for fleet in FLEETS})
+    table = AverageCostTable(work / "table")
+    drain(bronze.writeStream.foreachBatch(table.add), work / "progress", every)
+    return table.read()
+
+
+def zone_tips(
+    files: SharedPath, work: SharedPath, every: int | None = None, aggregate: Aggregate = AVERAGE
+) -> DataFrame:
+    """A user's own ``aggregate`` of the tips of yellow trips, per pickup zone."""
+    keys = ["pulocationid"]
+    tips = aggregate.running(_trips(files, YELLOW), keys, "tip_amount", "tips")
+    return _upsert(tips, keys, work, every)
+
+
+def vendor_tips(
+    files: SharedPath, work: SharedPath, every: int | None = None, vendors: tuple[int, int] = (1, 2)
+) -> DataFrame:
+    """Welch's test of two vendors' mean tips after each yellow month file, by its ``file_date``."""
+    comparison = TipComparison(work / "tests", vendors)
+    dated = _trips(files, YELLOW).where("file_date IS NOT NULL")
+    drain(dated.writeStream.foreachBatch(comparison.add), work / "progress", every)
+    return comparison.log.read()
+
+
+def centres(
+    files: SharedPath,
+    work: SharedPath,
+    every: int | None = None,
+    decay: float = 1.0,
+    start: Sequence[Sequence[float]] = learning.TWO_CENTRES,
+) -> DataFrame:
+    """The size, weight and centre of each cluster after each batch of points."""
+    model = learning.StreamingCentres(work / "model", np.array(start, float), decay)
+    drain(_points(files).writeStream.foreachBatch(model.learn), work / "progress", every)
+    return model.history()
+
+
+def linear_model(
+    files: SharedPath,
+    work: SharedPath,
+    every: int | None = None,
+    steps: int = 50,
+    rate: float = 0.1,
+) -> DataFrame:
+    """A linear model's error on each batch of points before it learns, and its weights after."""
+    model = learning.StreamingLinearModel(work / "model", DIMENSIONS, steps, rate)
+    points = _points(files).where(is_finite("response"))
+    drain(points.writeStream.foreachBatch(model.learn), work / "progress", every)
+    return model.history()
+
+
+def classifier(files: SharedPath, work: SharedPath, every: int | None = None) -> DataFrame:
+    """Each point's label as predicted by a model that has seen only the earlier batches."""
+    model = learning.StreamingClassifier(work / "model", DIMENSIONS)
+    drain(_points(files).writeStream.foreachBatch(model.learn), work / "progress", every)
+    return model.log.read()
+
+
 # Those whose rows stand as soon as an event has arrived, and those that wait for the watermark.
 MONITORS: dict[str, Callable[..., DataFrame]] = {
     monitor.__name__: monitor
@@ -150,3 +295,16 @@ WAITING_MONITORS: dict[str, Callable[..., DataFrame]] = {
     "views_with_chat": views_with_chat,
     "retries": follow_retries,
 }
+# Those that need a setting of their own, and those that add up all batches without a watermark.
+LOOKUP_MONITORS: dict[str, Callable[..., DataFrame]] = {
+    monitor.__name__: monitor for monitor in (happiest_words, grep, known_users)
+}
+RUNNING_MONITORS: dict[str, Callable[..., DataFrame]] = {
+    "word_totals": word_totals,
+    "average_cost": average_cost,
+    "zone_tips": zone_tips,
+    "vendor_tips": vendor_tips,
+    "centres": centres,
+    "linear_model": linear_model,
+    "classifier": classifier,
+}

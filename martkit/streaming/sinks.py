@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from martkit.storage import OwnFolder, SharedPath, Stored, scratch_folder, write_and_read
-from martkit.streaming.feeds import Replay, play
+from martkit.storage import OwnFolder, SharedPath, Stored, write_and_read
 
 _BATCHES_PER_SNAPSHOT = 16
 
@@ -128,11 +127,3 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], version: str) -> DataF
     """The row with the greatest ``version`` per key; a key has one row per version at most."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc(version))
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-
-def maintain(aggregate: DataFrame, keys: Sequence[str], *replays: Replay) -> DataFrame:
-    """Keep a stored table current with a streaming aggregate, and return it after the replays."""
-    work = scratch_folder(aggregate.sparkSession, "stream")
-    table = UpsertTable(work / "table", aggregate.schema, keys)
-    play(table.writer(aggregate), work / "progress", *replays)
-    return table.read()

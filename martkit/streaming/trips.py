@@ -4,39 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martkit.analytics.custom import AVERAGE
 from martkit.functions.numeric import finite
-from martkit.functions.user_defined import Aggregate
-from martkit.jobs import job
 from martkit.plans.bronze import BRONZE_VIEW, unify
 from martkit.plans.gold import AVERAGE_COST, MONTH
-from martkit.session import concurrently
-from martkit.sources.fleets import FLEETS, YELLOW, Fleet
-from martkit.storage import SharedPath, scratch_folder
-from martkit.streaming.feeds import BATCHES, Replay, drain, play_with_restart
-from martkit.streaming.sinks import UpsertTable, maintain
+from martkit.sources.fleets import Fleet
+from martkit.storage import SharedPath
+from martkit.streaming.feeds import drain
+from martkit.streaming.sinks import UpsertTable
 
 _COST_PARTS = """pickup_location_id bigint, pickup_year int, pickup_month int, trips_count bigint,
     amount double, priced_trips bigint"""
 
 
-def _replay_fleets(
-    spark: SparkSession, data_dir: str, batches: int, *columns: str
-) -> dict[Fleet, Replay]:
-    """Each fleet's month files: whole, or with only the pickup time and ``columns``."""
-
-    def replay(fleet: Fleet) -> Replay:
-        records = fleet.read(spark, data_dir)
-        records = records.select(fleet.pickup, "file_date", *columns) if columns else records
-        return Replay.of_month_files(records, batches)
-
-    return dict(zip(FLEETS, concurrently(spark, replay, FLEETS)))
-
-
 def ingest_bronze(
     streams: Mapping[Fleet, DataFrame], table: SharedPath, progress: SharedPath
 ) -> DataFrame:
@@ -47,16 +30,8 @@ def ingest_bronze(
     return table.spark.read.schema(bronze.schema).parquet(table.uri).select(bronze.columns)
 
 
-@job
-def stream_trips_to_bronze(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
-    """Ingest the month files in several ``runs``, then total the stored bronze table by month."""
-    work = scratch_folder(spark, "stream")
-    replays = _replay_fleets(spark, data_dir, runs)
-    streams = {fleet: replay.stream for fleet, replay in replays.items()}
-    for _ in range(runs):
-        for replay in replays.values():
-            replay.deliver()
-        bronze = ingest_bronze(streams, work / "bronze", work / "progress")
+def monthly_totals(bronze: DataFrame) -> DataFrame:
+    """The trips and revenue per month and fleet that a bronze table holds."""
     return bronze.groupBy(*MONTH, "taxi_type").agg(
         F.count("*").alias("trips_count"), F.sum(finite("total_amount")).alias("revenue")
     )
@@ -91,26 +66,3 @@ class AverageCostTable:
     def read(self) -> DataFrame:
         average = F.try_divide("amount", "priced_trips").alias(AVERAGE_COST.measure)
         return self.parts.read().select(*self.parts.keys, "trips_count", average)
-
-
-@job
-def stream_gold_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
-    """Keep the average cost per zone and month current as files arrive, across a restart."""
-    work = scratch_folder(spark, "stream")
-    replays = _replay_fleets(spark, data_dir, batches, "pulocationid", "total_amount")
-    bronze = unify({fleet: replay.stream for fleet, replay in replays.items()})
-    table = AverageCostTable(work / "table")
-    writer = bronze.writeStream.foreachBatch(table.add)
-    play_with_restart(writer, work / "progress", *replays.values())
-    return table.read()
-
-
-@job
-def stream_custom_aggregate(
-    spark: SparkSession, data_dir: str, aggregate: Aggregate = AVERAGE, batches: int = BATCHES
-) -> DataFrame:
-    """Keep a user's own aggregate of each zone's yellow tips current as month files arrive."""
-    tips = YELLOW.read(spark, data_dir).select("file_date", "pulocationid", "tip_amount")
-    files = Replay.of_month_files(tips, batches)
-    keys = ["pulocationid"]
-    return maintain(aggregate.running(files.stream, keys, "tip_amount", "tips"), keys, files)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.operators.bags import stack_labelled
-from martkit.storage import SharedPath, Stored, scratch_folder
-from martkit.streaming.feeds import Replay, play
+from martkit.storage import SharedPath, Stored
 from martkit.streaming.sinks import BatchLog, latest_versions
 
 _BEFORE_ALL_TIMES = -(2**53)
@@ -31,13 +30,6 @@ class WindowedMeasure:
     reach: int
     lateness: int
 
-    def replayed(self, replay: Replay) -> DataFrame:
-        """The results once the ``replay`` that feeds the parts is used up."""
-        work = scratch_folder(self.parts.sparkSession, "stream")
-        results = WindowedResults(self, work)
-        play(results.writer(), work / "progress", replay)
-        return results.read()
-
 
 class WindowedResults:
     """A sink that stores the finished rows of all windows that are still open after each batch.

@@ -99,3 +99,59 @@ def test_a_timed_trigger_keeps_watching(spark, folder):
     writer = spark.readStream.text((folder / "in").uri).writeStream.foreachBatch(deliver_more)
     with pytest.raises(StreamingQueryException, match="batch 1 holds more"):
         drain(writer, folder / "progress", every=1)
+
+
+def land_tables(folder, delivery, **tables):
+    return write_tables(Path(folder.uri, str(delivery)), **tables)
+
+
+def test_word_monitors_go_on_from_the_last_run(spark, folder):
+    files, initial = folder / "in/parquet", (folder / "initial").uri
+    spark.sql("SELECT 'sun' AS word, 10L AS occurrences").write.parquet(initial)
+    scores = [{"word": "sun", "score": 2}, {"word": "fun", "score": 3}]
+    data_dir = land_tables(folder, "tables", word_scores=scores)
+    for delivery, line in enumerate(["sun fun", "sun rain"]):
+        land_tables(files, delivery, chat_lines=[(delivery, START, 42, line)])
+        totals = monitors.word_totals(files, folder / "totals", initial=initial)
+        happiest = monitors.happiest_words(files, folder / "happiest", 60, data_dir=data_dir)
+        matches = monitors.grep(folder / "in", folder / "grep", 60, text="rain")
+    assert_rows(totals, [("sun", 12), ("fun", 1), ("rain", 1)])
+    assert_rows(happiest, [(START, 1, "sun", 4, 2), (START, 2, "fun", 3, 2)])
+    assert_rows(matches, [(START, 2, 1)])
+
+
+def test_known_users_are_counted_across_runs(folder):
+    data_dir = land_tables(folder, "tables", accounts=[{"account_id": 42, "handle": "someone"}])
+    for delivery in range(2):
+        land_views(folder / "in", delivery, (delivery, 0, 200))
+        seen = monitors.known_users(folder / "in", folder / "work", 60, data_dir=data_dir)
+    assert_rows(seen, [(START, 42, "someone", 2)])
+
+
+def test_trip_monitors_go_on_from_the_last_run(folder):
+    files, months = folder / "in/yellow", [date(2021, 6, 1), date(2021, 7, 1)]
+    (folder / "in/green").make_folder()
+    for vendor, month in enumerate(months, 1):
+        trip = {YELLOW.pickup: START, "file_date": month, "vendorid": vendor, "pulocationid": 7}
+        paid = {"tip_amount": 2.0 * vendor, "total_amount": 10.0 * vendor}
+        land_tables(files, vendor, yellow_trips=[trip | paid])
+        costs = monitors.average_cost(folder / "in", folder / "costs")
+        tips = monitors.zone_tips(files, folder / "tips")
+        tests = monitors.vendor_tips(files, folder / "tests")
+    assert_rows(costs, [(7, 2021, 6, 2, 15.0)])
+    assert_rows(tips.select("pulocationid", "tips"), [(7, 3.0)])
+    assert_rows(tests.select("file_date", "n_a", "n_b"), [(months[0], 1, 0), (months[1], 1, 1)])
+
+
+def test_models_go_on_from_the_last_run(folder):
+    files = folder / "in"
+    for delivery in range(2):
+        point = {"point_id": delivery, "batch_no": delivery, "response": 1.0, "binary_label": 1}
+        land_tables(files, delivery, labeled_points=[point | {"features": [1.0] * 10}, point])
+        centres = monitors.centres(files, folder / "centres")
+        linear = monitors.linear_model(files, folder / "linear")
+        labels = monitors.classifier(files, folder / "labels")
+    moving = centres.where("cluster = 1").selectExpr("batch_no", "weight", "centre[0]")
+    assert_rows(moving, [(0, 2.0, 0.55), (1, 3.0, 0.7)])
+    assert_rows(linear.selectExpr("batch_no", "round(rmse_before, 4)"), [(0, 1.0), (1, 0.0)])
+    assert_rows(labels.select("point_id", "prediction"), [(0, 0), (1, 1)])

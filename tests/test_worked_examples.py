@@ -3,13 +3,10 @@
 import math
 from datetime import date
 
-import pytest
-
 from martkit.analytics.fares import fare_histogram, zone_fare_statistics
 from martkit.analytics.trip_fields import trip_calendar_fields, trip_measures
 from martkit.ml.text_features import tf_idf
 from martkit.plans.cleaning import trips_latest_version
-from martkit.streaming.matching import stream_views_with_chat
 from tests.compare import assert_rows
 from tests.tables import NAN, at, write_tables
 
@@ -94,23 +91,3 @@ def test_measures_round_halves_both_ways_and_skip_trips_without_a_distance(spark
         measures.select("mph", "root_distance", *rounded, "largest_addon"),
         [(9, 1.5, 3, 3, 2, 1), (16, 2, 4, -4, -4, 0.5)],
     )
-
-
-@pytest.mark.parametrize(
-    ("how", "unmatched"), [("inner", []), ("left", [(2, 2, None)]), ("right", [(3, None, 11)])]
-)
-def test_each_kind_of_stream_join_keeps_its_own_unmatched_rows(spark, tmp_path, how, unmatched):
-    def second(number):
-        return at(f"2021-01-01 00:00:{number:02}")
-
-    views = [
-        {"view_id": number, "account_id": number, "view_ts": time, "received_ts": time}
-        for number, time in [(1, second(8)), (2, second(30))]
-    ]
-    lines = [
-        {"line_id": number, "account_id": account, "sent_ts": time}
-        for number, account, time in [(10, 1, second(12)), (11, 3, second(40))]
-    ]
-    data_dir = write_tables(tmp_path, page_views=views, chat_lines=lines)
-    joined = stream_views_with_chat(spark, data_dir, batches=1, how=how)
-    assert_rows(joined.select("account_id", "view_id", "line_id"), [(1, 1, 10), *unmatched])
