@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from martkit.llm.blocks import BLOCK_BYTES, Block, Blocks
 from martkit.llm.corpus import unwrap
-from martkit.llm.spans import SPANS_TYPE, Spans, ranges
+from martkit.llm.spans import SPANS_TYPE, Spans, ranges, run_starts
 from martkit.llm.words import AS_WRITTEN, Words
 
 # Perfect difference sets by period: the smallest covers that there are.
@@ -97,11 +97,18 @@ class _Search:
         starts = ranges(reach.starts, reach.ends)
 
         high, low = words.window_hashes(starts, self.window, width=2).view(np.int64)
-        groups = (high >> 32) % block.count
-        windows = pd.DataFrame({"to": groups, "high": high, "low": low, "start": starts})
-        asked = windows.drop_duplicates(["high", "low"]).assign(sure=False)
-        settled = windows[windows.duplicated(["high", "low"], keep=False)]
-        return pd.concat([asked, settled.assign(to=block.number, high=0, low=0, sure=True)])
+        order = np.argsort(high)
+        high, low, starts = high[order], low[order], starts[order].astype(np.int32)
+        firsts = run_starts(high, low)
+        copies = np.diff(firsts, append=len(starts))
+        asked = pd.DataFrame({"high": high[firsts], "low": low[firsts], "start": starts[firsts]})
+        settled = pd.DataFrame({"start": np.sort(starts[np.repeat(copies > 1, copies)])})
+        return pd.concat(
+            [
+                asked.assign(to=(high[firsts] >> 32) % block.count, sure=False),
+                settled.assign(to=block.number, high=0, low=0, sure=True),
+            ]
+        )
 
     def cut(self, block: Block, repeated: pd.DataFrame) -> dict:
         words = Words.of(block.texts, AS_WRITTEN)

@@ -16,6 +16,8 @@ from martkit.llm.hashing import combine, xxh64
 from martkit.llm.spans import Spans, offsets_of
 
 SPACE = ord(" ")
+# Few enough for their words and sums to stay in the processor's cache.
+_WINDOWS_AT_ONCE = 2**13
 
 
 def ascii_table(change: Callable[[bytes], bytes]) -> bytes:
@@ -78,9 +80,11 @@ class Words:
     def window_hashes(self, starts: np.ndarray, length: int, width: int = 1) -> np.ndarray:
         """``width`` rows of independent multilinear hashes of ``length`` words from each start."""
         sums = np.zeros((width, len(starts)), np.uint64)
-        for step in range(length):
-            factors = combine(step, np.arange(width)) | 1
-            sums += factors[:, None] * self.hashes[step:][starts]
+        factors = combine(np.arange(length)[:, None], np.arange(width)) | 1
+        for first in range(0, len(starts), _WINDOWS_AT_ONCE):
+            some = slice(first, first + _WINDOWS_AT_ONCE)
+            for step in range(length):
+                sums[:, some] += factors[step, :, None] * self.hashes[step:][starts[some]]
         return sums
 
     def without(self, spans: Spans) -> list[bytes]:
