@@ -7,6 +7,11 @@ from __future__ import annotations
 
 import numpy as np
 
+from martkit.llm.spans import run_starts
+
+# Ranking one symbol at both ends of an interval costs as much as visiting this many members.
+_RANK_COST = 3
+
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """All positions, sorted by at least the first ``depth`` bytes there, by prefix doubling."""
@@ -46,47 +51,65 @@ def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
     """
     size = len(transform)
     search = _BackwardSearch(transform)
-    common = np.full(size + 1, threshold, np.int32)
+    common = np.full(size + 1, threshold, np.min_scalar_type(threshold))
     common[[0, size]] = 0
-    lows, highs = np.array([0]), np.array([size])
+    after = common[1:]
+    # Most intervals soon hold a single suffix. Those are kept apart, as just that suffix's place.
+    lows, highs, singles = np.array([0]), np.array([size]), np.zeros(0, np.intp)
     for length in range(threshold):
         lows, highs = search.extend(lows, highs)
-        unknown = np.flatnonzero(common[highs] == threshold)
-        lows, highs = lows[unknown], highs[unknown]
-        if not len(highs):
+        singles = search.step_back[singles]
+        singles = singles.compress(after[singles] == threshold)
+        unknown, wide = common[highs] == threshold, highs - lows > 1
+        singles = np.concatenate([singles, lows.compress(unknown & ~wide)])
+        kept = np.flatnonzero(unknown & wide)
+        lows, highs = lows[kept], highs[kept]
+        if not len(highs) and not len(singles):
             break
-        common[highs] = length
+        common[highs] = after[singles] = length
     return common[:-1]
 
 
 class _BackwardSearch:
+    """``step_back`` leads from a suffix's place to that of the suffix one byte longer."""
+
     def __init__(self, transform: np.ndarray) -> None:
         size = len(transform)
         by_symbol = np.argsort(transform, kind="stable")
-        same = transform[by_symbol[1:]] == transform[by_symbol[:-1]]
-        earlier, later = by_symbol[:-1][same], by_symbol[1:][same]
-        self._step_back = np.empty(size, np.int32)
-        self._step_back[by_symbol] = np.arange(size)
-        self._previous_same = np.full(size, -1, np.int32)
-        self._previous_same[later] = earlier
-        self._next_same = np.full(size, size, np.int32)
-        self._next_same[earlier] = later
+        symbols = transform[by_symbol].astype(np.intp)
+        firsts = run_starts(symbols)
+        self._occurrences = symbols * size + by_symbol
+        self._symbols = symbols[firsts, None] * size
+        self.step_back = np.empty(size, np.intp)
+        self.step_back[by_symbol] = np.arange(size)
+        previous, following = (np.roll(by_symbol.astype(np.int32), step) for step in (1, -1))
+        previous[firsts], following[firsts - 1] = -1, size
+        self._previous_same, self._next_same = previous[self.step_back], following[self.step_back]
 
     def extend(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The intervals of all strings that are one byte longer, at the front, than the given ones.
+        """The intervals of all strings that are one byte longer, at the front, than the given."""
+        few = _RANK_COST * len(lows) * len(self._symbols) <= np.sum(highs - lows)
+        return self._by_ranks(lows, highs) if few else self._by_members(lows, highs)
+
+    def _by_ranks(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For a few wide intervals: count every symbol's occurrences before both ends."""
+        lows, highs = self._occurrences.searchsorted([self._symbols + lows, self._symbols + highs])
+        return lows[lows < highs], highs[lows < highs]
+
+    def _by_members(self, lows: np.ndarray, highs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A symbol's first and last place in an interval step back to the ends of a new interval.
 
-        A symbol's first and last place in an interval step back to the ends of the new interval.
         Intervals of equally long strings don't overlap, so sorting pairs those ends up.
         """
-        sizes = highs - lows
-        reached = np.cumsum(sizes)
+        reached = np.cumsum(highs - lows)
         opens = np.zeros(reached[-1], np.intp)
         opens[reached[:-1]] = 1
-        intervals = np.cumsum(opens)
-        members = (highs - reached)[intervals] + np.arange(len(intervals))
-        firsts = members.compress(self._previous_same[members] < lows[intervals])
-        lasts = members.compress(self._next_same[members] >= highs[intervals])
+        intervals = np.cumsum(opens, out=opens)
+        members = (highs - reached)[intervals]
+        members += np.arange(len(members))
+        firsts = members.compress(self._previous_same[members] < lows.astype(np.int32)[intervals])
+        lasts = members.compress(self._next_same[members] >= highs.astype(np.int32)[intervals])
         return self._stepped_back(firsts), self._stepped_back(lasts) + 1
 
     def _stepped_back(self, places: np.ndarray) -> np.ndarray:
-        return np.sort(self._step_back[places]).astype(np.intp)
+        return np.sort(self.step_back[places].astype(np.int32)).astype(np.intp)

@@ -31,7 +31,7 @@ from martkit.llm.minimizers import LEAST_LENGTH, keyed_runs
 from martkit.llm.spans import SPANS_TYPE, Spans, offsets_of, run_starts
 
 # Small shards are indexed together, in runs of about this size.
-_INDEX_BYTES = 2**17
+_INDEX_BYTES = 2**16
 _PASSAGES = "shard bigint, split boolean, doc_id bigint, start int, text binary"
 _FINDINGS = "block int, doc_id bigint, start int, end int, doubtful binary"
 
@@ -124,14 +124,20 @@ class _Index:
     groups: int
 
     def search_shards(self, passages: pd.DataFrame) -> pd.DataFrame:
-        """Equal passages are indexed once, under their earliest document, and repeat elsewhere."""
+        """Equal passages are indexed once, under their earliest document, and repeat elsewhere.
+
+        A whole shard in which that leaves only one document has nothing more to find.
+        """
         passages = passages.assign(n_bytes=passages.text.map(len))
         earliest = passages.groupby(["shard", "text"], sort=False).doc_id.transform("min")
         later = passages[passages.doc_id > earliest]
         repeats = later[["doc_id", "start"]].assign(
             to=later.sender, block=later.sender, end=later.start + later.n_bytes, doubtful=None
         )
-        indexed = passages[passages.doc_id == earliest].sort_values("shard")
+        left = passages[passages.doc_id == earliest]
+        ids = left.groupby("shard", sort=False).doc_id
+        contested = left.split | (ids.transform("min") < ids.transform("max"))
+        indexed = left[contested].sort_values("shard")
         reached = indexed.n_bytes.cumsum().groupby(indexed.shard).transform("max")
         runs = indexed.groupby(reached // _INDEX_BYTES)
         return pd.concat([repeats, *(self._search(run) for _, run in runs)])
