@@ -84,8 +84,8 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def write_text(self, text: str) -> None:
-        """Create a small file that appears whole or not at all."""
+    def write_text(self, text: str) -> OwnPath:
+        """Create a small new file that appears whole or not at all."""
         draft = self.parent / f".draft-{uuid.uuid4().hex}"
         stream = self._files.create(draft._path, False)
         try:
@@ -93,6 +93,7 @@ class SharedPath:
         finally:
             stream.close()
         draft.move_to(self)
+        return OwnPath(self.spark, self.uri)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -108,16 +109,20 @@ def task_file_system(url: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", url))
 
 
-class OwnFolder(SharedPath):
-    """A uniquely named new folder below ``parent``: the only kind of path the library removes."""
-
-    def __init__(self, parent: SharedPath, label: str) -> None:
-        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex[:16]}")
+class OwnPath(SharedPath):
+    """A file or folder that this run made: the only kind of path the library removes."""
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
 
+class OwnFolder(OwnPath):
+    """A uniquely named new folder below ``parent``."""
+
+    def __init__(self, parent: SharedPath, label: str) -> None:
+        super().__init__(parent.spark, f"{parent.uri}/{label}-{uuid.uuid4().hex[:16]}")
+
+
 _scratch_roots: dict[str, OwnFolder] = {}
 _scratch_lock = threading.Lock()
 _checkpoint_lock = threading.Lock()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from martkit.storage import OwnFolder, SharedPath, Stored, write_and_read
+from martkit.storage import OwnFolder, OwnPath, SharedPath, Stored, write_and_read
 
 _BATCHES_PER_SNAPSHOT = 16
 
@@ -49,6 +49,7 @@ class BatchLog:
         self.schema = schema
         saved = map(Commit, folder.glob("commits/*.json"))
         self.commits = sorted(saved, key=lambda commit: commit.batch_id)
+        self._made: dict[int, list[OwnPath]] = {}
 
     def has(self, batch_id: int) -> bool:
         return bool(self.commits) and batch_id <= self.commits[-1].batch_id
@@ -65,9 +66,19 @@ class BatchLog:
 
     def commit(self, batch_id: int, written: Stored | None = None, **state: Any) -> None:
         file = self.folder / f"commits/{batch_id}.{written.folder.name if written else ''}.json"
-        file.write_text(json.dumps(state))
+        made = file.write_text(json.dumps(state))
+        self._made[batch_id] = [made, written.folder] if written else [made]
         self.commits.append(Commit(file))
 
+    def discard_before(self, batch_id: int) -> None:
+        """Remove the earlier batches that this run committed. Those of other runs stay."""
+        old = {own for own in self._made if own < batch_id}
+        self.commits = [commit for commit in self.commits if commit.batch_id not in old]
+        for own in sorted(old):
+            # The commit goes first, so none ever names rows that are gone.
+            for path in self._made.pop(own):
+                path.remove()
+
     def append(self, rows: DataFrame, batch_id: int, **state: Any) -> None:
         """Write and commit a batch, unless it is committed already."""
         if self.has(batch_id):
@@ -87,7 +98,8 @@ class UpsertTable:
     """A keyed table to which a batch writes only the rows that changed.
 
     Readers take each key's latest version. Now and then a batch writes the whole table instead,
-    so that readers never have to go back further than that.
+    so that readers never have to go back further than that. What the run wrote before the
+    previous snapshot is then removed, which leaves a reader the time between two snapshots.
     """
 
     def __init__(
@@ -108,6 +120,8 @@ class UpsertTable:
         if snapshot:
             rows = latest_versions(rows.unionByName(self.log.read(live)), self.keys, "batch_id")
         self.log.append(rows, batch_id, snapshot=snapshot)
+        if snapshot:
+            self.log.discard_before(live[0].batch_id)
 
     def writer(self, aggregate: DataFrame) -> DataStreamWriter:
         """A query that sends the table each batch's changes to a streaming ``aggregate``."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from martkit.operators.bags import stack_labelled
-from martkit.storage import SharedPath, Stored
+from martkit.storage import SharedPath
 from martkit.streaming.sinks import BatchLog, latest_versions
 
 _BEFORE_ALL_TIMES = -(2**53)
@@ -43,7 +43,6 @@ class WindowedResults:
         self._parts = BatchLog(folder / "parts", measure.parts.schema)
         finished = measure.finish(self._parts.read([])).withColumn("closed", F.lit(True))
         self._results = BatchLog(folder / "results", finished.schema)
-        self._written: Stored | None = None
 
     def writer(self) -> DataStreamWriter:
         return self._measure.parts.writeStream.outputMode("update").foreachBatch(self._update)
@@ -69,6 +68,4 @@ class WindowedResults:
         rows = measure.finish(parts.frame).where(start >= open_from)
         self._results.append(rows.withColumn("closed", start < state["open_from"]), batch_id)
         self._parts.commit(batch_id, parts, **state)
-        if self._written is not None:
-            self._written.release()
-        self._written = parts
+        self._parts.discard_before(batch_id)

@@ -27,6 +27,24 @@ def test_upserts_across_snapshots_restarts_and_replays(spark, folder):
     assert_rows(table.read(), [(None, 5), ("a", 2), ("b", 1)])
 
 
+def test_a_long_run_removes_its_own_outdated_batches_and_no_others(spark, folder):
+    def change(batch_id):
+        return spark.sql(f"SELECT {min(batch_id, 2)} AS key, {batch_id} AS value")
+
+    def opened():
+        return UpsertTable(folder, change(0).schema, ["key"], batches_per_snapshot=2)
+
+    opened().upsert(change(0), 0)
+    table = opened()
+    for batch_id in range(1, 7):
+        reader = table.read()
+        table.upsert(change(batch_id), batch_id)
+    assert [commit.batch_id for commit in opened().log.commits] == [0, 4, 5, 6]
+    assert len(folder.glob("rows-*")) == 4
+    assert_rows(reader, [(0, 0), (1, 1), (2, 5)])
+    assert_rows(opened().read(), [(0, 0), (1, 1), (2, 6)])
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before commit", "after commit"])
 def test_a_crash_neither_loses_nor_doubles_a_batch(spark, folder, committed):
     (folder / "in/first").write_text("x\ny\nx")
