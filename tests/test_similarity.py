@@ -2,12 +2,16 @@
 
 import random
 from collections import Counter
+from contextlib import suppress
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from martkit import storage
+from martkit.session import ROWS_PER_TASK, temporary_settings
 from martkit.similarity.documents import similar_documents
 from martkit.similarity.handles import similar_handles
 from martkit.similarity.matches import best_matches
@@ -80,6 +84,50 @@ def test_similar_documents(spark, odd_dir, tmp_path, as_if_large):
     assert_nearly_all(similar_documents(spark, write_tables(tmp_path, documents=documents)), true)
 
 
+@pytest.fixture
+def disk_use(spark, monkeypatch):
+    """The bytes in new shuffle and scratch files, each time that a table has been stored."""
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    roots = [*blocks.localDirsString(), spark.conf.get(storage.CHECKPOINT_SETTING)]
+
+    def files():
+        return {at / name for root in roots for at, _, names in Path(root).walk() for name in names}
+
+    before, write, used = files(), storage.write_and_read, []
+
+    def write_and_measure(*arguments):
+        written = write(*arguments)
+        used.append(0)
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                used[-1] += file.stat().st_size
+        return written
+
+    monkeypatch.setattr(storage, "write_and_read", write_and_measure)
+    return used
+
+
+def test_similar_documents_keep_little_on_disk(spark, tmp_path, disk_use, reported):
+    sets = [{f"w{i // 2}x{j}" for j in range(i % 2, 100)} for i in range(1000)]
+    crowd = [{f"c{j}" for j in range(100) if j != i} for i in range(70)]
+    documents = [{"doc_id": i, "text": " ".join(words)} for i, words in enumerate(sets + crowd)]
+    with temporary_settings(spark, {ROWS_PER_TASK: "900"}):
+        found = similar_documents(spark, write_tables(tmp_path, documents=documents))
+    twins = [(i, i + 1, 0.01) for i in range(0, 1000, 2)]
+    assert_rows(found, twins + [(a, b, 0.02) for a, b in combinations(range(1000, 1070), 2)])
+    hashed_bytes = 8 * sum(map(len, sets + crowd))
+    assert max(disk_use) < 2.5 * hashed_bytes
+    assert reported()["overlapping sets"][0]["passes"] > 1
+    assert reported()["confirmed pairs"][0]["passes"] > 1
+
+
+def test_every_text_of_a_repeated_id_is_compared(spark, tmp_path):
+    texts = [(1, "a b c"), (1, "w x y z"), (2, "a b c d"), (3, "v w x y z"), (None, "a b c e")]
+    documents = [{"doc_id": doc_id, "text": text} for doc_id, text in texts]
+    found = similar_documents(spark, write_tables(tmp_path, documents=documents))
+    assert_rows(found, [(1, 2, 0.25), (1, 3, 0.2)])
+
+
 def test_movie_cosines(spark, odd_dir, as_if_large, reported):
     ratings = pd.DataFrame(read_rows(odd_dir, "movie_ratings")).query("0 < rating < inf")
     matrix = ratings.pivot_table("rating", "account_id", "movie_id", fill_value=0)
