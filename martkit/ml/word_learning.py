@@ -16,6 +16,8 @@ _NEGATIVE_SAMPLES = 5
 _PAIRS_PER_STEP = 512
 # A word that is in a step more often than this moves only as far as this many pairs would take it.
 _PAIRS_PER_WORD = 16
+# A power of two, so that a draw's place in the grid is free of rounding.
+_NOISE_GRID = 2**17
 
 
 @dataclass(frozen=True)
@@ -87,19 +89,23 @@ def skip_gram_pass(rate: float, seed: int, rows: pa.Table, model: Vectors) -> Ve
     """
     tokens, chance = _Tokens.of(rows.sort_by("line_id"), model), np.random.default_rng(seed)
     counts = np.bincount(tokens.words, minlength=len(model.ids))
-    as_word, as_context = (half.copy() for half in np.hsplit(model.values, 2))
-    noise = np.cumsum(counts**0.75)
-    pairs = chance.permutation(_nearby_pairs(tokens))
+    as_word, as_context = map(_Weights, np.hsplit(model.values, 2))
+    pairs = _nearby_pairs(tokens)
+    pairs = pairs.take(chance.permutation(len(pairs)), axis=0)
+    drawn = _weighted_choices(counts**0.75, chance.random((len(pairs), _NEGATIVE_SAMPLES)))
+    all_words, all_targets = pairs[:, :1].copy(), np.column_stack([pairs[:, 1], drawn])
     for first in range(0, len(pairs), _PAIRS_PER_STEP):
-        words, contexts = pairs[first : first + _PAIRS_PER_STEP].T
-        drawn = noise.searchsorted(noise[-1] * chance.random((len(words), _NEGATIVE_SAMPLES)))
-        targets = np.column_stack([contexts, drawn])
-        own, others = as_word[words], as_context[targets]
-        errors = -0.5 - 0.5 * np.tanh(0.5 * np.einsum("pv,ptv->pt", own, others))
+        step = slice(first, first + _PAIRS_PER_STEP)
+        words, targets = all_words[step], all_targets[step]
+        own, others = as_word.read(words)[:, 0], as_context.read(targets)
+        errors = -0.5 - 0.5 * np.tanh(0.5 * (others @ own[:, :, None])[:, :, 0])
         errors[:, 0] += 1
-        _step(as_word, words, rate * np.einsum("pt,ptv->pv", errors, others))
-        _step(as_context, targets.ravel(), rate * errors[:, :, None] * own[:, None])
-    learned = np.column_stack([as_word, as_context, np.ones(len(counts))])
+        errors *= rate
+        word_changes = (errors * _damping(words))[:, None] @ others
+        np.einsum("pt,pv->ptv", errors * _damping(targets), own, out=others)
+        as_word.add(words, word_changes)
+        as_context.add(targets, others)
+    learned = np.column_stack([as_word.values, as_context.values, np.ones(len(counts))])
     return Vectors(model.ids, learned * counts[:, None])
 
 
@@ -112,8 +118,38 @@ def _nearby_pairs(tokens: _Tokens) -> np.ndarray:
     return np.concatenate(pairs)
 
 
-def _step(vectors: np.ndarray, rows: np.ndarray, changes: np.ndarray) -> None:
-    size = vectors.shape[1]
-    _, places, repeats = np.unique(rows, return_inverse=True, return_counts=True)
-    damped = changes.reshape(-1, size) * np.minimum(1, _PAIRS_PER_WORD / repeats)[places, None]
-    np.add.at(vectors.ravel(), (rows[:, None] * size + np.arange(size)).ravel(), damped.ravel())
+def _weighted_choices(weights: np.ndarray, draws: np.ndarray) -> np.ndarray:
+    """The row that each uniform draw picks. A grid settles most, and only the rest is searched."""
+    ends = np.cumsum(weights)
+    grid = ends.searchsorted(ends[-1] * np.linspace(0, 1, _NOISE_GRID + 1))
+    settled = np.where(grid[:-1] == grid[1:], grid[1:], -1)
+    rows = settled.take((draws * _NOISE_GRID).astype(np.intp))
+    unsettled = rows < 0
+    rows[unsettled] = ends.searchsorted(ends[-1] * draws[unsettled])
+    return rows
+
+
+def _damping(rows: np.ndarray) -> np.ndarray:
+    return np.minimum(1, _PAIRS_PER_WORD / np.bincount(rows.ravel()).take(rows))
+
+
+class _Weights:
+    """Vectors that are read and moved in many small steps, which all reuse the same buffers."""
+
+    def __init__(self, start: np.ndarray) -> None:
+        self.values = start.copy()
+        # Scattered additions cost by their number, and a complex one moves two coordinates.
+        self._cells = self.values.view(float if start.shape[1] % 2 else complex)
+        self._places = np.arange(self._cells.size).reshape(self._cells.shape)
+        most = _PAIRS_PER_STEP * (1 + _NEGATIVE_SAMPLES)
+        self._read = np.empty((most, start.shape[1]))
+        self._written = np.empty((most, self._cells.shape[1]), np.intp)
+
+    def read(self, rows: np.ndarray) -> np.ndarray:
+        """The vectors of ``rows``, in a buffer that the next call overwrites."""
+        found = self.values.take(rows.ravel(), 0, self._read[: rows.size], "clip")
+        return found.reshape(*rows.shape, -1)
+
+    def add(self, rows: np.ndarray, changes: np.ndarray) -> None:
+        places = self._places.take(rows.ravel(), 0, self._written[: rows.size], "clip")
+        np.add.at(self._cells.ravel(), places.ravel(), changes.ravel().view(self._cells.dtype))
