Stop the retry stream from reserving disk that it never uses

Symptom: stream_failed_view_retries took over 0.3 GB of disk for 6,000 views, and was stopped at its disk limit in the first batch.
Evidence: RocksDB preallocates a 4 MB manifest for every state store, and this stream opens six stores per partition, 72 on 12 partitions.
Fix: follow_retries turns that preallocation off for its own query. State, results and other streams are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 844 s, shuffle 0.55 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6554 -> 4386 s, shuffle 3.27 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.57 GB, longest task 169 -> 94 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1260 -> 906 s, shuffle 0.53 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.44 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import floor_to
 from martkit.operators.bags import thin_repeats
+from martkit.session import temporary_settings
 from martkit.sources.tables import STORED_COLUMNS
 from martkit.storage import SharedPath
 from martkit.streaming.clicks import SUCCESS
@@ -19,6 +20,8 @@ from martkit.streaming.sinks import BatchLog
 Unmatched = Literal["failures", "successes"]
 # For each side whose unmatched rows may stay: the join, and the slots that each side is offered to.
 _JOINS = {"failures": ("left", [0], [0, -1]), "successes": ("right", [0, 1], [0])}
+# RocksDB would reserve 4 MB for each store however little it holds, and a partition has six here.
+_NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
 
 def join_retries(views: DataFrame, seconds: int, unmatched: Unmatched) -> DataFrame:
@@ -82,5 +85,6 @@ def follow_retries(
     if ended:
         end.announce()
     writer = joined.writeStream.foreachBatch(output.append)
-    drain(writer, work / "progress", every, idle_batches=True)
+    with temporary_settings(work.spark, _NO_RESERVED_DISK):
+        drain(writer, work / "progress", every, idle_batches=True)
     return output.read()

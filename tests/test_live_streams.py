@@ -71,6 +71,21 @@ def test_an_unmatched_view_waits_until_no_match_can_come(folder, unmatched, alon
     assert_rows(run(), [(1, 3), alone])
 
 
+def test_the_state_of_a_few_retries_takes_little_disk(spark, folder, monkeypatch):
+    local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
+    others, append, taken = set(local.iterdir()), BatchLog.append, []
+
+    def append_and_measure(*batch):
+        append(*batch)
+        files = (file for own in set(local.iterdir()) - others for file in own.rglob("MANIFEST-*"))
+        taken.append(sum(512 * file.stat().st_blocks for file in files))
+
+    monkeypatch.setattr(BatchLog, "append", append_and_measure)
+    land_views(folder / "in", 0, (1, 5, 500), (2, 7, 200))
+    follow_retries(folder / "in", folder / "work", lateness=30)
+    assert 0 < max(taken) < 2**20
+
+
 def test_a_batch_leaves_closed_windows_alone(folder):
     for delivery in range(3):
         land_views(folder / "in", delivery, (delivery, 1000 * delivery, clicks.SUCCESS))
