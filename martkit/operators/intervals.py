Shuffle fewer and narrower rows when counting following events

Symptom: pickups_after_dropoff wrote and read 266 MB of shuffle for 0.05 GB of trips.
Evidence: 212 MB went into the window stage. Every pickup was sent to two time buckets, and each row carried its bucket and the windows' derived inputs.
Fix: count_following uses buckets of four horizons that borrow only the next one's first horizon, and derives the windows' inputs after the shuffle. Equal moments are still tallied first, so a frequent one stays a single row.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 506 -> 509 s, shuffle 2.66 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 10 -> 21 s, peak JVM execution memory of a task 403 -> 436 MB; at 6 GB of input CPU 2277 -> 1928 s, shuffle 15.42 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 2.20 -> 2.20 GB, longest task 10 -> 22 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 530 -> 473 s, shuffle 2.63 -> 1.22 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 403 -> 436 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from martkit.functions.numeric import MICROS_PER_SECOND, floor_to
 
+# Longer buckets borrow a smaller share of the events, but make larger groups.
+_HORIZONS_PER_BUCKET = 4
+
 
 def count_following(
     probes: DataFrame, events: DataFrame, key: str, time: str, seconds: int
@@ -16,10 +19,10 @@ def count_following(
     Returns ``key``, ``time``, ``probes`` (rows at that moment), ``events`` and
     ``first_wait_seconds``. Rows with a null key or time are skipped.
 
-    Time is cut into buckets as long as the horizon, so a probe sees the later events of its own
-    bucket, and those of the next bucket that are at most one horizon away. Moved back by one
-    horizon, the latter are simply the ones at or before the probe. Both are running sums within
-    one key and bucket, so the work is linear however dense a key is.
+    Equal moments are tallied first, so a frequent one is a single row. Time is then cut into
+    buckets of a few horizons, and each borrows the events of the next one's first horizon. A probe
+    counts the events after it, less those beyond its horizon. Both are running sums within one key
+    and bucket, so the work is linear however dense a key is.
     """
     horizon = seconds * MICROS_PER_SECOND
     both = probes.select(key, time, F.lit(True).alias("is_probe")).union(
@@ -30,27 +33,25 @@ def count_following(
         .groupBy(key, F.unix_micros(time).alias("at"))
         .agg(F.count_if("is_probe").alias("probes"), F.count_if(~F.col("is_probe")).alias("own"))
     )
-    in_place = "struct(at, probes, own, 0L AS moved)"
-    moved_back = f"struct(at - {horizon} AS at, 0L AS probes, 0L AS own, own AS moved)"
-    marks = moments.selectExpr(key, f"inline(array({in_place}, {moved_back}))")
-    marks = marks.where("probes + own + moved > 0")
-
-    at = F.col("at")
-    latest_first = Window.partitionBy(key, "bucket").orderBy(F.desc("at"), "moved")
+    at, shift, width = F.col("at"), F.col("shift"), _HORIZONS_PER_BUCKET * horizon
+    bucket = floor_to(at - shift, width)
+    borrowed = (F.col("own") > 0) & (bucket < floor_to(at, width))
+    marks = moments.withColumn("shift", F.explode(F.lit([0, horizon])))
+    # Partitioning here leaves the bucket and the windows' derived inputs out of the shuffle.
+    marks = marks.where((shift == 0) | borrowed).repartition(key, bucket)
+
+    latest_first = Window.partitionBy(key, "bucket").orderBy(F.desc("at"))
     later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
-    whole = latest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    balance_later = F.coalesce(F.sum(F.col("own") - F.col("moved")).over(later), F.lit(0))
-    counted = marks.withColumn("bucket", floor_to(at, horizon)).withColumns(
+    beyond = latest_first.rangeBetween(Window.unboundedPreceding, -horizon - 1)
+    counted = marks.withColumn("bucket", bucket).withColumns(
         {
-            "events": F.sum("moved").over(whole) + balance_later,
-            "next_event": F.coalesce(
-                F.min(F.when(F.col("own") > 0, at)).over(later),
-                F.min(F.when(F.col("moved") > 0, at + horizon)).over(whole),
-            ),
+            "events": F.coalesce(F.sum("own").over(later), F.lit(0))
+            - F.coalesce(F.sum("own").over(beyond), F.lit(0)),
+            "next_event": F.min(F.when(F.col("own") > 0, at)).over(later),
         }
     )
     wait = F.when(F.col("events") > 0, (F.col("next_event") - at) / MICROS_PER_SECOND)
-    return counted.where("probes > 0").select(
+    return counted.where("probes > 0 AND shift = 0").select(
         key,
         F.timestamp_micros(at).alias(time),
         "probes",

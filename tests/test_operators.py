@@ -1,6 +1,7 @@
 """The skew-proof operators give what the plain ones give, and do spread a hot key."""
 
-from itertools import combinations, cycle
+import re
+from itertools import combinations, cycle, product
 
 import pytest
 from pyspark.sql import Window
@@ -21,7 +22,7 @@ from martkit.operators.ranking import ranked_rows, running_totals
 from martkit.operators.standings import standings
 from martkit.session import temporary_settings
 from martkit.storage import store
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_rows, plan_of, rows_of
 from tests.tables import write_tables
 
 
@@ -101,6 +102,35 @@ def test_following_events_at_the_edges_of_the_horizon(spark):
     assert_rows(counted.withColumn("time", F.unix_seconds("time")).drop("key"), expected)
 
 
+def test_following_events_across_buckets_among_repeats_and_nulls(spark):
+    def table(rows):
+        moments = spark.createDataFrame(rows, "key long, micros long")
+        return moments.selectExpr("key", "timestamp_micros(micros) AS time")
+
+    times = [second * 10**6 + micro for second in range(-9, 10) for micro in (-1, 0, 1)]
+    probes = 2 * list(product([1, 2, 3, None], [*times, None]))
+    events = [*product([1, 1, None], [*times, None]), *product([2, 4], times[::5])]
+    expected = []
+    for key, probe in product([1, 2, 3], times):
+        gaps = [event - probe for own, event in events if own == key and event is not None]
+        waits = [gap / 10**6 for gap in gaps if 0 < gap <= 10**6]
+        expected.append((key, probe, 2, len(waits), min(waits, default=None)))
+    counted = count_following(table(probes), table(events), "key", "time", 1)
+    assert_rows(counted.withColumn("time", F.unix_micros("time")), expected)
+    assert_rows(count_following(table([]), table(events), "key", "time", 1), [])
+
+
+def test_following_events_shuffle_few_narrow_rows_even_for_a_hot_moment(spark):
+    rows = spark.range(900, numPartitions=2)
+    moments = rows.selectExpr("id % 1 AS key", "timestamp_seconds(least(id, 399)) AS time")
+    counted = count_following(moments, moments, "key", "time", 10)
+    assert len(counted.collect()) == 400
+    plan = plan_of(counted)
+    to_windows, to_tally = map(int, re.findall(r"ShuffleQueryStage.*rowCount=(\d+)\)", plan))
+    assert to_tally == 2 * (400 + 1) and to_windows <= 1.25 * 400
+    assert max(map(int, re.findall(r"Exchange\nInput \[(\d+)\]", plan))) <= 5
+
+
 def test_row_function_without_a_vectorized_twin(spark):
     label = RowFunction(lambda n: None if n is None else f"#{n}", "string", repeatable=False)
     label.register(spark, "label_of")
