@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -64,22 +64,34 @@ TRIP_EXPORT_OPTIONS = {"orc": {"orc.bloom.filter.columns": "pulocationid"}}
 
 
 def export(
-    rows: DataFrame, folder: SharedPath, options: Mapping[str, Mapping[str, str]]
+    rows: DataFrame,
+    folder: SharedPath,
+    options: Mapping[str, Mapping[str, str]],
+    exported: Observation | None = None,
 ) -> dict[str, DataFrame]:
-    """Write ``rows`` into one new subfolder per format, and read each back with their schema."""
+    """Write ``rows`` into one new subfolder per format, and read each back with their schema.
+
+    ``exported`` gets the ``checksum`` of the rows, taken on their way into one of the writers.
+    """
 
     def write_and_read(form: FileFormat) -> DataFrame:
-        form.writer(rows, options.get(form.name)).save((folder / form.name).uri)
+        source = rows
+        if exported is not None and form is PARQUET:
+            source = rows.observe(exported, bag_checksum(rows.columns).alias("checksum"))
+        form.writer(source, options.get(form.name)).save((folder / form.name).uri)
         return form.read(folder / form.name, rows.schema, options.get(form.name))
 
     copies = concurrently(rows.sparkSession, write_and_read, FORMATS)
     return {form.name: copy for form, copy in zip(FORMATS, copies)}
 
 
-def audit_copies(trips: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame:
+def audit_copies(
+    trips: DataFrame, copies: Mapping[str, DataFrame], exported: Observation | None = None
+) -> DataFrame:
     """Summarise each copy by month, with the number of rows that differ from ``trips``.
 
-    Checksums find out whether anything differs; only then are the rows themselves shuffled.
+    Checksums find out whether anything differs; only then are the rows themselves shuffled. Given
+    the checksum that `export` left in ``exported``, only then is ``trips`` read again.
     """
     checksum = bag_checksum(trips.columns)
     flag = F.col("store_and_fwd_flag")
@@ -92,14 +104,16 @@ def audit_copies(trips: DataFrame, copies: Mapping[str, DataFrame]) -> DataFrame
         F.sum(finite("total_amount")).alias("revenue"),
         checksum.alias("found"),
     )
-    expected = trips.groupBy("file_date").agg(checksum.alias("expected"))
-    expected = expected.withColumn("file_format", F.explode(F.lit(list(copies))))
-    months = store(found.join(expected, keys, "full")).frame
-    summary = months.drop("found", "expected").fillna(0, ["trips", "null_flags", "empty_flags"])
-    if months.where("NOT found <=> expected").isEmpty():
+    months = store(found).frame
+    expected = trips.agg(checksum).first()[0] if exported is None else exported.get["checksum"]
+    totals = dict(months.groupBy("file_format").agg(F.sum("found")).collect())
+    summary = months.drop("found").dropna(subset=keys)
+    if all(totals.get(name) == expected for name in copies):
         return summary.withColumn("changed_rows", F.lit(0).cast("bigint"))
     changes = {name: changed_rows(trips, copy, "file_date") for name, copy in copies.items()}
-    return summary.join(stack_labelled(changes, "file_format"), keys)
+    # A month that a copy has lost altogether stands only among the changes.
+    audit = summary.join(stack_labelled(changes, "file_format"), keys, "right")
+    return audit.dropna(subset=keys).fillna(0, ["trips", "null_flags", "empty_flags"])
 
 
 @job
@@ -116,5 +130,6 @@ def trips_format_roundtrip(
     # Times stay zoneless, as in the table. ORC's type for instants garbles the last second of 1969.
     zoneless = {time: F.col(time).cast("timestamp_ntz") for time in (YELLOW.pickup, YELLOW.dropoff)}
     trips = YELLOW.read(spark, data_dir).withColumns(zoneless)
-    copies = export(spread(trips), output_folder(spark, output_dir, "formats"), options)
-    return audit_copies(trips, copies)
+    exported = Observation()
+    copies = export(spread(trips), output_folder(spark, output_dir, "formats"), options, exported)
+    return audit_copies(trips, copies, exported)

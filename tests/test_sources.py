@@ -6,13 +6,14 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from martkit.sources.catalog import CatalogSchema
 from martkit.sources.database import Connection, DatabaseSchema, plain_identifier
 from martkit.sources.delivery import ParquetWriter, deliver
 from martkit.sources.exports import trips_sorted_export
 from martkit.sources.fleets import YELLOW
-from martkit.sources.formats import audit_copies
+from martkit.sources.formats import audit_copies, export, trips_format_roundtrip
 from martkit.sources.warehouse import MonthlyTable
 from martkit.storage import CHECKPOINT_SETTING, store
 from tests.compare import assert_rows
@@ -84,6 +85,46 @@ def test_audit_counts_the_rows_that_a_copy_changed(spark, tmp_path):
     assert_rows(audit, [("same", 0), ("blanks", 2), ("repeats", 1)])
 
 
+def test_audit_of_lost_moved_and_undated_rows(spark, tmp_path):
+    may, june = date(2021, 5, 1), date(2021, 6, 1)
+    rows = [{"file_date": month} for month in (may, may, june, None)]
+    trips = YELLOW.read(spark, write_tables(tmp_path, yellow_trips=rows))
+    moved = trips.withColumn("file_date", F.lit(may))
+    audit = audit_copies(trips, {"same": trips, "lost": trips.limit(0), "moved": moved})
+    assert_rows(
+        audit.select("file_format", "file_date", "trips", "null_flags", "changed_rows"),
+        [
+            ("same", may, 2, 2, 0),
+            ("same", june, 1, 1, 0),
+            ("lost", may, 0, 0, 2),
+            ("lost", june, 0, 0, 1),
+            ("moved", may, 4, 4, 2),
+            ("moved", june, 0, 0, 1),
+        ],
+    )
+
+
+def test_a_round_trip_reports_the_format_whose_options_lose_data(spark, tmp_path):
+    trip = {"store_and_fwd_flag": "Y ", "file_date": date(2021, 5, 1)}
+    data_dir = write_tables(tmp_path, yellow_trips=[trip, trip])
+    audit = trips_format_roundtrip(spark, data_dir, {"csv": {"ignoreTrailingWhiteSpace": "true"}})
+    changes = audit.select("file_format", "changed_rows")
+    assert_rows(changes, [("csv", 4), ("json", 0), ("orc", 0), ("parquet", 0)])
+
+
+def test_faithful_copies_are_audited_without_reading_the_table_again(spark, tmp_path, monkeypatch):
+    def export_and_spoil(*arguments):
+        copies = export(*arguments)
+        # The damage is made up for the test: any later scan of the table fails on it.
+        (tmp_path / "yellow_trips.parquet").write_text("not Parquet")
+        return copies
+
+    monkeypatch.setattr("martkit.sources.formats.export", export_and_spoil)
+    trips = [{"vendorid": vendor % 7, "file_date": date(2021, 5, 1)} for vendor in range(50)]
+    audit = trips_format_roundtrip(spark, write_tables(tmp_path, yellow_trips=trips))
+    assert_rows(audit.select("trips", "changed_rows"), [(50, 0)] * 4)
+
+
 def test_delivery_is_exactly_once_when_tasks_die_after_committing(spark, folder):
     class DiesOnce(ParquetWriter):
         def close(self, error):
