Keep each successful view once in the retry join's state

Symptom: stream_failed_view_retries used 9,703 CPU seconds a GB on 600,000 views.
Evidence: most of it was RocksDB gets, puts and deletes in the stream join, which kept every success under two time slots and so took in 1.11 million rows.
Fix: the failures, which are rarer, go to two slots instead, and one is reported unmatched only if both found nothing. Progress saved before this change is refused, so give the retries monitor a new work folder; on a cluster it now also needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 844 s, shuffle 0.55 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.33 GB, longest task 22 -> 13 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6554 -> 4386 s, shuffle 3.27 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.57 GB, longest task 169 -> 94 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 1260 -> 906 s, shuffle 0.53 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.44 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -11,15 +11,15 @@ from martkit.functions.numeric import floor_to
 from martkit.operators.bags import thin_repeats
 from martkit.session import temporary_settings
 from martkit.sources.tables import STORED_COLUMNS
-from martkit.storage import SharedPath
+from martkit.storage import SharedPath, store
 from martkit.streaming.clicks import SUCCESS
 from martkit.streaming.event_time import EndSignal, true_time
 from martkit.streaming.feeds import drain, watch
 from martkit.streaming.sinks import BatchLog
 
 Unmatched = Literal["failures", "successes"]
-# For each side whose unmatched rows may stay: the join, and the slots that each side is offered to.
-_JOINS = {"failures": ("left", [0], [0, -1]), "successes": ("right", [0, 1], [0])}
+# The join for each side whose unmatched rows may stay.
+_JOINS = {"failures": "left", "successes": "right"}
 # RocksDB would reserve 4 MB for each store however little it holds, and a partition has six here.
 _NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
 
@@ -27,19 +27,19 @@ _NO_RESERVED_DISK = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "f
 def join_retries(views: DataFrame, seconds: int, unmatched: Unmatched) -> DataFrame:
     """Pair watermarked failures with the successes of the same account and URL within ``seconds``.
 
-    The key includes a time slot, so a busy account's rows aren't all compared with each other. Only
-    the side whose unmatched rows go is offered to a second slot, so every emitted row is final.
+    The key includes a time slot, so a busy account's rows aren't all compared with each other.
+    Every offer to a slot is a row of state, so it is the failures, the rarer side, that are offered
+    to the next slot too. If unmatched failures stay, pass each stored batch through `settle`.
     """
-    how, failure_steps, success_steps = _JOINS[unmatched]
     width = max(seconds, 1)
-    own_slot = floor_to(F.unix_seconds("view_ts"), width)
+    start = floor_to(F.unix_seconds("view_ts"), width)
+    # As times, slots make Spark refuse older state, whose numbered slots hold a failure only once.
+    own_slot, next_slot = F.timestamp_seconds(start), F.timestamp_seconds(start + width)
 
-    def offered(rows: DataFrame, steps: list[int]) -> DataFrame:
-        slots = F.array(*(own_slot + step * width for step in steps))
-        return rows.withColumn("slot", F.explode(slots))
-
-    failures = offered(views.where(F.col("status_code") != SUCCESS), failure_steps)
-    successes = offered(views.where(F.col("status_code") == SUCCESS), success_steps).selectExpr(
+    failures = views.where(F.col("status_code") != SUCCESS)
+    failures = failures.withColumn("slot", F.explode(F.array(own_slot, next_slot)))
+    successes = views.where(F.col("status_code") == SUCCESS)
+    successes = successes.withColumn("slot", own_slot).selectExpr(
         "view_id AS retry_id",
         "account_id AS retry_account",
         "url AS retry_url",
@@ -50,7 +50,7 @@ def join_retries(views: DataFrame, seconds: int, unmatched: Unmatched) -> DataFr
         f"""account_id = retry_account AND url = retry_url AND slot = retry_slot
             AND retry_ts >= view_ts AND retry_ts <= view_ts + interval {seconds} seconds"""
     )
-    return failures.join(successes, matches, how).select(
+    return failures.join(successes, matches, _JOINS[unmatched]).select(
         "view_id",
         F.coalesce("account_id", "retry_account").alias("account_id"),
         F.coalesce("url", "retry_url").alias("url"),
@@ -61,6 +61,15 @@ def join_retries(views: DataFrame, seconds: int, unmatched: Unmatched) -> DataFr
     )
 
 
+def settle(joined: DataFrame) -> DataFrame:
+    """Keep the pairs, and one row for each failure that is truly unmatched.
+
+    A failure is unmatched only if both of its offers were; they always end in the same batch.
+    """
+    refused = joined.where("retry_ts IS NULL").groupBy(joined.columns).count()
+    return joined.where("retry_ts IS NOT NULL").union(refused.where("count = 2").drop("count"))
+
+
 def follow_retries(
     files: SharedPath,
     work: SharedPath,
@@ -82,9 +91,16 @@ def follow_retries(
     timed = end.watermarked(thin_repeats(complete).drop("copies"), "view_ts", lateness)
     joined = join_retries(timed.dropDuplicates(["view_id", "view_ts"]), seconds, unmatched)
     output = BatchLog(work / "retries", joined.schema)
+
+    def append_settled(batch: DataFrame, batch_id: int) -> None:
+        offers = store(batch)
+        output.append(settle(offers.frame), batch_id)
+        offers.release()
+
     if ended:
         end.announce()
-    writer = joined.writeStream.foreachBatch(output.append)
+    append = append_settled if unmatched == "failures" else output.append
+    writer = joined.writeStream.foreachBatch(append)
     with temporary_settings(work.spark, _NO_RESERVED_DISK):
         drain(writer, work / "progress", every, idle_batches=True)
     return output.read()

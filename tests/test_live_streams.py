@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from martkit.sources.catalog import CatalogSchema
 from martkit.sources.fleets import FLEETS, GREEN, YELLOW
+from martkit.sources.tables import STORED_COLUMNS
 from martkit.streaming import clicks, monitors
-from martkit.streaming.feeds import drain
+from martkit.streaming.event_time import watermarked
+from martkit.streaming.feeds import drain, running, watch
 from martkit.streaming.live_gold import LiveGold
-from martkit.streaming.retries import follow_retries
+from martkit.streaming.retries import follow_retries, join_retries
 from martkit.streaming.sinks import BatchLog
 from tests.compare import assert_rows
 from tests.tables import at, write_tables
@@ -71,6 +73,34 @@ def test_an_unmatched_view_waits_until_no_match_can_come(folder, unmatched, alon
     assert_rows(run(), [(1, 3), alone])
 
 
+@pytest.mark.parametrize("unmatched", ["failures", "successes"])
+def test_the_retry_join_keeps_each_success_once(folder, unmatched):
+    land_views(folder / "in", 0, (0, 0, 500), *((i, i, 200) for i in range(1, 41)))
+    views = watermarked(watch(folder / "in", STORED_COLUMNS["page_views"]), "view_ts", 60)
+    writer = join_retries(views, 10, unmatched).writeStream.format("noop")
+    with running(writer, folder / "progress") as query:
+        query.processAllAvailable()
+        assert query.recentProgress[0].stateOperators[0].numRowsUpdated == 40 + 2
+
+
+@pytest.mark.parametrize(
+    ("unmatched", "alone"), [("failures", [(4, None), (5, None)]), ("successes", [(None, 15)])]
+)
+def test_retries_in_either_slot_among_repeats_and_nulls(folder, unmatched, alone):
+    files = folder / "in"
+    # The failures are retried in their own slot, in the next one, in both, and twice in neither.
+    failures = [(1, 1, 500), (2, 105, 500), (3, 205, 404), (4, 305, 500), (5, 305, 500)]
+    retries = [(12, 115, 200), (13, 209, 200), (14, 210, 200), (15, 315.000001, 200)]
+    land_views(files, 0, *failures, *failures, (11, 1, 200))
+    follow_retries(files, folder / "work", lateness=999, unmatched=unmatched)
+    # Only the first delivery of a view counts, even if a later one has another status.
+    land_views(files, 1, *failures, *retries, *retries, (4, 305, 200), (11, 1, 500))
+    view = {"view_id": 6, "view_ts": START, "url": "/", "status_code": 500, "account_id": 42}
+    land_tables(files, 2, page_views=[view | {column: None} for column in view])
+    emitted = follow_retries(files, folder / "work", lateness=999, unmatched=unmatched, ended=True)
+    assert_rows(emitted.select("view_id", "retry_id"), [(1, 11), (2, 12), (3, 13), (3, 14), *alone])
+
+
 def test_the_state_of_a_few_retries_takes_little_disk(spark, folder, monkeypatch):
     local = Path(spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark._jsc.getConf()))
     others, append, taken = set(local.iterdir()), BatchLog.append, []
